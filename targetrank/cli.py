@@ -10,7 +10,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from targetrank.errors import InvalidInput
-from targetrank.plans import audits, chains, cohorts, features, graph, ingest, reports, scoring, training, uploads
+from targetrank.plans import (
+    audits,
+    chains,
+    cohorts,
+    features,
+    graph,
+    ingest,
+    reports,
+    scoring,
+    training,
+    uploads,
+)
 from targetrank.session import build_session
 from targetrank.store import Store
 from targetrank.streaming import cohorts as cohort_streams
@@ -77,7 +88,9 @@ def _run_stream(
     spark: SparkSession, name: str, feed: str, output: str, every: str | None, files_per_batch: int | None
 ) -> int:
     start, table = STREAMS[name]
-    start(read_feed(spark, table, feed, files_per_batch), Store(spark, None, output), every).awaitTermination()
+    start(
+        read_feed(spark, table, feed, files_per_batch), Store(spark, None, output), every
+    ).awaitTermination()
     return 0
 
 

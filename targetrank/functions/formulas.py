@@ -22,6 +22,13 @@ def clip(formula: str) -> str:
     return f"CASE WHEN ({formula}) IS NOT NULL THEN greatest(0D, least(1D, {formula})) END"
 
 
+def half_up(formula: str, places: int) -> str:
+    """Spark's ``round``, with its slow decimal arithmetic kept for values that are near a tie."""
+    shifted = f"({formula}) * 1e{places}"
+    is_clear = f"abs({shifted}) < 1e11 AND abs({shifted} - rint({shifted})) < 0.499D"
+    return f"if({is_clear}, rint({shifted}) / 1e{places} + 0D, round(double({formula}), {places}))"
+
+
 def weighted_sum(weights: Mapping[str, float]) -> str:
     """The sum of each formula times its weight, in double precision."""
     return " + ".join(f"{float(weight)!r}D * ({term})" for term, weight in weights.items())

@@ -31,19 +31,20 @@ def trim_to_null(text: Column | str) -> Column:
 
 def captured(text: Column | str, pattern: str) -> Column:
     """The first group of ``pattern`` in ``text``, or null without a match."""
-    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)
 
 
 def to_number(text: Column | str, quoted: bool = False) -> Column:
     """A finite decimal, else null. A plain cast would also take ``NaN``, ``1d`` and ``0x1p3``."""
     margin = r'\s*+"*+\s*+' if quoted else r"\s*+"
-    value = captured(text, rf"(?U)^{margin}({DECIMAL}){margin}\z").cast("double")
-    return F.nullif(F.nullif(value, F.lit(float("inf"))), F.lit(float("-inf")))
+    value = F.regexp_extract(text, rf"(?U)^{margin}({DECIMAL}){margin}\z", 1).try_cast("double")
+    # The remainder keeps a finite value and turns an overflow into NaN, with one parse of the text.
+    return F.nanvl(value % float("inf"), F.lit(None))
 
 
 def to_integer(text: Column | str) -> Column:
     """A signed integer of up to 18 digits, else null."""
-    return captured(text, rf"(?U)^\s*+({INTEGER})\s*+\z").cast("bigint")
+    return F.regexp_extract(text, rf"(?U)^\s*+({INTEGER})\s*+\z", 1).try_cast("bigint")
 
 
 def contains_any(text: Column, phrases: Iterable[str]) -> Column:

@@ -131,18 +131,19 @@ def adjust_fdr(tests: DataFrame, family: Sequence[str]) -> DataFrame:
 
 def _gene_moments(counts: Counts, protocols: Protocols) -> DataFrame:
     """Per gene and group, the moments of the delivered levels ``x`` and their logarithms ``y``."""
-    cells = counts.cells().select(
-        *COHORT,
-        "gene_id",
-        "label",
-        by_format(protocols, lambda p: p.min_level).alias("min_level"),
-        by_format(protocols, lambda p: F.expr(CPM if p.normalise else "greatest(value, 0D)")).alias(
-            "x"
-        ),
+    settings = {
+        "min_level": by_format(protocols, lambda p: p.min_level),
+        "normalise": by_format(protocols, lambda p: p.normalise),
+        **{f"is_{group}": F.col("label").eqNullSafe(group) for group in GROUPS},
+    }
+    cells = (
+        replace(counts, samples=counts.samples.withColumns(settings))
+        .cells("total", *settings)
+        .withColumn("x", F.expr(f"if(normalise, {CPM}, greatest(value, 0D))"))
     )
     moments = {"n_undefined": "count_if(y IS NULL)"}
     for group in GROUPS:
-        member = f"FILTER (WHERE label = '{group}')"
+        member = f"FILTER (WHERE is_{group})"
         moments |= {
             f"n_{group}_expressed": f"count_if(x >= min_level) {member}",
             f"seen_{group}": f"count(*) {member}",

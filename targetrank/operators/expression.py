@@ -25,7 +25,7 @@ SUMMARY_COLUMNS = [
 
 def counts_per_million(counts: Counts) -> DataFrame:
     """Every gene's ``cpm`` in every sample of its cohort. A sample without reads stays at zero."""
-    cells = counts.with_totals().dense_cells()
+    cells = counts.with_totals().dense_cells("sample_pos", "total")
     return cells.selectExpr(*COHORT, "gene_id", "sample_pos", f"{CPM} AS cpm")
 
 

@@ -90,7 +90,13 @@ CURATED = {
     "curated_record_count": "count(*)",
 }
 
-MODALITIES = ["aso_accessible", "sirna_compatible", "small_mol_bindable", "crispr_feasible"]
+_MODALITIES = ["aso_accessible", "sirna_compatible", "small_mol_bindable", "crispr_feasible"]
+_ASSESSED = ["isoform_count", "gc_content", "secondary_structure_score", *_MODALITIES]
+TRACTABILITY = {name: name for name in _ASSESSED} | {
+    "modality_breadth": " + ".join(f"coalesce({name}, 0)" for name in _MODALITIES),
+    "nuclear_flag": "int(lower(localization) <=> 'nuclear')",
+    "isoform_complexity": "log1p(coalesce(isoform_count, 0))",
+}
 
 
 def expression_features(evidence: DataFrame) -> DataFrame:
@@ -112,20 +118,8 @@ def stored_or_direct(stored: DataFrame, evidence: DataFrame) -> DataFrame:
 
 def tractability_features(master: DataFrame) -> DataFrame:
     """How many drug modalities can reach each assessed target, and how nuclear and complex it is."""
-    return (
-        master.where("tractability IS NOT NULL")
-        .select("ncrna_id", "tractability.*")
-        .selectExpr(
-            "ncrna_id",
-            "isoform_count",
-            "gc_content",
-            "secondary_structure_score",
-            *MODALITIES,
-            " + ".join(f"coalesce({name}, 0)" for name in MODALITIES) + " AS modality_breadth",
-            "int(lower(localization) <=> 'nuclear') AS nuclear_flag",
-            "log1p(coalesce(isoform_count, 0)) AS isoform_complexity",
-        )
-    )
+    assessed = master.where("tractability IS NOT NULL").select("ncrna_id", "tractability.*")
+    return assessed.select("ncrna_id", *named(TRACTABILITY))
 
 
 def perturbation_features(perturbations: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from targetrank.functions.formulas import named, weighted_sum
+from targetrank.functions.formulas import half_up, named, weighted_sum
 from targetrank.functions.text import translate
 from targetrank.operators.graph.structure import Graph, neighbours
 from targetrank.operators.joins import lookup, tiled_join
@@ -138,9 +138,9 @@ def _score(pairs: DataFrame, hub_weights: Sequence[float]) -> DataFrame:
         "shared_nodes": "n_ordinary + bit_count(target_mask & partner_mask)",
         "overlap": "shared_nodes / (target_size + partner_size - shared_nodes)",
         "rarity": weighted_sum(hub_terms | {"ordinary_sum": 1}),
-        "jaccard": "round(overlap, 4)",
-        "adamic_adar": "round(rarity, 4)",
-        "link_score": "round((overlap + rarity) / 2, 4)",
+        "jaccard": half_up("overlap", 4),
+        "adamic_adar": half_up("rarity", 4),
+        "link_score": half_up("(overlap + rarity) / 2", 4),
     }
     return pairs.select("*", *named(measures)).drop("overlap", "rarity")
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from targetrank.runtime import materialize, parallelism
+from targetrank.runtime import materialize, parallelism, scratch_table
 
 TILE_SIDE = 1000
 
@@ -61,9 +61,9 @@ def tiled_join(
         .where("height * width > 1")
         .selectExpr("_key", "ceil(height) AS _rows", "ceil(width) AS _columns")
     )
-    large = materialize(large)
     if large.isEmpty():
         return lookup(left, right, on, how, match_nulls=True)
+    large = scratch_table(large)
 
     def tiles(side: DataFrame, own: str, other: str) -> DataFrame:
         # Row numbers also spread identical rows; the checkpoint keeps them fixed under retries.

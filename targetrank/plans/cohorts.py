@@ -30,8 +30,8 @@ def read_gct(spark, source, output=None, *, files: str | None = None) -> DataFra
 def read_htseq_counts(spark, source, output=None, *, files: str | None = None) -> DataFrame:
     """Assemble per-sample count files into a complete gene by sample table for each cohort."""
     lines = cohort_lines(Store(spark, source, output), files)
-    cells = counts.read_counts(lines, ["htseq"]).dense_cells()
-    return cells.select("dataset_id", "gene_id", "sample_pos", "sample_id", "value")
+    cells = counts.read_counts(lines, ["htseq"]).dense_cells("sample_pos", "sample_id")
+    return cells.drop("count_format")
 
 
 def read_series_matrix(spark, source, output=None, *, files: str | None = None) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,27 +11,32 @@ from pyspark.sql import functions as F
 from targetrank.errors import InvalidInput
 from targetrank.operators import coherence, features, matrix, uploads
 from targetrank.operators.scopes import Scopes
-from targetrank.runtime import concurrently, materialize
+from targetrank.runtime import concurrently, materialize, parallelism, scratch_table
+from targetrank.schemas import TARGET_SCOPE
 from targetrank.store import Store
 
-# The kinds of evidence that hold for a target in all scopes: their table, and how it is reduced.
-BY_ID = {
-    "tractability": ("ncrna_master", features.tractability_features),
-    "perturbation": ("perturbation_evidence", features.perturbation_features),
-    "clinical": ("clinical_links", features.clinical_features),
-    "pathway": ("pathway_links", features.pathway_features),
-    "literature": ("literature_evidence", features.literature_features),
-    "effect": ("downstream_effects", features.effect_features),
-    "binding": (
-        "sheet_rows",
-        lambda rows: uploads.latest_bindings(rows).select("ncrna_id", *uploads.BINDING_SIGNALS),
-    ),
-}
-BY_SYMBOL = {
-    "curated": ("curated_targets", features.curated_features),
-    "pancancer": ("sheet_rows", features.pancancer_features),
-}
-ALL_EVIDENCE = frozenset(BY_ID | BY_SYMBOL)
+
+class Evidence(NamedTuple):
+    """A kind of evidence that holds in all scopes: ``reduce`` turns a table into ``columns``."""
+
+    table: str
+    reduce: Callable[[DataFrame], DataFrame]
+    columns: Collection[str]
+
+
+BY_ID = [
+    Evidence("ncrna_master", features.tractability_features, features.TRACTABILITY),
+    Evidence("perturbation_evidence", features.perturbation_features, features.PERTURBATION),
+    Evidence("clinical_links", features.clinical_features, features.CLINICAL),
+    Evidence("pathway_links", features.pathway_features, features.PATHWAY),
+    Evidence("literature_evidence", features.literature_features, features.LITERATURE),
+    Evidence("downstream_effects", features.effect_features, features.EFFECT),
+    Evidence("sheet_rows", uploads.latest_bindings, uploads.BINDING_SIGNALS),
+]
+BY_SYMBOL = [
+    Evidence("curated_targets", features.curated_features, features.CURATED),
+    Evidence("sheet_rows", features.pancancer_features, uploads.PANCANCER_COLUMNS),
+]
 
 
 def build_expression_features(spark, source, output=None) -> DataFrame:
@@ -131,17 +137,17 @@ def build_feature_matrix(
 ) -> DataFrame:
     """Join all evidence into one row of features and risk indicators per target and scope."""
     store = Store(spark, source, output)
-    return assemble_matrix(store, ALL_EVIDENCE, disease_id, context_id, stored_features)
+    return assemble_matrix(store, None, disease_id, context_id, stored_features)
 
 
 def assemble_matrix(
     store: Store,
-    kinds: Collection[str],
+    wanted: Collection[str] | None,
     disease_id: str | None = None,
     context_id: str | None = None,
     stored_features: bool = False,
 ) -> DataFrame:
-    """The feature matrix with expression, coherence and the given ``kinds`` of other evidence.
+    """The feature matrix, reading only the evidence behind the ``wanted`` features if any are named.
 
     It covers the scopes of the expression evidence, narrowed by either id; with both ids it covers
     that scope, with or without evidence. Only the master must exist. ``stored_features`` takes the
@@ -153,13 +159,22 @@ def assemble_matrix(
         if value is not None:
             evidence = evidence.where(F.col(name) == value)
 
-    def reduced(sources: dict) -> list[DataFrame]:
-        wanted = [source for kind, source in sources.items() if kind in kinds]
-        return [reduce(store.read(table, optional=True)) for table, reduce in wanted]
+    def needed(columns: Collection[str]) -> list[str]:
+        keep = columns if wanted is None else {*wanted, *matrix.INDICATOR_INPUTS}
+        return [name for name in columns if name in keep]
+
+    def reduced(key: str, kinds: list[Evidence]) -> list[DataFrame]:
+        return [
+            kind.reduce(store.read(kind.table, optional=True)).select(key, *needed(kind.columns))
+            for kind in kinds
+            if needed(kind.columns)
+        ]
 
     def per_target() -> DataFrame:
-        master = store.read("ncrna_master")
-        return materialize(matrix.target_features(master, reduced(BY_ID), reduced(BY_SYMBOL)))
+        targets = matrix.target_features(
+            store.read("ncrna_master"), reduced("ncrna_id", BY_ID), reduced("symbol", BY_SYMBOL)
+        )
+        return materialize(targets.repartition(parallelism(store.spark), "ncrna_id"))
 
     def find_scopes() -> Scopes:
         if None in chosen.values():
@@ -168,14 +183,16 @@ def assemble_matrix(
 
     def per_scope_coherence() -> tuple[Scopes, DataFrame]:
         scopes, studies = concurrently(store.spark, find_scopes, lambda: _scored_studies(store))
-        return scopes, materialize(coherence.scope_features(studies, scopes))
+        return scopes, scratch_table(coherence.scope_features(studies, scopes))
 
     def per_scope_expression() -> DataFrame:
         if not stored_features:
-            return materialize(features.expression_features(evidence))
-        if store.has("expression_features"):
-            return features.stored_or_direct(store.read("expression_features"), evidence)
-        return features.direct_expression_features(evidence)
+            rows = features.expression_features(evidence)
+        elif store.has("expression_features"):
+            rows = features.stored_or_direct(store.read("expression_features"), evidence)
+        else:
+            rows = features.direct_expression_features(evidence)
+        return scratch_table(rows.select(*TARGET_SCOPE, *needed(features.EXPRESSION)))
 
     targets, (scopes, agreement), expression = concurrently(
         store.spark, per_target, per_scope_coherence, per_scope_expression

@@ -263,7 +263,9 @@ def inspect_targets(
         lookup(store.read(table, optional=True), found, ["ncrna_id"], "left_semi")
         for table in ("prior_scores", "downstream_effects")
     )
-    shown_scores = their_scores.select("score_id", *TARGET_SCOPE, *scores.BREAKDOWN.values(), "confidence_tier")
+    shown_scores = their_scores.select(
+        "score_id", *TARGET_SCOPE, *scores.BREAKDOWN.values(), "confidence_tier"
+    )
     shown_effects = their_effects.select("*", *effects.readings()).withColumn("notes", shorten("notes", 80))
     concurrently(
         spark,

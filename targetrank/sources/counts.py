@@ -47,7 +47,7 @@ class Counts:
 
     ``rows`` has ``dataset_id``, ``file_name``, ``gene_id`` and ``values``. ``samples`` has one row
     for each ``column`` of a file that counts, with its ``count_format``, ``sample_pos`` and
-    ``sample_id``. Filtering ``samples`` filters the cells, and columns added to it reach them.
+    ``sample_id``. Filtering ``samples`` filters the cells.
     """
 
     rows: DataFrame
@@ -55,30 +55,59 @@ class Counts:
 
     def with_totals(self) -> Counts:
         """Add each sample's ``total`` over all its genes."""
-        totals = self._exploded().groupBy(SAMPLE).agg(F.expr("sum(value) AS total"))
+        cells = self.rows.select(*FILE, F.posexplode("values").alias("column", "value"))
+        totals = cells.groupBy(SAMPLE).agg(F.expr("sum(value) AS total"))
         samples = self.samples.join(totals, SAMPLE, "left").fillna(0.0, ["total"])
         return replace(self, samples=samples)
 
-    def cells(self) -> DataFrame:
-        """One row per delivered ``value``. A per-sample file may leave genes out."""
-        return lookup(self._exploded(), self.samples, SAMPLE, "inner")
+    def cells(self, *sample_columns: str) -> DataFrame:
+        """One row per cohort, gene and delivered ``value``, with those columns of its sample.
+
+        The samples are joined file by file, before the rows are exploded. A per-sample file may
+        leave genes out.
+        """
+        columns = F.collect_list(F.struct("column", *sample_columns)).alias("columns")
+        files = self.samples.groupBy(*FILE, "count_format").agg(columns)
+        return (
+            lookup(self.rows, files, FILE, "inner")
+            .select(*COHORT, "gene_id", "values", F.inline("columns"))
+            .selectExpr(*COHORT, "gene_id", *sample_columns, "values[column] AS value")
+        )
+
+    def dense_cells(self, *sample_columns: str) -> DataFrame:
+        """Like :meth:`cells`, with a zero wherever a sample lacks a gene that its cohort has.
+
+        The gaps are found without a grid of all genes and samples: samples are taken in blocks of
+        64, and one bit mask per gene and block records which of them delivered the gene.
+        """
+        block, gene = [*COHORT, "block"], [*COHORT, "gene_id"]
+
+        def in_blocks(samples: DataFrame) -> DataFrame:
+            return samples.where("count_format = 'htseq'").selectExpr(
+                "*", "sample_pos DIV 64 AS block", "shiftleft(1L, sample_pos % 64) AS bit"
+            )
 
-    def dense_cells(self) -> DataFrame:
-        """Like :meth:`cells`, with a zero wherever a sample lacks a gene that its cohort has."""
         samples = scratch_table(self.samples)
-        per_sample = samples.where("count_format = 'htseq'")
-        is_per_sample = F.col("file_name").endswith(SUFFIXES["htseq"])
-        delivered = self.rows.where(is_per_sample).selectExpr(*FILE, "gene_id", "values[0] AS value")
-        genes = lookup(delivered, per_sample, FILE, "left_semi").select("dataset_id", "gene_id")
-        filled = (
-            tiled_join(genes.distinct(), per_sample, ["dataset_id"])
-            .join(delivered.hint("merge"), [*FILE, "gene_id"], "left")
-            .fillna(0.0, ["value"])
+        per_sample = self.rows.where(F.col("file_name").endswith(SUFFIXES["htseq"]))
+        delivered = scratch_table(
+            Counts(per_sample, in_blocks(samples))
+            .cells("block", "bit")
+            .groupBy(*gene, "block")
+            .agg(F.expr("bit_or(bit) AS delivered"))
         )
-        return Counts(self.rows.where(~is_per_sample), samples).cells().unionByName(filled)
-
-    def _exploded(self) -> DataFrame:
-        return self.rows.select(*FILE, "gene_id", F.posexplode("values").alias("column", "value"))
+        members = F.collect_list(F.struct("bit", *sample_columns)).alias("members")
+        blocks = in_blocks(samples).groupBy(block).agg(F.expr("bit_or(bit) AS expected"), members)
+        zeros = (
+            tiled_join(delivered.select(gene).distinct(), blocks.drop("members"), COHORT)
+            .join(delivered, [*gene, "block"], "left")
+            .withColumn("gaps", F.expr("expected ^ coalesce(delivered, 0)"))
+            .where("gaps != 0")
+            .transform(lookup, blocks.drop("expected"), block, "inner")
+            .select(*gene, "gaps", F.inline("members"))
+            .where("gaps & bit != 0")
+            .selectExpr(*gene, *sample_columns, "0D AS value")
+        )
+        return Counts(self.rows, samples).cells(*sample_columns).union(zeros)
 
 
 def read_counts(lines: DataFrame, formats: Sequence[str] = FORMATS) -> Counts:
@@ -193,15 +222,17 @@ def _clean_cell(cell: Column) -> Column:
 
 def _htseq_lines(lines: DataFrame) -> DataFrame:
     """Every line of a per-sample file; ``count`` is null unless the line is a gene's count."""
+    cells = F.split(trim("line"), "\t", 3)
+    # Nearly all lines are a bare gene, a tab and digits, and skip the far slower general parse.
+    is_bare = F.col("is_bare")
+    gene = F.when(is_bare, F.substring_index("line", "\t", 1)).otherwise(trim(F.get(cells, 0)))
+    count = F.when(is_bare, F.substring_index("line", "\t", -1).try_cast("bigint")).otherwise(
+        to_integer(F.get(cells, 1))
+    )
     return (
         lines.where(F.col("file_name").endswith(SUFFIXES["htseq"]))
-        .select(*FILE, "line_no", F.split(trim("line"), "\t", 3).alias("cells"))
-        .select(
-            *FILE,
-            "line_no",
-            trim(F.get("cells", 0)).alias("gene_id"),
-            to_integer(F.get("cells", 1)).alias("count"),
-        )
+        .withColumn("is_bare", F.col("line").rlike(r"^[!-~]++\t[0-9]{1,18}\z"))
+        .select(*FILE, "line_no", gene.alias("gene_id"), count.alias("count"))
         .withColumn("count", F.when(~F.col("gene_id").isin(*HTSEQ_SUMMARIES), F.col("count")))
     )
 

@@ -48,4 +48,7 @@ def files_without(sheet_rows: DataFrame, sheet: str, field: str) -> DataFrame:
 
 
 def _header_names() -> Column:
-    return F.transform("header", lambda name: F.lower(trim(name)))
+    """The header trimmed and lower-cased; one cheap test spares most records that work."""
+    is_clean = F.expr(r"array_join(header, '') RLIKE r'^[a-z0-9_]*+\z'")
+    cleaned = F.transform("header", lambda name: F.lower(trim(name)))
+    return F.when(is_clean, F.col("header")).otherwise(cleaned)

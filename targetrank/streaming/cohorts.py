@@ -28,7 +28,9 @@ def follow_sample_totals(lines: DataFrame, store: Store, every: str | None = Non
     return follow(lines.where(is_counts).drop("arrived_at"), store, name, update, every)
 
 
-def follow_differential_expression(lines: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def follow_differential_expression(
+    lines: DataFrame, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Keep ``differential_expression`` current for the cohorts of per-sample count files.
 
     One new sample changes every p-value of its cohort, so each batch tests the cohorts that it

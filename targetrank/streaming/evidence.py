@@ -40,7 +40,9 @@ def follow_binding_features(sheet_rows: DataFrame, store: Store, every: str | No
         latest = latest_bindings(batch)
         if store.has(name):
             stored = store.read(name).selectExpr("binding_id AS stored_id", "row_id AS stored_row")
-            latest = latest.join(stored, F.expr("binding_id = stored_id AND row_id <= stored_row"), "left_anti")
+            latest = latest.join(
+                stored, F.expr("binding_id = stored_id AND row_id <= stored_row"), "left_anti"
+            )
         store.upsert(name, latest.withColumn("last_updated", F.current_timestamp()))
 
     return follow(sheet_rows.where("sheet = 'binding'"), store, name, upsert, every)

@@ -8,6 +8,8 @@ from pathlib import Path
 import pytest
 
 from targetrank.session import build_session
+from tests.awkward_rows import AWKWARD_ROWS
+from tests.support import read_table, write_source
 
 
 @pytest.fixture(scope="session")
@@ -37,6 +39,34 @@ def small(data_dir) -> str:
     return str(data_dir / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward(spark, tiny, tmp_path_factory) -> str:
+    """The tiny sample tables with the awkward rows added."""
+    tables = {name: read_table(tiny, name) + rows for name, rows in AWKWARD_ROWS.items()}
+    return write_source(tmp_path_factory.mktemp("awkward"), **tables)
+
+
+@pytest.fixture
+def source(spark, tmp_path_factory):
+    """Builds a source folder from rows given per table."""
+    return lambda **tables: write_source(tmp_path_factory.mktemp("source"), **tables)
+
+
+@pytest.fixture
+def settings(spark):
+    """Changes Spark settings for one test."""
+    changed = []
+
+    def change(values: dict[str, str]) -> None:
+        for name, value in values.items():
+            changed.append(name)
+            spark.conf.set(name, value)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)
+
+
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")

@@ -30,6 +30,11 @@ def write_source(folder: Path, **tables: Iterable[Record]) -> str:
     return str(folder)
 
 
+def read_table(source: str, name: str) -> list[dict]:
+    """All rows of an input table."""
+    return pq.read_table(f"{source}/{name}.parquet").to_pylist()
+
+
 def file_lines(dataset_id: str, file_name: str, *lines: str | None) -> list[Record]:
     """A file as ``cohort_lines`` rows."""
     return [
@@ -38,6 +43,12 @@ def file_lines(dataset_id: str, file_name: str, *lines: str | None) -> list[Reco
     ]
 
 
+def series_file(dataset_id: str, **attributes: Sequence[str]) -> list[Record]:
+    """A series matrix file; ``title=[...]`` gives its ``!Sample_title`` line."""
+    lines = ["\t".join([f"!Sample_{key}", *(f'"{v}"' for v in values)]) for key, values in attributes.items()]
+    return file_lines(dataset_id, f"{dataset_id}_series_matrix.txt.gz", *lines)
+
+
 def sheet(kind: str, header: str, *rows: str, first_id: int = 1) -> list[Record]:
     """Comma-separated lines as ``sheet_rows`` rows."""
     shared = {"sheet": kind, "file_name": f"{kind}_{first_id}.csv", "header": header.split(",")}
