@@ -19,7 +19,7 @@ from targetrank.operators import labels, ordering
 from targetrank.operators.expression import CPM
 from targetrank.operators.joins import lookup
 from targetrank.operators.protocols import PROTOCOLS, Protocols, by_format
-from targetrank.runtime import concurrently, materialize, scratch_table
+from targetrank.runtime import concurrently, scratch_table
 from targetrank.schemas import COHORT
 from targetrank.sources.counts import Counts, read_counts
 from targetrank.sources.series import described_samples
@@ -46,9 +46,10 @@ class Cohorts:
     protocols: Protocols
 
     def group_sizes(self) -> DataFrame:
-        """``n_disease`` and ``n_healthy`` of each cohort."""
+        """``n_disease`` and ``n_healthy`` of each cohort that has any gene."""
         sizes = {f"n_{group}": f"count_if(label = '{group}')" for group in GROUPS}
-        return self.counts.samples.groupBy(COHORT).agg(*named(sizes))
+        cohorts = self.counts.samples.groupBy(COHORT).agg(*named(sizes | {"filled": "count(total)"}))
+        return cohorts.where("filled > 0").drop("filled")
 
 
 def read_cohorts(lines: DataFrame, protocols: Protocols = PROTOCOLS) -> Cohorts:
@@ -111,7 +112,7 @@ def compare_groups(cohorts: Cohorts, only: DataFrame | None = None) -> DataFrame
         *[F.when(is_welch, level).otherwise(0.0).alias(name) for name, level in levels.items()],
     )
     return (
-        adjust_fdr(materialize(tested), COHORT)
+        adjust_fdr(tested, COHORT)
         .withColumn("log2fc", F.expr(f"if(abs(log2fc) < {NO_CHANGE}, 0D, log2fc)"))
         .withColumn("direction", F.expr("if(log2fc > 0, 'up', 'down')"))
         .select(*COHORT, "gene_id", *STATISTICS)

@@ -9,7 +9,7 @@ from targetrank.functions.formulas import named
 from targetrank.schemas import COHORT
 from targetrank.sources.counts import Counts
 
-CPM = "value / if(total = 0, 1D, total) * 1e6"
+CPM = "value / if(total != 0, total, 1D) * 1e6"
 
 SUMMARY_COLUMNS = [
     "expr_mean",

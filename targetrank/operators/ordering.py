@@ -1,17 +1,20 @@
-"""First rows, top rows and row numbers per group, without putting a whole group in one task."""
+"""First rows, top rows and row numbers per group, without putting a large group in one task."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from targetrank.operators.joins import lookup
-from targetrank.runtime import materialize
+from targetrank.runtime import materialize, scratch_table
 
 Order = Sequence[Column | str]
 
+# A group of more rows than this is never handed to a window as a whole.
+MAX_WINDOW_ROWS = 40_000
+
 SLICE = "_slice"
 GROUP_SIZE = "_group_size"
 
@@ -32,6 +35,12 @@ def first_per_key(rows: DataFrame, key: Order, order: Order) -> DataFrame:
     return rows.withColumn("_position", position).where("_position = 1").drop("_position")
 
 
+def has_large_group(stored: DataFrame, group: Sequence[str]) -> bool:
+    """Whether a checkpoint spans several tasks and has a group of more than ``MAX_WINDOW_ROWS``."""
+    large = stored.groupBy(*group).count().where(F.col("count") > MAX_WINDOW_ROWS)
+    return stored.rdd.getNumPartitions() > 1 and not large.isEmpty()
+
+
 def number_rows(
     rows: DataFrame, group: Sequence[str], order: Order, name: str = "position"
 ) -> DataFrame:
@@ -42,54 +51,81 @@ def number_rows(
 def number_in_slices(
     rows: DataFrame, group: Sequence[str], order: Order, name: str = "position"
 ) -> DataFrame:
-    """:func:`number_rows`, keeping each row's ``SLICE`` and ``GROUP_SIZE``.
+    """:func:`number_rows`, keeping each row's ``GROUP_SIZE`` and, if groups were cut, its ``SLICE``.
 
-    A range sort cuts the rows into consecutive slices of similar size, so a large group spans many
-    tasks. Only one count per group and slice goes through a window, to find where each slice
-    starts. The checkpoint fixes the sampled slice bounds, whatever is retried later.
+    If all groups are counted to be small, a window numbers them. Otherwise a range sort cuts the
+    rows into consecutive slices of similar size, so that a large group spans many tasks, and only
+    one count per group and slice goes through a window, to find where each slice starts. The
+    checkpoint fixes the sampled slice bounds, whatever is retried later.
     """
+    if group:
+        rows = materialize(rows)
+        if not has_large_group(rows, group):
+            window = Window.partitionBy(*group).orderBy(*order)
+            return rows.select(
+                "*",
+                F.count("*").over(_whole(window)).alias(GROUP_SIZE),
+                F.row_number().over(window).cast("bigint").alias(name),
+            )
     sliced = materialize(
         rows.orderBy(*group, *order).selectExpr(
             "*", f"spark_partition_id() AS {SLICE}", "monotonically_increasing_id() AS _serial"
         )
     )
-    slices = Window.partitionBy(*group).orderBy(SLICE)
-    so_far = F.sum("_size").over(slices.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    whole = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    shifts = (
-        sliced.groupBy(*group, SLICE)
-        .agg(F.expr("count(*) AS _size"), F.expr("max(_serial) AS _last"))
-        .select(
-            *group,
-            SLICE,
-            (so_far - F.col("_last")).alias("_shift"),
-            F.sum("_size").over(whole).alias(GROUP_SIZE),
-        )
-    )
-    return (
-        lookup(sliced, shifts, [*group, SLICE], match_nulls=True)
-        .withColumn(name, F.expr("_serial + _shift"))
-        .drop("_serial", "_shift")
+    counts = sliced.groupBy(*group, SLICE).agg(
+        F.expr("count(*) AS _size"), F.expr("max(_serial) AS _last")
     )
+    shifted = _shift_by_group(sliced, counts, group) if group else _shift_all(sliced, counts)
+    return shifted.withColumn(name, F.expr("_serial + _shift")).drop("_serial", "_shift")
 
 
-def least_from_here(sliced: DataFrame, group: Sequence[str], value: Column, name: str) -> DataFrame:
+def least_from_here(numbered: DataFrame, group: Sequence[str], value: Column, name: str) -> DataFrame:
     """The least ``value`` at or after each ``position`` of a :func:`number_in_slices` result."""
+
+    def rest_of(*part: str) -> Column:
+        return F.min(value).over(_so_far(Window.partitionBy(*part).orderBy(F.desc("position"))))
+
+    if SLICE not in numbered.columns:
+        return numbered.withColumn(name, rest_of(*group))
     later_slices = (
         Window.partitionBy(*group).orderBy(F.desc(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
     )
-    rest_of_slice = (
-        Window.partitionBy(*group, SLICE)
-        .orderBy(F.desc("position"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    carried = (
-        sliced.groupBy(*group, SLICE)
+    carried = scratch_table(
+        numbered.groupBy(*group, SLICE)
         .agg(F.min(value).alias("_least"))
         .withColumn("_least", F.min("_least").over(later_slices))
     )
     return (
-        lookup(sliced, carried, [*group, SLICE], match_nulls=True)
-        .withColumn(name, F.least(F.min(value).over(rest_of_slice), "_least"))
+        lookup(numbered, carried, [*group, SLICE], match_nulls=True)
+        .withColumn(name, F.least(rest_of(*group, SLICE), "_least"))
         .drop("_least")
     )
+
+
+def _shift_by_group(sliced: DataFrame, counts: DataFrame, group: Sequence[str]) -> DataFrame:
+    slices = Window.partitionBy(*group).orderBy(SLICE)
+    shifts = counts.select(
+        *group,
+        SLICE,
+        (F.sum("_size").over(_so_far(slices)) - F.col("_last")).alias("_shift"),
+        F.sum("_size").over(_whole(slices)).alias(GROUP_SIZE),
+    )
+    return lookup(sliced, scratch_table(shifts), [*group, SLICE], match_nulls=True)
+
+
+def _shift_all(sliced: DataFrame, counts: DataFrame) -> DataFrame:
+    """Without groups there is one count per partition, so the shifts fit in a constant."""
+    shifts, total = [0] * max(sliced.rdd.getNumPartitions(), 1), 0
+    for index, size, last in sorted(counts.collect()):
+        total += size
+        shifts[index] = total - last
+    constant = ", ".join(f"{shift}L" for shift in shifts)
+    return sliced.selectExpr("*", f"array({constant})[{SLICE}] AS _shift", f"{total}L AS {GROUP_SIZE}")
+
+
+def _so_far(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from targetrank.functions.formulas import named
 from targetrank.operators.joins import lookup
-from targetrank.operators.ordering import first_per_key, number_rows
+from targetrank.operators.ordering import first_per_key, has_large_group, number_rows
 from targetrank.operators.reports.scores import tier_label
-from targetrank.runtime import concurrently, materialize, scratch_table
+from targetrank.runtime import materialize, scratch_table
 from targetrank.schemas import SCOPE
 
 BASELINE = "translational_score"
@@ -65,19 +65,24 @@ def best_per_symbol(scores: DataFrame, carry: Sequence[str] = (), sort_by: str =
     return materialize(first_per_key(complete, [*SCOPE, "symbol"], best_first(sort_by)))
 
 
-def dense_ranks(entrants: DataFrame) -> DataFrame:
-    """The dense ``rank`` of each distinct ``score`` under each ``model`` in each scope."""
-    levels = entrants.selectExpr(*SCOPE, f"{BASELINE} AS baseline", f"coalesce({GF}, {BASELINE}) AS gf")
-    distinct = levels.unpivot(SCOPE, None, "model", "score").distinct()
-    return scratch_table(number_rows(distinct, [*SCOPE, "model"], [F.desc("score")], "rank"))
+def with_ranks(entrants: DataFrame, rows: DataFrame | None = None) -> DataFrame:
+    """Add the dense ``RANKS`` to the ``entrants``, or to ``rows`` that are the entrants with more columns.
 
-
-def with_ranks(rows: DataFrame, ranks: DataFrame) -> DataFrame:
-    """Add ``RANKS`` from :func:`dense_ranks`. A positive delta means the GF score ranks it higher."""
-    for model, score in (("baseline", BASELINE), ("gf", f"coalesce({GF}, {BASELINE})")):
-        of_model = ranks.where(F.col("model") == model).drop("model")
-        rows = lookup(rows.withColumn("score", F.expr(score)), of_model, [*SCOPE, "score"])
-        rows = rows.withColumnRenamed("rank", f"{model}_rank").drop("score")
+    A positive delta means that the GF score ranks a target higher. In a large scope the distinct
+    scores are numbered across many tasks and joined back.
+    """
+    scores = {"baseline_rank": BASELINE, "gf_rank": f"coalesce({GF}, {BASELINE})"}
+    rows = entrants if rows is None else rows
+    if has_large_group(entrants, SCOPE):
+        levels = entrants.select(*SCOPE, *named(scores)).unpivot(SCOPE, None, "model", "score")
+        ranks = scratch_table(number_rows(levels.distinct(), [*SCOPE, "model"], [F.desc("score")], "rank"))
+        for name, score in scores.items():
+            of_model = ranks.where(F.col("model") == name).selectExpr(*SCOPE, "score", f"rank AS {name}")
+            rows = lookup(rows.withColumn("score", F.expr(score)), of_model, [*SCOPE, "score"]).drop("score")
+    else:
+        for name, score in scores.items():
+            window = Window.partitionBy(SCOPE).orderBy(F.expr(score).desc())
+            rows = rows.withColumn(name, F.dense_rank().over(window).cast("bigint"))
     return rows.selectExpr(
         "*",
         "baseline_rank - gf_rank AS delta_rank",
@@ -88,12 +93,7 @@ def with_ranks(rows: DataFrame, ranks: DataFrame) -> DataFrame:
 
 def rank(entrants: DataFrame, sort_by: str = GF) -> DataFrame:
     """Add ``position`` and ``RANKS`` to the result of :func:`best_per_symbol`."""
-    placed, ranks = concurrently(
-        entrants.sparkSession,
-        lambda: number_rows(entrants, SCOPE, best_first(sort_by)),
-        lambda: dense_ranks(entrants),
-    )
-    return with_ranks(placed, ranks)
+    return with_ranks(entrants, number_rows(entrants, SCOPE, best_first(sort_by)))
 
 
 def summary(entrants: DataFrame) -> DataFrame:
@@ -107,7 +107,7 @@ def summary(entrants: DataFrame) -> DataFrame:
         "n_curated": "count_if(has_curated_evidence)",
         "n_supported": "count_if(has_supported_evidence)",
     }
-    ranked = with_ranks(entrants, dense_ranks(entrants))
+    ranked = with_ranks(entrants)
     return leaders.join(ranked.groupBy(SCOPE).agg(*named(counts)), SCOPE)
 
 

@@ -114,8 +114,9 @@ def build_expression_summary(spark, source, output=None, *, files: str | None =
     """
     store = Store(spark, source, output)
     lines = cohort_lines(store, files)
-    rows = counts.matrix_rows(lines, counts.COUNT_MATRICES)
-    empty = counts.matrix_headers(lines, counts.COUNT_MATRICES).where("size(sample_ids) = 0")
+    headers = counts.matrix_headers(lines, counts.COUNT_MATRICES)
+    rows = counts.matrix_rows(lines, counts.COUNT_MATRICES, headers)
+    empty = headers.where("size(sample_ids) = 0")
     summary, _ = concurrently(
         spark,
         lambda: materialize(expression.summarise_genes(rows)),

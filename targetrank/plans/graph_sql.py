@@ -12,7 +12,8 @@ SELECT * FROM (
         * CASE confidence WHEN 'high' THEN 1 WHEN 'medium' THEN 0.6 WHEN 'low' THEN 0.3 ELSE 0.5 END
     FROM perturbation_evidence
     UNION ALL SELECT ncrna_id, pathway_id, 'pathway_member', abs(pearson_r) FROM pathway_links
-    UNION ALL SELECT pathway_id, hub_gene, 'pathway_contains_gene', 0.5 FROM pathway_links WHERE hub_gene <> ''
+    UNION ALL SELECT pathway_id, hub_gene, 'pathway_contains_gene', 0.5
+    FROM pathway_links WHERE hub_gene <> ''
     UNION ALL SELECT ncrna_id, disease_id, 'clinical_association',
         abs(correlation_r) * CASE WHEN pvalue IS NOT NULL THEN 1 - least(10 * pvalue, 1) END
     FROM clinical_links)

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from targetrank.functions.lists import json_list
 from targetrank.functions.text import shorten
 from targetrank.operators.joins import lookup
-from targetrank.operators.ordering import top_per_key
 from targetrank.operators.reports import dossiers, effects, ranking, scores, statements
 from targetrank.operators.reports.ranking import BASELINE, GF, RANKS
-from targetrank.runtime import concurrently, materialize, scratch_table
+from targetrank.runtime import concurrently, materialize, scratch_table, spread
 from targetrank.schemas import SCOPE, TARGET_SCOPE, TIERS, constant_table
 from targetrank.sources.sheets import records
 from targetrank.store import Store
@@ -24,7 +23,8 @@ _CURATION = ["top_driver", "curated_tiers", "contradictions"]
 
 def enriched_scores(spark, source, output=None) -> DataFrame:
     """Prepare the stored scores for reports: master details, parsed lists, tiers and evidence flags."""
-    return _flagged(Store(spark, source, output)).select(
+    store = Store(spark, source, output)
+    return _flagged(store, _spread_scores(store)).select(
         "score_id",
         *TARGET_SCOPE,
         "symbol",
@@ -95,11 +95,8 @@ def shortlist_targets(
     """Compare each scope's leading targets, or the chosen ``symbols``, and export the shortlist."""
     store = Store(spark, source, output)
     entrants = ranking.best_per_symbol(ranking.with_leading_component(_detailed(store)), ["top_driver"])
-    if symbols:
-        chosen = ranking.rank(entrants).where(F.col("symbol").isin(list(symbols)))
-    else:
-        leaders = top_per_key(entrants, SCOPE, ranking.best_first(), limit)
-        chosen = ranking.with_ranks(leaders, ranking.dense_ranks(entrants))
+    is_chosen = F.col("symbol").isin(list(symbols)) if symbols else F.col("position") <= limit
+    chosen = ranking.rank(entrants).where(is_chosen)
     shortlist = materialize(
         ranking.with_curation(chosen, store.read("curated_targets", optional=True)).selectExpr(
             *SCOPE,
@@ -174,11 +171,11 @@ def target_dossiers(spark, source, output=None) -> DataFrame:
     store = Store(spark, source, output)
 
     def ranked() -> DataFrame:
-        described = ranking.with_leading_component(_detailed(store))
+        described = ranking.with_leading_component(_detailed(store, _spread_scores(store)))
         described = described.withColumn("quantitative", statements.quantitative_statements())
         carried = ["biotype", "top_driver", "quantitative", *scores.LISTS]
         entrants = ranking.best_per_symbol(described, carried)
-        return ranking.with_ranks(entrants, ranking.dense_ranks(entrants))
+        return ranking.with_ranks(entrants)
 
     def lists() -> DataFrame:
         stored_effects = store.read("downstream_effects", optional=True)
@@ -275,19 +272,25 @@ def inspect_targets(
     return dossiers.with_record_ids(resolved, their_scores, their_effects)
 
 
-def _detailed(store: Store) -> DataFrame:
-    return scores.with_details(store.read("prior_scores"), store.read("ncrna_master"))
+def _spread_scores(store: Store) -> DataFrame:
+    """The stored scores, for jobs that parse their JSON lists."""
+    return spread(store.read("prior_scores"), "score_id")
+
+
+def _detailed(store: Store, stored: DataFrame | None = None) -> DataFrame:
+    stored = store.read("prior_scores") if stored is None else stored
+    return scores.with_details(stored, store.read("ncrna_master"))
 
 
-def _flagged(store: Store) -> DataFrame:
+def _flagged(store: Store, stored: DataFrame | None = None) -> DataFrame:
     tables = ["curated_targets", "downstream_effects", "literature_evidence"]
     evidence = [store.read(name, optional=True) for name in tables]
-    return scores.with_evidence_flags(_detailed(store), *evidence)
+    return scores.with_evidence_flags(_detailed(store, stored), *evidence)
 
 
 def _with_evidence_list(store: Store) -> DataFrame:
     listed = json_list(F.col("top_evidence")).alias("top_evidence")
-    return store.read("prior_scores").select("score_id", "ncrna_id", listed)
+    return _spread_scores(store).select("score_id", "ncrna_id", listed)
 
 
 def _library(store: Store) -> statements.Library:

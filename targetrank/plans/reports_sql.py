@@ -43,13 +43,15 @@ SELECT effect_id, ncrna_id, kind AS evidence_type, coalesce(class, 'unspecified'
 FROM (SELECT *, coalesce(nullif(nullif(lower({trim("evidence_type")}), ''), 'nan'), 'unspecified') AS kind
     FROM downstream_effects)
 LEFT JOIN (VALUES
-    ('literature', 'supported', 'Literature-backed'), ('curated_literature', 'supported', 'Literature-backed'),
+    ('literature', 'supported', 'Literature-backed'),
+    ('curated_literature', 'supported', 'Literature-backed'),
     ('perturbation', 'supported', 'Direct perturbation'), ('experimental', 'supported', 'Experimental'),
     ('validated', 'supported', 'Validated'), ('aso', 'supported', 'ASO perturbation'),
     ('sirna', 'supported', 'siRNA perturbation'), ('crispri', 'supported', 'CRISPRi perturbation'),
     ('observational_cohort', 'inferred', 'Observational cohort'), ('association', 'inferred', 'Correlative'),
     ('correlative', 'inferred', 'Correlative'), ('model_inferred', 'inferred', 'Model-integrated hypothesis'),
-    ('heuristic', 'inferred', 'Heuristic hypothesis'), ('computational', 'inferred', 'Computational inference'),
+    ('heuristic', 'inferred', 'Heuristic hypothesis'),
+    ('computational', 'inferred', 'Computational inference'),
     ('predicted', 'inferred', 'Predicted'), ('engine_inferred', 'inferred', 'Engine-inferred'),
     ('unspecified', 'unspecified', 'Unspecified evidence')) kinds(kind, class, shown) USING (kind)"""
 
@@ -179,7 +181,8 @@ SELECT score_id, [i FOR i IN items IF NOT regexp_matches(lower(i), '{_HYPOTHESIS
 FROM (
     SELECT score_id, list_filter({_distinct("cleaned")},
         lambda i: i <> '' AND NOT regexp_matches(lower(i), '{_NUMERIC}')) AS items
-    FROM (SELECT *, [{_without_bullets("i")} FOR i IN {_items("top_evidence")}] AS cleaned FROM prior_scores))"""
+    FROM (SELECT *, [{_without_bullets("i")} FOR i IN {_items("top_evidence")}] AS cleaned
+        FROM prior_scores))"""
 
 MECHANISM_CLAIMS = f"""
 SELECT effect_id, ncrna_id, evidence_class, concat_ws(' ',

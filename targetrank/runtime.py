@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import weakref
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -17,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 MAX_CONCURRENT_ACTIONS = 16
 
+_checkpoints: weakref.WeakSet[DataFrame] = weakref.WeakSet()
+
 
 def scratch_root(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -38,9 +41,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage with a reliable checkpoint."""
-    scratch_root(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once and cut their lineage with a reliable checkpoint, unless they are one."""
+    if rows not in _checkpoints:
+        scratch_root(rows.sparkSession)
+        rows = rows.checkpoint()
+        _checkpoints.add(rows)
+    return rows
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
@@ -60,6 +66,13 @@ def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
+def spread(table: DataFrame, key: str) -> DataFrame:
+    """A stored table on all cores, for costly work per row. A large table already is, and stays as is."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    is_narrow = 2 * len(table.inputFiles()) < cores and 2 * table.rdd.getNumPartitions() < cores
+    return table.repartition(cores, key) if is_narrow else table
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     scratch_root(spark)

@@ -7,7 +7,7 @@ stage that aggregates or returns them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from operator import or_
@@ -54,11 +54,10 @@ class Counts:
     samples: DataFrame
 
     def with_totals(self) -> Counts:
-        """Add each sample's ``total`` over all its genes."""
+        """Add each sample's ``total`` over all its genes, which is null if it delivered none."""
         cells = self.rows.select(*FILE, F.posexplode("values").alias("column", "value"))
         totals = cells.groupBy(SAMPLE).agg(F.expr("sum(value) AS total"))
-        samples = self.samples.join(totals, SAMPLE, "left").fillna(0.0, ["total"])
-        return replace(self, samples=samples)
+        return replace(self, samples=self.samples.join(totals, SAMPLE, "left"))
 
     def cells(self, *sample_columns: str) -> DataFrame:
         """One row per cohort, gene and delivered ``value``, with those columns of its sample.
@@ -87,14 +86,16 @@ class Counts:
                 "*", "sample_pos DIV 64 AS block", "shiftleft(1L, sample_pos % 64) AS bit"
             )
 
-        samples = scratch_table(self.samples)
         per_sample = self.rows.where(F.col("file_name").endswith(SUFFIXES["htseq"]))
-        delivered = scratch_table(
-            Counts(per_sample, in_blocks(samples))
+        masks = (
+            Counts(per_sample, in_blocks(self.samples))
             .cells("block", "bit")
             .groupBy(*gene, "block")
             .agg(F.expr("bit_or(bit) AS delivered"))
         )
+        samples, delivered = concurrently(
+            masks.sparkSession, lambda: scratch_table(self.samples), lambda: scratch_table(masks)
+        )
         members = F.collect_list(F.struct("bit", *sample_columns)).alias("members")
         blocks = in_blocks(samples).groupBy(block).agg(F.expr("bit_or(bit) AS expected"), members)
         zeros = (
@@ -112,30 +113,30 @@ class Counts:
 
 def read_counts(lines: DataFrame, formats: Sequence[str] = FORMATS) -> Counts:
     """Parse the count files of the given formats once, for several passes over their values."""
-    rows, declared = concurrently(
-        lines.sparkSession,
-        lambda: scratch_table(_gene_rows(lines, formats)),
-        lambda: scratch_table(_declared_samples(lines, formats)),
-    )
-    return Counts(rows, _of_filled_cohorts(declared, rows))
+
+    def of_matrices(matrices: Sequence[str], headers: DataFrame) -> DataFrame:
+        return matrix_rows(lines, matrices, headers).select(*FILE, "gene_id", "values")
+
+    def of_sample_files() -> DataFrame:
+        return htseq_counts(lines).selectExpr(*FILE, "gene_id", "array(double(count)) AS values")
+
+    return Counts(*_with_samples(lines, formats, of_matrices, of_sample_files))
 
 
 def read_samples(lines: DataFrame, formats: Sequence[str] = FORMATS) -> DataFrame:
-    """The ``samples`` of :func:`read_counts`, without shuffling any gene lines."""
-    matrices = [name for name in formats if name != "htseq"]
-    filled = [_matrix_gene_lines(lines, matrices).select(FILE)] if matrices else []
-    if "htseq" in formats:
-        filled.append(_htseq_lines(lines).where("count IS NOT NULL").select(FILE))
-    declared, files = concurrently(
-        lines.sparkSession,
-        lambda: scratch_table(_declared_samples(lines, formats)),
-        lambda: scratch_table(reduce(DataFrame.union, filled).distinct()),
+    """The samples of the cohorts that have any gene, found without shuffling the gene lines."""
+    files, samples = _with_samples(
+        lines,
+        formats,
+        lambda matrices, headers: _matrix_gene_lines(lines, matrices, headers).select(FILE).distinct(),
+        lambda: _htseq_lines(lines).groupBy(FILE).agg(F.expr("count(count) AS n")).where("n > 0").drop("n"),
     )
-    return _of_filled_cohorts(declared, files)
+    filled = lookup(samples, files, FILE, "left_semi").select(COHORT).distinct()
+    return lookup(samples, filled, COHORT, "left_semi")
 
 
 def matrix_headers(lines: DataFrame, formats: Sequence[str]) -> DataFrame:
-    """Per dataset and format, the greatest file name and the sample columns of its header."""
+    """A stored table of each dataset and format's greatest file name and its sample columns."""
     is_gct = F.col("count_format") == "gct"
     could_be_header = F.when(is_gct, F.col("line").rlike(r"(?U)^\s*+[^#0-9]")).otherwise(
         F.col("line").rlike(r"(?U)\S")
@@ -150,7 +151,7 @@ def matrix_headers(lines: DataFrame, formats: Sequence[str]) -> DataFrame:
         is_annotation = is_gct & name.isin(*GCT_ANNOTATIONS)
         return F.when(F.col("header_no").isNotNull() & (index > 0) & ~is_annotation, index)
 
-    return (
+    return scratch_table(
         header.withColumn("names", F.transform(_split_line(), _clean_cell))
         .withColumn("sample_cells", F.array_compact(F.transform("names", sample_index)))
         .selectExpr(
@@ -163,7 +164,7 @@ def matrix_headers(lines: DataFrame, formats: Sequence[str]) -> DataFrame:
     )
 
 
-def matrix_rows(lines: DataFrame, formats: Sequence[str]) -> DataFrame:
+def matrix_rows(lines: DataFrame, formats: Sequence[str], headers: DataFrame) -> DataFrame:
     """Each gene's first line in the matrices that count, as ``sample_ids`` and ``values``.
 
     A cell that is missing or no number is 0, and cells beyond the header are ignored.
@@ -176,7 +177,7 @@ def matrix_rows(lines: DataFrame, formats: Sequence[str]) -> DataFrame:
 
     parsed = F.when(F.col("count_format") == "gct", values(False)).otherwise(values(True))
     return (
-        first_per_key(_matrix_gene_lines(lines, formats), [*FILE, "gene_id"], ["line_no"])
+        first_per_key(_matrix_gene_lines(lines, formats, headers), [*FILE, "gene_id"], ["line_no"])
         .withColumn("cells", _split_line())
         .select(*COHORT, "file_name", "gene_id", "sample_ids", parsed.alias("values"))
     )
@@ -185,7 +186,7 @@ def matrix_rows(lines: DataFrame, formats: Sequence[str]) -> DataFrame:
 def matrix_cells(lines: DataFrame, formats: Sequence[str]) -> DataFrame:
     """The matrices in long form: one row per gene and sample."""
     return (
-        matrix_rows(lines, formats)
+        matrix_rows(lines, formats, matrix_headers(lines, formats))
         .select(*COHORT, "gene_id", "sample_ids", F.posexplode("values").alias("column", "value"))
         .selectExpr(
             *COHORT, "gene_id", "column + 1 AS sample_pos", "sample_ids[column] AS sample_id", "value"
@@ -203,8 +204,8 @@ def _matrix_lines(lines: DataFrame, formats: Sequence[str]) -> DataFrame:
     )
 
 
-def _matrix_gene_lines(lines: DataFrame, formats: Sequence[str]) -> DataFrame:
-    headers = matrix_headers(lines, formats).where("size(sample_cells) > 0").drop("count_format")
+def _matrix_gene_lines(lines: DataFrame, formats: Sequence[str], headers: DataFrame) -> DataFrame:
+    headers = headers.where("size(sample_cells) > 0").drop("count_format")
     return (
         lookup(_matrix_lines(lines, formats), headers, FILE, "inner")
         .withColumn("gene_id", _clean_cell(F.expr("substring_index(line, separator, 1)")))
@@ -248,44 +249,44 @@ def htseq_counts(lines: DataFrame) -> DataFrame:
     )
 
 
-def _gene_rows(lines: DataFrame, formats: Sequence[str]) -> DataFrame:
-    matrices = [name for name in formats if name != "htseq"]
-    parts = [matrix_rows(lines, matrices).select(*FILE, "gene_id", "values")] if matrices else []
-    if "htseq" in formats:
-        values = "array(CAST(count AS double)) AS values"
-        parts.append(htseq_counts(lines).selectExpr(*FILE, "gene_id", values))
-    return reduce(DataFrame.union, parts)
+def _with_samples(
+    lines: DataFrame,
+    formats: Sequence[str],
+    of_matrices: Callable[[Sequence[str], DataFrame], DataFrame],
+    of_sample_files: Callable[[], DataFrame],
+) -> tuple[DataFrame, DataFrame]:
+    """Store what is read from both kinds of file, and return it with the samples that they declare."""
+    spark, matrices = lines.sparkSession, [name for name in formats if name != "htseq"]
 
-
-def _declared_samples(lines: DataFrame, formats: Sequence[str]) -> DataFrame:
-    parts = []
-    if matrices := [name for name in formats if name != "htseq"]:
-        parts.append(
-            matrix_headers(lines, matrices)
-            .select(*COHORT, "file_name", F.posexplode("sample_ids").alias("column", "sample_id"))
-            .withColumn("sample_pos", F.expr("column + 1"))
-        )
-    if "htseq" in formats:
-        latest = (
-            lines.where(F.col("file_name").endswith(SUFFIXES["htseq"]))
-            .select(FILE)
-            .distinct()
-            .withColumn("sample_id", F.substring_index("file_name", "_", 1))
-            .transform(first_per_key, ["dataset_id", "sample_id"], [F.desc("file_name")])
+    def from_matrices() -> list[DataFrame]:
+        headers = matrix_headers(lines, matrices)
+        columns = headers.select(
+            *COHORT, "file_name", F.posexplode("sample_ids").alias("column", "sample_id")
         )
-        parts.append(
-            number_rows(latest, ["dataset_id"], ["sample_id"]).selectExpr(
-                *FILE,
-                "'htseq' AS count_format",
-                "0 AS column",
-                "sample_id",
-                "CAST(position AS int) AS sample_pos",
-            )
-        )
-    return reduce(DataFrame.unionByName, parts)
+        return [
+            scratch_table(of_matrices(matrices, headers)),
+            columns.selectExpr("*", "column + 1 AS sample_pos"),
+        ]
+
+    def from_sample_files() -> list[DataFrame]:
+        return concurrently(spark, lambda: scratch_table(of_sample_files()), lambda: _htseq_samples(lines))
+
+    wanted = {from_matrices: bool(matrices), from_sample_files: "htseq" in formats}
+    readers = [reader for reader, is_wanted in wanted.items() if is_wanted]
+    contents, samples = zip(*concurrently(spark, *readers))
+    return reduce(DataFrame.unionByName, contents), reduce(DataFrame.unionByName, samples)
 
 
-def _of_filled_cohorts(samples: DataFrame, gene_lines: DataFrame) -> DataFrame:
-    """A cohort has samples only if one of its counted files holds a gene."""
-    filled = samples.join(gene_lines.select(FILE).distinct(), FILE, "left_semi").select(COHORT)
-    return lookup(samples, filled.distinct(), COHORT, "left_semi")
+def _htseq_samples(lines: DataFrame) -> DataFrame:
+    latest = (
+        lines.where(F.col("file_name").endswith(SUFFIXES["htseq"]))
+        .select(FILE)
+        .distinct()
+        .withColumn("sample_id", F.substring_index("file_name", "_", 1))
+        .transform(first_per_key, ["dataset_id", "sample_id"], [F.desc("file_name")])
+    )
+    return scratch_table(
+        number_rows(latest, ["dataset_id"], ["sample_id"]).selectExpr(
+            *FILE, "'htseq' AS count_format", "0 AS column", "sample_id", "int(position) AS sample_pos"
+        )
+    )

@@ -28,7 +28,8 @@ def records(
 
     return (
         sheet_rows.where(F.col("sheet") == sheet)
-        .select("row_id", "cells", _header_names().alias("names"))
+        # Filters on the fields cannot sink below a generator, so the header is cleaned only once.
+        .select("row_id", "cells", F.explode(F.array(_header_names())).alias("names"))
         .select(
             "row_id",
             *[trim_to_null(cell(name)).alias(name) for name in text],

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from targetrank.operators import ordering
 from targetrank.session import build_session
 from tests.awkward_rows import AWKWARD_ROWS
 from tests.support import read_table, write_source
@@ -17,6 +18,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
+        # The jobs are too short here to repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
     }
     session = build_session("local[*]", settings)
@@ -67,6 +70,13 @@ def settings(spark):
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def large_groups(settings, monkeypatch):
+    """Makes groups of a few rows count as too large for one task."""
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(ordering, "MAX_WINDOW_ROWS", 10)
+
+
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")

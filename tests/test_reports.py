@@ -30,6 +30,10 @@ def test_dense_ranks_by_hand(spark, source):
     assert sorted(map(tuple, found)) == [(1, "C", 2, 2, "–"), (2, "A", 1, 3, "↓ 2"), (3, "B", 1, 1, "–")]
 
 
+def test_scopes_too_large_for_a_window_rank_the_same(spark, awkward, large_groups):
+    assert_same_rows(reports.rank_targets(spark, awkward), query(awkward, reports_sql.RANKING))
+
+
 def test_each_scope_is_exported_in_position_order(spark, tiny, output):
     reports.rank_targets(spark, tiny, output)
     folders = list(Path(Store(spark, None, output).export_path("ranking")).glob("scope=*"))

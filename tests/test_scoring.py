@@ -54,7 +54,8 @@ def test_a_stronger_opposing_study_raises_the_penalty(spark):
     studies = constant_table(
         spark,
         [("T", "beneficial", 0.6, 1.0, 0.0), ("T", "harmful", 0.8, 1.0, 0.0)],
-        "ncrna_id string, effect string, coherence_score double, evidence_quality double, safety_penalty double",
+        """ncrna_id string, effect string, coherence_score double, evidence_quality double,
+        safety_penalty double""",
     )
     row = coherence.summarise_studies(studies, ["ncrna_id"]).first()
     assert (row.contradiction_flag, row.contradiction_ratio) == (1, 0.5)
