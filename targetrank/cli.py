@@ -14,6 +14,7 @@ from targetrank.plans import (
     audits,
     chains,
     cohorts,
+    deliveries,
     features,
     graph,
     ingest,
@@ -30,9 +31,10 @@ from targetrank.streaming.feeds import read_feed
 
 log = logging.getLogger(__name__)
 
+_MODULES = [deliveries, cohorts, ingest, uploads, features, scoring, graph, chains, training, reports, audits]
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
-    for module in (cohorts, ingest, uploads, features, scoring, graph, chains, training, reports, audits)
+    for module in _MODULES
     for name, job in vars(module).items()
     if inspect.isfunction(job) and list(inspect.signature(job).parameters)[:2] == ["spark", "source"]
 }
@@ -110,9 +112,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--show", type=int, default=20, metavar="N", help="result rows to print")
         for option in inspect.signature(job).parameters.values():
             if option.kind is option.KEYWORD_ONLY and option.annotation in _FLAG_STYLES:
-                flag = "--" + option.name.replace("_", "-")
-                style = _FLAG_STYLES[option.annotation]
-                command.add_argument(flag, default=option.default, help="default: %(default)s", **style)
+                _add_flag(command, option)
     for start, table in STREAMS.values():
         command = add_command(start)
         command.add_argument("--feed", required=True, help=f"folder in which {table} files arrive")
@@ -120,3 +120,11 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--every", help="e.g. '5 minutes'; without it, stop once caught up")
         command.add_argument("--files-per-batch", type=int)
     return parser
+
+
+def _add_flag(command: argparse.ArgumentParser, option: inspect.Parameter) -> None:
+    flag, style = "--" + option.name.replace("_", "-"), _FLAG_STYLES[option.annotation]
+    if option.default is option.empty:
+        command.add_argument(flag, required=True, **style)
+    else:
+        command.add_argument(flag, default=option.default, help="default: %(default)s", **style)

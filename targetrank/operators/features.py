@@ -112,8 +112,7 @@ def direct_expression_features(evidence: DataFrame) -> DataFrame:
 def stored_or_direct(stored: DataFrame, evidence: DataFrame) -> DataFrame:
     """The ``stored`` expression features, and the fallback ones for scopes that they lack."""
     covered = stored.select(SCOPE).distinct()
-    fallback = lookup(direct_expression_features(evidence), covered, SCOPE, "left_anti")
-    return stored.unionByName(fallback)
+    return stored.unionByName(direct_expression_features(lookup(evidence, covered, SCOPE, "left_anti")))
 
 
 def tractability_features(master: DataFrame) -> DataFrame:

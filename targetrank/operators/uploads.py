@@ -10,6 +10,7 @@ from targetrank.functions.lists import present
 from targetrank.functions.text import highest_serial, serial_id, trim
 from targetrank.operators.joins import lookup, tiled_join
 from targetrank.operators.ordering import first_per_key, number_rows
+from targetrank.runtime import concurrently, scratch_table
 from targetrank.schemas import require_columns
 from targetrank.sources.sheets import records
 
@@ -28,6 +29,8 @@ CURATION_TEXT = [
     "pmid",
     "curator_note",
 ]
+# Spreadsheets write the flag as 1.0 once its column has a gap.
+CONTRADICTION_FLAG = "coalesce(try_cast(try_cast(is_contradictory AS double) AS int), 0)"
 
 BINDING_SIGNALS = [
     "n_high_conf_rbps",
@@ -89,7 +92,7 @@ def number_curation(delivered: DataFrame) -> DataFrame:
     """The curators' rows with ids in file order. Text stays as written, but null becomes empty."""
     require_columns(delivered, [*CURATION_TEXT, "is_contradictory"], "the curation")
     *leading, note = [f"coalesce(CAST({name} AS string), '') AS {name}" for name in CURATION_TEXT]
-    flag = "coalesce(try_cast(try_cast(is_contradictory AS double) AS int), 0) AS is_contradictory"
+    flag = f"{CONTRADICTION_FLAG} AS is_contradictory"
     return number_rows(delivered, [], ["row_id"]).select(
         serial_id("CUR_", F.col("position"), 3).alias("curated_id"),
         serial_id("LIT2_", F.col("position"), 3).alias("lit_id"),
@@ -215,7 +218,9 @@ def pancancer_records(sheet_rows: DataFrame) -> DataFrame:
 def annotate_genes(sheet_rows: DataFrame) -> DataFrame:
     """Every symbol map record beside each pan-cancer summary of its symbol."""
     genes = records(sheet_rows, "symbol_map", ["ensembl_id", "symbol"]).drop("row_id")
-    return tiled_join(genes, pancancer_records(sheet_rows).drop("row_id"), ["symbol"], "left")
+    summaries = pancancer_records(sheet_rows).drop("row_id")
+    parsed = concurrently(genes.sparkSession, lambda: scratch_table(genes), lambda: scratch_table(summaries))
+    return tiled_join(*parsed, ["symbol"], "left")
 
 
 def _trimmed_symbols(master: DataFrame) -> DataFrame:

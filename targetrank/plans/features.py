@@ -11,31 +11,40 @@ from pyspark.sql import functions as F
 from targetrank.errors import InvalidInput
 from targetrank.operators import coherence, features, matrix, uploads
 from targetrank.operators.scopes import Scopes
-from targetrank.runtime import concurrently, materialize, parallelism, scratch_table
+from targetrank.runtime import concurrently, materialize, scratch_table, spread
 from targetrank.schemas import TARGET_SCOPE
 from targetrank.store import Store
 
 
 class Evidence(NamedTuple):
-    """A kind of evidence that holds in all scopes: ``reduce`` turns a table into ``columns``."""
+    """A kind of evidence that holds in all scopes: the ``columns`` it gives, and how to ``load`` them."""
 
-    table: str
-    reduce: Callable[[DataFrame], DataFrame]
     columns: Collection[str]
+    load: Callable[[Store], DataFrame]
+
+
+def _from(table: str, reduce: Callable[[DataFrame], DataFrame]) -> Callable[[Store], DataFrame]:
+    return lambda store: reduce(store.read(table, optional=True))
+
+
+def _bindings(store: Store) -> DataFrame:
+    if store.has("binding_features"):
+        return store.read("binding_features")
+    return uploads.latest_bindings(store.read("sheet_rows", optional=True))
 
 
 BY_ID = [
-    Evidence("ncrna_master", features.tractability_features, features.TRACTABILITY),
-    Evidence("perturbation_evidence", features.perturbation_features, features.PERTURBATION),
-    Evidence("clinical_links", features.clinical_features, features.CLINICAL),
-    Evidence("pathway_links", features.pathway_features, features.PATHWAY),
-    Evidence("literature_evidence", features.literature_features, features.LITERATURE),
-    Evidence("downstream_effects", features.effect_features, features.EFFECT),
-    Evidence("sheet_rows", uploads.latest_bindings, uploads.BINDING_SIGNALS),
+    Evidence(features.TRACTABILITY, _from("ncrna_master", features.tractability_features)),
+    Evidence(features.PERTURBATION, _from("perturbation_evidence", features.perturbation_features)),
+    Evidence(features.CLINICAL, _from("clinical_links", features.clinical_features)),
+    Evidence(features.PATHWAY, _from("pathway_links", features.pathway_features)),
+    Evidence(features.LITERATURE, _from("literature_evidence", features.literature_features)),
+    Evidence(features.EFFECT, _from("downstream_effects", features.effect_features)),
+    Evidence(uploads.BINDING_SIGNALS, _bindings),
 ]
 BY_SYMBOL = [
-    Evidence("curated_targets", features.curated_features, features.CURATED),
-    Evidence("sheet_rows", features.pancancer_features, uploads.PANCANCER_COLUMNS),
+    Evidence(features.CURATED, _from("curated_targets", features.curated_features)),
+    Evidence(uploads.PANCANCER_COLUMNS, _from("sheet_rows", features.pancancer_features)),
 ]
 
 
@@ -164,17 +173,13 @@ def assemble_matrix(
         return [name for name in columns if name in keep]
 
     def reduced(key: str, kinds: list[Evidence]) -> list[DataFrame]:
-        return [
-            kind.reduce(store.read(kind.table, optional=True)).select(key, *needed(kind.columns))
-            for kind in kinds
-            if needed(kind.columns)
-        ]
+        return [kind.load(store).select(key, *needed(kind.columns)) for kind in kinds if needed(kind.columns)]
 
     def per_target() -> DataFrame:
         targets = matrix.target_features(
             store.read("ncrna_master"), reduced("ncrna_id", BY_ID), reduced("symbol", BY_SYMBOL)
         )
-        return materialize(targets.repartition(parallelism(store.spark), "ncrna_id"))
+        return spread(materialize(targets), "ncrna_id")
 
     def find_scopes() -> Scopes:
         if None in chosen.values():

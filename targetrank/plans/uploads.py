@@ -14,6 +14,7 @@ from targetrank.operators import uploads
 from targetrank.operators.expression import SUMMARY_COLUMNS
 from targetrank.plans.inputs import sheet_rows
 from targetrank.runtime import concurrently, materialize
+from targetrank.schemas import TABLES, conform
 from targetrank.sinks import merge
 from targetrank.sources.files import read_curation
 from targetrank.sources.sheets import files_without
@@ -23,11 +24,15 @@ from targetrank.store import Store
 def load_curated_targets(spark, source, output=None, *, files: str | None = None) -> DataFrame:
     """Load the curators' file into ``curation`` and its projection ``curated_literature``.
 
-    Exports the records as CSV and JSON, and their counts by evidence tier and by disease stage.
+    A new file also becomes ``curated_targets``, which scores and reports read. Exports the records as
+    CSV and JSON, and their counts by evidence tier and by disease stage.
     """
     store = Store(spark, source, output)
     delivered = read_curation(spark, files) if files else store.read_as_stored("curated_targets")
     curation = materialize(uploads.number_curation(delivered))
+    if files:
+        typed = delivered.withColumn("is_contradictory", F.expr(uploads.CONTRADICTION_FLAG))
+        store.replace("curated_targets", conform(typed, TABLES["curated_targets"]))
     literature = curation.drop("curated_id", "aliases", "modality_bias", "cell_context")
     categories = curation.unpivot([], ["evidence_tier", "disease_stage"], "column_name", "value")
     concurrently(

@@ -22,6 +22,7 @@ log = logging.getLogger(__name__)
 # The tables that change in parts, each with the columns that name a part.
 PATCH_KEYS = {
     "binding_features": ["binding_id"],
+    "cohort_lines": ["dataset_id", "file_name"],
     "curation": ["curated_id"],
     "curated_literature": ["lit_id"],
     "dataset_registry": ["dataset_id"],
@@ -31,6 +32,7 @@ PATCH_KEYS = {
     "expression_features": schemas.TARGET_SCOPE,
     "prior_scores": ["score_id"],
     "sample_totals": ["dataset_id", "file_name"],
+    "sheet_rows": ["row_id"],
 }
 MAX_PATCHES = 8
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from targetrank.operators import diffexp, expression
 from targetrank.operators.joins import lookup
 from targetrank.operators.protocols import PROTOCOLS
+from targetrank.runtime import concurrently
 from targetrank.sources import counts, series
 from targetrank.store import Store
 from targetrank.streaming.feeds import follow
@@ -56,9 +57,12 @@ def _lines_so_far(store: Store, name: str, batch: DataFrame, unit: list[str]) ->
     datasets are touched, their ids are pushed into the scan, which skips the other row groups.
     """
     journal = f"{store.output}/journals/{name}"
-    batch.sortWithinPartitions("dataset_id").write.mode("append").parquet(journal)
+    datasets, _ = concurrently(
+        store.spark,
+        lambda: batch.select("dataset_id").distinct().take(MAX_PUSHED_DATASETS + 1),
+        lambda: batch.sortWithinPartitions("dataset_id").write.mode("append").parquet(journal),
+    )
     lines = store.spark.read.schema(batch.schema).parquet(journal)
-    datasets = batch.select("dataset_id").distinct().take(MAX_PUSHED_DATASETS + 1)
     if len(datasets) <= MAX_PUSHED_DATASETS:
         lines = lines.where(F.col("dataset_id").isin([row.dataset_id for row in datasets]))
         if unit == ["dataset_id"]:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from targetrank.functions.formulas import named
 from targetrank.operators.features import EXPRESSION
 from targetrank.operators.uploads import latest_bindings
+from targetrank.runtime import materialize
 from targetrank.schemas import TARGET_SCOPE
 from targetrank.store import Store
 from targetrank.streaming.feeds import follow
@@ -29,7 +30,7 @@ def follow_expression_features(evidence: DataFrame, store: Store, every: str | N
     }
     name = "expression_features"
     changed = rows.groupBy(TARGET_SCOPE).agg(*named(formulas))
-    return follow(changed, store, name, lambda batch: store.upsert(name, batch), every)
+    return follow(changed, store, name, lambda batch: store.upsert(name, materialize(batch)), every)
 
 
 def follow_binding_features(sheet_rows: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:

@@ -7,7 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from targetrank.runtime import materialize
 from targetrank.schemas import TABLES
 from targetrank.store import Store
 
@@ -28,13 +27,9 @@ def follow(
     Progress and state are kept under ``streams/<name>`` in the store's output. After a stop Spark
     delivers the unfinished batch again, so applying a batch twice must change nothing.
     """
-
-    def apply_once_computed(batch: DataFrame, _batch_id: int) -> None:
-        apply(materialize(batch))
-
     return (
         changes.writeStream.outputMode("update")
-        .foreachBatch(apply_once_computed)
+        .foreachBatch(lambda batch, _batch_id: apply(batch))
         .option("checkpointLocation", f"{store.output}/streams/{name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()

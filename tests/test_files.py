@@ -11,7 +11,8 @@ from pathlib import Path
 import pytest
 
 from targetrank.errors import InvalidInput
-from targetrank.plans import cohorts, cohorts_sql, uploads, uploads_sql
+from targetrank.plans import cohorts, cohorts_sql, deliveries, features, features_sql, uploads, uploads_sql
+from targetrank.sources.files import read_uploads
 from targetrank.store import Store
 from tests.support import as_records, assert_same_rows, exported, query, read_table
 
@@ -93,6 +94,28 @@ def test_the_curation_survives_export_and_reload(spark, awkward, output):
     assert store.read("curation").count() == store.read("curated_literature").count() == len(loaded)
     assert {"aliases", "modality_bias", "cell_context"}.isdisjoint(store.read("curated_literature").columns)
     assert sum(int(row["count"]) for row in exported(store, "curation_counts")) == 2 * len(loaded)
+    assert_same_rows(
+        features.curated_features(spark, None, output), query(awkward, features_sql.CURATED_FEATURES)
+    )
+
+
+def test_imported_files_reach_later_jobs(spark, tiny, tmp_path, delivery, output):
+    for _ in range(2):
+        deliveries.import_cohort_files(spark, None, output, files=delivery)
+    assert_same_rows(cohorts.read_gct(spark, None, output), query(tiny, cohorts_sql.GCT_CELLS))
+    for name, level in (("b.csv", 1), ("a.csv", 2)):
+        (tmp_path / name).write_text(f"GeneSymbol,expr_mean_tcga_pancan\nA,{level}\n")
+        deliveries.import_sheets(spark, None, output, sheet="pancancer", files=str(tmp_path / name))
+    assert features.pancancer_features(spark, None, output).first()[:2] == ("A", 2)
+
+
+def test_an_upload_that_is_too_wide_fails_instead_of_losing_columns(spark, tmp_path):
+    (tmp_path / "wide.csv").write_text("a,b,c\n1,2,3\n")
+    assert read_uploads(
+        spark, str(tmp_path / "wide.csv"), "any", max_columns=3
+    ).first().cells == ["1", "2", "3"]
+    with pytest.raises(Exception, match="wide.csv"):
+        read_uploads(spark, str(tmp_path / "wide.csv"), "any", max_columns=2)
 
 
 def test_a_curation_without_a_required_column_is_refused(spark, tmp_path):
