@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,11 @@ from targetrank.runtime import materialize, parallelism, scratch_table
 TILE_SIDE = 1000
 
 
+def stack(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the parts, matched by column name; a column that a part lacks is null."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql.types import NumericType
 
 from targetrank.functions.formulas import named
 from targetrank.functions.text import trim
-from targetrank.operators.joins import containing, lookup
+from targetrank.operators.joins import containing, lookup, stack
 from targetrank.runtime import materialize
 from targetrank.schemas import TARGET_SCOPE, constant_table
 
@@ -85,27 +84,30 @@ def health(tables: Mapping[str, DataFrame], stored_columns: Mapping[str, Sequenc
     for table, checks in COVERAGE.items():
         counted = tables[table].agg(*named({check: formula for check, formula, _ in checks}))
         rows = ", ".join(f"'{c}', {c}, if({c} = 0, '{status}', 'OK')" for c, _, status in checks)
-        findings.append(counted.selectExpr(f"stack({len(checks)}, {rows})"))
-    return reduce(DataFrame.union, findings)
+        findings.append(counted.selectExpr(f"stack({len(checks)}, {rows}) AS (check_name, n, status)"))
+    return stack(findings)
 
 
-def profile_columns(rows: DataFrame) -> DataFrame:
-    """Per column, from one scan: ``n_rows``, ``n_nulls`` and, for numbers, ``min`` and ``max``."""
+def profile_columns(rows: DataFrame, ranged: Sequence[str] | None = None) -> DataFrame:
+    """Per column, from one scan: ``n_rows`` and ``n_nulls``.
+
+    ``min`` and ``max`` are given for the ``ranged`` columns, by default for all numbers.
+    """
+    if ranged is None:
+        ranged = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
     entries = []
-    for field in rows.schema:
-        column = f"`{field.name}`"
-        numeric = isinstance(field.dataType, NumericType)
-        low, high = (f"min({column})", f"max({column})") if numeric else ("NULL", "NULL")
+    for name in rows.columns:
+        low, high = (f"min(`{name}`)", f"max(`{name}`)") if name in ranged else ("NULL", "NULL")
         entries.append(
-            f"""struct('{field.name}' AS column_name, count(*) AS n_rows,
-                count(*) - count({column}) AS n_nulls, double({low}) AS min, double({high}) AS max)"""
+            f"""struct('{name}' AS column_name, count(*) AS n_rows,
+                count(*) - count(`{name}`) AS n_nulls, double({low}) AS min, double({high}) AS max)"""
         )
     return rows.agg(F.expr(f"array({', '.join(entries)}) AS entries")).select(F.inline("entries"))
 
 
 def duplicate_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row with ``n``, the number of rows beyond the first of each key; nulls are equal."""
-    return rows.groupBy(*key).count().agg(F.expr("coalesce(sum(count - 1), 0) AS n"))
+    """The keys that several rows have, with their ``count``; nulls are equal."""
+    return rows.groupBy(*key).count().where("count > 1")
 
 
 def audit_scores(
@@ -116,34 +118,31 @@ def audit_scores(
     symbols = curation.where("symbol IS NOT NULL").groupBy("symbol").agg(F.expr("count(*) AS n"))
     unscored = symbols.join(targets.select("symbol").distinct(), "symbol", "left_anti")
 
-    def finding(rows: DataFrame, check: str, subject: str, value: str) -> DataFrame:
-        return rows.selectExpr(f"'{check}'", subject, f"double({value})")
+    def total(rows: DataFrame, table: str, /, **checks: str) -> DataFrame:
+        figures = rows.agg(*named({check: f"double(zeroifnull({sql}))" for check, sql in checks.items()}))
+        return figures.unpivot([], None, "check_name", "value").withColumn("subject", F.lit(table))
 
+    def listed(rows: DataFrame, check: str) -> DataFrame:
+        return rows.selectExpr(f"'{check}' AS check_name", "symbol AS subject", "double(n) AS value")
+
+    subject = F.col("subject")
+    is_wanted = F.when(F.col("check_name") == "nulls", subject.isin(list(stored_columns)))
     profile = (
-        profile_columns(scores)
+        profile_columns(scores, SCORE_RANGES)
         .selectExpr("column_name AS subject", "double(n_nulls) AS nulls", "min", "max")
         .unpivot("subject", None, "check_name", "value")
-        .where(
-            F.when(F.col("check_name") == "nulls", F.col("subject").isin(list(stored_columns)))
-            .otherwise(F.col("subject").isin(SCORE_RANGES))
-        )
-        .select("check_name", "subject", "value")
-    )
-    of_scores, of_curation = "'prior_scores'", "'curated_targets'"
-    return reduce(
-        DataFrame.union,
-        [
-            profile,
-            finding(scores, "rows", of_scores, "count(*)"),
-            finding(duplicate_keys(scores, TARGET_SCOPE), "duplicate_keys", of_scores, "n"),
-            finding(targets.where("symbol IS NULL"), "no_master_symbol", of_scores, "zeroifnull(sum(count))"),
-            finding(curation, "rows", of_curation, "count(*)"),
-            finding(curation, "contradictory", of_curation, "zeroifnull(sum(is_contradictory))"),
-            finding(unscored, "unscored_symbols", of_curation, "count(*)"),
-            finding(unscored.orderBy("symbol").limit(20), "unscored_symbol", "symbol", "n"),
-            finding(symbols.orderBy(F.desc("n"), "symbol").limit(10), "top_symbol", "symbol", "n"),
-        ],
+        .where(is_wanted.otherwise(subject.isin(SCORE_RANGES)))
     )
+    findings = [
+        profile,
+        total(targets, "prior_scores", rows="sum(count)", no_master_symbol="sum(nvl2(symbol, 0, count))"),
+        total(duplicate_keys(scores, TARGET_SCOPE), "prior_scores", duplicate_keys="sum(count - 1)"),
+        total(curation, "curated_targets", rows="count(*)", contradictory="sum(is_contradictory)"),
+        total(unscored, "curated_targets", unscored_symbols="count(*)"),
+        listed(unscored.orderBy("symbol").limit(20), "unscored_symbol"),
+        listed(symbols.orderBy(F.desc("n"), "symbol").limit(10), "top_symbol"),
+    ]
+    return stack(findings).select("check_name", "subject", "value")
 
 
 def reconcile_symbols(curation: DataFrame, master: DataFrame, scores: DataFrame) -> DataFrame:
@@ -168,11 +167,10 @@ def reconcile_symbols(curation: DataFrame, master: DataFrame, scores: DataFrame)
         .where("symbol != '' AND coalesce(n_scored, 0) = 0")
         .selectExpr("symbol", "if(n_scored = 0, 'in_master_unscored', 'not_in_master') AS status")
     )
-    candidates = containing(targets, "folded", unscored.select("symbol"), "symbol").drop("folded")
-    return lookup(candidates, unscored, ["symbol"], "inner").unionByName(
-        unscored.join(candidates.select("symbol").distinct(), "symbol", "left_anti"),
-        allowMissingColumns=True,
-    ).select("symbol", "status", "candidate_id", "candidate_symbol", "candidate_biotype")
+    # Not a left join, whose right side Spark cannot split when a short symbol is in many others.
+    candidates = containing(targets, "folded", unscored, "symbol")
+    without = unscored.join(candidates.select("symbol").distinct(), "symbol", "left_anti")
+    return stack([without, candidates.drop("folded")])
 
 
 def unknown_targets(tables: Mapping[str, DataFrame], master: DataFrame) -> DataFrame:
@@ -180,7 +178,7 @@ def unknown_targets(tables: Mapping[str, DataFrame], master: DataFrame) -> DataF
     mentions = [rows.select(F.lit(name).alias("table_name"), "ncrna_id") for name, rows in tables.items()]
     by_gene = master.groupBy("ensembl_id").agg(F.expr("min(ncrna_id) AS suggested_id"))
     return (
-        reduce(DataFrame.union, mentions)
+        stack(mentions)
         .groupBy("table_name", "ncrna_id")
         .agg(F.expr("count(*) AS n_rows"))
         .join(master, "ncrna_id", "left_anti")
@@ -214,7 +212,7 @@ def evidence_coverage(tables: Mapping[str, DataFrame]) -> DataFrame:
         "n_targets": "hll_sketch_estimate(hll_union_agg(targets))",
         "n_papers": "hll_sketch_estimate(hll_union_agg(papers))",
     }
-    stacked = reduce(DataFrame.union, sketches).withColumn("source", F.explode("sources"))
+    stacked = stack(sketches).withColumn("source", F.explode("sources"))
     return stacked.groupBy("source").agg(*named(totals))
 
 
@@ -233,5 +231,4 @@ def frequencies(
         ),
         sample_sheet.selectExpr("'sample_label' AS report", "disease_label AS value"),
     ]
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    return stacked.groupBy("report", "value", *phenotype).agg(F.expr("sum(coalesce(n, 1)) AS n"))
+    return stack(parts).groupBy("report", "value", *phenotype).agg(F.expr("sum(coalesce(n, 1)) AS n"))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from targetrank import schemas
 from targetrank.operators import labels, quality
+from targetrank.operators.joins import stack
 from targetrank.runtime import concurrently
 from targetrank.sources.series import described_samples
 from targetrank.store import Store
@@ -21,7 +22,7 @@ EVIDENCE_TABLES = [
 ]
 
 
-def health_check(spark, source, output=None) -> DataFrame:
+def health_check(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Check that the store has the tables, columns and rows that the reports need.
 
     On the command line, any check with status FAIL ends the job with exit code 1.
@@ -33,7 +34,7 @@ def health_check(spark, source, output=None) -> DataFrame:
     return quality.health(tables, dict(zip(names, columns)))
 
 
-def validate_scores(spark, source, output=None) -> DataFrame:
+def validate_scores(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Audit the stored scores for nulls, ranges, repeated keys and broken ties to other tables.
 
     Exports which of the three tables are present as ``table_presence``.
@@ -53,26 +54,26 @@ def validate_scores(spark, source, output=None) -> DataFrame:
     return concurrently(spark, audit, lambda: store.export_csv("table_presence", report))[0]
 
 
-def reconcile_symbols(spark, source, output=None) -> DataFrame:
+def reconcile_symbols(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Find the curated symbols that were never scored, say why, and suggest what they may mean."""
     store = Store(spark, source, output)
     return quality.reconcile_symbols(*map(store.read, ["curated_targets", "ncrna_master", "prior_scores"]))
 
 
-def audit_target_references(spark, source, output=None) -> DataFrame:
+def audit_target_references(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """List the target ids that evidence and scores use but the master lacks."""
     store = Store(spark, source, output)
     tables = {name: store.read(name, optional=True) for name in [*EVIDENCE_TABLES, "prior_scores"]}
     return quality.unknown_targets(tables, store.read("ncrna_master"))
 
 
-def approx_evidence_coverage(spark, source, output=None) -> DataFrame:
+def approx_evidence_coverage(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Estimate how many distinct targets and papers each kind of evidence covers, and all together."""
     store = Store(spark, source, output)
     return quality.evidence_coverage({name: store.read(name, optional=True) for name in EVIDENCE_TABLES})
 
 
-def frequency_tables(spark, source, output=None) -> DataFrame:
+def frequency_tables(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Count curation by tier and stage, samples by label, and effects by symbol and phenotype."""
     store = Store(spark, source, output)
     return quality.frequencies(
@@ -83,13 +84,8 @@ def frequency_tables(spark, source, output=None) -> DataFrame:
     )
 
 
-def profile_evidence(spark, source, output=None) -> DataFrame:
+def profile_evidence(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Count the nulls of every column of the evidence tables, and give the range of every number."""
     store = Store(spark, source, output)
-    first, *others = (
-        quality.profile_columns(store.read(name, optional=True)).select(F.lit(name).alias("table_name"), "*")
-        for name in EVIDENCE_TABLES
-    )
-    for profile in others:
-        first = first.union(profile)
-    return first
+    profiles = {name: quality.profile_columns(store.read(name, optional=True)) for name in EVIDENCE_TABLES}
+    return stack(rows.select(F.lit(name).alias("table_name"), "*") for name, rows in profiles.items())

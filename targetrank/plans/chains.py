@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from targetrank.operators import features
 from targetrank.operators.graph import links, structure
@@ -15,7 +15,12 @@ from targetrank.store import Store
 
 
 def rescore_after_ingest(
-    spark, source, output=None, *, files: str | None = None, run_id: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    files: str | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Load the manifest's cohorts, rebuild the expression features and publish fresh scores.
 
@@ -59,7 +64,9 @@ def rescore_after_ingest(
     )
 
 
-def score_and_link_targets(spark, source, output=None, *, limit: int = 10) -> DataFrame:
+def score_and_link_targets(
+    spark: SparkSession, source: str, output: str | None = None, *, limit: int = 10
+) -> DataFrame:
     """Publish fresh scores, analyse the graph, and show each scope's best targets in both.
 
     Exports the most likely new disease associations as ``predicted_disease_links``.

@@ -5,47 +5,60 @@ They read the ``cohort_lines`` table, or with ``files`` a folder of ``<dataset_i
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from targetrank.operators import diffexp, expression, labels
 from targetrank.plans.inputs import cohort_lines
 from targetrank.runtime import concurrently, materialize, scratch_table
 from targetrank.schemas import COHORT
 from targetrank.sources import counts, series
+from targetrank.sources.matrices import Matrices
 from targetrank.store import Store
 
 
-def read_count_matrix(spark, source, output=None, *, files: str | None = None) -> DataFrame:
+def read_count_matrix(
+    spark: SparkSession, source: str, output: str | None = None, *, files: str | None = None
+) -> DataFrame:
     """Read tab- and comma-separated gene by sample matrices into one long table."""
     lines = cohort_lines(Store(spark, source, output), files)
-    return counts.matrix_cells(lines, counts.COUNT_MATRICES)
+    return Matrices(lines).cells()
 
 
-def read_gct(spark, source, output=None, *, files: str | None = None) -> DataFrame:
+def read_gct(
+    spark: SparkSession, source: str, output: str | None = None, *, files: str | None = None
+) -> DataFrame:
     """Read normalised matrices in GCT layout into one long table."""
     lines = cohort_lines(Store(spark, source, output), files)
-    return counts.matrix_cells(lines, ["gct"]).drop("count_format")
+    return Matrices(lines, ["gct"]).cells().drop("count_format")
 
 
-def read_htseq_counts(spark, source, output=None, *, files: str | None = None) -> DataFrame:
+def read_htseq_counts(
+    spark: SparkSession, source: str, output: str | None = None, *, files: str | None = None
+) -> DataFrame:
     """Assemble per-sample count files into a complete gene by sample table for each cohort."""
     lines = cohort_lines(Store(spark, source, output), files)
     cells = counts.read_counts(lines, ["htseq"]).dense_cells("sample_pos", "sample_id")
     return cells.drop("count_format")
 
 
-def read_series_matrix(spark, source, output=None, *, files: str | None = None) -> DataFrame:
+def read_series_matrix(
+    spark: SparkSession, source: str, output: str | None = None, *, files: str | None = None
+) -> DataFrame:
     """Turn series metadata files into one record per sample."""
     return series.described_samples(cohort_lines(Store(spark, source, output), files))
 
 
-def label_samples(spark, source, output=None, *, files: str | None = None) -> DataFrame:
+def label_samples(
+    spark: SparkSession, source: str, output: str | None = None, *, files: str | None = None
+) -> DataFrame:
     """Label every described sample as disease or healthy under each of the four rules."""
     described = read_series_matrix(spark, source, output, files=files)
     return labels.label_samples(described).drop("title", "source_name", "characteristics")
 
 
-def align_samples(spark, source, output=None, *, files: str | None = None) -> DataFrame:
+def align_samples(
+    spark: SparkSession, source: str, output: str | None = None, *, files: str | None = None
+) -> DataFrame:
     """Attach labels to the samples of every count file, by accession, source name or position."""
     lines = cohort_lines(Store(spark, source, output), files)
     samples, labelled = concurrently(
@@ -57,7 +70,9 @@ def align_samples(spark, source, output=None, *, files: str | None = None) -> Da
     return aligned.select(*COHORT, "sample_pos", "sample_id", "label")
 
 
-def build_sample_metadata(spark, source, output=None, *, files: str | None = None) -> DataFrame:
+def build_sample_metadata(
+    spark: SparkSession, source: str, output: str | None = None, *, files: str | None = None
+) -> DataFrame:
     """Build the metadata sheet of every cohort, with a diagnosis and stage per sample.
 
     Exports the sheet, its counts per label and the series files that lack titles or characteristics.
@@ -77,13 +92,15 @@ def build_sample_metadata(spark, source, output=None, *, files: str | None = Non
     return sheet
 
 
-def fill_sample_sheet(spark, source, output=None, *, files: str | None = None) -> DataFrame:
+def fill_sample_sheet(
+    spark: SparkSession, source: str, output: str | None = None, *, files: str | None = None
+) -> DataFrame:
     """Infer diagnosis and stage from the sample names of every count matrix.
 
     Exports a blank template, the filled sheet and the samples that someone must label by hand.
     """
     store = Store(spark, source, output)
-    samples = counts.read_samples(cohort_lines(store, files), counts.COUNT_MATRICES)
+    samples = counts.read_samples(cohort_lines(store, files), ["tsv", "csv"])
     sheet = materialize(labels.sheet_from_names(samples))
     undecided = sheet.where(sheet.disease_label == labels.REVIEW)
     concurrently(
@@ -95,43 +112,48 @@ def fill_sample_sheet(spark, source, output=None, *, files: str | None = None) -
     return sheet
 
 
-def normalize_cpm(spark, source, output=None, *, files: str | None = None) -> DataFrame:
+def normalize_cpm(
+    spark: SparkSession, source: str, output: str | None = None, *, files: str | None = None
+) -> DataFrame:
     """Scale the raw counts of every sample to counts per million."""
     lines = cohort_lines(Store(spark, source, output), files)
     return expression.counts_per_million(counts.read_counts(lines, counts.RAW_COUNTS))
 
 
-def filter_low_expression(spark, source, output=None, *, files: str | None = None) -> DataFrame:
+def filter_low_expression(
+    spark: SparkSession, source: str, output: str | None = None, *, files: str | None = None
+) -> DataFrame:
     """Show which genes are expressed enough to test, under the per-group and the pooled rule."""
     lines = cohort_lines(Store(spark, source, output), files)
     return diffexp.expression_filter(diffexp.read_cohorts(lines))
 
 
-def build_expression_summary(spark, source, output=None, *, files: str | None = None) -> DataFrame:
+def build_expression_summary(
+    spark: SparkSession, source: str, output: str | None = None, *, files: str | None = None
+) -> DataFrame:
     """Summarise each gene of each count matrix across its samples.
 
     Exports the summary and the matrices that have no sample columns.
     """
     store = Store(spark, source, output)
-    lines = cohort_lines(store, files)
-    headers = counts.matrix_headers(lines, counts.COUNT_MATRICES)
-    rows = counts.matrix_rows(lines, counts.COUNT_MATRICES, headers)
-    empty = headers.where("size(sample_ids) = 0")
+    matrices = Matrices(cohort_lines(store, files))
     summary, _ = concurrently(
         spark,
-        lambda: materialize(expression.summarise_genes(rows)),
-        lambda: store.export_csv("matrices_without_samples", empty.select(*COHORT, "file_name")),
+        lambda: materialize(expression.summarise_genes(matrices.rows())),
+        lambda: store.export_csv("matrices_without_samples", matrices.without_samples()),
     )
     store.export_csv("expression_summary", summary)
     return summary
 
 
-def approx_expression_quantiles(spark, source, output=None, *, files: str | None = None) -> DataFrame:
+def approx_expression_quantiles(
+    spark: SparkSession, source: str, output: str | None = None, *, files: str | None = None
+) -> DataFrame:
     """Profile every gene over the samples of all cohorts, with approximate quartiles."""
     return expression.gene_profiles(normalize_cpm(spark, source, output, files=files))
 
 
-def adjust_fdr(spark, source, output=None) -> DataFrame:
+def adjust_fdr(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Recompute the false discovery rates of the stored expression evidence, dataset by dataset."""
     tests = (
         Store(spark, source, output)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from targetrank.plans.inputs import cohort_lines
@@ -10,7 +10,9 @@ from targetrank.sources.files import read_uploads
 from targetrank.store import Store
 
 
-def import_cohort_files(spark, source, output=None, *, files: str) -> DataFrame:
+def import_cohort_files(
+    spark: SparkSession, source: str, output: str | None = None, *, files: str
+) -> DataFrame:
     """Unpack a folder of ``<dataset_id>/<file>`` into ``cohort_lines``, and list what came.
 
     A file that was imported before is replaced.
@@ -21,7 +23,9 @@ def import_cohort_files(spark, source, output=None, *, files: str) -> DataFrame:
     return lines.groupBy("dataset_id", "file_name").agg(F.expr("count(line) AS n_lines"))
 
 
-def import_sheets(spark, source, output=None, *, sheet: str, files: str) -> DataFrame:
+def import_sheets(
+    spark: SparkSession, source: str, output: str | None = None, *, sheet: str, files: str
+) -> DataFrame:
     """Append CSV files of one kind, such as a manifest or a symbol map, to ``sheet_rows``.
 
     The new records are numbered after the stored ones, so they win wherever the latest one counts.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Collection
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from targetrank.errors import InvalidInput
@@ -48,7 +48,7 @@ BY_SYMBOL = [
 ]
 
 
-def build_expression_features(spark, source, output=None) -> DataFrame:
+def build_expression_features(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Roll the expression evidence up per target and scope, and replace ``expression_features``."""
     store = Store(spark, source, output)
     evidence = store.read("expression_evidence")
@@ -57,76 +57,76 @@ def build_expression_features(spark, source, output=None) -> DataFrame:
     return store.replace("expression_features", features.expression_features(evidence))
 
 
-def expression_features_direct(spark, source, output=None) -> DataFrame:
+def expression_features_direct(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Compute the fallback expression features, which count every row as a study."""
     evidence = Store(spark, source, output).read("expression_evidence")
     return features.direct_expression_features(evidence)
 
 
-def tractability_features(spark, source, output=None) -> DataFrame:
+def tractability_features(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Derive how druggable each assessed target is."""
     return features.tractability_features(Store(spark, source, output).read("ncrna_master"))
 
 
-def perturbation_features(spark, source, output=None) -> DataFrame:
+def perturbation_features(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Summarise the perturbation experiments of each target."""
     return features.perturbation_features(Store(spark, source, output).read("perturbation_evidence"))
 
 
-def clinical_features(spark, source, output=None) -> DataFrame:
+def clinical_features(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Summarise the clinical correlations of each target."""
     return features.clinical_features(Store(spark, source, output).read("clinical_links"))
 
 
-def pathway_features(spark, source, output=None) -> DataFrame:
+def pathway_features(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Summarise the pathway links of each target."""
     return features.pathway_features(Store(spark, source, output).read("pathway_links"))
 
 
-def literature_features(spark, source, output=None) -> DataFrame:
+def literature_features(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Summarise the statements and papers about each target."""
     return features.literature_features(Store(spark, source, output).read("literature_evidence"))
 
 
-def effect_features(spark, source, output=None) -> DataFrame:
+def effect_features(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Count each target's improving and worsening downstream effects."""
     return features.effect_features(Store(spark, source, output).read("downstream_effects"))
 
 
-def curated_features(spark, source, output=None) -> DataFrame:
+def curated_features(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Reduce the curation to a best tier and flags per symbol."""
     return features.curated_features(Store(spark, source, output).read("curated_targets"))
 
 
-def pancancer_features(spark, source, output=None) -> DataFrame:
+def pancancer_features(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Look up the latest pan-cancer expression summary of each symbol."""
     return features.pancancer_features(Store(spark, source, output).read("sheet_rows", optional=True))
 
 
-def study_quality(spark, source, output=None) -> DataFrame:
+def study_quality(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Rate every experiment by its modality, model system, specificity and replicates."""
     studies = Store(spark, source, output).read("perturbation_evidence")
     return coherence.with_quality(studies).select("pert_id", "evidence_quality")
 
 
-def study_coherence(spark, source, output=None) -> DataFrame:
+def study_coherence(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Score how well each experiment agrees with the biology expected of its target."""
     return _scored_studies(Store(spark, source, output)).drop("effect")
 
 
-def study_contradictions(spark, source, output=None) -> DataFrame:
+def study_contradictions(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Find the settings in which a target's experiments point both ways, and size the penalty."""
     summary = coherence.summarise_studies(_scored_studies(Store(spark, source, output)))
     return summary.select(*coherence.SETTING, *coherence.CONTRADICTION_COLUMNS)
 
 
-def target_coherence(spark, source, output=None) -> DataFrame:
+def target_coherence(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Combine a target's experiments in one setting into a single perturbation biology score."""
     summary = coherence.summarise_studies(_scored_studies(Store(spark, source, output)))
     return summary.select(*coherence.SETTING, *coherence.FEATURE_COLUMNS)
 
 
-def scope_coherence(spark, source, output=None) -> DataFrame:
+def scope_coherence(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Give each target its coherence features in every scope that its experiments name."""
     store = Store(spark, source, output)
     studies, scopes = concurrently(
@@ -136,9 +136,9 @@ def scope_coherence(spark, source, output=None) -> DataFrame:
 
 
 def build_feature_matrix(
-    spark,
-    source,
-    output=None,
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
     *,
     disease_id: str | None = None,
     context_id: str | None = None,

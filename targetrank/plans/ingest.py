@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from targetrank.operators import diffexp, registration
@@ -35,9 +35,9 @@ class Load(NamedTuple):
 
 
 def ingest_tsv_cohorts(
-    spark,
-    source,
-    output=None,
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
     *,
     files: str | None = None,
     disease_id: str = DEFAULT_DISEASE,
@@ -62,9 +62,9 @@ def ingest_tsv_cohorts(
 
 
 def ingest_htseq_cohorts(
-    spark,
-    source,
-    output=None,
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
     *,
     files: str | None = None,
     disease_id: str = DEFAULT_DISEASE,
@@ -78,9 +78,9 @@ def ingest_htseq_cohorts(
 
 
 def ingest_csv_cohorts(
-    spark,
-    source,
-    output=None,
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
     *,
     files: str | None = None,
     disease_id: str = DEFAULT_DISEASE,
@@ -107,9 +107,9 @@ def ingest_csv_cohorts(
 
 
 def ingest_gct_cohorts(
-    spark,
-    source,
-    output=None,
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
     *,
     files: str | None = None,
     disease_id: str = DEFAULT_DISEASE,
@@ -129,7 +129,9 @@ def ingest_gct_cohorts(
     return load.genes.select(_TEST_COLUMNS)
 
 
-def ingest_manifest(spark, source, output=None, *, files: str | None = None) -> DataFrame:
+def ingest_manifest(
+    spark: SparkSession, source: str, output: str | None = None, *, files: str | None = None
+) -> DataFrame:
     """Load every cohort of the manifest, each in its own format and scope, and return its status.
 
     Writes the master, the evidence and the dataset registry. Entries that cannot be loaded do not
@@ -141,7 +143,9 @@ def ingest_manifest(spark, source, output=None, *, files: str | None = None) ->
     return summary.select(*COHORT, *SCOPE, "status", *_COHORT_COUNTS)
 
 
-def register_targets(spark, source, output=None, *, files: str | None = None) -> DataFrame:
+def register_targets(
+    spark: SparkSession, source: str, output: str | None = None, *, files: str | None = None
+) -> DataFrame:
     """Turn the manifest's tested genes into evidence rows, and add new symbols to the master."""
     store = Store(spark, source, output)
     _, registered = prepare_manifest(store, files)
@@ -149,7 +153,9 @@ def register_targets(spark, source, output=None, *, files: str | None = None) ->
     return registered.select(*registration.EVIDENCE_COLUMNS, "symbol", "gene_id", "is_new_target")
 
 
-def replace_cohort_evidence(spark, source, output=None, *, files: str | None = None) -> DataFrame:
+def replace_cohort_evidence(
+    spark: SparkSession, source: str, output: str | None = None, *, files: str | None = None
+) -> DataFrame:
     """Replace the stored evidence of every dataset that the manifest loads, and return the table."""
     store = Store(spark, source, output)
     store_registered(store, *prepare_manifest(store, files))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from targetrank.functions.lists import json_list
@@ -21,7 +21,7 @@ _FLAGS = ["has_curated_evidence", "has_supported_evidence"]
 _CURATION = ["top_driver", "curated_tiers", "contradictions"]
 
 
-def enriched_scores(spark, source, output=None) -> DataFrame:
+def enriched_scores(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Prepare the stored scores for reports: master details, parsed lists, tiers and evidence flags."""
     store = Store(spark, source, output)
     return _flagged(store, _spread_scores(store)).select(
@@ -39,13 +39,18 @@ def enriched_scores(spark, source, output=None) -> DataFrame:
     )
 
 
-def score_facets(spark, source, output=None) -> DataFrame:
+def score_facets(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """List the tiers, diseases and contexts by which the stored scores can be filtered."""
     return scores.facets(Store(spark, source, output).read("prior_scores"))
 
 
 def rank_targets(
-    spark, source, output=None, *, disease_id: str | None = None, context_id: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    disease_id: str | None = None,
+    context_id: str | None = None,
 ) -> DataFrame:
     """Rank each scope's symbols under both scores, and show who rises or falls under the GF score.
 
@@ -64,9 +69,9 @@ def rank_targets(
 
 
 def rank_filtered_targets(
-    spark,
-    source,
-    output=None,
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
     *,
     tiers: Sequence[str] = TIERS[:2],
     curated_only: bool = True,
@@ -84,13 +89,18 @@ def rank_filtered_targets(
     return ranked.select(*SCOPE, "symbol", "score_id", "tier", "position", *RANKS)
 
 
-def ranking_summary(spark, source, output=None) -> DataFrame:
+def ranking_summary(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Give the headline figures of each scope's ranking."""
     return ranking.summary(ranking.best_per_symbol(_flagged(Store(spark, source, output)), _FLAGS))
 
 
 def shortlist_targets(
-    spark, source, output=None, *, symbols: Sequence[str] = (), limit: int = 3
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    symbols: Sequence[str] = (),
+    limit: int = 3,
 ) -> DataFrame:
     """Compare each scope's leading targets, or the chosen ``symbols``, and export the shortlist."""
     store = Store(spark, source, output)
@@ -113,12 +123,12 @@ def shortlist_targets(
     return shortlist
 
 
-def score_breakdown(spark, source, output=None) -> DataFrame:
+def score_breakdown(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Lay out every stored score as fourteen component rows."""
     return scores.breakdown(Store(spark, source, output).read("prior_scores"))
 
 
-def score_provenance(spark, source, output=None) -> DataFrame:
+def score_provenance(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Trace each stored GF component to the feature values behind it.
 
     Exports which of those features the score table has, as ``provenance_columns``.
@@ -131,42 +141,42 @@ def score_provenance(spark, source, output=None) -> DataFrame:
     return scores.provenance(store.read("prior_scores"))
 
 
-def quantitative_support(spark, source, output=None) -> DataFrame:
+def quantitative_support(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """State the numbers behind each stored score in up to five short sentences."""
     stored = Store(spark, source, output).read("prior_scores")
     return stored.select("score_id", statements.quantitative_statements().alias("statements"))
 
 
-def classify_effects(spark, source, output=None) -> DataFrame:
+def classify_effects(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Class every downstream effect as directly supported, inferred or unspecified."""
     classed = effects.classify_effects(Store(spark, source, output).read("downstream_effects"))
     return classed.select("effect_id", "ncrna_id", "evidence_type", "evidence_class", "display_name")
 
 
-def literature_statements(spark, source, output=None) -> DataFrame:
+def literature_statements(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Format each target's literature as distinct, cited statements."""
     return statements.literature_statements(_library(Store(spark, source, output)))
 
 
-def split_top_evidence(spark, source, output=None) -> DataFrame:
+def split_top_evidence(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Split each stored evidence list into supported findings and hypotheses."""
     listed = _with_evidence_list(Store(spark, source, output))
     return statements.with_split_evidence(listed).select("score_id", "supported", "inferred")
 
 
-def mechanism_statements(spark, source, output=None) -> DataFrame:
+def mechanism_statements(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write one sentence per distinct downstream mechanism, hedged by the strength of its evidence."""
     return effects.mechanism_statements(Store(spark, source, output).read("downstream_effects"))
 
 
-def evidence_status(spark, source, output=None) -> DataFrame:
+def evidence_status(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Count how much of each stored score's evidence is supported, hypothetical or unspecified."""
     store = Store(spark, source, output)
     stored_effects = store.read("downstream_effects", optional=True)
     return dossiers.evidence_status(_with_evidence_list(store), _library(store), stored_effects)
 
 
-def target_dossiers(spark, source, output=None) -> DataFrame:
+def target_dossiers(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Assemble a dossier per ranked target, keeping papers, numbers, hypotheses and mechanisms apart."""
     store = Store(spark, source, output)
 
@@ -203,9 +213,9 @@ def target_dossiers(spark, source, output=None) -> DataFrame:
 
 
 def phenotype_report(
-    spark,
-    source,
-    output=None,
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
     *,
     disease_id: str | None = None,
     context_id: str | None = None,
@@ -239,7 +249,12 @@ def phenotype_report(
 
 
 def inspect_targets(
-    spark, source, output=None, *, symbols: Sequence[str] = (), ncrna_id: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    symbols: Sequence[str] = (),
+    ncrna_id: str | None = None,
 ) -> DataFrame:
     """Resolve symbols against the master, and list the scores and effects of each target found.
 

@@ -5,7 +5,7 @@ They read the stored deliveries, or with ``files`` CSV files that have a header.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from targetrank.errors import InvalidInput
@@ -21,7 +21,9 @@ from targetrank.sources.sheets import files_without
 from targetrank.store import Store
 
 
-def load_curated_targets(spark, source, output=None, *, files: str | None = None) -> DataFrame:
+def load_curated_targets(
+    spark: SparkSession, source: str, output: str | None = None, *, files: str | None = None
+) -> DataFrame:
     """Load the curators' file into ``curation`` and its projection ``curated_literature``.
 
     A new file also becomes ``curated_targets``, which scores and reports read. Exports the records as
@@ -46,7 +48,9 @@ def load_curated_targets(spark, source, output=None, *, files: str | None = None
     return curation
 
 
-def load_binding_features(spark, source, output=None, *, files: str | None = None) -> DataFrame:
+def load_binding_features(
+    spark: SparkSession, source: str, output: str | None = None, *, files: str | None = None
+) -> DataFrame:
     """Upsert one clean protein-binding row per uploaded target into ``binding_features``.
 
     Exports the files that have no ``ncrna_id`` column, and how many stored rows carry a signal.
@@ -65,7 +69,9 @@ def load_binding_features(spark, source, output=None, *, files: str | None = Non
     return concurrently(spark, load, lambda: store.export_csv("binding_files_without_id", unusable))[0]
 
 
-def validate_effect_sheets(spark, source, output=None, *, files: str | None = None) -> DataFrame:
+def validate_effect_sheets(
+    spark: SparkSession, source: str, output: str | None = None, *, files: str | None = None
+) -> DataFrame:
     """Clean uploaded downstream effects and check them against their vocabularies.
 
     Records that fail go to ``effect_quarantine``; the offending values are exported per column.
@@ -77,7 +83,12 @@ def validate_effect_sheets(spark, source, output=None, *, files: str | None = No
 
 
 def load_downstream_effects(
-    spark, source, output=None, *, files: str | None = None, strict: bool = False
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    files: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Append the valid uploaded effects to ``downstream_effects``, and return the new rows.
 
@@ -112,7 +123,9 @@ def load_downstream_effects(
     )[0]
 
 
-def patch_target_master(spark, source, output=None, *, files: str | None = None) -> DataFrame:
+def patch_target_master(
+    spark: SparkSession, source: str, output: str | None = None, *, files: str | None = None
+) -> DataFrame:
     """Add proposed targets to the master where neither their symbol nor their id is taken.
 
     Returns the patched master with the flag ``inserted``, and exports the skipped proposals.
@@ -134,7 +147,7 @@ def patch_target_master(spark, source, output=None, *, files: str | None = None)
     return declared.selectExpr("*", "false AS inserted").union(added)
 
 
-def annotate_expression(spark, source, output=None) -> DataFrame:
+def annotate_expression(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Attach the pan-cancer statistics to every gene of the symbol map.
 
     The export leaves room for the cohort summary, in eight empty columns after the two keys.

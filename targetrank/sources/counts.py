@@ -9,37 +9,24 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
-from operator import or_
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from targetrank.functions.text import to_integer, to_number, trim, unquote
-from targetrank.operators.joins import lookup, tiled_join
-from targetrank.operators.ordering import first_per_key, number_rows
+from targetrank.operators.joins import lookup, stack, tiled_join
 from targetrank.runtime import concurrently, scratch_table
-from targetrank.schemas import COHORT
+from targetrank.schemas import COHORT, FILE
+from targetrank.sources import htseq
+from targetrank.sources.matrices import Matrices
 
-SUFFIXES = {"tsv": ".tsv.gz", "csv": ".csv.gz", "gct": ".gct.gz", "htseq": ".counts.txt.gz"}
-FORMATS = tuple(SUFFIXES)
-COUNT_MATRICES = ("tsv", "csv")
+FORMATS = ("tsv", "csv", "gct", "htseq")
 RAW_COUNTS = ("tsv", "csv", "htseq")
 
-# GCT columns that describe the gene and are no samples.
-GCT_ANNOTATIONS = ("Description", "description", "gene_id", "Name")
-# The summary lines that HTSeq appends to a count file.
-HTSEQ_SUMMARIES = (
-    "__no_feature",
-    "__ambiguous",
-    "__too_low_aQual",
-    "__not_aligned",
-    "__alignment_not_unique",
-)
-
-FILE = ["dataset_id", "file_name"]
 SAMPLE = [*FILE, "column"]
 
+Layout = Matrices | htseq.SampleFiles
+
 
 @dataclass(frozen=True)
 class Counts:
@@ -86,7 +73,7 @@ class Counts:
                 "*", "sample_pos DIV 64 AS block", "shiftleft(1L, sample_pos % 64) AS bit"
             )
 
-        per_sample = self.rows.where(F.col("file_name").endswith(SUFFIXES["htseq"]))
+        per_sample = self.rows.where(F.col("file_name").endswith(htseq.SUFFIX))
         masks = (
             Counts(per_sample, in_blocks(self.samples))
             .cells("block", "bit")
@@ -113,180 +100,29 @@ class Counts:
 
 def read_counts(lines: DataFrame, formats: Sequence[str] = FORMATS) -> Counts:
     """Parse the count files of the given formats once, for several passes over their values."""
-
-    def of_matrices(matrices: Sequence[str], headers: DataFrame) -> DataFrame:
-        return matrix_rows(lines, matrices, headers).select(*FILE, "gene_id", "values")
-
-    def of_sample_files() -> DataFrame:
-        return htseq_counts(lines).selectExpr(*FILE, "gene_id", "array(double(count)) AS values")
-
-    return Counts(*_with_samples(lines, formats, of_matrices, of_sample_files))
+    return Counts(*_read(lines, formats, lambda layout: layout.rows().select(*FILE, "gene_id", "values")))
 
 
 def read_samples(lines: DataFrame, formats: Sequence[str] = FORMATS) -> DataFrame:
     """The samples of the cohorts that have any gene, found without shuffling the gene lines."""
-    files, samples = _with_samples(
-        lines,
-        formats,
-        lambda matrices, headers: _matrix_gene_lines(lines, matrices, headers).select(FILE).distinct(),
-        lambda: _htseq_lines(lines).groupBy(FILE).agg(F.expr("count(count) AS n")).where("n > 0").drop("n"),
-    )
+    files, samples = _read(lines, formats, lambda layout: layout.files_with_genes())
     filled = lookup(samples, files, FILE, "left_semi").select(COHORT).distinct()
     return lookup(samples, filled, COHORT, "left_semi")
 
 
-def matrix_headers(lines: DataFrame, formats: Sequence[str]) -> DataFrame:
-    """A stored table of each dataset and format's greatest file name and its sample columns."""
-    is_gct = F.col("count_format") == "gct"
-    could_be_header = F.when(is_gct, F.col("line").rlike(r"(?U)^\s*+[^#0-9]")).otherwise(
-        F.col("line").rlike(r"(?U)\S")
-    )
-    # Sorting by this key puts a file's header first, or any of its lines if it has no header.
-    candidates = _matrix_lines(lines, formats).withColumn(
-        "header_no", F.when(could_be_header, F.col("line_no"))
-    )
-    header = first_per_key(candidates, COHORT, [F.desc("file_name"), F.asc_nulls_last("header_no")])
-
-    def sample_index(name: Column, index: Column) -> Column:
-        is_annotation = is_gct & name.isin(*GCT_ANNOTATIONS)
-        return F.when(F.col("header_no").isNotNull() & (index > 0) & ~is_annotation, index)
-
-    return scratch_table(
-        header.withColumn("names", F.transform(_split_line(), _clean_cell))
-        .withColumn("sample_cells", F.array_compact(F.transform("names", sample_index)))
-        .selectExpr(
-            *COHORT,
-            "file_name",
-            "header_no",
-            "sample_cells",
-            "transform(sample_cells, i -> names[i]) AS sample_ids",
-        )
-    )
-
-
-def matrix_rows(lines: DataFrame, formats: Sequence[str], headers: DataFrame) -> DataFrame:
-    """Each gene's first line in the matrices that count, as ``sample_ids`` and ``values``.
-
-    A cell that is missing or no number is 0, and cells beyond the header are ignored.
-    """
-
-    def values(quoted: bool) -> Column:
-        return F.transform(
-            "sample_cells", lambda i: F.coalesce(to_number(F.get("cells", i), quoted), F.lit(0.0))
-        )
-
-    parsed = F.when(F.col("count_format") == "gct", values(False)).otherwise(values(True))
-    return (
-        first_per_key(_matrix_gene_lines(lines, formats, headers), [*FILE, "gene_id"], ["line_no"])
-        .withColumn("cells", _split_line())
-        .select(*COHORT, "file_name", "gene_id", "sample_ids", parsed.alias("values"))
-    )
-
-
-def matrix_cells(lines: DataFrame, formats: Sequence[str]) -> DataFrame:
-    """The matrices in long form: one row per gene and sample."""
-    return (
-        matrix_rows(lines, formats, matrix_headers(lines, formats))
-        .select(*COHORT, "gene_id", "sample_ids", F.posexplode("values").alias("column", "value"))
-        .selectExpr(
-            *COHORT, "gene_id", "column + 1 AS sample_pos", "sample_ids[column] AS sample_id", "value"
-        )
-    )
-
-
-def _matrix_lines(lines: DataFrame, formats: Sequence[str]) -> DataFrame:
-    has_suffix = {name: F.col("file_name").endswith(SUFFIXES[name]) for name in formats}
-    count_format = F.coalesce(*[F.when(matches, name) for name, matches in has_suffix.items()])
-    return (
-        lines.where(reduce(or_, has_suffix.values()))
-        .select(*FILE, count_format.alias("count_format"), "line_no", "line")
-        .withColumn("separator", F.expr(r"if(count_format = 'csv', ',', '\t')"))
-    )
-
-
-def _matrix_gene_lines(lines: DataFrame, formats: Sequence[str], headers: DataFrame) -> DataFrame:
-    headers = headers.where("size(sample_cells) > 0").drop("count_format")
-    return (
-        lookup(_matrix_lines(lines, formats), headers, FILE, "inner")
-        .withColumn("gene_id", _clean_cell(F.expr("substring_index(line, separator, 1)")))
-        .where("line_no > header_no AND gene_id != ''")
-    )
-
-
-def _split_line() -> Column:
-    return F.expr("split(coalesce(line, ''), separator)")
-
-
-def _clean_cell(cell: Column) -> Column:
-    return F.when(F.col("count_format") == "gct", trim(cell)).otherwise(unquote(cell))
-
-
-def _htseq_lines(lines: DataFrame) -> DataFrame:
-    """Every line of a per-sample file; ``count`` is null unless the line is a gene's count."""
-    cells = F.split(trim("line"), "\t", 3)
-    # Nearly all lines are a bare gene, a tab and digits, and skip the far slower general parse.
-    is_bare = F.col("is_bare")
-    gene = F.when(is_bare, F.substring_index("line", "\t", 1)).otherwise(trim(F.get(cells, 0)))
-    count = F.when(is_bare, F.substring_index("line", "\t", -1).try_cast("bigint")).otherwise(
-        to_integer(F.get(cells, 1))
-    )
-    return (
-        lines.where(F.col("file_name").endswith(SUFFIXES["htseq"]))
-        .withColumn("is_bare", F.col("line").rlike(r"^[!-~]++\t[0-9]{1,18}\z"))
-        .select(*FILE, "line_no", gene.alias("gene_id"), count.alias("count"))
-        .withColumn("count", F.when(~F.col("gene_id").isin(*HTSEQ_SUMMARIES), F.col("count")))
-    )
-
-
-def htseq_counts(lines: DataFrame) -> DataFrame:
-    """Per file and gene, the ``count`` on the last valid line and that line's ``line_no``."""
-    valid_line = "if(count IS NULL, NULL, line_no)"
-    return (
-        _htseq_lines(lines)
-        .groupBy(*FILE, "gene_id")
-        .agg(F.expr(f"max_by(count, {valid_line}) AS count"), F.expr(f"max({valid_line}) AS line_no"))
-        .where("count IS NOT NULL")
-    )
-
-
-def _with_samples(
-    lines: DataFrame,
-    formats: Sequence[str],
-    of_matrices: Callable[[Sequence[str], DataFrame], DataFrame],
-    of_sample_files: Callable[[], DataFrame],
+def _read(
+    lines: DataFrame, formats: Sequence[str], content: Callable[[Layout], DataFrame]
 ) -> tuple[DataFrame, DataFrame]:
-    """Store what is read from both kinds of file, and return it with the samples that they declare."""
-    spark, matrices = lines.sparkSession, [name for name in formats if name != "htseq"]
-
-    def from_matrices() -> list[DataFrame]:
-        headers = matrix_headers(lines, matrices)
-        columns = headers.select(
-            *COHORT, "file_name", F.posexplode("sample_ids").alias("column", "sample_id")
-        )
-        return [
-            scratch_table(of_matrices(matrices, headers)),
-            columns.selectExpr("*", "column + 1 AS sample_pos"),
-        ]
-
-    def from_sample_files() -> list[DataFrame]:
-        return concurrently(spark, lambda: scratch_table(of_sample_files()), lambda: _htseq_samples(lines))
-
-    wanted = {from_matrices: bool(matrices), from_sample_files: "htseq" in formats}
-    readers = [reader for reader, is_wanted in wanted.items() if is_wanted]
-    contents, samples = zip(*concurrently(spark, *readers))
-    return reduce(DataFrame.unionByName, contents), reduce(DataFrame.unionByName, samples)
-
-
-def _htseq_samples(lines: DataFrame) -> DataFrame:
-    latest = (
-        lines.where(F.col("file_name").endswith(SUFFIXES["htseq"]))
-        .select(FILE)
-        .distinct()
-        .withColumn("sample_id", F.substring_index("file_name", "_", 1))
-        .transform(first_per_key, ["dataset_id", "sample_id"], [F.desc("file_name")])
-    )
-    return scratch_table(
-        number_rows(latest, ["dataset_id"], ["sample_id"]).selectExpr(
-            *FILE, "'htseq' AS count_format", "0 AS column", "sample_id", "int(position) AS sample_pos"
-        )
-    )
+    """The stored ``content`` of both layouts, and their samples."""
+    spark, layouts = lines.sparkSession, []
+    if matrices := [name for name in formats if name != "htseq"]:
+        layouts.append(partial(Matrices, lines, matrices))
+    if "htseq" in formats:
+        layouts.append(partial(htseq.SampleFiles, lines))
+
+    def read(open_layout: Callable[[], Layout]) -> list[DataFrame]:
+        layout = open_layout()
+        return concurrently(spark, lambda: scratch_table(content(layout)), layout.samples)
+
+    contents, samples = zip(*concurrently(spark, *[partial(read, layout) for layout in layouts]))
+    return stack(contents), stack(samples)

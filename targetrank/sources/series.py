@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from targetrank.functions.lists import ordered_list
 from targetrank.functions.text import trim, unquote
 from targetrank.operators.ordering import first_per_key, number_rows
+from targetrank.schemas import FILE
 
 SUFFIX = "series_matrix.txt.gz"
 
@@ -19,8 +20,6 @@ ATTRIBUTES = {
 }
 CHARACTERISTICS = "!Sample_characteristics_ch1"
 
-_FILE = ["dataset_id", "file_name"]
-
 
 def described_samples(lines: DataFrame) -> DataFrame:
     """One record per accession, numbered within its dataset by file name and place on the line.
@@ -30,14 +29,14 @@ def described_samples(lines: DataFrame) -> DataFrame:
     key, value = F.col("key"), F.col("value")
     counted = first_per_key(
         _keyed(lines).where(key.isin(*ATTRIBUTES.values(), CHARACTERISTICS)),
-        [*_FILE, "key", F.when(key == CHARACTERISTICS, F.col("line_no"))],
+        [*FILE, "key", F.when(key == CHARACTERISTICS, F.col("line_no"))],
         [F.desc("line_no")],
     )
     samples = (
-        counted.select(*_FILE, "key", "line_no", F.posexplode("cells").alias("place", "value"))
+        counted.select(*FILE, "key", "line_no", F.posexplode("cells").alias("place", "value"))
         .where("place > 0")
         .withColumn("value", unquote("value"))
-        .groupBy(*_FILE, "place")
+        .groupBy(*FILE, "place")
         .agg(
             *[F.max(F.when(key == line, value)).alias(name) for name, line in ATTRIBUTES.items()],
             ordered_list(F.when(key == CHARACTERISTICS, value), "line_no").alias("characteristics"),
@@ -52,12 +51,12 @@ def described_samples(lines: DataFrame) -> DataFrame:
 def incomplete_files(lines: DataFrame) -> DataFrame:
     """The series files that have no titles or no characteristics."""
 
-    def has(line_key: str):
+    def has(line_key: str) -> Column:
         return F.bool_or(F.col("key").eqNullSafe(line_key) & (F.size("cells") > 1))
 
     return (
         _keyed(lines)
-        .groupBy(_FILE)
+        .groupBy(FILE)
         .agg(
             has(ATTRIBUTES["title"]).alias("has_titles"),
             has(CHARACTERISTICS).alias("has_characteristics"),
@@ -69,6 +68,6 @@ def incomplete_files(lines: DataFrame) -> DataFrame:
 def _keyed(lines: DataFrame) -> DataFrame:
     return (
         lines.where(F.col("file_name").endswith(SUFFIX))
-        .select(*_FILE, "line_no", F.split(trim("line"), "\t").alias("cells"))
+        .select(*FILE, "line_no", F.split(trim("line"), "\t").alias("cells"))
         .withColumn("key", F.expr("cells[0]"))
     )

@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from targetrank import schemas
 from targetrank.errors import InvalidInput
-from targetrank.operators.joins import lookup
+from targetrank.operators.joins import lookup, stack
 from targetrank.runtime import scratch_folder
 from targetrank.sinks import exports, merge, versions
 
@@ -22,7 +21,7 @@ log = logging.getLogger(__name__)
 # The tables that change in parts, each with the columns that name a part.
 PATCH_KEYS = {
     "binding_features": ["binding_id"],
-    "cohort_lines": ["dataset_id", "file_name"],
+    "cohort_lines": schemas.FILE,
     "curation": ["curated_id"],
     "curated_literature": ["lit_id"],
     "dataset_registry": ["dataset_id"],
@@ -31,7 +30,7 @@ PATCH_KEYS = {
     "expression_evidence": ["dataset_id"],
     "expression_features": schemas.TARGET_SCOPE,
     "prior_scores": ["score_id"],
-    "sample_totals": ["dataset_id", "file_name"],
+    "sample_totals": schemas.FILE,
     "sheet_rows": ["row_id"],
 }
 MAX_PATCHES = 8
@@ -152,14 +151,10 @@ class Store:
             return self._scan(chain[0].path, schema)
         parts = [self._scan(v.path, None).withColumn("_version", F.lit(v.number)) for v in chain]
         key = PATCH_KEYS[name]
-        latest = _stack(parts[1:]).groupBy(key).agg(F.max("_version").alias("_latest"))
+        latest = stack(parts[1:]).groupBy(key).agg(F.max("_version").alias("_latest"))
         rows = (
-            lookup(_stack(parts), latest, key, match_nulls=True)
+            lookup(stack(parts), latest, key, match_nulls=True)
             .where("_cleared IS NULL AND (_latest IS NULL OR _version = _latest)")
             .drop("_version", "_latest", "_cleared")
         )
         return schemas.conform(rows, schema) if schema else rows
-
-
-def _stack(parts: Sequence[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

@@ -10,7 +10,8 @@ from targetrank.operators import diffexp, expression
 from targetrank.operators.joins import lookup
 from targetrank.operators.protocols import PROTOCOLS
 from targetrank.runtime import concurrently
-from targetrank.sources import counts, series
+from targetrank.schemas import FILE
+from targetrank.sources import htseq, series
 from targetrank.store import Store
 from targetrank.streaming.feeds import follow
 
@@ -22,10 +23,10 @@ def follow_sample_totals(lines: DataFrame, store: Store, every: str | None = Non
     name = "sample_totals"
 
     def update(batch: DataFrame) -> None:
-        so_far = _lines_so_far(store, name, batch, counts.FILE)
-        store.upsert(name, expression.sample_totals(counts.htseq_counts(so_far)))
+        so_far = _lines_so_far(store, name, batch, FILE)
+        store.upsert(name, expression.sample_totals(htseq.SampleFiles(so_far).counts()))
 
-    is_counts = F.col("file_name").endswith(counts.SUFFIXES["htseq"])
+    is_counts = F.col("file_name").endswith(htseq.SUFFIX)
     return follow(lines.where(is_counts).drop("arrived_at"), store, name, update, every)
 
 
@@ -46,7 +47,7 @@ def follow_differential_expression(
         store.upsert(name, results, cleared=batch.select("dataset_id").distinct())
 
     file_name = F.col("file_name")
-    relevant = file_name.endswith(counts.SUFFIXES["htseq"]) | file_name.endswith(series.SUFFIX)
+    relevant = file_name.endswith(htseq.SUFFIX) | file_name.endswith(series.SUFFIX)
     return follow(lines.where(relevant).drop("arrived_at"), store, name, update, every)
 
 
