@@ -30,6 +30,7 @@ MODEL_WEIGHTS = {
 }
 OTHER_MODEL = 0.5
 
+# The weighted terms of a study's quality, its coherence, and a group's final score.
 QUALITY_WEIGHTS = {
     "modality_weight": 0.20,
     "model_weight": 0.20,

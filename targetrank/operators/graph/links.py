@@ -4,7 +4,7 @@ A pair scores the mean of its Jaccard index and its Adamic-Adar sum. Listing all
 disease or cell type, which touch most of the graph, would be quadratic, so such *hubs* are treated
 apart:
 
-* Pairs are listed only around the other, ordinary neighbours.
+* Pairs are listed only around the other, ordinary neighbours, in tiles where there are many.
 * Every vertex carries the set of its hubs as a bit mask, from which a pair's shared hubs follow.
 * A pair that shares only hubs scores by the two masks and neighbour counts alone. Targets are
   grouped by those, the few best partners are found once per group, and every partner left out is
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from targetrank.functions.formulas import half_up, named, weighted_sum
@@ -112,7 +112,7 @@ def predict_disease_links(graph: Graph, k: int = 5, hub_pairs: int | None = None
     )
 
 
-def _best_first(*ties: str) -> list:
+def _best_first(*ties: str) -> list[Column | str]:
     return [F.desc("link_score"), *ties]
 
 
@@ -170,7 +170,7 @@ def _hub_contenders(
         bits = f"filter(sequence(0, {len(hub_weights) - 1}), bit -> getbit({mask}, bit) = 1)"
         return masks.selectExpr("*", f"explode({bits}) AS bit")
 
-    def best(pairs: DataFrame, place, *ties: str) -> DataFrame:
+    def best(pairs: DataFrame, place: Column, *ties: str) -> DataFrame:
         scored = _score(pairs.selectExpr("*", "0 AS n_ordinary", "0D AS ordinary_sum"), hub_weights)
         window = Window.partitionBy(_PROFILE).orderBy(_best_first(*ties))
         return scored.withColumn("place", place.over(window)).where("place <= needed")

@@ -14,6 +14,7 @@ from targetrank.operators.joins import containing, lookup, stack
 from targetrank.runtime import materialize
 from targetrank.schemas import TARGET_SCOPE, constant_table
 
+# The scores whose least and greatest value are audited.
 SCORE_RANGES = [
     "translational_score",
     "relevance_score",
@@ -24,28 +25,27 @@ SCORE_RANGES = [
     "risk_score",
 ]
 
-# The columns that the reports need: check name, table, columns, and the status if one is missing.
+# The columns that the reports need.
+SCORE_COLUMNS = [
+    *TARGET_SCOPE,
+    "confidence_tier",
+    "translational_score",
+    "relevance_score",
+    "mechanism_score",
+    "human_evidence_score",
+]
+PANCANCER_COLUMNS = [
+    "expr_mean_tcga_pancan",
+    "expr_median_tcga_pancan",
+    "expr_prevalence_tcga_pancan",
+    "in_tcga_pancan_expr",
+]
+CURATED_COLUMNS = ["symbol", "disease_stage", "evidence_tier", "direction", "mechanism_note", "source_ref"]
+# Check name, table, columns, and the status if one is missing.
 NEEDED_COLUMNS = [
-    (
-        "missing_score_columns",
-        "prior_scores",
-        """ncrna_id disease_id context_id confidence_tier translational_score relevance_score
-        mechanism_score human_evidence_score""",
-        "FAIL",
-    ),
-    (
-        "missing_pancan_columns",
-        "prior_scores",
-        """expr_mean_tcga_pancan expr_median_tcga_pancan expr_prevalence_tcga_pancan
-        in_tcga_pancan_expr""",
-        "WARN",
-    ),
-    (
-        "missing_curated_columns",
-        "curated_targets",
-        "symbol disease_stage evidence_tier direction mechanism_note source_ref",
-        "WARN",
-    ),
+    ("missing_score_columns", "prior_scores", SCORE_COLUMNS, "FAIL"),
+    ("missing_pancan_columns", "prior_scores", PANCANCER_COLUMNS, "WARN"),
+    ("missing_curated_columns", "curated_targets", CURATED_COLUMNS, "WARN"),
 ]
 # Per table, what is counted: check name, aggregate, and the status if the count is 0.
 COVERAGE = {
@@ -71,7 +71,7 @@ def health(tables: Mapping[str, DataFrame], stored_columns: Mapping[str, Sequenc
     ``tables`` are in their declared schemas; ``stored_columns`` has an entry for each that exists.
     """
     gaps = [("missing_tables", len(COVERAGE.keys() - stored_columns.keys()), "FAIL")] + [
-        (check, len(set(needed.split()) - set(stored_columns.get(table, ()))), status)
+        (check, len(set(needed) - set(stored_columns.get(table, ()))), status)
         for check, table, needed, status in NEEDED_COLUMNS
     ]
     findings = [

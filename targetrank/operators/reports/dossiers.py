@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from targetrank.functions.formulas import named
@@ -67,7 +67,7 @@ def target_lists(library: statements.Library, effects: DataFrame) -> DataFrame:
 def with_dossier_lists(scores: DataFrame, lists: DataFrame) -> DataFrame:
     """Merge each score's own evidence with the :func:`target_lists` of its target."""
 
-    def merged(*names: str):
+    def merged(*names: str) -> Column:
         return distinct_ignoring_case(F.concat(*map(or_empty, names)))
 
     return lookup(statements.with_split_evidence(scores), lists, ["ncrna_id"]).withColumns(

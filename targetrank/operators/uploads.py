@@ -14,6 +14,7 @@ from targetrank.runtime import concurrently, scratch_table
 from targetrank.schemas import require_columns
 from targetrank.sources.sheets import records
 
+# The text columns that the curators' file must have.
 CURATION_TEXT = [
     "symbol",
     "aliases",
@@ -32,6 +33,7 @@ CURATION_TEXT = [
 # Spreadsheets write the flag as 1.0 once its column has a gap.
 CONTRADICTION_FLAG = "coalesce(try_cast(try_cast(is_contradictory AS double) AS int), 0)"
 
+# The numbers and model versions of a binding record.
 BINDING_SIGNALS = [
     "n_high_conf_rbps",
     "max_rbp_score",
@@ -48,6 +50,7 @@ BINDING_SIGNALS = [
 ]
 BINDING_VERSIONS = ["parpi_model_version", "ideepb_model_version"]
 
+# The fields of an effect record after its symbol.
 EFFECT_FIELDS = [
     "target_gene",
     "target_ensembl_id",
@@ -73,11 +76,29 @@ EFFECT_DEFAULTS = {
 }
 # The values that each category of an effect record may take.
 EFFECT_VOCABULARIES = {
-    "effect_direction": "up down mixed neutral",
-    "effect_type": "expression splicing epigenetic protein_stability translation localization unknown",
-    "phenotype_direction": "improves worsens neutral mixed",
-    "evidence_source": "literature perturbation_dataset inferred internal",
-    "evidence_type": "ASO siRNA CRISPRi CRISPRa overexpression correlation knockdown knockout unknown",
+    "effect_direction": ["up", "down", "mixed", "neutral"],
+    "effect_type": [
+        "expression",
+        "splicing",
+        "epigenetic",
+        "protein_stability",
+        "translation",
+        "localization",
+        "unknown",
+    ],
+    "phenotype_direction": ["improves", "worsens", "neutral", "mixed"],
+    "evidence_source": ["literature", "perturbation_dataset", "inferred", "internal"],
+    "evidence_type": [
+        "ASO",
+        "siRNA",
+        "CRISPRi",
+        "CRISPRa",
+        "overexpression",
+        "correlation",
+        "knockdown",
+        "knockout",
+        "unknown",
+    ],
 }
 
 PANCANCER_STATISTICS = [
@@ -121,7 +142,7 @@ def validate_effects(sheet_rows: DataFrame) -> DataFrame:
     """The cleaned effect records, with their vocabulary ``violations`` and a ``status``."""
     text = ["symbol", *(name for name in EFFECT_FIELDS if name != "evidence_score")]
     violations = [
-        F.when(~F.col(name).isin(words.split()), name) for name, words in EFFECT_VOCABULARIES.items()
+        F.when(~F.col(name).isin(words), name) for name, words in EFFECT_VOCABULARIES.items()
     ]
     status = """CASE WHEN size(violations) > 0 THEN 'invalid'
         WHEN symbol IS NULL OR target_gene IS NULL THEN 'incomplete' ELSE 'accepted' END"""
