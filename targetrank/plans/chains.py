@@ -9,28 +9,22 @@ from targetrank.operators.graph import links, structure
 from targetrank.operators.graph.pagerank import pagerank
 from targetrank.plans import ingest, scoring
 from targetrank.plans.graph import load_graph
+from targetrank.plans.stages import run_stages
 from targetrank.runtime import concurrently, materialize
 from targetrank.schemas import SCOPE, TARGET_SCOPE
 from targetrank.store import Store
 
 
 def rescore_after_ingest(
-    spark: SparkSession,
-    source: str,
-    output: str | None = None,
-    *,
-    files: str | None = None,
-    run_id: str | None = None,
+    spark: SparkSession, source: str, output: str | None = None, *, files: str | None = None
 ) -> DataFrame:
     """Load the manifest's cohorts, rebuild the expression features and publish fresh scores.
 
-    Each finished stage is recorded under ``run_id``. To go on after a stop, run the job again with
-    the same ``output`` and ``run_id``; without an id it starts a new run.
+    Started again with the same ``output`` after a stop, it goes on from the last finished stage.
     """
     store = Store(spark, source, output)
-    run = store.run(run_id)
 
-    def test_cohorts() -> None:
+    def test_cohorts(run: Store) -> None:
         entries, registered = ingest.prepare_manifest(store, files)
         concurrently(
             spark,
@@ -38,14 +32,14 @@ def rescore_after_ingest(
             lambda: run.replace("registered", registered),
         )
 
-    def store_evidence() -> None:
+    def store_evidence(run: Store) -> None:
         ingest.store_manifest(store, run.read("entries"), run.read("registered"))
 
-    def build_features() -> None:
+    def build_features(_: Store) -> None:
         evidence = store.read("expression_evidence")
         store.replace("expression_features", features.expression_features(evidence))
 
-    def score() -> None:
+    def score(run: Store) -> None:
         scored = scoring.fresh_scores(store, stored_features=True)
         concurrently(
             spark,
@@ -53,8 +47,7 @@ def rescore_after_ingest(
             lambda: run.replace("scores", scored.select(*TARGET_SCOPE, "symbol", *scoring.TOTALS)),
         )
 
-    for stage in (test_cohorts, store_evidence, build_features, score):
-        run.once(stage.__name__, stage)
+    run = run_stages(store, "rescore", [test_cohorts, store_evidence, build_features, score])
     added = run.read("registered").where("is_new_target").select("ncrna_id", "is_new_target")
     return (
         run.read("scores")

@@ -1,6 +1,6 @@
 """Numbered output folders, so that a write never touches what an earlier one left.
 
-A version counts once Spark has put its ``_SUCCESS`` marker in it. A job that stops half way leaves
+A version counts once it holds the ``_SUCCESS`` marker. A job that stops half way leaves
 a folder without the marker, which readers pass over. One job at a time may write to a folder.
 """
 
@@ -30,9 +30,10 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def mark_complete(spark: SparkSession, path: str) -> None:
-    """Put the marker in a folder that no DataFrame writer has filled."""
+    """Put the marker in a folder unless Spark has; a cluster may be set not to."""
     file_system, location = _locate(spark, f"{path}/{MARKER}")
-    file_system.create(location, False).close()
+    if not file_system.exists(location):
+        file_system.create(location, False).close()
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -46,6 +47,12 @@ def next_path(spark: SparkSession, folder: str, is_patch: bool = False) -> str:
     return f"{folder}/v{number:06d}{'-patch' if is_patch else ''}"
 
 
+def unfinished_or_next_path(spark: SparkSession, folder: str) -> str:
+    """The last version if it was left incomplete, else the next one."""
+    last = max(_started(spark, folder), default=None)
+    return last.path if last and not is_complete(spark, last.path) else next_path(spark, folder)
+
+
 def current(spark: SparkSession, folder: str) -> list[Version]:
     """The last complete whole version and the complete patches after it, oldest first."""
     chain: list[Version] = []

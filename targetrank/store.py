@@ -90,11 +90,11 @@ class Store:
 
     def export_csv(self, name: str, rows: DataFrame, split_by: Sequence[str] = ()) -> None:
         """Write a report as a new version of ``exports/<name>``."""
-        exports.write_csv(rows, self._next_export(name), split_by)
+        self._export(name, lambda path: exports.write_csv(rows, path, split_by))
 
     def export_json(self, name: str, rows: DataFrame) -> None:
         """Like :meth:`export_csv`, as JSON Lines."""
-        exports.write_json(rows, self._next_export(name))
+        self._export(name, lambda path: exports.write_json(rows, path))
 
     def export_path(self, name: str) -> str:
         """The folder of the latest complete export of that name."""
@@ -104,32 +104,25 @@ class Store:
         return found[-1].path
 
     def run(self, run_id: str | None = None) -> Store:
-        """The store of one run's own tables, under ``runs/<run_id>``; by default of a new run."""
+        """The store of one training run, under ``runs/<run_id>``; by default of a new run."""
         folder = f"{self.output}/runs/{run_id or uuid.uuid4().hex}"
         log.info("run folder: %s", folder)
         return Store(self.spark, None, folder)
 
-    def once(self, stage: str, action: Callable[[], object]) -> None:
-        """Run a repeatable ``action`` unless this store records that the stage has finished."""
-        record = f"{self.output}/stages/{stage}"
-        if versions.is_complete(self.spark, record):
-            log.info("stage %s has finished before", stage)
-        else:
-            action()
-            versions.mark_complete(self.spark, record)
-
     def _folder(self, name: str) -> str:
         return f"{self.output}/tables/{name}"
 
-    def _next_export(self, name: str) -> str:
+    def _export(self, name: str, write: Callable[[str], None]) -> None:
         path = versions.next_path(self.spark, f"{self.output}/exports/{name}")
         log.info("exporting %s", path)
-        return path
+        write(path)
+        versions.mark_complete(self.spark, path)
 
     def _write(self, name: str, rows: DataFrame, is_patch: bool) -> None:
         path = versions.next_path(self.spark, self._folder(name), is_patch)
         log.info("writing %s", path)
         rows.write.parquet(path)
+        versions.mark_complete(self.spark, path)
         self._written[path] = rows.schema
 
     def _versions(self, name: str) -> list[versions.Version]:

@@ -121,11 +121,14 @@ def test_a_stopped_chain_goes_on_from_the_last_finished_stage(spark, deliveries,
 
     with monkeypatch.context() as stopped, pytest.raises(TimeoutError):
         stopped.setattr(scoring, "fresh_scores", stop)
-        chains.rescore_after_ingest(spark, deliveries, output, run_id="nightly")
+        chains.rescore_after_ingest(spark, deliveries, output)
     monkeypatch.setattr(ingest, "prepare_manifest", stop)
-    resumed = chains.rescore_after_ingest(spark, deliveries, output, run_id="nightly")
+    resumed = chains.rescore_after_ingest(spark, deliveries, output)
     assert_same_rows(resumed, query(deliveries, scoring_sql.SCORES_AFTER_LOAD))
     assert Store(spark, deliveries, output).read("prior_scores").count() == 2
+    # Once the chain has finished, the next call starts from the beginning.
+    with pytest.raises(TimeoutError):
+        chains.rescore_after_ingest(spark, deliveries, output)
 
 
 def test_quartiles_lie_within_one_percent_of_their_rank(spark, tiny):
