@@ -42,7 +42,8 @@ def json_list(text: Column) -> Column:
 
 def marker_set(text: Column | str) -> Column:
     """The distinct lower-cased names in a ``|``-separated list, without blanks."""
-    names = F.split(F.lower(trim(text)), r"(?U)\s*\|\s*")
+    # Spark compiles a split pattern anew for every row unless it is a single character.
+    names = F.split(F.regexp_replace(F.lower(trim(text)), r"(?U)\s*+\|\s*+", "|"), r"\|")
     return or_empty(F.array_distinct(F.array_remove(names, "")))
 
 

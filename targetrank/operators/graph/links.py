@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from targetrank.functions.formulas import half_up, named, weighted_sum
 from targetrank.functions.text import translate
 from targetrank.operators.graph.structure import Graph, neighbours
-from targetrank.operators.joins import lookup, tiled_join
+from targetrank.operators.joins import lookup, stack, tiled_join
 from targetrank.operators.ordering import first_per_key, number_rows, top_per_key
 from targetrank.runtime import concurrently, materialize, scratch_table
 
@@ -29,6 +29,7 @@ MEASURES = ["jaccard", "adamic_adar", "shared_nodes", "link_score"]
 MASK_BITS = 62
 
 _PAIR = ["target", "partner"]
+_END_FACTS = ["target_mask", "target_size", "partner_mask", "partner_size"]
 _PROFILE = ["target_mask", "target_size", "needed"]
 
 
@@ -37,7 +38,7 @@ def best_partners(
 ) -> DataFrame:
     """Each ncRNA ``target``'s ``k`` best ``partner`` vertices among those it shares a neighbour with.
 
-    ``known`` holds the distinct (``target``, ``partner``) pairs that are no candidates. A neighbour
+    ``known`` holds the (``target``, ``partner``) pairs that are no candidates. A neighbour
     is a hub if it alone joins more than ``hub_pairs`` pairs; by default, more pairs than targets and
     partners have neighbours in all.
     """
@@ -53,37 +54,31 @@ def best_partners(
     bits = {hub.neighbour: bit for bit, hub in enumerate(hubs)}
     arms = arms.withColumn("bit", translate(F.col("neighbour"), bits).cast("int"))
 
-    def ends() -> DataFrame:
-        mask = F.expr("coalesce(bit_or(shiftleft(1L, bit)), 0) AS mask")
-        return scratch_table(arms.groupBy("id", "is_target", "size").agg(mask))
-
-    def around_ordinary() -> DataFrame:
-        ordinary = arms.where("bit IS NULL")
-        return tiled_join(
-            ordinary.where("is_target").selectExpr("id AS target", "neighbour", "weight"),
-            ordinary.where("NOT is_target").selectExpr("id AS partner", "neighbour"),
-            ["neighbour"],
-        ).select(*_PAIR, "weight")
-
-    vertices, pairs = concurrently(arms.sparkSession, ends, around_ordinary)
-    targets, partners = (
-        vertices.where(test).selectExpr(f"id AS {end}", f"mask AS {end}_mask", f"size AS {end}_size")
-        for end, test in (("target", "is_target"), ("partner", "NOT is_target"))
+    mask = F.expr("coalesce(bit_or(shiftleft(1L, bit)), 0) AS mask")
+    ends = scratch_table(arms.groupBy("id", "is_target", "size").agg(mask))
+    # Masks are attached to the arms, so that the far more numerous pairs need no further join.
+    ordinary = lookup(arms.where("bit IS NULL"), ends.select("id", "mask"), ["id"])
+    pairs = tiled_join(
+        _as_end(
+            ordinary, "target", "neighbour", "weight"
+        ), _as_end(ordinary, "partner", "neighbour"), ["neighbour"]
     )
     if hubs:
-        contenders = _hub_contenders(targets, partners, known, k, weights)
-        pairs = pairs.unionByName(contenders, allowMissingColumns=True)
-    shared = pairs.groupBy(_PAIR).agg(
-        *named({"n_ordinary": "count(weight)", "ordinary_sum": "coalesce(sum(weight), 0)"})
-    )
-    candidates = lookup(shared.join(known, _PAIR, "left_anti"), targets, ["target"], "inner")
-    scored = _score(lookup(candidates, partners, ["partner"], "inner"), weights)
-    return top_per_key(scored.select(*_PAIR, *MEASURES), ["target"], _best_first("partner"), k)
+        pairs = stack(
+            [pairs, _hub_contenders(_as_end(ends, "target"), _as_end(ends, "partner"), known, k, weights)]
+        )
+    facts = {name: f"max({name})" for name in _END_FACTS}
+    shares = {"n_ordinary": "count(weight)", "ordinary_sum": "coalesce(sum(weight), 0)"}
+    candidates = pairs.groupBy(_PAIR).agg(*named(facts | shares)).join(known, _PAIR, "left_anti")
+    scored = _score(candidates, weights).select(*_PAIR, *MEASURES)
+    return top_per_key(scored, ["target"], _best_first("partner"), k)
 
 
 def predict_gene_links(graph: Graph, k: int = 5, hub_pairs: int | None = None) -> DataFrame:
     """For every target, the ``k`` best genes that it has no edge with in either direction."""
-    known = neighbours(graph.edges).selectExpr("id AS target", "neighbour AS partner")
+    genes = graph.vertices.where("node_type = 'Gene'").selectExpr("id AS partner")
+    both_ways = graph.edges.selectExpr("stack(2, src, dst, dst, src) AS (target, partner)")
+    known = lookup(both_ways, genes, ["partner"], "left_semi")
     return best_partners(graph, "Gene", known, k, hub_pairs).selectExpr(
         "target AS ncrna_id", "position", "partner AS gene", *MEASURES
     )
@@ -116,6 +111,12 @@ def _best_first(*ties: str) -> list[Column | str]:
     return [F.desc("link_score"), *ties]
 
 
+def _as_end(rows: DataFrame, end: str, *columns: str) -> DataFrame:
+    """The rows of the ``target`` or the ``partner`` end, with id, mask and size named after it."""
+    own = rows.where(F.col("is_target") == (end == "target"))
+    return own.selectExpr(f"id AS {end}", f"mask AS {end}_mask", f"size AS {end}_size", *columns)
+
+
 def _arms(graph: Graph, partner_type: str) -> DataFrame:
     """One row per target or partner ``id`` and ``neighbour``, with the neighbour's ``weight``."""
     ties = materialize(neighbours(graph.edges))
@@ -192,8 +193,8 @@ def _hub_contenders(
         ["partner_mask"],
         "inner",
     ).where("twin <= needed")
-    chosen = best(members, F.row_number(), "partner").select(*_PROFILE, "partner")
-    return lookup(targets, chosen, _PROFILE, "inner").select(_PAIR)
+    chosen = best(members, F.row_number(), "partner")
+    return lookup(targets, chosen, _PROFILE, "inner").select(*_PAIR, *_END_FACTS)
 
 
 def _first_open_pairs(graph: Graph, partners: DataFrame, known: DataFrame, k: int) -> DataFrame:

@@ -42,7 +42,7 @@ def classify_effects(effects: DataFrame) -> DataFrame:
     """Normalise ``evidence_type``, and add its ``evidence_class`` and ``display_name``."""
     stated, kind = F.lower(trim("evidence_type")), F.col("evidence_type")
     spelled_out = F.expr(
-        """array_join(transform(split(evidence_type, '[_ ]'),
+        """array_join(transform(split(replace(evidence_type, '_', ' '), ' '),
             word -> upper(left(word, 1)) || substr(word, 2)), ' ')"""
     )
     return effects.withColumn(

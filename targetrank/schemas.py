@@ -36,6 +36,8 @@ TABLES = {
             secondary_structure_score: double, aso_accessible: int, sirna_compatible: int,
             small_mol_bindable: int, crispr_feasible: int, best_modality: string>,
         added_date timestamp""",
+    "disease_context": "disease_id string, disease_name string",
+    "tissue_cell_context": "context_id string, cell_type string, cell_state string",
     "expression_evidence": """
         evidence_id string, ncrna_id string, disease_id string, context_id string, log2fc double,
         pvalue double, padj double, basemean double, tpm_disease double, tpm_healthy double,

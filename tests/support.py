@@ -58,8 +58,8 @@ def sheet(kind: str, header: str, *rows: str, first_id: int = 1) -> list[Record]
 def query(source: str, sql: str) -> list[dict]:
     """The result of DuckDB SQL over the tables of a source folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{source}/{name}.parquet'")
+        for path in Path(source).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         cursor = connection.execute(sql)
         names = [column[0] for column in cursor.description]
         return [dict(zip(names, row)) for row in cursor.fetchall()]
