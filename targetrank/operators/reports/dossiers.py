@@ -18,23 +18,21 @@ CLASSES = ["supported", "inferred", "unspecified"]
 
 def evidence_status(scores: DataFrame, library: statements.Library, effects: DataFrame) -> DataFrame:
     """Per score and section, how many items are supported, hypothetical and unspecified."""
-    shelves = (
-        library.rows.groupBy("shelf")
-        .agg(F.expr("count(*) AS n_rows"))
-        .join(statements.cited_statements(library).groupBy("shelf").count(), "shelf", "left")
-    )
+    n_rows = library.rows.groupBy("shelf").agg(F.expr("count(*) AS n_rows"))
+    n_cited = statements.cited_statements(library).groupBy("shelf").agg(F.expr("count(*) AS n_cited"))
+    shelves = n_rows.join(n_cited, "shelf", "left")
     by_class = {f"n_{name}": f"count_if(evidence_class = '{name}')" for name in CLASSES}
     classes = classify_effects(effects).groupBy("ncrna_id").agg(*named(by_class))
+    per_target = lookup(library.readers, shelves, ["shelf"], "inner").join(classes, "ncrna_id", "full")
     return (
         statements.with_split_evidence(scores)
         .selectExpr("score_id", "ncrna_id", "size(supported) AS listed", "size(inferred) AS guessed")
-        .transform(lookup, lookup(library.readers, shelves, ["shelf"], "inner"), ["ncrna_id"])
-        .transform(lookup, classes, ["ncrna_id"])
+        .transform(lookup, per_target, ["ncrna_id"])
         .fillna(0)
         .selectExpr(
             "score_id",
             """stack(3,
-                'Top evidence', listed + count, bigint(guessed), 0L,
+                'Top evidence', listed + n_cited, bigint(guessed), 0L,
                 'Literature table', n_rows, 0L, 0L,
                 'Mechanism table', n_supported, n_inferred, n_unspecified
             ) AS (section, n_supported, n_hypothesis, n_unspecified)""",
@@ -106,11 +104,8 @@ def resolve_requests(requests: DataFrame, master: DataFrame) -> DataFrame:
 
 def with_record_ids(resolved: DataFrame, scores: DataFrame, effects: DataFrame) -> DataFrame:
     """Add the ``score_ids`` of each found target by scope, and its ``effect_ids`` by phenotype."""
-    lists = {
-        "score_ids": (scores, ordered_list(F.col("score_id"), *SCOPE)),
-        "effect_ids": (effects, ordered_list(F.col("effect_id"), *PHENOTYPE, "target_gene")),
-    }
-    for name, (rows, ids) in lists.items():
-        per_target = rows.groupBy("ncrna_id").agg(ids.alias(name))
-        resolved = lookup(resolved, per_target, ["ncrna_id"]).withColumn(name, or_empty(name))
-    return resolved
+    score_ids = ordered_list(F.col("score_id"), *SCOPE).alias("score_ids")
+    effect_ids = ordered_list(F.col("effect_id"), *PHENOTYPE, "target_gene").alias("effect_ids")
+    scored, affected = scores.groupBy("ncrna_id").agg(score_ids), effects.groupBy("ncrna_id").agg(effect_ids)
+    listed = lookup(resolved, scored.join(affected, "ncrna_id", "full"), ["ncrna_id"])
+    return listed.withColumns({name: or_empty(name) for name in ("score_ids", "effect_ids")})
