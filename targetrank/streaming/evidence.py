@@ -12,10 +12,12 @@ from targetrank.operators.uploads import latest_bindings
 from targetrank.runtime import materialize
 from targetrank.schemas import TARGET_SCOPE
 from targetrank.store import Store
-from targetrank.streaming.feeds import follow
+from targetrank.streaming.feeds import follow, state_partitioned
 
 
-def follow_expression_features(evidence: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def follow_expression_features(
+    evidence: DataFrame, store: Store, every: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
     """Keep ``expression_features`` equal to the features of all evidence that the stream brought.
 
     A stream cannot count distinct values, so a second branch passes each dataset of a target and
@@ -30,7 +32,8 @@ def follow_expression_features(evidence: DataFrame, store: Store, every: str | N
     }
     name = "expression_features"
     changed = rows.groupBy(TARGET_SCOPE).agg(*named(formulas))
-    return follow(changed, store, name, lambda batch: store.upsert(name, materialize(batch)), every)
+    with state_partitioned(store.spark, state_partitions):
+        return follow(changed, store, name, lambda batch: store.upsert(name, materialize(batch)), every)
 
 
 def follow_binding_features(sheet_rows: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:

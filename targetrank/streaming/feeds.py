@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -34,3 +35,19 @@ def follow(
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()
     )
+
+
+@contextmanager
+def state_partitioned(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Streams started in this block keep their state in ``partitions`` stores, by default one per core.
+
+    Spark would take the number of shuffle partitions, commit that many stores in every batch however
+    small, and keep the number for the life of the stream.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, partitions or spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

@@ -51,6 +51,16 @@ def test_a_stopped_stream_resumes_and_ends_with_the_batch_result(spark, awkward,
     assert_same_rows(store.read(name).drop("last_updated"), query(awkward, sql))
 
 
+def test_state_is_partitioned_as_asked_and_the_session_keeps_its_setting(spark, source, output):
+    folder = source(expression_evidence=[{"ncrna_id": "T"}])
+    rows = read_feed(spark, "expression_evidence", f"{folder}/expression_*.parquet")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    stream = evidence.follow_expression_features(rows, Store(spark, None, output), state_partitions=1)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    stream.awaitTermination()
+    assert {operator.numShufflePartitions for operator in stream.lastProgress.stateOperators} == {1}
+
+
 def test_results_that_held_only_for_an_earlier_state_are_gone(spark, source, tmp_path, output, monkeypatch):
     monkeypatch.setattr(cohorts, "MAX_PUSHED_DATASETS", 0)
     counts = [line for s in "ABC" for line in file_lines("X", f"{s}_1.counts.txt.gz", f"G\t{ord(s)}", "H\t9")]
