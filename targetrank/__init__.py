@@ -1,3 +1,10 @@
 """Rank non-coding RNA drug targets from cohort files and published evidence, on Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry the functions they run, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __version__ = "0.1.0"

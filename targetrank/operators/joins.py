@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from targetrank.runtime import materialize, parallelism, scratch_table
 
 TILE_SIDE = 1000
+MAX_BROADCAST_ROWS = 500_000
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
@@ -18,6 +19,11 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
+def broadcast_if_small(table: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Count a table of short rows and mark it for broadcast if they are few; a larger one is shuffled."""
+    return F.broadcast(table) if table.count() <= (max_rows or MAX_BROADCAST_ROWS) else table
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

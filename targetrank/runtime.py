@@ -9,16 +9,21 @@ from __future__ import annotations
 import tempfile
 import uuid
 import weakref
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from targetrank.filesystem import locate
+
 MAX_CONCURRENT_ACTIONS = 16
 
 _checkpoints: weakref.WeakSet[DataFrame] = weakref.WeakSet()
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -37,7 +42,20 @@ def scratch_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared scratch space that nothing has used yet."""
-    return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_scope.get() or scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Put the block's scratch folders and tables into a new folder, and remove that at its end."""
+    folder = scratch_folder(spark, "scope")
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        file_system, location = locate(spark, folder)
+        file_system.delete(location, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -77,5 +95,6 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     scratch_root(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        in_session = inheritable_thread_target(spark)
+        running = [pool.submit(copy_context().run, in_session(action)) for action in actions]
         return [future.result() for future in running]

@@ -11,6 +11,8 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+from targetrank.filesystem import locate
+
 MARKER = "_SUCCESS"
 _NAME = re.compile(r"v(\d+)(-patch)?")
 
@@ -25,13 +27,13 @@ class Version(NamedTuple):
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is there, on any file system that Spark can read."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def mark_complete(spark: SparkSession, path: str) -> None:
     """Put the marker in a folder unless Spark has; a cluster may be set not to."""
-    file_system, location = _locate(spark, f"{path}/{MARKER}")
+    file_system, location = locate(spark, f"{path}/{MARKER}")
     if not file_system.exists(location):
         file_system.create(location, False).close()
 
@@ -65,14 +67,9 @@ def current(spark: SparkSession, folder: str) -> list[Version]:
 
 
 def _started(spark: SparkSession, folder: str) -> list[Version]:
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     names = [entry.getPath().getName() for entry in file_system.listStatus(location)]
     found = filter(None, map(_NAME.fullmatch, names))
     return [Version(int(match[1]), bool(match[2]), f"{folder}/{match[0]}") for match in found]
-
-
-def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
