@@ -23,7 +23,8 @@ from targetrank.filesystem import locate
 MAX_CONCURRENT_ACTIONS = 16
 
 _checkpoints: weakref.WeakSet[DataFrame] = weakref.WeakSet()
-_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+# Within a scratch scope: its folder, then the checkpoints made in it.
+_scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -42,20 +43,22 @@ def scratch_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared scratch space that nothing has used yet."""
-    return f"{_scope.get() or scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    parent = made[0] if (made := _scope.get()) else scratch_root(spark)
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Put the block's scratch folders and tables into a new folder, and remove that at its end."""
-    folder = scratch_folder(spark, "scope")
-    outer = _scope.set(folder)
+    """Remove the scratch folders, tables and checkpoints that the block makes, at its end."""
+    made = [scratch_folder(spark, "scope")]
+    outer = _scope.set(made)
     try:
         yield
     finally:
         _scope.reset(outer)
-        file_system, location = locate(spark, folder)
-        file_system.delete(location, True)
+        for path in made:
+            file_system, location = locate(spark, path)
+            file_system.delete(location, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -64,6 +67,8 @@ def materialize(rows: DataFrame) -> DataFrame:
         scratch_root(rows.sparkSession)
         rows = rows.checkpoint()
         _checkpoints.add(rows)
+        if made := _scope.get():
+            made.append(rows._jdf.logicalPlan().rdd().getCheckpointFile().get())
     return rows
 
 
@@ -91,10 +96,12 @@ def spread(table: DataFrame, key: str) -> DataFrame:
     return table.repartition(cores, key) if is_narrow else table
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Submit independent Spark actions side by side and return their results in order."""
+def concurrently(
+    spark: SparkSession, *actions: Callable[[], Any], limit: int = MAX_CONCURRENT_ACTIONS
+) -> list[Any]:
+    """Submit independent Spark actions, ``limit`` at a time, and return their results in order."""
     scratch_root(spark)
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(limit) as pool:
         in_session = inheritable_thread_target(spark)
         running = [pool.submit(copy_context().run, in_session(action)) for action in actions]
         return [future.result() for future in running]

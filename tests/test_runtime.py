@@ -6,6 +6,7 @@ import pytest
 
 from targetrank import runtime
 from targetrank.plans import features
+from targetrank.sinks import versions
 
 
 def plan_of(rows, capsys) -> str:
@@ -18,6 +19,14 @@ def test_scratch_tables_lie_under_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in path
 
 
+def test_a_scope_removes_what_was_made_in_it_and_nothing_else(spark):
+    outside = runtime.scratch_table(spark.range(3))
+    with runtime.scratch_scope(spark):
+        (inside,) = runtime.concurrently(spark, lambda: runtime.scratch_table(outside).inputFiles()[0])
+        assert versions.exists(spark, inside)
+    assert not versions.exists(spark, inside) and outside.count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
