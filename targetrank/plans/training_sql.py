@@ -3,11 +3,21 @@
 The folds are stated for labels of at least two batches.
 """
 
-from targetrank.plans.text_sql import half_up, number, records
+from targetrank.plans.text_sql import half_up, number, records, trim
 
 _KEY = "ncrna_id, disease_id, context_id"
-_FIELDS = """ncrna_id disease_id context_id symbol label confidence_tier task_type label_source dataset_id
-    notes""".split()
+_FIELDS = [
+    "ncrna_id",
+    "disease_id",
+    "context_id",
+    "symbol",
+    "label",
+    "confidence_tier",
+    "task_type",
+    "label_source",
+    "dataset_id",
+    "notes",
+]
 _SCORE_TEXT = f"""score_id, {_KEY}, confidence_tier, top_evidence, risk_flags, recommended_experiments,
     model_version, scored_date, gf_model_version"""
 
@@ -20,6 +30,31 @@ WITH labels AS (
 SELECT labels.*, score_id IS NOT NULL AS matched, s.* EXCLUDE ({_SCORE_TEXT})
 FROM labels LEFT JOIN prior_scores s USING ({_KEY}) QUALIFY count(*) OVER (PARTITION BY {_KEY}) = 1"""
 
+RESOLVED_LABELS = f"""
+WITH labels AS MATERIALIZED (
+    SELECT * REPLACE ({number("label")} AS label), coalesce(ncrna_id, symbol) AS name,
+        if(ncrna_id IS NOT NULL, 'ncrna_id', if(symbol IS NOT NULL, 'symbol', NULL)) AS keyed_by
+    FROM {records("training_labels", *_FIELDS)}),
+scores AS (
+    SELECT score_id, {_KEY}, {trim("symbol")} AS symbol FROM prior_scores LEFT JOIN ncrna_master USING (ncrna_id)),
+found AS MATERIALIZED (
+    SELECT l.*, count(s.score_id) AS n_candidates, if(count(s.score_id) = 1, min(s.score_id), NULL) AS sole
+    FROM labels l LEFT JOIN scores s ON l.name = if(l.keyed_by = 'symbol', s.symbol, s.ncrna_id)
+        AND (l.disease_id IS NULL OR l.disease_id = s.disease_id)
+        AND (l.context_id IS NULL OR l.context_id = s.context_id)
+    GROUP BY ALL),
+judged AS (
+    SELECT *, CASE WHEN label IS NULL THEN 'bad_label' WHEN keyed_by IS NULL THEN 'no_key'
+        WHEN n_candidates > 1 THEN 'ambiguous'
+        WHEN count(label) OVER (PARTITION BY keyed_by, name, disease_id, context_id) > 1
+            OR sole IS NOT NULL AND count(label) OVER (PARTITION BY sole) > 1 THEN 'duplicate'
+        WHEN n_candidates = 0 THEN 'unmatched' ELSE 'matched' END AS status
+    FROM found)
+SELECT row_id, label, keyed_by, n_candidates, status, s.score_id, coalesce(s.ncrna_id, j.ncrna_id) AS ncrna_id,
+    coalesce(s.disease_id, j.disease_id) AS disease_id, coalesce(s.context_id, j.context_id) AS context_id,
+    j.symbol
+FROM judged j LEFT JOIN scores s ON status = 'matched' AND s.score_id = sole"""
+
 _FOLDED = f"""
 WITH RECURSIVE training AS MATERIALIZED ({TRAINING_SET}),
 batches AS (
