@@ -5,32 +5,35 @@ disease or cell type, which touch most of the graph, would be quadratic, so such
 apart:
 
 * Pairs are listed only around the other, ordinary neighbours, in tiles where there are many.
-* Every vertex carries the set of its hubs as a bit mask, from which a pair's shared hubs follow.
-* A pair that shares only hubs scores by the two masks and neighbour counts alone. Targets are
+* Every vertex carries the set of its hubs, from which a pair's shared hubs follow.
+* A pair that shares only hubs scores by the two sets and neighbour counts alone. Targets are
   grouped by those, the few best partners are found once per group, and every partner left out is
   beaten by enough others, so nothing is approximated.
+
+The work around a hub therefore grows with the distinct hub sets of its neighbours, not with their number.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from targetrank.functions.formulas import half_up, named, weighted_sum
-from targetrank.functions.text import translate
+from targetrank.functions.formulas import half_up, named
 from targetrank.operators.graph.structure import Graph, neighbours
 from targetrank.operators.joins import lookup, stack, tiled_join
 from targetrank.operators.ordering import first_per_key, number_rows, top_per_key
 from targetrank.runtime import concurrently, materialize, scratch_table
 
 MEASURES = ["jaccard", "adamic_adar", "shared_nodes", "link_score"]
-MASK_BITS = 62
 
 _PAIR = ["target", "partner"]
-_END_FACTS = ["target_mask", "target_size", "partner_mask", "partner_size"]
-_PROFILE = ["target_mask", "target_size", "needed"]
+_END_FACTS = ["target_hubs", "target_size", "partner_hubs", "partner_size"]
+_PROFILE = ["target_hubs", "target_size", "needed"]
+_HUB_SHARE = {
+    "n_hubs": "size(array_intersect(target_hubs.number, partner_hubs.number))",
+    "hub_sum": """aggregate(target_hubs, 0D,
+        (total, own) -> total + if(array_contains(partner_hubs.number, own.number), own.weight, 0D))""",
+}
 
 
 def best_partners(
@@ -40,37 +43,28 @@ def best_partners(
 
     ``known`` holds the (``target``, ``partner``) pairs that are no candidates. A neighbour
     is a hub if it alone joins more than ``hub_pairs`` pairs; by default, more pairs than targets and
-    partners have neighbours in all.
+    partners have neighbours in all, which fewer vertices than the root of that number can do.
     """
     arms = _arms(graph, partner_type)
-    hubs = (
+    hubs = scratch_table(
         arms.groupBy("neighbour", "weight")
         .agg(F.expr("double(count_if(is_target)) * count_if(NOT is_target) AS pairs"))
         .where(F.col("pairs") > (arms.count() if hub_pairs is None else hub_pairs))
-        .orderBy(F.desc("pairs"), "neighbour")
-        .take(MASK_BITS)
-    )
-    weights = [hub.weight for hub in hubs]
-    bits = {hub.neighbour: bit for bit, hub in enumerate(hubs)}
-    arms = arms.withColumn("bit", translate(F.col("neighbour"), bits).cast("int"))
-
-    mask = F.expr("coalesce(bit_or(shiftleft(1L, bit)), 0) AS mask")
-    ends = scratch_table(arms.groupBy("id", "is_target", "size").agg(mask))
-    # Masks are attached to the arms, so that the far more numerous pairs need no further join.
-    ordinary = lookup(arms.where("bit IS NULL"), ends.select("id", "mask"), ["id"])
-    pairs = tiled_join(
-        _as_end(
-            ordinary, "target", "neighbour", "weight"
-        ), _as_end(ordinary, "partner", "neighbour"), ["neighbour"]
+        .selectExpr("neighbour", "struct(weight, monotonically_increasing_id() AS number) AS hub")
     )
-    if hubs:
-        pairs = stack(
-            [pairs, _hub_contenders(_as_end(ends, "target"), _as_end(ends, "partner"), known, k, weights)]
-        )
-    facts = {name: f"max({name})" for name in _END_FACTS}
+    arms = lookup(arms, hubs, ["neighbour"])
+    ends = scratch_table(arms.groupBy("id", "is_target", "size").agg(F.expr("sort_array(collect_list(hub)) AS hubs")))
+    # The sets are attached to the arms, so that the far more numerous pairs need no further join.
+    ordinary = lookup(arms.where("hub IS NULL"), ends.select("id", "hubs"), ["id"])
+    targets = _as_end(ordinary, "target", "neighbour", "weight")
+    pairs = tiled_join(targets, _as_end(ordinary, "partner", "neighbour"), ["neighbour"])
+    if not hubs.isEmpty():
+        pairs = stack([pairs, _hub_contenders(_as_end(ends, "target"), _as_end(ends, "partner"), known, k)])
+    facts = {name: f"max({formula})" for name, formula in _HUB_SHARE.items()}
+    facts |= {name: f"max({name})" for name in ("target_size", "partner_size")}
     shares = {"n_ordinary": "count(weight)", "ordinary_sum": "coalesce(sum(weight), 0)"}
     candidates = pairs.groupBy(_PAIR).agg(*named(facts | shares)).join(known, _PAIR, "left_anti")
-    scored = _score(candidates, weights).select(*_PAIR, *MEASURES)
+    scored = _score(candidates).select(*_PAIR, *MEASURES)
     return top_per_key(scored, ["target"], _best_first("partner"), k)
 
 
@@ -112,9 +106,9 @@ def _best_first(*ties: str) -> list[Column | str]:
 
 
 def _as_end(rows: DataFrame, end: str, *columns: str) -> DataFrame:
-    """The rows of the ``target`` or the ``partner`` end, with id, mask and size named after it."""
+    """The rows of the ``target`` or the ``partner`` end, with id, hubs and size named after it."""
     own = rows.where(F.col("is_target") == (end == "target"))
-    return own.selectExpr(f"id AS {end}", f"mask AS {end}_mask", f"size AS {end}_size", *columns)
+    return own.selectExpr(f"id AS {end}", f"hubs AS {end}_hubs", f"size AS {end}_size", *columns)
 
 
 def _arms(graph: Graph, partner_type: str) -> DataFrame:
@@ -132,13 +126,12 @@ def _arms(graph: Graph, partner_type: str) -> DataFrame:
     return scratch_table(lookup(lookup(ties, ends, ["id"], "inner"), middles, ["neighbour"], "inner"))
 
 
-def _score(pairs: DataFrame, hub_weights: Sequence[float]) -> DataFrame:
-    """Add ``MEASURES`` to pairs that carry their ordinary share and both ends' masks and sizes."""
-    hub_terms = {f"getbit(target_mask & partner_mask, {i})": w for i, w in enumerate(hub_weights)}
+def _score(pairs: DataFrame) -> DataFrame:
+    """Add ``MEASURES`` to pairs that carry both ends' sizes and what they share in hubs and otherwise."""
     measures = {
-        "shared_nodes": "n_ordinary + bit_count(target_mask & partner_mask)",
+        "shared_nodes": "n_ordinary + n_hubs",
         "overlap": "shared_nodes / (target_size + partner_size - shared_nodes)",
-        "rarity": weighted_sum(hub_terms | {"ordinary_sum": 1}),
+        "rarity": "hub_sum + ordinary_sum",
         "jaccard": half_up("overlap", 4),
         "adamic_adar": half_up("rarity", 4),
         "link_score": half_up("(overlap + rarity) / 2", 4),
@@ -146,51 +139,45 @@ def _score(pairs: DataFrame, hub_weights: Sequence[float]) -> DataFrame:
     return pairs.select("*", *named(measures)).drop("overlap", "rarity")
 
 
-def _hub_contenders(
-    targets: DataFrame, partners: DataFrame, known: DataFrame, k: int, hub_weights: Sequence[float]
-) -> DataFrame:
+def _hub_contenders(targets: DataFrame, partners: DataFrame, known: DataFrame, k: int) -> DataFrame:
     """For each target, partners that include its ``k`` best candidates by shared hubs alone."""
-    partners = partners.where("partner_mask != 0")
+    partners = partners.where("size(partner_hubs) > 0")
     # A target needs ``k`` partners, and one more for each that may turn out to be known already.
     excluded = lookup(known, partners, ["partner"], "left_semi").groupBy("target").count()
     targets, twins = concurrently(
         targets.sparkSession,
         lambda: scratch_table(
-            targets.where("target_mask != 0")
+            targets.where("size(target_hubs) > 0")
             .join(excluded, "target", "left")
-            .selectExpr("target", "target_mask", "target_size", f"{k} + coalesce(count, 0) AS needed")
+            .selectExpr("target", "target_hubs", "target_size", f"{k} + coalesce(count, 0) AS needed")
         ),
-        # Partners with the same mask and size score alike, so their ids alone order them.
+        # Partners with the same hubs and size score alike, so their ids alone order them.
         lambda: scratch_table(
-            number_rows(partners, ["partner_mask", "partner_size"], ["partner"], "twin")
+            number_rows(partners, ["partner_hubs", "partner_size"], ["partner"], "twin")
         ),
     )
     profiles = targets.select(_PROFILE).distinct()
 
-    def by_hub(masks: DataFrame, mask: str) -> DataFrame:
-        bits = f"filter(sequence(0, {len(hub_weights) - 1}), bit -> getbit({mask}, bit) = 1)"
-        return masks.selectExpr("*", f"explode({bits}) AS bit")
-
     def best(pairs: DataFrame, place: Column, *ties: str) -> DataFrame:
-        scored = _score(pairs.selectExpr("*", "0 AS n_ordinary", "0D AS ordinary_sum"), hub_weights)
+        scored = _score(pairs.select("*", *named(_HUB_SHARE | {"n_ordinary": "0", "ordinary_sum": "0D"})))
         window = Window.partitionBy(_PROFILE).orderBy(_best_first(*ties))
         return scored.withColumn("place", place.over(window)).where("place <= needed")
 
-    # Among partners with one mask, the one with the fewest neighbours scores best.
-    classes = twins.groupBy("partner_mask").agg(F.expr("min(partner_size) AS partner_size"))
-    overlapping = (
-        by_hub(profiles.select("target_mask").distinct(), "target_mask")
-        .join(by_hub(classes, "partner_mask"), "bit")
-        # Two masks meet at each hub that they share; keep only the meeting at the lowest.
-        .where("target_mask & partner_mask & (shiftleft(1L, bit) - 1) = 0")
-        .drop("bit")
+    # Among partners with the same hubs, the one with the fewest neighbours scores best.
+    classes = twins.groupBy("partner_hubs").agg(F.expr("min(partner_size) AS partner_size"))
+    meetings = tiled_join(
+        profiles.select("target_hubs").distinct().withColumn("hub", F.explode("target_hubs.number")),
+        classes.withColumn("hub", F.explode("partner_hubs.number")),
+        ["hub"],
     )
-    promising = best(tiled_join(profiles, materialize(overlapping), ["target_mask"]), F.rank())
+    # Two sets meet at each hub that they share; keep only the meeting at the lowest.
+    overlapping = meetings.where("hub = array_min(array_intersect(target_hubs.number, partner_hubs.number))")
+    promising = best(tiled_join(profiles, materialize(overlapping), ["target_hubs"]), F.rank())
     most_needed = profiles.agg(F.max("needed")).scalar()
     members = lookup(
-        promising.select(*_PROFILE, "partner_mask"),
+        promising.select(*_PROFILE, "partner_hubs"),
         twins.where(F.col("twin") <= most_needed),
-        ["partner_mask"],
+        ["partner_hubs"],
         "inner",
     ).where("twin <= needed")
     chosen = best(members, F.row_number(), "partner")

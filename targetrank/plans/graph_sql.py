@@ -2,22 +2,36 @@
 
 from targetrank.plans.text_sql import half_up
 
-EDGES = """
+_MEASURED_EDGES = """(
 SELECT * FROM (
     SELECT ncrna_id AS src, disease_id AS dst, 'expressed_in_disease' AS edge_type,
-        abs(log2fc) * CASE WHEN padj IS NOT NULL THEN 1 - least(padj, 1) END AS weight
+        abs(log2fc) * CASE WHEN padj IS NOT NULL THEN 1 - least(padj, 1) END AS weight,
+        log2fc, padj, direction
     FROM expression_evidence
-    UNION ALL SELECT ncrna_id, context_id, 'expressed_in_celltype', specificity_tau FROM expression_evidence
-    UNION ALL SELECT ncrna_id, target_gene_effect, 'perturbs_gene', abs(effect_size)
-        * CASE confidence WHEN 'high' THEN 1 WHEN 'medium' THEN 0.6 WHEN 'low' THEN 0.3 ELSE 0.5 END
+    UNION ALL BY NAME
+    SELECT ncrna_id AS src, context_id AS dst, 'expressed_in_celltype' AS edge_type,
+        specificity_tau AS weight, specificity_tau AS tau
+    FROM expression_evidence
+    UNION ALL BY NAME
+    SELECT ncrna_id AS src, target_gene_effect AS dst, 'perturbs_gene' AS edge_type, abs(effect_size)
+        * CASE confidence WHEN 'high' THEN 1 WHEN 'medium' THEN 0.6 WHEN 'low' THEN 0.3 ELSE 0.5 END AS weight,
+        perturbation_type, effect_size, confidence
     FROM perturbation_evidence
-    UNION ALL SELECT ncrna_id, pathway_id, 'pathway_member', abs(pearson_r) FROM pathway_links
-    UNION ALL SELECT pathway_id, hub_gene, 'pathway_contains_gene', 0.5
+    UNION ALL BY NAME
+    SELECT ncrna_id AS src, pathway_id AS dst, 'pathway_member' AS edge_type, abs(pearson_r) AS weight,
+        pearson_r
+    FROM pathway_links
+    UNION ALL BY NAME
+    SELECT pathway_id AS src, hub_gene AS dst, 'pathway_contains_gene' AS edge_type, 0.5 AS weight
     FROM pathway_links WHERE hub_gene <> ''
-    UNION ALL SELECT ncrna_id, disease_id, 'clinical_association',
-        abs(correlation_r) * CASE WHEN pvalue IS NOT NULL THEN 1 - least(10 * pvalue, 1) END
+    UNION ALL BY NAME
+    SELECT ncrna_id AS src, disease_id AS dst, 'clinical_association' AS edge_type,
+        abs(correlation_r) * CASE WHEN pvalue IS NOT NULL THEN 1 - least(10 * pvalue, 1) END AS weight,
+        correlation_r, pvalue, biomarker_type
     FROM clinical_links)
-WHERE src IS NOT NULL AND dst IS NOT NULL"""
+WHERE src IS NOT NULL AND dst IS NOT NULL)"""
+
+EDGES = f"SELECT src, dst, edge_type, weight FROM {_MEASURED_EDGES}"
 
 VERTICES = f"""
 SELECT id, node_type, label FROM (
@@ -32,6 +46,12 @@ SELECT id, node_type, label FROM (
     UNION ALL SELECT unnest([src, dst]), NULL, NULL, 7 FROM ({EDGES}))
 WHERE id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY id ORDER BY place) = 1"""
 
+PROPERTY_GRAPH = f"""
+SELECT 'vertex' AS element, v.*, biotype, conservation_score AS conservation,
+    (SELECT max(pathway_db) FROM pathway_links WHERE pathway_id = id) AS pathway_db
+FROM ({VERTICES}) v LEFT JOIN ncrna_master ON ncrna_id = id
+UNION ALL BY NAME SELECT 'edge' AS element, * FROM {_MEASURED_EDGES}"""
+
 _GRAPH = f"""
 edges AS MATERIALIZED ({EDGES}),
 ends AS (SELECT src AS id, dst AS other FROM edges UNION ALL SELECT dst, src FROM edges),
