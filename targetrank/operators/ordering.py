@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from targetrank.functions.formulas import named
 from targetrank.operators.joins import lookup
 from targetrank.runtime import materialize, scratch_table
 
@@ -79,6 +80,27 @@ def number_in_slices(
     return shifted.withColumn(name, F.expr("_serial + _shift")).drop("_serial", "_shift")
 
 
+def dense_ranks(
+    stored: DataFrame, group: Sequence[str], scores: Mapping[str, str], rows: DataFrame | None = None
+) -> DataFrame:
+    """Add a descending dense rank per group for each named score, to ``stored`` or to wider ``rows`` of it.
+
+    In a large group the distinct scores are numbered across many tasks and joined back.
+    """
+    rows = stored if rows is None else rows
+    if has_large_group(stored, group):
+        levels = stored.select(*group, *named(scores)).unpivot(list(group), None, "model", "score")
+        ranks = scratch_table(number_rows(levels.distinct(), [*group, "model"], [F.desc("score")], "rank"))
+        for name, score in scores.items():
+            of_model = ranks.where(F.col("model") == name).selectExpr(*group, "score", f"rank AS {name}")
+            rows = lookup(rows.withColumn("score", F.expr(score)), of_model, [*group, "score"]).drop("score")
+    else:
+        for name, score in scores.items():
+            window = Window.partitionBy(*group).orderBy(F.expr(score).desc())
+            rows = rows.withColumn(name, F.dense_rank().over(window).cast("bigint"))
+    return rows
+
+
 def least_from_here(numbered: DataFrame, group: Sequence[str], value: Column, name: str) -> DataFrame:
     """The least ``value`` at or after each ``position`` of a :func:`number_in_slices` result."""
 

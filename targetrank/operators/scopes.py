@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from targetrank.functions.lists import constant_records
@@ -37,10 +37,13 @@ class Scopes:
 
     def mentioned_in(self, rows: DataFrame, disease_text: str, context_text: str) -> DataFrame:
         """Each row once in every scope whose two ids occur in its two texts, ignoring case."""
-        names_context = f"contains(lower({context_text}), lower(context_id))"
+
+        def is_named(scope: Column) -> Column:
+            in_disease = F.lower(disease_text).contains(F.lower(scope["disease_id"]))
+            return in_disease & F.lower(context_text).contains(F.lower(scope["context_id"]))
+
         if self._table is None:
-            names_disease = f"contains(lower({disease_text}), lower(disease_id))"
-            return self.repeat(rows).where(f"{names_disease} AND {names_context}")
+            return rows.select("*", F.inline(F.filter(self._inline, is_named)))
 
         def ids_in(text: str, id_column: str) -> DataFrame:
             texts = rows.select(text).distinct().withColumn("_text", F.lower(text))

@@ -3,6 +3,7 @@
 from targetrank.operators.scoring import FEATURES
 from targetrank.plans.features_sql import FEATURE_MATRIX, feature_matrix
 from targetrank.plans.ingest_sql import AFTER_LOAD
+from targetrank.plans.reports_sql import ENRICHED_SCORES
 from targetrank.plans.text_sql import half_up
 
 _KEY = "ncrna_id, disease_id, context_id"
@@ -11,8 +12,8 @@ _COMPONENTS = """relevance_score, specificity_score, mechanism_score, tractabili
     human_evidence_score, curated_score, perturbation_biology_score, risk_score"""
 
 
-def _mean(features: str) -> str:
-    return f"list_avg([{', '.join(f's_{name}' for name in features.split())}])"
+def _mean(*features: str) -> str:
+    return f"list_avg([{', '.join(f's_{name}' for name in features)}])"
 
 
 def _scaled(matrix: str) -> str:
@@ -24,31 +25,61 @@ def _scaled(matrix: str) -> str:
 
 
 _MECHANISM = _mean(
-    "n_perturbation_studies mean_pert_effect n_high_conf_perts n_pathways max_hub_correlation"
+    "n_perturbation_studies",
+    "mean_pert_effect",
+    "n_high_conf_perts",
+    "n_pathways",
+    "max_hub_correlation",
 )
 _HUMAN = _mean(
-    "n_clinical_studies mean_clinical_r n_sig_clinical n_prognostic mean_lit_confidence n_unique_papers"
+    "n_clinical_studies",
+    "mean_clinical_r",
+    "n_sig_clinical",
+    "n_prognostic",
+    "mean_lit_confidence",
+    "n_unique_papers",
 )
 _CURATED = _mean(
-    """curated_exists curated_tier_score curated_hcc_flag curated_masld_flag curated_fibrosis_flag
-    curated_mash_flag"""
+    "curated_exists",
+    "curated_tier_score",
+    "curated_hcc_flag",
+    "curated_masld_flag",
+    "curated_fibrosis_flag",
+    "curated_mash_flag",
 )
 _BIOLOGY = _mean(
-    """biologic_coherence_score best_biologic_evidence mean_evidence_quality perturbation_study_count
-    final_perturbation_biology_score"""
+    "biologic_coherence_score",
+    "best_biologic_evidence",
+    "mean_evidence_quality",
+    "perturbation_study_count",
+    "final_perturbation_biology_score",
 )
 _RISK = _mean(
-    """risk_ubiquitous risk_contradictory_lit risk_high_isoforms curated_contradiction_flag
-    contradiction_flag contradiction_penalty mean_safety_penalty"""
+    "risk_ubiquitous",
+    "risk_contradictory_lit",
+    "risk_high_isoforms",
+    "curated_contradiction_flag",
+    "contradiction_flag",
+    "contradiction_penalty",
+    "mean_safety_penalty",
 )
 _REGULATORY = _mean(
-    "n_pathways max_hub_correlation mean_lit_confidence n_unique_papers conservation_score"
+    "n_pathways",
+    "max_hub_correlation",
+    "mean_lit_confidence",
+    "n_unique_papers",
+    "conservation_score",
 )
 _PERTURBATION = _mean(
-    """n_perturbation_studies n_high_conf_perts mean_pert_effect de_consistency
-    final_perturbation_biology_score biologic_coherence_score best_biologic_evidence"""
+    "n_perturbation_studies",
+    "n_high_conf_perts",
+    "mean_pert_effect",
+    "de_consistency",
+    "final_perturbation_biology_score",
+    "biologic_coherence_score",
+    "best_biologic_evidence",
 )
-_CONTEXT = _mean("mean_tau log_tpm_disease expr_prevalence_tcga_pancan in_tcga_pancan_expr")
+_CONTEXT = _mean("mean_tau", "log_tpm_disease", "expr_prevalence_tcga_pancan", "in_tcga_pancan_expr")
 
 
 def _scored(matrix: str) -> str:
@@ -58,7 +89,7 @@ SELECT *, least(1, greatest(0, mean_lit_confidence)) AS lit, (n_unique_papers >
         AS relevance_score,
     0.7 * least(1, greatest(0, mean_tau)) + 0.3 * s_log_tpm_disease AS specificity_score,
     0.7 * {_MECHANISM} + 0.2 * lit + if(n_pathways > 0, 0.1, 0) AS mechanism_score,
-    {_mean("modality_breadth aso_accessible sirna_compatible crispr_feasible")} AS tractability_score,
+    {_mean("modality_breadth", "aso_accessible", "sirna_compatible", "crispr_feasible")} AS tractability_score,
     0.7 * {_HUMAN} + 0.2 * paper + 0.1 * lit AS human_evidence_score, {_CURATED} AS curated_score,
     {_BIOLOGY} AS perturbation_biology_score, 1 - {_RISK} AS risk_score,
     least(0.18, 0.08 * paper + if(lit >= 0.8, 0.06, 0) + if(n_pathways > 0, 0.04, 0)
@@ -71,7 +102,7 @@ SELECT *, least(1, greatest(0, mean_lit_confidence)) AS lit, (n_unique_papers >
         ELSE 'Tier 3 — Exploratory' END AS confidence_tier,
     0.75 * {_REGULATORY} + 0.15 * lit + 0.10 * paper AS gf_regulatory_centrality,
     {_PERTURBATION} AS gf_perturbation_impact,
-    {_mean("mean_abs_log2fc sig_rate mean_clinical_r n_sig_clinical")} AS gf_disease_shift,
+    {_mean("mean_abs_log2fc", "sig_rate", "mean_clinical_r", "n_sig_clinical")} AS gf_disease_shift,
     {_CONTEXT} AS gf_context_support, risk_score AS gf_risk_adjustment,
     least(1, 0.28 * gf_regulatory_centrality + 0.32 * gf_perturbation_impact + 0.22 * gf_disease_shift
         + 0.10 * gf_context_support + 0.08 * risk_score + 0.10 * paper + if(lit >= 0.8, 0.10, 0))
@@ -121,9 +152,19 @@ FROM ({FEATURE_MATRIX})"""
 
 _POSITIVE = ", ".join(
     f"if({name} > 0, ['{name}'], [])"
-    for name in """curated_exists mean_abs_log2fc sig_rate de_consistency mean_clinical_r
-        n_high_conf_perts n_unique_papers biologic_coherence_score contradiction_penalty
-        in_tcga_pancan_expr gf_geneformer_like_score""".split()
+    for name in [
+        "curated_exists",
+        "mean_abs_log2fc",
+        "sig_rate",
+        "de_consistency",
+        "mean_clinical_r",
+        "n_high_conf_perts",
+        "n_unique_papers",
+        "biologic_coherence_score",
+        "contradiction_penalty",
+        "in_tcga_pancan_expr",
+        "gf_geneformer_like_score",
+    ]
 )
 
 EVIDENCE_CODES = f"""
@@ -149,3 +190,21 @@ WITH {AFTER_LOAD}
 SELECT {_KEY}, symbol, is_new_target, {_TOTALS}
 FROM {_scored(feature_matrix("master_after", "evidence_after"))}
 JOIN (SELECT ncrna_id, is_new_target FROM master_after) USING (ncrna_id)"""
+
+SCORE_CHANGES = f"""
+WITH stored AS (
+    SELECT {_KEY}, score_id AS old_score_id, translational_score AS old_score, tier AS old_tier
+    FROM ({ENRICHED_SCORES}) JOIN (SELECT score_id, scored_date FROM prior_scores) USING (score_id)
+    WHERE ncrna_id || disease_id || context_id || translational_score IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY {_KEY} ORDER BY scored_date DESC NULLS LAST, score_id) = 1),
+fresh AS MATERIALIZED (
+    SELECT {_KEY}, {half_up("translational_score", 4)}::DOUBLE AS new_score, confidence_tier AS new_tier
+    FROM {_SCORED}),
+compared AS (
+    SELECT *, if(old_score IS NULL, 'new', if(new_score IS NULL, 'stale', 'rescored')) AS status
+    FROM stored FULL JOIN fresh USING ({_KEY}))
+SELECT *, new_score - old_score AS score_change, old_tier <> new_tier AS tier_changed,
+    if(status = 'rescored', dense_rank() OVER (peers ORDER BY old_score DESC), NULL) AS old_rank,
+    if(status = 'rescored', dense_rank() OVER (peers ORDER BY new_score DESC), NULL) AS new_rank,
+    old_rank - new_rank AS rank_change
+FROM compared WINDOW peers AS (PARTITION BY disease_id, context_id, status)"""

@@ -54,6 +54,10 @@ class Store:
         """Whether the table exists in either folder."""
         return bool(self._versions(name))
 
+    def has_written(self, name: str) -> bool:
+        """Whether a job has written the table to ``output``."""
+        return bool(versions.current(self.spark, self._folder(name)))
+
     def read(self, name: str, optional: bool = False) -> DataFrame:
         """A table in its declared schema, in which columns that the files lack are null.
 
@@ -72,14 +76,15 @@ class Store:
         self._write(name, rows, is_patch=False)
         return self.read_as_stored(name)
 
-    def upsert(self, name: str, rows: DataFrame, cleared: DataFrame | None = None) -> None:
+    def upsert(self, name: str, rows: DataFrame, cleared: DataFrame | None = None, whole: bool = False) -> None:
         """Replace the parts of a table that ``rows`` or ``cleared`` name, and leave the others.
 
-        Usually only those parts are written, as a patch. The first write to ``output``, and the one
-        after ``MAX_PATCHES`` patches, stores the merged table whole.
+        Usually only those parts are written, as a patch. The merged table is stored ``whole`` on
+        request, which suits a change to most of it, on the first write to ``output``, and after
+        ``MAX_PATCHES`` patches.
         """
         key = PATCH_KEYS[name]
-        if 0 < len(versions.current(self.spark, self._folder(name))) <= MAX_PATCHES:
+        if not whole and 0 < len(versions.current(self.spark, self._folder(name))) <= MAX_PATCHES:
             emptied = (rows.limit(0) if cleared is None else cleared).select(*key)
             marks = emptied.withColumn("_cleared", F.lit(True))
             self._write(name, rows.unionByName(marks, allowMissingColumns=True), is_patch=True)
