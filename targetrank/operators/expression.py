@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from targetrank.functions.formulas import named
+from targetrank.operators.joins import lookup
 from targetrank.schemas import COHORT
 from targetrank.sources.counts import Counts
 
@@ -58,6 +59,22 @@ def summarise_genes(matrix_rows: DataFrame) -> DataFrame:
     )
 
 
+def summary_by_symbol(summaries: DataFrame, symbols: DataFrame) -> DataFrame:
+    """Per ``symbol``, the first of its genes' summaries and their number; raw counts are never pooled.
+
+    A gene without a symbol goes by its id. Each gene is reduced before it meets its symbols, so that
+    neither many cohorts nor many symbols multiply rows.
+    """
+    summary = F.struct(*COHORT, "gene_id", *SUMMARY_COLUMNS)
+    genes = summaries.groupBy("gene_id").agg(F.count("*").alias("n"), F.min(summary).alias("first"))
+    return (
+        lookup(genes, symbols, ["gene_id"])
+        .groupBy(F.coalesce("symbol", "gene_id").alias("symbol"))
+        .agg(F.sum("n").alias("n_summaries"), F.min("first").alias("first"))
+        .select("symbol", "n_summaries", "first.*")
+    )
+
+
 def gene_profiles(cpm: DataFrame, rank_error: float = 0.002) -> DataFrame:
     """Each gene's ``cpm`` over all cohorts, with quartiles from a mergeable sketch."""
     return (

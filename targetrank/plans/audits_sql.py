@@ -3,8 +3,14 @@
 from targetrank.plans.cohorts_sql import SAMPLE_METADATA
 from targetrank.plans.text_sql import trim
 
-_EVIDENCE = """expression_evidence perturbation_evidence clinical_links pathway_links literature_evidence
-    downstream_effects""".split()
+_EVIDENCE = [
+    "expression_evidence",
+    "perturbation_evidence",
+    "clinical_links",
+    "pathway_links",
+    "literature_evidence",
+    "downstream_effects",
+]
 
 HEALTH = f"""
 SELECT check_name, n::BIGINT AS n, if(n = 0, at_zero, 'OK') AS status FROM (VALUES

@@ -48,6 +48,19 @@ def read_series_matrix(
     return series.described_samples(cohort_lines(Store(spark, source, output), files))
 
 
+def tabulate_sample_traits(
+    spark: SparkSession, source: str, output: str | None = None, *, files: str | None = None
+) -> DataFrame:
+    """Turn the samples' free-text characteristics into named attributes, such as the fibrosis stage.
+
+    Exports ``sample_traits`` with one line per sample and one column per attribute.
+    """
+    store = Store(spark, source, output)
+    samples = materialize(series.with_traits(series.described_samples(cohort_lines(store, files))))
+    store.export_csv("sample_traits", series.traits_as_columns(samples))
+    return series.traits_as_rows(samples)
+
+
 def label_samples(
     spark: SparkSession, source: str, output: str | None = None, *, files: str | None = None
 ) -> DataFrame:

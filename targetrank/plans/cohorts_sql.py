@@ -1,6 +1,6 @@
 """The results of the cohort jobs in DuckDB SQL."""
 
-from targetrank.plans.text_sql import integer, number, trim
+from targetrank.plans.text_sql import SPACE, integer, number, records, trim
 
 _LINES = "(SELECT DISTINCT dataset_id, file_name, line_no, line FROM cohort_lines)"
 _UNQUOTED = f"trim({trim('cell')}, '\"')"
@@ -197,3 +197,24 @@ FROM (
     SELECT *, count(*) OVER (PARTITION BY dataset_id) AS n_tests,
         row_number() OVER (PARTITION BY dataset_id ORDER BY pvalue) AS place
     FROM expression_evidence WHERE dataset_id IS NOT NULL AND pvalue BETWEEN 0 AND 1)"""
+
+SUMMARY_BY_SYMBOL = f"""
+SELECT coalesce(symbol, gene_id) AS symbol, count(*) OVER named AS n_summaries, s.*
+FROM ({EXPRESSION_SUMMARY}) s
+LEFT JOIN (SELECT DISTINCT ensembl_id AS gene_id, symbol FROM {records("symbol_map", "ensembl_id", "symbol")}
+    WHERE symbol IS NOT NULL) USING (gene_id)
+WINDOW named AS (PARTITION BY coalesce(symbol, gene_id))
+QUALIFY row_number() OVER (named ORDER BY dataset_id, count_format, gene_id) = 1"""
+
+SAMPLE_TRAITS = f"""
+WITH parts AS (
+    SELECT dataset_id, sample_pos, accession, title, string_split(unnest(characteristics), ':') AS part,
+        generate_subscripts(characteristics, 1) AS place
+    FROM ({DESCRIBED_SAMPLES})),
+traits AS (
+    SELECT *, regexp_replace(lower({trim("part[1]")}), '{SPACE}+', '_', 'g') AS attribute,
+        nullif({trim("array_to_string(part[2:], ':')")}, '') AS value
+    FROM parts WHERE len(part) > 1)
+SELECT * EXCLUDE (part, place), {number("value")} AS numeric_value
+FROM traits WHERE attribute <> ''
+QUALIFY place = max(place) OVER (PARTITION BY dataset_id, sample_pos, attribute)"""

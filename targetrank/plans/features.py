@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from targetrank.errors import InvalidInput
-from targetrank.operators import coherence, features, matrix, uploads
+from targetrank.operators import coherence, expression, features, matrix, registration, uploads
 from targetrank.operators.scopes import Scopes
 from targetrank.runtime import concurrently, materialize, scratch_table, spread
 from targetrank.schemas import TARGET_SCOPE
+from targetrank.sources.matrices import Matrices
 from targetrank.store import Store
 
 
@@ -33,6 +34,11 @@ def _bindings(store: Store) -> DataFrame:
     return uploads.latest_bindings(store.read("sheet_rows", optional=True))
 
 
+def _cohort_summaries(store: Store) -> DataFrame:
+    genes = expression.summarise_genes(Matrices(store.read("cohort_lines")).rows())
+    return expression.summary_by_symbol(genes, registration.symbol_map(store.read("sheet_rows", optional=True)))
+
+
 BY_ID = [
     Evidence(features.TRACTABILITY, _from("ncrna_master", features.tractability_features)),
     Evidence(features.PERTURBATION, _from("perturbation_evidence", features.perturbation_features)),
@@ -46,6 +52,7 @@ BY_SYMBOL = [
     Evidence(features.CURATED, _from("curated_targets", features.curated_features)),
     Evidence(uploads.PANCANCER_COLUMNS, _from("sheet_rows", features.pancancer_features)),
 ]
+COHORT_SUMMARY = Evidence(expression.SUMMARY_COLUMNS, _cohort_summaries)
 
 
 def build_expression_features(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -57,6 +64,11 @@ def build_expression_features(spark: SparkSession, source: str, output: str | No
     return store.replace("expression_features", features.expression_features(evidence))
 
 
+def cohort_summary_features(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Carry the eight statistics of the count matrices over to gene symbols, one row each."""
+    return _cohort_summaries(Store(spark, source, output))
+
+
 def expression_features_direct(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Compute the fallback expression features, which count every row as a study."""
     evidence = Store(spark, source, output).read("expression_evidence")
@@ -143,10 +155,15 @@ def build_feature_matrix(
     disease_id: str | None = None,
     context_id: str | None = None,
     stored_features: bool = False,
+    cohort_summary: bool = False,
 ) -> DataFrame:
-    """Join all evidence into one row of features and risk indicators per target and scope."""
+    """Join all evidence into one row of features and risk indicators per target and scope.
+
+    ``cohort_summary`` adds the eight columns of ``cohort_summary_features``, for which all count matrices
+    are read.
+    """
     store = Store(spark, source, output)
-    return assemble_matrix(store, None, disease_id, context_id, stored_features)
+    return assemble_matrix(store, None, disease_id, context_id, stored_features, cohort_summary)
 
 
 def assemble_matrix(
@@ -155,6 +172,7 @@ def assemble_matrix(
     disease_id: str | None = None,
     context_id: str | None = None,
     stored_features: bool = False,
+    cohort_summary: bool = False,
 ) -> DataFrame:
     """The feature matrix, reading only the evidence behind the ``wanted`` features if any are named.
 
@@ -176,8 +194,9 @@ def assemble_matrix(
         return [kind.load(store).select(key, *needed(kind.columns)) for kind in kinds if needed(kind.columns)]
 
     def per_target() -> DataFrame:
+        by_symbol = [*BY_SYMBOL, COHORT_SUMMARY] if cohort_summary else BY_SYMBOL
         targets = matrix.target_features(
-            store.read("ncrna_master"), reduced("ncrna_id", BY_ID), reduced("symbol", BY_SYMBOL)
+            store.read("ncrna_master"), reduced("ncrna_id", BY_ID), reduced("symbol", by_symbol)
         )
         return spread(materialize(targets), "ncrna_id")
 
@@ -199,10 +218,10 @@ def assemble_matrix(
             rows = features.direct_expression_features(evidence)
         return scratch_table(rows.select(*TARGET_SCOPE, *needed(features.EXPRESSION)))
 
-    targets, (scopes, agreement), expression = concurrently(
+    targets, (scopes, agreement), levels = concurrently(
         store.spark, per_target, per_scope_coherence, per_scope_expression
     )
-    return matrix.feature_matrix(targets, scopes, [expression, agreement])
+    return matrix.feature_matrix(targets, scopes, [levels, agreement])
 
 
 def _scored_studies(store: Store) -> DataFrame:

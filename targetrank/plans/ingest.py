@@ -1,7 +1,11 @@
 """Jobs that take cohorts from raw lines to stored expression evidence.
 
 Every write either replaces a dataset as a whole or adds only what is missing, so a job that is run
-again, after a stop or not, leaves the same tables.
+again, after a stop or not, leaves the same tables. A cohort with a damaged file keeps its stored evidence.
+
+The jobs for the htseq, csv and gct formats store evidence under the gene ids of the files, where no
+score finds it unless these are target ids. With ``map_symbols`` they store it under the target of each
+gene's symbol, as the tsv and manifest jobs always do.
 """
 
 from __future__ import annotations
@@ -12,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from targetrank.operators import diffexp, registration
+from targetrank.operators.joins import broadcast_if_small, lookup
 from targetrank.operators.protocols import PROTOCOLS
-from targetrank.plans.inputs import cohort_lines
+from targetrank.plans.inputs import lines_and_withheld
 from targetrank.runtime import concurrently, materialize, scratch_table
 from targetrank.schemas import COHORT, DEFAULT_CONTEXT, DEFAULT_DISEASE, SCOPE
 from targetrank.sinks import merge
@@ -48,16 +53,8 @@ def ingest_tsv_cohorts(
     Genes are stored under the target of their symbol, and unknown symbols join the master.
     """
     store = Store(spark, source, output)
-    load, symbols = concurrently(
-        spark,
-        lambda: _load_format(store, files, "tsv", disease_id, context_id),
-        lambda: _symbols(store),
-    )
-    concurrently(
-        spark,
-        lambda: store_registered(store, load.entries, _register(store, load, symbols)),
-        lambda: _report_unloaded(store, load.entries),
-    )
+    load = _load_format(store, files, "tsv", disease_id, context_id)
+    _store_evidence(store, load, map_symbols=True)
     return load.genes.select("dataset_id", "gene_id", *diffexp.STATISTICS)
 
 
@@ -69,11 +66,12 @@ def ingest_htseq_cohorts(
     files: str | None = None,
     disease_id: str = DEFAULT_DISEASE,
     context_id: str = DEFAULT_CONTEXT,
+    map_symbols: bool = False,
 ) -> DataFrame:
     """Load all cohorts of per-sample count files: labels by accession, pooled-variance test."""
     store = Store(spark, source, output)
     load = _load_format(store, files, "htseq", disease_id, context_id)
-    _store_by_gene(store, load)
+    _store_evidence(store, load, map_symbols)
     return load.genes.select(_TEST_COLUMNS)
 
 
@@ -85,6 +83,7 @@ def ingest_csv_cohorts(
     files: str | None = None,
     disease_id: str = DEFAULT_DISEASE,
     context_id: str = DEFAULT_CONTEXT,
+    map_symbols: bool = False,
 ) -> DataFrame:
     """Load all comma-separated count matrices: labels by activity score, pooled-variance test.
 
@@ -102,7 +101,7 @@ def ingest_csv_cohorts(
             rows = merge.upsert(rows, updated, ["dataset_id"])
         store.upsert("dataset_registry", rows)
 
-    concurrently(spark, lambda: _store_by_gene(store, load), update_registry)
+    concurrently(spark, lambda: _store_evidence(store, load, map_symbols), update_registry)
     return load.genes.select(_TEST_COLUMNS)
 
 
@@ -114,6 +113,7 @@ def ingest_gct_cohorts(
     files: str | None = None,
     disease_id: str = DEFAULT_DISEASE,
     context_id: str = DEFAULT_CONTEXT,
+    map_symbols: bool = False,
 ) -> DataFrame:
     """Load all normalised GCT matrices: labels by fibrosis stage, pooled-variance test.
 
@@ -123,7 +123,7 @@ def ingest_gct_cohorts(
     load = _load_format(store, files, "gct", disease_id, context_id)
     concurrently(
         spark,
-        lambda: _store_by_gene(store, load),
+        lambda: _store_evidence(store, load, map_symbols),
         lambda: store.upsert("dataset_registry", registration.registry_rows(load.summary())),
     )
     return load.genes.select(_TEST_COLUMNS)
@@ -164,24 +164,23 @@ def replace_cohort_evidence(
 
 def prepare_manifest(store: Store, files: str | None) -> tuple[DataFrame, DataFrame]:
     """Test the manifest's cohorts; return its entries with their counts, and the evidence rows."""
-    cohorts, entries, symbols = concurrently(
+    (lines, withheld), entries, symbols = concurrently(
         store.spark,
-        lambda: diffexp.read_cohorts(cohort_lines(store, files)),
+        lambda: lines_and_withheld(store, files),
         lambda: scratch_table(registration.manifest_entries(store.read("sheet_rows"))),
         lambda: _symbols(store),
     )
+    listed = broadcast_if_small(entries.select("dataset_id"))
+    cohorts = diffexp.read_cohorts(lookup(lines, listed, ["dataset_id"], "left_semi"))
     load = Load(
         *concurrently(
             store.spark,
-            lambda: scratch_table(registration.check_entries(entries, cohorts)),
+            lambda: _reported(store, registration.check_entries(entries, cohorts), withheld),
             lambda: materialize(diffexp.compare_groups(cohorts, only=entries)),
         )
     )
-    summary, registered, *_ = concurrently(
-        store.spark,
-        lambda: scratch_table(load.summary()),
-        lambda: _register(store, load, symbols),
-        lambda: _report_unloaded(store, load.entries),
+    summary, registered = concurrently(
+        store.spark, lambda: scratch_table(load.summary()), lambda: _register(store, load, symbols)
     )
     return summary, registered
 
@@ -205,11 +204,14 @@ def _load_format(
     store: Store, files: str | None, count_format: str, disease_id: str, context_id: str
 ) -> Load:
     protocols = {count_format: PROTOCOLS[count_format]}
-    cohorts = diffexp.read_cohorts(cohort_lines(store, files), protocols)
+    lines, withheld = lines_and_withheld(store, files)
+    cohorts = diffexp.read_cohorts(lines, protocols)
+    entries = registration.entries_for_all(cohorts, disease_id, context_id)
+    entries = entries.unionByName(withheld.select("dataset_id"), allowMissingColumns=True)
     return Load(
         *concurrently(
             store.spark,
-            lambda: scratch_table(registration.entries_for_all(cohorts, disease_id, context_id)),
+            lambda: _reported(store, entries, withheld),
             lambda: materialize(diffexp.compare_groups(cohorts)),
         )
     )
@@ -233,17 +235,16 @@ def _extend_master(store: Store, registered: DataFrame) -> None:
     name = "ncrna_master"
     master = store.read_as_stored(name) if store.has(name) else store.read(name, optional=True)
     added = registration.new_master_rows(registered)
-    store.replace(name, merge.insert_missing(master, added, ["ncrna_id"]))
+    if not (store.has_written(name) and added.isEmpty()):
+        store.replace(name, merge.insert_missing(master, added, ["ncrna_id"]))
 
 
-def _store_by_gene(store: Store, load: Load) -> None:
-    """Store evidence under the gene ids of the count files, for loads that use no symbol map."""
-    rows = registration.as_evidence(load.genes.withColumn("ncrna_id", F.col("gene_id")), load.entries)
-    concurrently(
-        store.spark,
-        lambda: _replace_evidence(store, load.entries, rows),
-        lambda: _report_unloaded(store, load.entries),
-    )
+def _store_evidence(store: Store, load: Load, map_symbols: bool) -> None:
+    if map_symbols:
+        store_registered(store, load.entries, _register(store, load, _symbols(store)))
+    else:
+        by_gene = load.genes.withColumn("ncrna_id", F.col("gene_id"))
+        _replace_evidence(store, load.entries, registration.as_evidence(by_gene, load.entries))
 
 
 def _replace_evidence(store: Store, entries: DataFrame, rows: DataFrame) -> None:
@@ -252,17 +253,25 @@ def _replace_evidence(store: Store, entries: DataFrame, rows: DataFrame) -> None
     stamped = rows.selectExpr(*registration.EVIDENCE_COLUMNS, "current_timestamp() AS added_date")
     store.upsert("expression_evidence", stamped, cleared=loaded)
     difference = (
-        store.read("expression_evidence")
+        lookup(store.read("expression_evidence"), loaded, ["dataset_id"], "left_semi")
         .selectExpr("dataset_id", "1 AS surplus")
         .union(rows.selectExpr("dataset_id", "-1"))
         .groupBy("dataset_id")
         .agg(F.expr("sum(surplus) AS surplus"))
         .where("surplus != 0")
     )
-    if wrong := difference.join(loaded, "dataset_id", "left_semi").take(5):
+    if wrong := difference.take(5):
         raise RuntimeError(f"the stored evidence does not hold the loaded rows: {wrong}")
 
 
-def _report_unloaded(store: Store, entries: DataFrame) -> None:
+def _reported(store: Store, entries: DataFrame, withheld: DataFrame) -> DataFrame:
+    """The checked entries, failed where their cohort is withheld; those that do not load are exported."""
+    entries = scratch_table(
+        entries.join(withheld.toDF("dataset_id", "damage"), "dataset_id", "left")
+        .withColumn("status", F.expr("if(damage IS NULL, status, 'failed')"))
+        .withColumn("reason", F.coalesce("damage", "reason"))
+        .drop("damage")
+    )
     unloaded = entries.where("status != 'ingested'").select(*COHORT, "status", "reason")
     store.export_csv("cohorts_not_loaded", unloaded)
+    return entries

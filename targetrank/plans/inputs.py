@@ -4,20 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from targetrank.schemas import conform
 from targetrank.sources.files import read_cohort_folder, read_uploads
 from targetrank.store import Store
 
 
 def cohort_lines(store: Store, files: str | None) -> DataFrame:
-    """The ``cohort_lines`` table, or the lines of the ``files`` folder if one is named.
+    """The ``cohort_lines`` table, or the lines of the ``files`` folder if one is named."""
+    return lines_and_withheld(store, files)[0]
 
-    Archive members that cannot be read are skipped and exported as ``unreadable_members``.
+
+def lines_and_withheld(store: Store, files: str | None) -> tuple[DataFrame, DataFrame]:
+    """The :func:`cohort_lines`, and the cohorts left out of them for a damaged file, with the ``reason``.
+
+    Files and archive members that cannot be read are exported as ``unreadable_members``.
     """
     if files is None:
-        return store.read("cohort_lines")
+        nothing = conform(store.spark.range(1).limit(0), "dataset_id string, reason string")
+        return store.read("cohort_lines"), nothing
     delivery = read_cohort_folder(store.spark, files)
     store.export_csv("unreadable_members", delivery.unreadable)
-    return delivery.lines
+    return delivery.lines, delivery.withheld()
 
 
 def sheet_rows(store: Store, sheet: str, files: str | None) -> DataFrame:

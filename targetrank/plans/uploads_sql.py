@@ -59,8 +59,19 @@ SELECT printf('EFF_%03d', row_number() OVER (ORDER BY row_id, ncrna_id)
 FROM ({VALIDATED_EFFECTS}) e JOIN ncrna_master m ON e.symbol = {trim("m.symbol")}
 WHERE status = 'accepted'"""
 
-_MASTER_COLUMNS = """ncrna_id symbol aliases biotype chrom start_pos end_pos strand transcript_count
-    conservation_score ensembl_id""".split()
+_MASTER_COLUMNS = [
+    "ncrna_id",
+    "symbol",
+    "aliases",
+    "biotype",
+    "chrom",
+    "start_pos",
+    "end_pos",
+    "strand",
+    "transcript_count",
+    "conservation_score",
+    "ensembl_id",
+]
 
 PATCHED_MASTER = f"""
 WITH first_of_symbol AS (

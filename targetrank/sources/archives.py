@@ -1,60 +1,71 @@
-"""Unpacking of tar archives inside Spark tasks. An unreadable part becomes a row with an error."""
+"""Streaming gzip files and tar members inside Spark tasks. Damage becomes a row with an error."""
 
 from __future__ import annotations
 
 import gzip
 import io
 import posixpath
-import sys
 import tarfile
 import zlib
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
+import pyarrow as pa
 
-# The functions travel with the tasks, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from targetrank.filesystem import locate_in_task
 
-MEMBERS = "dataset_id string, file_name string, content binary, error string"
-LINES = "dataset_id string, file_name string, line_no bigint, line binary, error string"
+CHUNK_BYTES = 4 << 20
 
-_DAMAGE = (tarfile.TarError, OSError, EOFError, zlib.error)
+_FILE = {"dataset_id": pa.string(), "file_name": pa.string(), "archived": pa.bool_(), "error": pa.string()}
+# A gzip stream is ``length`` bytes from ``start`` in the file at ``path``.
+STREAMS = pa.schema(_FILE | {"path": pa.string(), "start": pa.int64(), "length": pa.int64()})
+LINES = pa.schema(_FILE | {"line_no": pa.int64(), "line": pa.binary()})
 
 
-def members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The still compressed ``.gz`` members of each archive, one row each."""
-    columns = ["dataset_id", "file_name", "content", "error"]
-    for batch in batches:
-        for archive in batch.itertuples():
+def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Where the ``.gz`` members of each archive lie. Only their headers are read."""
+    for archive in (row for batch in batches for row in batch.to_pylist()):
+        found = []
+        with _open(archive["path"]) as file:
             try:
-                with tarfile.open(fileobj=io.BytesIO(archive.content)) as opened:
-                    for member in opened:
-                        name = posixpath.basename(member.name)
-                        if member.isfile() and name.endswith(".gz"):
-                            row = (archive.dataset_id, name, opened.extractfile(member).read(), None)
-                            yield pd.DataFrame([row], columns=columns)
-            except _DAMAGE as error:
-                row = (archive.dataset_id, archive.file_name, None, repr(error))
-                yield pd.DataFrame([row], columns=columns)
-
-
-def lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The undecoded lines of each member. An empty member gives one null line."""
-    for batch in batches:
-        for member in batch.itertuples():
-            found, problem = [None], member.error
-            if problem is None:
-                try:
-                    found = gzip.decompress(member.content).splitlines() or found
-                except _DAMAGE as error:
-                    problem = repr(error)
-            yield pd.DataFrame(
-                {
-                    "dataset_id": member.dataset_id,
-                    "file_name": member.file_name,
-                    "line_no": range(1, len(found) + 1),
-                    "line": found,
-                    "error": problem,
-                }
-            )
+                for member in tarfile.open(fileobj=file, mode="r:"):
+                    name = posixpath.basename(member.name)
+                    if member.isfile() and name.endswith(".gz"):
+                        found.append(archive | {"file_name": name, "start": member.offset_data, "length": member.size})
+            except tarfile.TarError as error:
+                found.append(archive | {"error": repr(error)})
+        yield pa.RecordBatch.from_pylist(found, STREAMS)
+
+
+def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The undecoded lines of each stream, and one null line that carries its error, if any.
+
+    The null line also stands for an empty file, which is still a sample. Failures of the storage are
+    not taken for damage: they fail the task, and Spark tries again.
+    """
+    for stream in (row for batch in batches for row in batch.to_pylist()):
+        count, problem = 0, stream["error"]
+        try:
+            for chunk in _line_chunks(stream) if problem is None else ():
+                yield _batch(stream, range(count + 1, count + len(chunk) + 1), chunk)
+                count += len(chunk)
+        except (gzip.BadGzipFile, EOFError, zlib.error) as error:
+            problem = repr(error)
+        yield _batch(stream | {"error": problem}, [0], [None])
+
+
+def _line_chunks(stream: dict) -> Iterator[list[bytes]]:
+    with _open(stream["path"]) as file:
+        packed = io.BufferedReader(file.get_stream(stream["start"], stream["length"]), CHUNK_BYTES)
+        with gzip.open(packed) as text:
+            while chunk := text.read(CHUNK_BYTES):
+                yield (chunk + text.readline()).splitlines()
+
+
+def _batch(stream: dict, numbers, found: list[bytes | None]) -> pa.RecordBatch:
+    names = [pa.repeat(pa.scalar(stream[name], kind), len(found)) for name, kind in _FILE.items()]
+    return pa.record_batch([*names, pa.array(numbers, pa.int64()), pa.array(found, pa.binary())], schema=LINES)
+
+
+def _open(path: str) -> pa.NativeFile:
+    file_system, location = locate_in_task(path)
+    return file_system.open_input_file(location)

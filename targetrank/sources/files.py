@@ -6,97 +6,114 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from targetrank.operators.joins import lookup
+from targetrank.filesystem import list_files
+from targetrank.operators.joins import broadcast_if_small, lookup
 from targetrank.operators.ordering import first_per_key, number_rows
 from targetrank.runtime import materialize, parallelism, scratch_table
+from targetrank.schemas import FILE
 from targetrank.sinks.exports import CSV_DIALECT
 from targetrank.sources import archives
 
+# The parser reserves a cell for every column that a record could have; this is Spark's default.
+_SPARE_CELLS = 20_480
+
 
 class Delivery(NamedTuple):
-    """The lines of a folder of cohort files, and the archive members that could not be read."""
+    """The lines of a folder of cohort files, and the files and archive members that could not be read."""
 
     lines: DataFrame
     unreadable: DataFrame
 
+    def withheld(self) -> DataFrame:
+        """The cohorts that have no lines because one of their own files is damaged, with the ``reason``."""
+        damaged = self.unreadable.where("NOT archived").groupBy("dataset_id")
+        return damaged.agg(F.expr("min('damaged file ' || file_name || ': ' || error) AS reason"))
+
 
 def read_cohort_folder(spark: SparkSession, folder: str) -> Delivery:
     """Unpack ``<folder>/<dataset_id>/*.gz``, and the ``.gz`` members of ``*.tar`` beside them.
 
-    Gzip cannot be split, so the files are unpacked once, to Parquet, which can. A line that is not
-    UTF-8 is read as Latin-1. Spark reads an archive of at most 2 GB.
+    Gzip cannot be split, so each file or member is streamed once, to Parquet, which can. A line that is
+    not UTF-8 is read as Latin-1. A damaged member is left out. A damaged file takes its whole cohort
+    with it, since an older matrix or a part of the samples would pass for the cohort.
     """
-
-    def reader(pattern: str):
-        return spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
-
-    names = [_path_part(-2).alias("dataset_id"), _path_part(-1).alias("file_name")]
-    # One task reads a gzip file from start to end, so these ids follow the order of its lines.
-    loose = reader("*.gz").text(folder).select(
-        *names,
-        (F.monotonically_increasing_id() + 1).alias("line_no"),
-        F.col("value").cast("binary").alias("line"),
-    )
-    # A null line stands for each file, because an empty count file is still a sample.
-    listed = reader("*.gz").format("binaryFile").load(folder).select(*names, F.expr("0L AS line_no"))
-    packed = (
-        reader("*.tar")
-        .format("binaryFile")
-        .load(folder)
-        .select(*names, "content")
-        .mapInPandas(archives.members, archives.MEMBERS)
-        .repartition(parallelism(spark), "dataset_id", "file_name")
-        .mapInPandas(archives.lines, archives.LINES)
+    listed = list_files(spark, folder, "*.{gz,tar}").selectExpr(
+        "split_part(path, '/', -2) AS dataset_id",
+        "split_part(path, '/', -1) AS file_name",
+        "endswith(path, '.tar') AS archived",
+        "string(NULL) AS error",
+        "path",
+        "0L AS start",
+        "length",
     )
+    members = listed.where("archived").mapInArrow(archives.members, from_arrow_schema(archives.STREAMS))
     text = "coalesce(try_validate_utf8(CAST(line AS string)), decode(line, 'ISO-8859-1'))"
     unpacked = scratch_table(
-        packed.unionByName(loose, allowMissingColumns=True)
-        .unionByName(listed, allowMissingColumns=True)
+        members.union(listed.where("NOT archived"))
+        .repartition(parallelism(spark), *FILE)
+        .mapInArrow(archives.lines, from_arrow_schema(archives.LINES))
         .withColumns({"line": F.expr(text), "arrived_at": F.current_timestamp()})
     )
-    return Delivery(
-        unpacked.where("error IS NULL").drop("error"),
-        unpacked.where("error IS NOT NULL").select("dataset_id", "file_name", "error"),
-    )
+    unreadable = scratch_table(unpacked.where("error IS NOT NULL").select(*FILE, "archived", "error"))
+    damaged = broadcast_if_small(unreadable.select(*FILE, "archived")).alias("damaged")
+    is_affected = F.expr("""lines.dataset_id = damaged.dataset_id
+        AND (lines.file_name = damaged.file_name AND lines.archived OR NOT damaged.archived)""")
+    lines = unpacked.alias("lines").join(damaged, is_affected, "left_anti")
+    return Delivery(lines.drop("archived", "error"), unreadable)
 
 
-def read_uploads(spark: SparkSession, path: str, sheet: str, max_columns: int = 96) -> DataFrame:
-    """The records of CSV files that each have a header of their own, as ``sheet_rows``.
+def read_uploads(spark: SparkSession, path: str, sheet: str) -> DataFrame:
+    """The records of CSV files that each have a header of their own, of any width, as ``sheet_rows``.
 
-    ``row_id`` goes by file path, then by place in the file. A file with more than ``max_columns``
-    columns fails the read.
+    ``row_id`` goes by file path, then by place in the file.
     """
-    columns = [f"_c{index}" for index in range(max_columns)]
-    parsed = materialize(
-        spark.read.schema(", ".join(f"{name} string" for name in columns))
-        .options(multiLine=True, maxColumns=max_columns, **CSV_DIALECT)
-        .csv(path)
-        .select(
-            F.col("_metadata.file_path").alias("path"),
-            _path_part(-1).alias("file_name"),
-            F.monotonically_increasing_id().alias("place"),
-            F.array(columns).alias("cells"),
+    first_lines = first_per_key(spark.read.text(path).select("value", *_places()), ["_path"], ["_place"])
+    commas = first_lines.agg(F.expr("max(length(value) - length(replace(value, ',')))")).first()[0]
+    # One column stays spare. A header reaches it only if it has a line break between quotes.
+    width = (commas or 0) + 2
+    while True:
+        columns = [f"_c{index}" for index in range(width)]
+        parsed = materialize(
+            spark.read.schema(", ".join(f"{name} string" for name in columns))
+            .options(multiLine=True, maxColumns=width + _SPARE_CELLS, **CSV_DIALECT)
+            .csv(path)
+            .select(*_places(), _path_part(-1).alias("file_name"), F.array(columns).alias("cells"))
         )
-    )
-    headers = first_per_key(parsed, ["path"], ["place"]).selectExpr(
-        "path", "place AS header_place", "cells AS header"
-    )
-    body = lookup(parsed, headers, ["path"], "inner").where("place > header_place")
-    return number_rows(body, [], ["path", "place"], "row_id").select(
+        headers = first_per_key(parsed, ["_path"], ["_place"]).selectExpr(
+            "_path",
+            "_place AS header_place",
+            "cells AS header",
+            "array_max(transform(cells, (name, i) -> if(name IS NULL, 0, i + 1))) AS width",
+        )
+        if headers.where(F.col("width") == width).isEmpty():
+            break
+        width *= 4
+    body = lookup(parsed, headers, ["_path"], "inner").where("_place > header_place")
+    return number_rows(body, [], ["_path", "_place"], "row_id").select(
         "row_id",
         F.lit(sheet).alias("sheet"),
         "file_name",
-        "header",
-        "cells",
+        *(F.slice(name, 1, F.col("width")).alias(name) for name in ("header", "cells")),
         F.current_timestamp().alias("received_at"),
     )
 
 
 def read_curation(spark: SparkSession, path: str) -> DataFrame:
-    """One curators' CSV file as ``curated_targets``: text as written, ``row_id`` in file order."""
+    """The curators' CSV file, or a folder of its parts, as ``curated_targets`` with text as written.
+
+    ``row_id`` goes by file path, then by place in the file.
+    """
     rows = spark.read.options(header=True, multiLine=True, **CSV_DIALECT).csv(path)
-    return materialize(rows.withColumn("row_id", F.monotonically_increasing_id()))
+    placed = materialize(rows.select("*", *_places()).drop("row_id"))
+    return number_rows(placed, [], ["_path", "_place"], "row_id").drop("_path", "_place")
+
+
+def _places() -> list[Column]:
+    """The file that a row was read from, and a value that orders the rows of that file."""
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    return [F.col("_metadata.file_path").alias("_path"), place.alias("_place")]
 
 
 def _path_part(index: int) -> Column:

@@ -61,8 +61,10 @@ class Matrices:
             )
 
         parsed = F.when(_is_gct(), values(quoted=False)).otherwise(values(quoted=True))
+        # The header's arrays, as long as the line itself, join only after the lines were shuffled.
+        first_lines = first_per_key(self._gene_lines(), [*FILE, "gene_id"], ["line_no"])
         return (
-            first_per_key(self._gene_lines(), [*FILE, "gene_id"], ["line_no"])
+            lookup(first_lines, self._headers.select(*FILE, "sample_cells", "sample_ids"), FILE, "inner")
             .withColumn("cells", _split_line())
             .select(*COHORT, "file_name", "gene_id", "sample_ids", parsed.alias("values"))
         )
@@ -80,7 +82,7 @@ class Matrices:
         )
 
     def _gene_lines(self) -> DataFrame:
-        headers = self._headers.where("size(sample_cells) > 0").drop("count_format")
+        headers = self._headers.where("size(sample_cells) > 0").select(*FILE, "header_no")
         return (
             lookup(self._lines, headers, FILE, "inner")
             .withColumn("gene_id", _clean_cell(F.expr("substring_index(line, separator, 1)")))

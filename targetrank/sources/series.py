@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from targetrank.functions.lists import ordered_list
-from targetrank.functions.text import trim, unquote
+from targetrank.functions.text import to_number, trim, trim_to_null, unquote
 from targetrank.operators.ordering import first_per_key, number_rows
 from targetrank.schemas import FILE
 
@@ -20,6 +20,8 @@ ATTRIBUTES = {
 }
 CHARACTERISTICS = "!Sample_characteristics_ch1"
 
+_SAMPLE = ["dataset_id", "sample_pos", "accession", "title"]
+
 
 def described_samples(lines: DataFrame) -> DataFrame:
     """One record per accession, numbered within its dataset by file name and place on the line.
@@ -48,6 +50,36 @@ def described_samples(lines: DataFrame) -> DataFrame:
     )
 
 
+def with_traits(samples: DataFrame) -> DataFrame:
+    """The :func:`described_samples` with their ``name: value`` characteristics as a list of ``traits``.
+
+    An ``attribute`` is the name in lower case with underscores for white space. Of several values for
+    one attribute the last counts, even a blank one.
+    """
+
+    def trait(text: Column) -> Column:
+        colon = F.instr(text, ":")
+        attribute = F.regexp_replace(F.lower(trim(F.left(text, colon - 1))), r"(?U)\s+", "_")
+        return F.struct(attribute.alias("attribute"), trim_to_null(F.substr(text, colon + 1)).alias("value"))
+
+    named = F.filter(F.transform("characteristics", trait), lambda found: found.attribute != "")
+    last = "filter(traits, (found, i) -> array_position(traits.attribute, found.attribute) = i + 1) AS traits"
+    return samples.select(*_SAMPLE, F.reverse(named).alias("traits")).selectExpr(*_SAMPLE, last)
+
+
+def traits_as_rows(samples: DataFrame) -> DataFrame:
+    """One row per sample and attribute of :func:`with_traits`, with the value also as a number."""
+    return samples.select(*_SAMPLE, F.inline("traits")).withColumn("numeric_value", to_number("value"))
+
+
+def traits_as_columns(samples: DataFrame) -> DataFrame:
+    """One row per sample and one column per attribute. A name that is taken gets a colon after it."""
+    names = samples.select(F.explode("traits.attribute")).distinct()
+    values = F.map_from_entries("traits")
+    columns = [values[name].alias(f"{name}:" if name in _SAMPLE else name) for (name,) in sorted(names.collect())]
+    return samples.select(*_SAMPLE, *columns)
+
+
 def incomplete_files(lines: DataFrame) -> DataFrame:
     """The series files that have no titles or no characteristics."""
 

@@ -12,7 +12,7 @@ import pytest
 
 from targetrank.errors import InvalidInput
 from targetrank.plans import cohorts, cohorts_sql, deliveries, features, features_sql, uploads, uploads_sql
-from targetrank.sources.files import read_uploads
+from targetrank.sources.files import read_curation
 from targetrank.store import Store
 from tests.support import as_records, assert_same_rows, exported, query, read_table
 
@@ -109,13 +109,20 @@ def test_imported_files_reach_later_jobs(spark, tiny, tmp_path, delivery, output
     assert features.pancancer_features(spark, None, output).first()[:2] == ("A", 2)
 
 
-def test_an_upload_that_is_too_wide_fails_instead_of_losing_columns(spark, tmp_path):
-    (tmp_path / "wide.csv").write_text("a,b,c\n1,2,3\n")
-    assert read_uploads(
-        spark, str(tmp_path / "wide.csv"), "any", max_columns=3
-    ).first().cells == ["1", "2", "3"]
-    with pytest.raises(Exception, match="wide.csv"):
-        read_uploads(spark, str(tmp_path / "wide.csv"), "any", max_columns=2)
+def test_uploads_of_any_width_load_whole(spark, tmp_path):
+    filler = [f"extra_{i}" for i in range(298)]
+    for name, header in (("wide", filler), ("broken_header", ["line\nbreak", *filler[:20]])):
+        with open(tmp_path / f"{name}.csv", "w", newline="") as file:
+            csv.writer(file).writerows([[*header, "ncrna_id", "peak_density"], [*header, "T", "0.5", "surplus"]])
+        loaded = uploads.load_binding_features(spark, str(tmp_path), files=file.name)
+        assert tuple(loaded.select("ncrna_id", "peak_density").first()) == ("T", 0.5)
+
+
+def test_the_parts_of_a_curation_are_numbered_by_name_and_not_by_size(spark, tmp_path):
+    (tmp_path / "part-0.csv").write_text("symbol\nA\n")
+    (tmp_path / "part-1.csv").write_text("symbol\nB\nC\n" + "D" * 5000)
+    numbered = read_curation(spark, str(tmp_path)).orderBy("row_id").collect()
+    assert [row.symbol[0] for row in numbered] == list("ABCD")
 
 
 def test_a_curation_without_a_required_column_is_refused(spark, tmp_path):

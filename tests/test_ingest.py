@@ -1,6 +1,8 @@
 """Differential expression on hand-worked cohorts, and what the ingest jobs store."""
 
+import gzip
 import math
+import re
 from collections import defaultdict
 from dataclasses import replace
 
@@ -10,6 +12,7 @@ from targetrank.operators import diffexp
 from targetrank.operators.protocols import PROTOCOLS
 from targetrank.plans import chains, cohorts, cohorts_sql, ingest, scoring, scoring_sql
 from targetrank.schemas import constant_table
+from targetrank.sources.matrices import Matrices
 from targetrank.store import Store
 from tests.support import as_records, assert_same_rows, exported, file_lines, query, series_file, sheet
 
@@ -95,6 +98,83 @@ def test_a_manifest_load_replaces_datasets_and_can_be_repeated(spark, deliveries
     reasons = {row["dataset_id"]: row["reason"] for row in exported(store, "cohorts_not_loaded")}
     assert reasons == {"ONE_GROUP": "no healthy samples", "LOST": "no count files in this format"}
     assert exported(store, "gene_mapping") == [{"dataset_id": "GOOD", "n_mapped": "2", "n_unmapped": "1"}]
+    assert all("v000001" in path for path in store.read("ncrna_master").inputFiles())
+
+
+def test_a_damaged_file_costs_only_its_cohort_and_keeps_its_evidence(spark, deliveries, tmp_path, output):
+    files = defaultdict(list)
+    for line in [*cohort("GOOD", "tsv", G1=WORKED, G2=WORKED[::-1]), *cohort("FAINT", "gct", G1=WORKED)]:
+        files[tmp_path / "files" / line["dataset_id"] / line["file_name"]].append(line["line"])
+    for path, lines in files.items():
+        path.parent.mkdir(parents=True, exist_ok=True)
+        # One matrix is cut short on purpose for this test.
+        path.write_bytes(gzip.compress("\n".join(lines).encode())[: -12 if "gct" in path.name else None])
+    summary = ingest.ingest_manifest(spark, deliveries, output, files=str(tmp_path / "files"))
+    statuses = dict(summary.select("dataset_id", "status").collect())
+    assert (statuses["GOOD"], statuses["FAINT"]) == ("ingested", "failed")
+    store = Store(spark, deliveries, output)
+    assert {("FAINT", "stale"), ("GOOD", "LNCRNA_0041")} <= set(evidence_of(store))
+    reasons = {row["dataset_id"]: row["reason"] for row in exported(store, "cohorts_not_loaded")}
+    assert reasons["FAINT"].startswith("damaged file counts.gct.gz")
+
+
+def test_single_format_loads_write_the_master_and_the_registry(spark, deliveries, output):
+    store = Store(spark, deliveries, output)
+    ingest.ingest_tsv_cohorts(spark, deliveries, output)
+    master = dict(store.read("ncrna_master").select("symbol", "ncrna_id").collect())
+    assert master == {"KNOWN": "LNCRNA_0041", "NOVEL": "LNCRNA_0042"}
+    ingest.ingest_gct_cohorts(spark, deliveries, output)
+    registry = store.read("dataset_registry").select("dataset_id", "n_disease", "n_healthy", "n_sig_genes")
+    assert list(map(tuple, registry.collect())) == [("FAINT", 4, 3, 0)]
+    ingest.ingest_csv_cohorts(spark, deliveries, output, map_symbols=True)
+    assert [target for dataset, target in evidence_of(store) if dataset == "UNLISTED"] == sorted(master.values())
+
+
+def test_sample_sheets_and_summaries_are_exported(spark, source, output):
+    folder = source(
+        cohort_lines=[
+            *file_lines("A", "a.csv.gz", "gene,NASH_1,unclear", "G,1,3"),
+            *file_lines("B", "b.csv.gz", "gene", "G"),
+            *series_file("A", geo_accession="12", title="xy", characteristics_ch1=["NASH", "control"]),
+            *series_file("B", geo_accession="3"),
+        ]
+    )
+
+    def column(export, name):
+        return sorted(row[name] for row in exported(Store(spark, None, output), export))
+
+    cohorts.build_sample_metadata(spark, folder, output)
+    assert column("sample_metadata", "disease_label") == column("sample_label_counts", "disease_label")
+    assert column("sample_metadata", "disease_label")[:2] == ["Healthy", "NASH"]
+    assert column("incomplete_series_files", "dataset_id") == ["B"]
+    cohorts.fill_sample_sheet(spark, folder, output)
+    assert column("sample_sheet_template", "disease_label") == ["TODO", "TODO"]
+    assert column("sample_sheet", "disease_label") == ["NASH", "REVIEW"]
+    assert column("samples_to_review", "sample_id") == ["unclear"]
+    cohorts.build_expression_summary(spark, folder, output)
+    assert column("expression_summary", "expr_mean") == ["2.0"]
+    assert column("matrices_without_samples", "dataset_id") == ["B"]
+
+
+def test_traits_by_hand_and_as_a_sheet(spark, source, output):
+    rows = [["Fibrosis  Stage: 2", "no colon"], ["title: a: b", " : x"], ["FIBROSIS STAGE:3e0", ""], ["a.b:", ""]]
+    lines = ["!Sample_geo_accession\tS1\tS2", *("\t".join(["!Sample_characteristics_ch1", *row]) for row in rows)]
+    folder = source(cohort_lines=file_lines("A", "series_matrix.txt.gz", *lines))
+    traits = cohorts.tabulate_sample_traits(spark, folder, output).drop("dataset_id", "sample_pos", "title")
+    assert sorted(map(tuple, traits.collect())) == [
+        ("S1", "a.b", None, None),
+        ("S1", "fibrosis_stage", "3e0", 3.0),
+        ("S1", "title", "a: b", None),
+    ]
+    sheet_rows = exported(Store(spark, None, output), "sample_traits")
+    found = {row["accession"]: (row["fibrosis_stage"], row["title:"], row["a.b"]) for row in sheet_rows}
+    assert found == {"S1": ("3e0", "a: b", None), "S2": (None, None, None)}
+
+
+def test_header_arrays_stay_out_of_the_shuffle_of_gene_lines(spark, tiny, capsys):
+    Matrices(Store(spark, tiny).read("cohort_lines")).rows().explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert shuffled and not any("sample_" in columns for columns in shuffled)
 
 
 def test_a_csv_load_updates_only_the_counts_in_the_registry(spark, deliveries, output):

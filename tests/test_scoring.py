@@ -12,7 +12,7 @@ from targetrank.operators.scoring import BASELINE_FEATURES, scaled_means
 from targetrank.plans import features, features_sql, scoring, scoring_sql
 from targetrank.schemas import TIERS, constant_table
 from targetrank.store import Store
-from tests.support import as_records, assert_same_rows, exported, query
+from tests.support import as_records, assert_same_rows, exported, file_lines, query, sheet
 
 
 def test_scaling_of_ranges_constants_and_nulls(spark):
@@ -128,3 +128,33 @@ def test_publishing_stores_the_full_record_and_again_changes_only_the_stamp(spar
     assert_same_rows(second.drop("scored_date"), as_records(first.drop("scored_date")))
     (stamp,) = {row.scored_date for row in second.where("score_id != 'older'").collect()}
     assert stamp > record.scored_date
+    assert len({path.rpartition("/")[0] for path in second.inputFiles()}) == 1
+
+
+def test_an_audit_tells_new_rescored_and_stale_apart_and_writes_nothing(spark, source, output):
+    scope = {"disease_id": "D", "context_id": "C"}
+    stored = [("2", "T", 0.1), ("1", "T", 0.2), ("3", "U", 0.9), ("4", "gone", 1.0)]
+    folder = source(
+        ncrna_master=[{"ncrna_id": target} for target in "TUV"],
+        expression_evidence=[{"ncrna_id": "T", **scope, "log2fc": 2.0}],
+        prior_scores=[{"score_id": i, "ncrna_id": t, **scope, "translational_score": s} for i, t, s in stored],
+    )
+    changes = scoring.audit_score_changes(spark, folder, output)
+    assert sorted(map(tuple, changes.select("ncrna_id", "status", "old_score", "rank_change").collect())) == [
+        ("T", "rescored", 0.2, 1),
+        ("U", "rescored", 0.9, -1),
+        ("V", "new", None, None),
+        ("gone", "stale", 1.0, None),
+    ]
+    assert not Store(spark, folder, output).has_written("prior_scores")
+
+
+def test_the_cohort_summary_joins_the_matrix_on_request(spark, source):
+    folder = source(
+        ncrna_master=[{"ncrna_id": "T", "symbol": " S "}, {"ncrna_id": "U"}],
+        cohort_lines=file_lines("A", "a.csv.gz", "gene,x,y", "G2,7,9", "G1,1,3"),
+        sheet_rows=sheet("symbol_map", "ensembl_id,symbol", "G1,S", "G2,S"),
+    )
+    matrix = features.build_feature_matrix(spark, folder, disease_id="D", context_id="C", cohort_summary=True)
+    found = matrix.select("ncrna_id", "expr_mean", "expr_max").collect()
+    assert sorted(map(tuple, found)) == [("T", 2, 3), ("U", 0, 0)]
