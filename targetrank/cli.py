@@ -54,6 +54,7 @@ _FLAG_STYLES = {
     "str": {},
     "str | None": {},
     "int": {"type": int},
+    "int | None": {"type": int},
     "float": {"type": float},
     "bool": {"action": argparse.BooleanOptionalAction},
     "Sequence[str]": {"nargs": "+"},
@@ -86,13 +87,9 @@ def _run_job(
     return int(JOBS[name] is audits.health_check and not result.where("status = 'FAIL'").isEmpty())
 
 
-def _run_stream(
-    spark: SparkSession, name: str, feed: str, output: str, every: str | None, files_per_batch: int | None
-) -> int:
+def _run_stream(spark: SparkSession, name: str, feed: str, output: str, every: str | None, **options) -> int:
     start, table = STREAMS[name]
-    start(
-        read_feed(spark, table, feed, files_per_batch), Store(spark, None, output), every
-    ).awaitTermination()
+    start(read_feed(spark, table, feed, **options), Store(spark, None, output), every).awaitTermination()
     return 0
 
 
@@ -119,6 +116,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--output", required=True, help="folder for the table and the progress")
         command.add_argument("--every", help="e.g. '5 minutes'; without it, stop once caught up")
         command.add_argument("--files-per-batch", type=int)
+        command.add_argument("--state-partitions", type=int, help="fixed at the stream's first start")
     return parser
 
 

@@ -15,8 +15,6 @@ from targetrank.sources import htseq, series
 from targetrank.store import Store
 from targetrank.streaming.feeds import follow
 
-MAX_PUSHED_DATASETS = 1000
-
 
 def follow_sample_totals(lines: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep the library size and detected genes of every count file current in ``sample_totals``."""
@@ -54,18 +52,17 @@ def follow_differential_expression(
 def _lines_so_far(store: Store, name: str, batch: DataFrame, unit: list[str]) -> DataFrame:
     """Add a batch to the stream's journal, and return all journalled lines of the units it touches.
 
-    The readers ignore repeated lines, so a batch that is journalled twice does no harm. While few
-    datasets are touched, their ids are pushed into the scan, which skips the other row groups.
+    The readers ignore repeated lines, so a batch that is journalled twice does no harm. The journal has a
+    folder per dataset, and the folders of other datasets are neither listed nor read.
     """
     journal = f"{store.output}/journals/{name}"
-    datasets, _ = concurrently(
+    # A digest is a safe folder name whatever the id; a large dataset is still written by many tasks.
+    filed = batch.withColumn("dataset", F.md5(F.coalesce("dataset_id", F.lit(""))))
+    touched, _ = concurrently(
         store.spark,
-        lambda: batch.select("dataset_id").distinct().take(MAX_PUSHED_DATASETS + 1),
-        lambda: batch.sortWithinPartitions("dataset_id").write.mode("append").parquet(journal),
+        lambda: filed.select("dataset").distinct().collect(),
+        lambda: filed.hint("rebalance", "dataset").write.mode("append").partitionBy("dataset").parquet(journal),
     )
-    lines = store.spark.read.schema(batch.schema).parquet(journal)
-    if len(datasets) <= MAX_PUSHED_DATASETS:
-        lines = lines.where(F.col("dataset_id").isin([row.dataset_id for row in datasets]))
-        if unit == ["dataset_id"]:
-            return lines
-    return lookup(lines, batch.select(unit).distinct(), unit, "left_semi")
+    folders = [f"{journal}/dataset={row.dataset}" for row in touched]
+    lines = store.spark.read.schema(batch.schema).parquet(*folders)
+    return lines if unit == ["dataset_id"] else lookup(lines, batch.select(unit).distinct(), unit, "left_semi")

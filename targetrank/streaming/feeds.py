@@ -2,19 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from targetrank.runtime import scratch_scope
 from targetrank.schemas import TABLES
 from targetrank.store import Store
 
+# State lives on the executors' disks, and a batch uploads only what it changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-def read_feed(spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that arrive in ``folder``, as a stream in the declared schema of ``table``."""
-    reader = spark.readStream.schema(TABLES[table])
+
+def read_feed(
+    spark: SparkSession,
+    table: str,
+    folder: str,
+    files_per_batch: int | None = None,
+    state_partitions: int | None = None,
+) -> DataFrame:
+    """The Parquet files that arrive in ``folder``, as a stream in the declared schema of ``table``.
+
+    The stream gets a session of its own, with ``STATE_SETTINGS`` unless ``spark`` has others. Its state
+    is cut into ``state_partitions``, by default the number of shuffle partitions, for all its life.
+    """
+    session = spark.newSession()
+    partitions = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+    for name, value in (STATE_SETTINGS | spark.conf.getAll | partitions).items():
+        if name.startswith("spark.sql.") and session.conf.get(name, None) != value:
+            session.conf.set(name, value)
+    reader = session.readStream.schema(TABLES[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
@@ -26,28 +49,18 @@ def follow(
     """Start to ``apply`` each batch of ``changes``: at intervals, or until all that is there is done.
 
     Progress and state are kept under ``streams/<name>`` in the store's output. After a stop Spark
-    delivers the unfinished batch again, so applying a batch twice must change nothing.
+    delivers the unfinished batch again, so applying a batch twice must change nothing. A batch
+    leaves nothing behind in the scratch space.
     """
+
+    def process(batch: DataFrame, _batch_id: int) -> None:
+        with scratch_scope(store.spark):
+            apply(batch)
+
     return (
         changes.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, _batch_id: apply(batch))
+        .foreachBatch(process)
         .option("checkpointLocation", f"{store.output}/streams/{name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()
     )
-
-
-@contextmanager
-def state_partitioned(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """Streams started in this block keep their state in ``partitions`` stores, by default one per core.
-
-    Spark would take the number of shuffle partitions, commit that many stores in every batch however
-    small, and keep the number for the life of the stream.
-    """
-    setting = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, partitions or spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)

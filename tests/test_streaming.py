@@ -1,12 +1,15 @@
 """Streams end with the batch result, however rows are delivered and although they are stopped."""
 
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from targetrank.plans import cohorts_sql, features_sql, ingest_sql, uploads_sql
+from targetrank.runtime import scratch_root
 from targetrank.store import Store
 from targetrank.streaming import cohorts, evidence
 from targetrank.streaming.feeds import read_feed
@@ -53,16 +56,33 @@ def test_a_stopped_stream_resumes_and_ends_with_the_batch_result(spark, awkward,
 
 def test_state_is_partitioned_as_asked_and_the_session_keeps_its_setting(spark, source, output):
     folder = source(expression_evidence=[{"ncrna_id": "T"}])
-    rows = read_feed(spark, "expression_evidence", f"{folder}/expression_*.parquet")
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    stream = evidence.follow_expression_features(rows, Store(spark, None, output), state_partitions=1)
-    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    before = spark.conf.getAll
+    rows = read_feed(spark, "expression_evidence", f"{folder}/expression_*.parquet", state_partitions=1)
+    stream = evidence.follow_expression_features(rows, Store(spark, None, output))
+    assert spark.conf.getAll == before
     stream.awaitTermination()
     assert {operator.numShufflePartitions for operator in stream.lastProgress.stateOperators} == {1}
+    assert any(name.startswith("rocksdb") for name in stream.lastProgress.stateOperators[0].customMetrics)
 
 
-def test_results_that_held_only_for_an_earlier_state_are_gone(spark, source, tmp_path, output, monkeypatch):
-    monkeypatch.setattr(cohorts, "MAX_PUSHED_DATASETS", 0)
+def test_a_batch_reads_only_its_own_datasets_and_leaves_no_scratch(spark, source, tmp_path, output):
+    scratch, feed, store = Path(urlparse(scratch_root(spark)).path), tmp_path / "feed", Store(spark, None, output)
+    feed.mkdir()
+    before = set(scratch.iterdir())
+    for dataset in ("A/1", ""):
+        # The journal so far is made unreadable for this test, so that reading it would fail the batch.
+        for journalled in Path(output).glob("journals/**/*.parquet"):
+            journalled.write_bytes(b"unreadable")
+        counts = [line for s in "ABC" for line in file_lines(dataset, f"{s}_1.counts.txt.gz", f"G\t{ord(s)}")]
+        metadata = series_file(dataset, geo_accession="ABC", characteristics_ch1=["nash", "nash", "control"])
+        lines = pq.read_table(f"{source(cohort_lines=[*counts, *metadata])}/cohort_lines.parquet")
+        pq.write_table(lines, feed / f"{len(dataset)}.parquet")
+        cohorts.follow_differential_expression(read_feed(spark, "cohort_lines", str(feed)), store).awaitTermination()
+    assert sorted(row.dataset_id for row in store.read("differential_expression").collect()) == ["", "A/1"]
+    assert set(scratch.iterdir()) <= before
+
+
+def test_results_that_held_only_for_an_earlier_state_are_gone(spark, source, tmp_path, output):
     counts = [line for s in "ABC" for line in file_lines("X", f"{s}_1.counts.txt.gz", f"G\t{ord(s)}", "H\t9")]
     metadata = series_file("X", geo_accession="ABC", characteristics_ch1=["nash", "nash", "control"])
     correction = {**metadata[0], "line_no": 9, "line": "!Sample_geo_accession\tA\tB\tZ"}
