@@ -65,6 +65,16 @@ def distinct_ignoring_case(items: Column) -> Column:
     return F.sort_array(F.transform(kept, lambda one: one.dropFields("key")))["item"]
 
 
+def extended(first: str, second: str) -> Column:
+    """One list, then those items of another that it lacks when lower-cased. A null list is empty."""
+    common = F.array_intersect(*(F.transform(or_empty(items), F.lower) for items in (first, second)))
+
+    def new_items(repeats: Column) -> Column:
+        return F.filter(or_empty(second), lambda item: ~F.array_contains(repeats, F.lower(item)))
+
+    return F.concat(or_empty(first), F.transform(F.array(common), new_items)[0])
+
+
 def ordered_list(item: Column, *order: Column | str) -> Column:
     """Aggregate: the non-null values of ``item`` by ascending ``order``, nulls first."""
     entry = F.when(item.isNotNull(), F.struct(*order, item.alias("item")))

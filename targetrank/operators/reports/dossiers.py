@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from targetrank.functions.formulas import named
-from targetrank.functions.lists import distinct_ignoring_case, or_empty, ordered_list
+from targetrank.functions.lists import extended, or_empty, ordered_list
 from targetrank.operators.joins import lookup
 from targetrank.operators.ordering import first_per_key
 from targetrank.operators.reports import statements
@@ -14,6 +14,15 @@ from targetrank.operators.reports.effects import PHENOTYPE, classify_effects, me
 from targetrank.schemas import SCOPE
 
 CLASSES = ["supported", "inferred", "unspecified"]
+LISTS = [
+    "supported_evidence",
+    "quantitative",
+    "hypotheses",
+    "supported_mechanisms",
+    "unspecified_mechanisms",
+    "risk_flags",
+    "recommended_experiments",
+]
 
 
 def evidence_status(scores: DataFrame, library: statements.Library, effects: DataFrame) -> DataFrame:
@@ -63,15 +72,14 @@ def target_lists(library: statements.Library, effects: DataFrame) -> DataFrame:
 
 
 def with_dossier_lists(scores: DataFrame, lists: DataFrame) -> DataFrame:
-    """Merge each score's own evidence with the :func:`target_lists` of its target."""
-
-    def merged(*names: str) -> Column:
-        return distinct_ignoring_case(F.concat(*map(or_empty, names)))
+    """Merge each score's own evidence with the :func:`target_lists` of its target.
 
+    Those lists are ordered and free of repeats already, so a long one is not sorted again for each scope.
+    """
     return lookup(statements.with_split_evidence(scores), lists, ["ncrna_id"]).withColumns(
         {
-            "supported_evidence": merged("cited", "supported"),
-            "hypotheses": merged("inferred", "inferred_claims"),
+            "supported_evidence": extended("cited", "supported"),
+            "hypotheses": extended("inferred", "inferred_claims"),
             "supported_mechanisms": or_empty("supported_claims"),
             "unspecified_mechanisms": or_empty("unspecified_claims"),
         }

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from targetrank.functions.formulas import named
 from targetrank.operators.joins import lookup
-from targetrank.operators.ordering import first_per_key, has_large_group, number_rows
+from targetrank.operators.ordering import dense_ranks, first_per_key, number_rows
 from targetrank.operators.reports.scores import tier_label
-from targetrank.runtime import materialize, scratch_table
+from targetrank.runtime import materialize
 from targetrank.schemas import SCOPE
 
 BASELINE = "translational_score"
@@ -27,26 +28,28 @@ LEADING_COMPONENTS = {
 }
 
 
-def filter_targets(
-    scores: DataFrame,
-    tiers: Sequence[str] = (),
-    disease_id: str | None = None,
-    context_id: str | None = None,
-    curated_only: bool = False,
-    supported_only: bool = False,
-) -> DataFrame:
-    """The enriched scores that pass every filter that is set."""
-    filters = [
-        (tiers, F.col("tier").isin(list(tiers))),
-        (disease_id, F.col("disease_id") == disease_id),
-        (context_id, F.col("context_id") == context_id),
-        (curated_only, F.col("has_curated_evidence")),
-        (supported_only, F.col("has_supported_evidence")),
-    ]
-    for is_set, condition in filters:
-        if is_set:
-            scores = scores.where(condition)
-    return scores
+class View(NamedTuple):
+    """Which stored scores a report covers. The filters come before the ranking, so ranks have no gaps."""
+
+    tiers: Sequence[str] = ()
+    disease_id: str | None = None
+    context_id: str | None = None
+    curated_only: bool = False
+    supported_only: bool = False
+
+    def of(self, scores: DataFrame) -> DataFrame:
+        """The enriched scores that pass every filter that is set."""
+        filters = [
+            (self.tiers, F.col("tier").isin(list(self.tiers))),
+            (self.disease_id, F.col("disease_id") == self.disease_id),
+            (self.context_id, F.col("context_id") == self.context_id),
+            (self.curated_only, F.col("has_curated_evidence")),
+            (self.supported_only, F.col("has_supported_evidence")),
+        ]
+        for is_set, condition in filters:
+            if is_set:
+                scores = scores.where(condition)
+        return scores
 
 
 def best_first(sort_by: str = GF) -> list[Column | str]:
@@ -60,7 +63,7 @@ def best_per_symbol(scores: DataFrame, carry: Sequence[str] = (), sort_by: str =
     The result is checkpointed, with the ids, tier and totals and the columns named in ``carry``.
     """
     complete = scores.dropna(subset=[*SCOPE, "symbol", BASELINE]).select(
-        *SCOPE, "symbol", "ncrna_id", "score_id", "tier", BASELINE, GF, *carry
+        *SCOPE, "symbol", "ncrna_id", "score_id", "tier", *dict.fromkeys([BASELINE, GF, sort_by, *carry])
     )
     return materialize(first_per_key(complete, [*SCOPE, "symbol"], best_first(sort_by)))
 
@@ -68,22 +71,10 @@ def best_per_symbol(scores: DataFrame, carry: Sequence[str] = (), sort_by: str =
 def with_ranks(entrants: DataFrame, rows: DataFrame | None = None) -> DataFrame:
     """Add the dense ``RANKS`` to the ``entrants``, or to ``rows`` that are the entrants with more columns.
 
-    A positive delta means that the GF score ranks a target higher. In a large scope the distinct
-    scores are numbered across many tasks and joined back.
+    A positive delta means that the GF score ranks a target higher.
     """
     scores = {"baseline_rank": BASELINE, "gf_rank": f"coalesce({GF}, {BASELINE})"}
-    rows = entrants if rows is None else rows
-    if has_large_group(entrants, SCOPE):
-        levels = entrants.select(*SCOPE, *named(scores)).unpivot(SCOPE, None, "model", "score")
-        ranks = scratch_table(number_rows(levels.distinct(), [*SCOPE, "model"], [F.desc("score")], "rank"))
-        for name, score in scores.items():
-            of_model = ranks.where(F.col("model") == name).selectExpr(*SCOPE, "score", f"rank AS {name}")
-            rows = lookup(rows.withColumn("score", F.expr(score)), of_model, [*SCOPE, "score"]).drop("score")
-    else:
-        for name, score in scores.items():
-            window = Window.partitionBy(SCOPE).orderBy(F.expr(score).desc())
-            rows = rows.withColumn(name, F.dense_rank().over(window).cast("bigint"))
-    return rows.selectExpr(
+    return dense_ranks(entrants, SCOPE, scores, rows).selectExpr(
         "*",
         "baseline_rank - gf_rank AS delta_rank",
         """CASE WHEN delta_rank > 0 THEN '↑ ' || delta_rank
@@ -96,9 +87,9 @@ def rank(entrants: DataFrame, sort_by: str = GF) -> DataFrame:
     return with_ranks(entrants, number_rows(entrants, SCOPE, best_first(sort_by)))
 
 
-def summary(entrants: DataFrame) -> DataFrame:
-    """Each scope's leader, and how many of its targets rise, are curated and are supported."""
-    leaders = first_per_key(entrants, SCOPE, best_first()).selectExpr(
+def summary(ranked: DataFrame, sort_by: str = GF) -> DataFrame:
+    """Each scope's leader, and how many of its ranked targets rise, are curated and are supported."""
+    leaders = first_per_key(ranked, SCOPE, best_first(sort_by)).selectExpr(
         *SCOPE, "symbol AS top_symbol", f"coalesce({GF}, 0D) AS top_gf_score"
     )
     counts = {
@@ -107,7 +98,6 @@ def summary(entrants: DataFrame) -> DataFrame:
         "n_curated": "count_if(has_curated_evidence)",
         "n_supported": "count_if(has_supported_evidence)",
     }
-    ranked = with_ranks(entrants)
     return leaders.join(ranked.groupBy(SCOPE).agg(*named(counts)), SCOPE)
 
 

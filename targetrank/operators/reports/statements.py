@@ -75,7 +75,7 @@ def cited_statements(library: Library) -> DataFrame:
         "; ",
         sentence("PMID ", trim_to_null("pubmed_id")),
         F.col("year").cast("string"),
-        two_decimals(F.col("confidence_score")),
+        sentence("score ", two_decimals(F.col("confidence_score"))),
     )
     statement = sentence(
         "[Literature-backed] ",

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from targetrank.functions.lists import json_list
 from targetrank.functions.text import shorten
 from targetrank.operators.joins import lookup
 from targetrank.operators.reports import dossiers, effects, ranking, scores, statements
-from targetrank.operators.reports.ranking import BASELINE, GF, RANKS
+from targetrank.operators.reports.ranking import BASELINE, GF, RANKS, View
 from targetrank.runtime import concurrently, materialize, scratch_table, spread
 from targetrank.schemas import SCOPE, TARGET_SCOPE, TIERS, constant_table
 from targetrank.sources.sheets import records
 from targetrank.store import Store
 
+log = logging.getLogger(__name__)
+
+_IDS = [*SCOPE, "symbol", "ncrna_id", "score_id"]
 _FLAGS = ["has_curated_evidence", "has_supported_evidence"]
 _CURATION = ["top_driver", "curated_tiers", "contradictions"]
 
@@ -39,9 +43,15 @@ def enriched_scores(spark: SparkSession, source: str, output: str | None = None)
     )
 
 
-def score_facets(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def score_facets(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    display_names: Mapping[str, str] = scores.DISPLAY_NAMES,
+) -> DataFrame:
     """List the tiers, diseases and contexts by which the stored scores can be filtered."""
-    return scores.facets(Store(spark, source, output).read("prior_scores"))
+    return scores.facets(Store(spark, source, output).read("prior_scores"), display_names)
 
 
 def rank_targets(
@@ -57,14 +67,9 @@ def rank_targets(
     Exports ``ranking`` with one folder per scope, in position order.
     """
     store = Store(spark, source, output)
-    chosen = ranking.filter_targets(_flagged(store), disease_id=disease_id, context_id=context_id)
-    ranked = ranking.rank(ranking.best_per_symbol(chosen, _FLAGS))
-    ids = [*SCOPE, "symbol", "ncrna_id", "score_id"]
-    ranked = materialize(
-        ranked.select(*ids, "tier", "position", *RANKS, "delta_display", BASELINE, GF, *_FLAGS)
-    )
-    by_scope = ranked.withColumn("scope", F.concat_ws("-", *SCOPE))
-    store.export_csv("ranking", by_scope.orderBy("scope", *SCOPE, "position"), split_by=["scope"])
+    chosen = View(disease_id=disease_id, context_id=context_id).of(_flagged(store))
+    ranked = materialize(_ranking_columns(ranking.rank(ranking.best_per_symbol(chosen, _FLAGS))))
+    _export_ranking(store, "ranking", ranked)
     return ranked
 
 
@@ -74,24 +79,35 @@ def rank_filtered_targets(
     output: str | None = None,
     *,
     tiers: Sequence[str] = TIERS[:2],
+    disease_id: str | None = None,
+    context_id: str | None = None,
     curated_only: bool = True,
     supported_only: bool = True,
     sort_by: str = BASELINE,
 ) -> DataFrame:
     """Rank only well-supported targets. The filters come first, so the ranks have no gaps."""
-    chosen = ranking.filter_targets(
-        _flagged(Store(spark, source, output)),
-        tiers,
-        curated_only=curated_only,
-        supported_only=supported_only,
-    )
+    view = View(tiers, disease_id, context_id, curated_only, supported_only)
+    chosen = view.of(_flagged(Store(spark, source, output)))
     ranked = ranking.rank(ranking.best_per_symbol(chosen, sort_by=sort_by), sort_by)
     return ranked.select(*SCOPE, "symbol", "score_id", "tier", "position", *RANKS)
 
 
-def ranking_summary(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Give the headline figures of each scope's ranking."""
-    return ranking.summary(ranking.best_per_symbol(_flagged(Store(spark, source, output)), _FLAGS))
+def ranking_summary(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    tiers: Sequence[str] = (),
+    disease_id: str | None = None,
+    context_id: str | None = None,
+    curated_only: bool = False,
+    supported_only: bool = False,
+    sort_by: str = GF,
+) -> DataFrame:
+    """Give the headline figures of each scope's ranking, under the same filters as a ranking takes."""
+    view = View(tiers, disease_id, context_id, curated_only, supported_only)
+    entrants = ranking.best_per_symbol(view.of(_flagged(Store(spark, source, output))), _FLAGS, sort_by)
+    return ranking.summary(ranking.with_ranks(entrants), sort_by)
 
 
 def shortlist_targets(
@@ -101,26 +117,65 @@ def shortlist_targets(
     *,
     symbols: Sequence[str] = (),
     limit: int = 3,
+    tiers: Sequence[str] = (),
+    disease_id: str | None = None,
+    context_id: str | None = None,
+    curated_only: bool = False,
+    supported_only: bool = False,
+    sort_by: str = GF,
 ) -> DataFrame:
     """Compare each scope's leading targets, or the chosen ``symbols``, and export the shortlist."""
     store = Store(spark, source, output)
-    entrants = ranking.best_per_symbol(ranking.with_leading_component(_detailed(store)), ["top_driver"])
-    is_chosen = F.col("symbol").isin(list(symbols)) if symbols else F.col("position") <= limit
-    chosen = ranking.rank(entrants).where(is_chosen)
-    shortlist = materialize(
-        ranking.with_curation(chosen, store.read("curated_targets", optional=True)).selectExpr(
-            *SCOPE,
-            "bigint(position) AS position",
-            "symbol",
-            "tier",
-            *RANKS,
-            f"round({BASELINE}, 3) AS baseline",
-            f"round(coalesce({GF}, 0D), 3) AS gf",
-            *_CURATION,
-        )
+    view = View(tiers, disease_id, context_id, curated_only, supported_only)
+    entrants = ranking.best_per_symbol(ranking.with_leading_component(_in_view(store, view)), ["top_driver"], sort_by)
+    chosen = ranking.rank(entrants, sort_by).where(_is_shortlisted(symbols, limit))
+    return _export_shortlist(store, "shortlist", chosen)
+
+
+def build_review_pack(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    symbols: Sequence[str] = (),
+    limit: int = 3,
+    tiers: Sequence[str] = TIERS[:2],
+    disease_id: str | None = None,
+    context_id: str | None = None,
+    curated_only: bool = False,
+    supported_only: bool = True,
+    sort_by: str = GF,
+) -> DataFrame:
+    """Run a whole review on one filtered view: ranking, headline figures, shortlist and dossiers.
+
+    Returns one dossier per ranked target with its scope's figures. Chosen ``symbols`` select the shortlist
+    and the dossiers but change no rank or figure. Exports ``review_ranking`` and ``review_shortlist``,
+    and logs chosen symbols that the view lacks, and an empty view.
+    """
+    store = Store(spark, source, output)
+    view = View(tiers, disease_id, context_id, curated_only, supported_only)
+    entrants = _dossier_entrants(view.of(_flagged(store, _spread_scores(store))), sort_by, _FLAGS)
+    ranked = materialize(ranking.rank(entrants, sort_by))
+    chosen = ranked.where(F.col("symbol").isin(list(symbols))) if symbols else ranked
+    chosen = chosen.withColumn("shortlisted", _is_shortlisted(symbols, limit))
+
+    def report_gaps() -> None:
+        if ranked.isEmpty():
+            log.warning("no stored score passes the filters: %s", view)
+        in_view = chosen.select("symbol").distinct().collect() if symbols else []
+        if missing := set(symbols) - {row.symbol for row in in_view}:
+            log.warning("the view lacks these symbols: %s", ", ".join(sorted(missing)))
+
+    described, *_ = concurrently(
+        spark,
+        lambda: _with_dossiers(store, chosen, _target_lists(store, chosen)),
+        lambda: _export_ranking(store, "review_ranking", _ranking_columns(ranked)),
+        lambda: _export_shortlist(store, "review_shortlist", chosen.where("shortlisted")),
+        report_gaps,
     )
-    store.export_csv("shortlist", shortlist.orderBy(*SCOPE, "position"))
-    return shortlist
+    figures = ranking.summary(ranked, sort_by)
+    place = ["tier", "position", *RANKS, "shortlisted", *figures.drop(*SCOPE).columns]
+    return lookup(described, figures, SCOPE).select(*_IDS, *place, *_CURATION, *dossiers.LISTS)
 
 
 def score_breakdown(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -176,40 +231,36 @@ def evidence_status(spark: SparkSession, source: str, output: str | None = None)
     return dossiers.evidence_status(_with_evidence_list(store), _library(store), stored_effects)
 
 
-def target_dossiers(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Assemble a dossier per ranked target, keeping papers, numbers, hypotheses and mechanisms apart."""
+def target_dossiers(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    symbols: Sequence[str] = (),
+    tiers: Sequence[str] = (),
+    disease_id: str | None = None,
+    context_id: str | None = None,
+    curated_only: bool = False,
+    supported_only: bool = False,
+    sort_by: str = GF,
+) -> DataFrame:
+    """Assemble a dossier per ranked target, keeping papers, numbers, hypotheses and mechanisms apart.
+
+    Chosen ``symbols`` keep their ranks, and only their evidence is gathered.
+    """
     store = Store(spark, source, output)
+    view = View(tiers, disease_id, context_id, curated_only, supported_only)
 
     def ranked() -> DataFrame:
-        described = ranking.with_leading_component(_detailed(store, _spread_scores(store)))
-        described = described.withColumn("quantitative", statements.quantitative_statements())
-        carried = ["biotype", "top_driver", "quantitative", *scores.LISTS]
-        entrants = ranking.best_per_symbol(described, carried)
-        return ranking.with_ranks(entrants)
-
-    def lists() -> DataFrame:
-        stored_effects = store.read("downstream_effects", optional=True)
-        return materialize(dossiers.target_lists(_library(store), stored_effects))
+        return ranking.with_ranks(_dossier_entrants(_in_view(store, view, _spread_scores(store)), sort_by))
 
-    targets, evidence = concurrently(spark, ranked, lists)
-    curated = ranking.with_curation(targets, store.read("curated_targets", optional=True))
-    return dossiers.with_dossier_lists(curated, evidence).select(
-        *SCOPE,
-        "symbol",
-        "ncrna_id",
-        "score_id",
-        "tier",
-        "biotype",
-        *RANKS,
-        *_CURATION,
-        "supported_evidence",
-        "quantitative",
-        "hypotheses",
-        "supported_mechanisms",
-        "unspecified_mechanisms",
-        "risk_flags",
-        "recommended_experiments",
-    )
+    if symbols:
+        targets = materialize(ranked().where(F.col("symbol").isin(list(symbols))))
+        lists = _target_lists(store, targets)
+    else:
+        targets, lists = concurrently(spark, ranked, lambda: _target_lists(store))
+    described = _with_dossiers(store, targets, lists)
+    return described.select(*_IDS, "tier", "biotype", *RANKS, *_CURATION, *dossiers.LISTS)
 
 
 def phenotype_report(
@@ -303,6 +354,64 @@ def _flagged(store: Store, stored: DataFrame | None = None) -> DataFrame:
     return scores.with_evidence_flags(_detailed(store, stored), *evidence)
 
 
+def _in_view(store: Store, view: View, stored: DataFrame | None = None) -> DataFrame:
+    """The view's scores. The evidence behind the flags is read only if a filter needs it."""
+    return view.of((_flagged if view.curated_only or view.supported_only else _detailed)(store, stored))
+
+
+def _ranking_columns(ranked: DataFrame) -> DataFrame:
+    return ranked.select(*_IDS, "tier", "position", *RANKS, "delta_display", BASELINE, GF, *_FLAGS)
+
+
+def _export_ranking(store: Store, name: str, ranked: DataFrame) -> None:
+    by_scope = ranked.withColumn("scope", F.concat_ws("-", *SCOPE))
+    store.export_csv(name, by_scope.orderBy("scope", *SCOPE, "position"), split_by=["scope"])
+
+
+def _is_shortlisted(symbols: Sequence[str], limit: int) -> Column:
+    return F.col("symbol").isin(list(symbols)) if symbols else F.col("position") <= limit
+
+
+def _export_shortlist(store: Store, name: str, chosen: DataFrame) -> DataFrame:
+    shortlist = materialize(
+        ranking.with_curation(chosen, store.read("curated_targets", optional=True)).selectExpr(
+            *SCOPE,
+            "bigint(position) AS position",
+            "symbol",
+            "tier",
+            *RANKS,
+            f"round({BASELINE}, 3) AS baseline",
+            f"round(coalesce({GF}, 0D), 3) AS gf",
+            *_CURATION,
+        )
+    )
+    store.export_csv(name, shortlist.orderBy(*SCOPE, "position"))
+    return shortlist
+
+
+def _dossier_entrants(chosen: DataFrame, sort_by: str, carry: Sequence[str] = ()) -> DataFrame:
+    described = ranking.with_leading_component(chosen)
+    described = described.withColumn("quantitative", statements.quantitative_statements())
+    return ranking.best_per_symbol(described, ["biotype", "top_driver", "quantitative", *scores.LISTS, *carry], sort_by)
+
+
+def _target_lists(store: Store, targets: DataFrame | None = None) -> DataFrame:
+    """The evidence lists of these ``targets``, by default of all."""
+    library, stored_effects = _library(store), store.read("downstream_effects", optional=True)
+    if targets is not None:
+        wanted = scratch_table(targets.select("ncrna_id").distinct())
+        stored_effects = lookup(stored_effects, wanted, ["ncrna_id"], "left_semi")
+        readers = scratch_table(lookup(library.readers, wanted, ["ncrna_id"], "left_semi"))
+        shelves = readers.select("shelf").distinct()
+        library = statements.Library(lookup(library.rows, shelves, ["shelf"], "left_semi"), readers)
+    return materialize(dossiers.target_lists(library, stored_effects))
+
+
+def _with_dossiers(store: Store, targets: DataFrame, lists: DataFrame) -> DataFrame:
+    curated = ranking.with_curation(targets, store.read("curated_targets", optional=True))
+    return dossiers.with_dossier_lists(curated, lists)
+
+
 def _with_evidence_list(store: Store) -> DataFrame:
     listed = json_list(F.col("top_evidence")).alias("top_evidence")
     return _spread_scores(store).select("score_id", "ncrna_id", listed)

@@ -157,7 +157,8 @@ JOIN ncrna_master o ON o.symbol = m.symbol JOIN literature_evidence l ON l.ncrna
 LITERATURE_STATEMENTS = f"""
 WITH pieces AS (
     SELECT ncrna_id, lit_id, {_without_bullets("statement")} AS text, concat_ws('; ',
-        'PMID ' || nullif({trim("pubmed_id")}, ''), year, {half_up("confidence_score", 2)}) AS citation
+        'PMID ' || nullif({trim("pubmed_id")}, ''), year,
+        'score ' || {half_up("confidence_score", 2)}) AS citation
     FROM {_TAKEN_LITERATURE}),
 kept AS (
     SELECT ncrna_id, lit_id,
@@ -237,6 +238,17 @@ SELECT {_SCOPE}, symbol, ncrna_id, score_id, tier, biotype, {_RANKS}, top_driver
     {_distinct("others")} AS unspecified_mechanisms, risk_flags, recommended_experiments
 FROM gathered"""
 
+REVIEW_PACK = f"""
+WITH in_view AS MATERIALIZED (
+    SELECT * FROM prior_scores WHERE score_id IN (
+        SELECT score_id FROM ({ENRICHED_SCORES})
+        WHERE has_supported_evidence AND tier IN ('Tier 1 — High Confidence', 'Tier 2 — Moderate Confidence')))
+SELECT * FROM (
+    WITH prior_scores AS (FROM in_view)
+    SELECT d.* EXCLUDE (biotype), position, position <= 3 AS shortlisted, s.* EXCLUDE ({_SCOPE})
+    FROM ({DOSSIERS}) d JOIN (SELECT score_id, position FROM ({RANKING})) USING (score_id)
+    JOIN ({RANKING_SUMMARY}) s USING ({_SCOPE}))"""
+
 _REPORT = f"{_SCOPE}, phenotype_category, phenotype_direction"
 _BEST_FIRST = """translational_score DESC NULLS LAST, evidence_score DESC NULLS LAST, symbol NULLS FIRST,
     score_id, effect_id"""

@@ -47,20 +47,59 @@ def test_each_scope_is_exported_in_position_order(spark, tiny, output):
         assert positions == list(range(1, len(positions) + 1))
 
 
-def test_a_shortlist_of_chosen_symbols_keeps_their_ranks(spark, source):
+def test_a_shortlist_of_chosen_symbols_keeps_their_ranks(spark, source, output):
     folder = source(ncrna_master=MASTER, prior_scores=SCORES)
-    (row,) = reports.shortlist_targets(spark, folder, symbols=["B", "unknown"]).collect()
+    (row,) = reports.shortlist_targets(spark, folder, output, symbols=["B", "unknown"]).collect()
     assert (row.position, row.gf_rank, row.gf, row.curated_tiers, row.contradictions) == (3, 1, 0, "None", 0)
+    assert [line["symbol"] for line in exported(Store(spark, None, output), "shortlist")] == ["B"]
 
 
-def test_the_options_of_the_phenotype_report(spark, source):
+def test_filters_carry_through_summary_shortlist_and_dossiers(spark, source):
+    curation = [{"row_id": 1, "symbol": "A"}, {"row_id": 2, "symbol": "B"}]
+    folder = source(ncrna_master=MASTER, prior_scores=SCORES, curated_targets=curation, downstream_effects=EFFECTS)
+    summary = reports.ranking_summary(spark, folder, curated_only=True).first()
+    assert (summary.top_symbol, summary.n_targets) == ("A", 2)
+    assert reports.shortlist_targets(spark, folder, curated_only=True, limit=1).first().symbol == "A"
+    (dossier,) = reports.target_dossiers(spark, folder, curated_only=True, symbols=["A", "C"]).collect()
+    assert (dossier.symbol, dossier.gf_rank, len(dossier.unspecified_mechanisms)) == ("A", 2, 1)
+    unfiltered = {"tiers": (), "curated_only": False, "supported_only": False}
+    assert reports.rank_filtered_targets(spark, folder, disease_id="other", **unfiltered).isEmpty()
+
+
+def test_a_review_pack_exports_its_view_and_reports_what_it_lacks(spark, source, output, caplog):
+    folder = source(ncrna_master=MASTER, prior_scores=SCORES)
+    pack = reports.build_review_pack(spark, folder, output, tiers=(), supported_only=False, symbols=["B", "Z"])
+    (row,) = pack.collect()
+    assert (row.symbol, row.position, row.shortlisted, row.top_symbol, row.n_targets) == ("B", 3, True, "C", 3)
+    store = Store(spark, None, output)
+    assert sorted(line["symbol"] for line in exported(store, "review_ranking")) == ["A", "B", "C"]
+    assert [line["symbol"] for line in exported(store, "review_shortlist")] == ["B"]
+    assert "lacks these symbols: Z" in caplog.text
+    assert reports.build_review_pack(spark, folder).isEmpty() and "no stored score passes" in caplog.text
+
+
+def test_a_target_with_a_third_of_the_evidence_gets_complete_lists(spark, source):
+    owners = ["a" if i % 3 == 0 else f"t{i % 500}" for i in range(30_000)]
+    folder = source(
+        ncrna_master=MASTER,
+        prior_scores=[{**SCORES[0], "score_id": disease, "disease_id": disease} for disease in "DEF"],
+        literature_evidence=[
+            {"lit_id": f"{i:05}", "ncrna_id": owner, "statement": f"finding {i}"} for i, owner in enumerate(owners)
+        ],
+    )
+    expected = [f"[Literature-backed] finding {i}" for i in range(0, 30_000, 3)]
+    assert [row.supported_evidence for row in reports.target_dossiers(spark, folder).collect()] == [expected] * 3
+
+
+def test_the_options_of_the_phenotype_report(spark, source, output):
     folder = source(ncrna_master=MASTER, prior_scores=SCORES, downstream_effects=EFFECTS)
 
     def listed(**options):
-        rows = reports.phenotype_report(spark, folder, **options).orderBy("position").collect()
+        rows = reports.phenotype_report(spark, folder, output, **options).orderBy("position").collect()
         return [row.effect_id for row in rows]
 
     assert listed() == ["E0", "E2", "E3"]
+    assert sorted(row["effect_id"] for row in exported(Store(spark, None, output), "phenotype_report")) == listed()
     assert listed(one_per_symbol=False, limit=3) == ["E0", "E1", "E2"]
     assert listed(biotype="y") == ["E3"]
     assert listed(direction="worsens") == []
@@ -103,6 +142,8 @@ def test_only_listed_ids_get_a_display_name(spark, source):
     names = {row.value: row.display_name for row in reports.score_facets(spark, folder).collect()}
     assert names.pop("DIS_001") != "DIS_001"
     assert names == {"other": "other", "Unspecified": "Unspecified"}
+    renamed = reports.score_facets(spark, folder, display_names={"other": "Other cells"})
+    assert {row.display_name for row in renamed.collect()} == {"DIS_001", "Other cells", "Unspecified"}
 
 
 def test_provenance_of_a_table_that_lacks_columns(spark, source, output):
