@@ -16,7 +16,7 @@ from targetrank.llm.packing import cut_examples, place_pieces
 from targetrank.llm.secret_scan import PATTERNS, RULE_KINDS, bootstrap_samples, find_secrets, fit_markov
 from targetrank.llm.substring_dedup import remove_repeated_passages
 from targetrank.llm.toxicity import fit_toxicity, score_toxicity
-from targetrank.llm.url_filter import judge_urls, listed_rules, mine_rules
+from targetrank.llm.url_filter import apply_listed_rules, apply_mined_rules, listed_rules, mine_rules
 from targetrank.llm.warc import ID_PREFIX, read_warc, resolve_revisits, write_warc
 from targetrank.runtime import scratch_folder
 
@@ -137,11 +137,15 @@ def classify_toxicity(spark: SparkSession, source: str) -> DataFrame:
 
 
 def filter_urls(spark: SparkSession, source: str) -> DataFrame:
-    """Judge all URLs by the listed rules, then by rules mined from pages labelled toxic or poor."""
-    pages = read_table(spark, source, "pages").select("page_id", "url")
+    """Judge all URLs by the listed rules, and the rest by rules mined from the labelled pages.
+
+    A page is labelled by its listed rule, or else as blocked if its document is marked toxic or poor.
+    """
+    pages = apply_listed_rules(read_table(spark, source, "pages"), listed_rules(spark, URL_RULES))
     labels = read_table(spark, source, "labels").groupBy(F.col("doc_id").alias("page_id"))
-    labelled = pages.join(labels.agg(F.expr("max(toxic = 1 OR quality = 0) AS blocked")), "page_id")
-    return judge_urls(pages, listed_rules(spark, URL_RULES), mine_rules(labelled))
+    reviewed = pages.join(labels.agg(F.expr("max(toxic = 1 OR quality = 0) AS is_bad")), "page_id", "left")
+    mined = mine_rules(reviewed.selectExpr("url", "coalesce(verdict = 'block', is_bad) AS blocked"))
+    return apply_mined_rules(pages, mined)
 
 
 def find_near_duplicates(spark: SparkSession, source: str) -> DataFrame:

@@ -29,37 +29,39 @@ def listed_rules(spark: SparkSession, verdicts: Mapping[str, str]) -> DataFrame:
     return spark.range(0, 1, 1, 1).select(F.explode(entries.cast("map<string, string>")).alias("rule", "verdict"))
 
 
-def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFrame:
-    """A verdict for each ``(page_id, url)``.
+def apply_listed_rules(pages: DataFrame, listed: DataFrame) -> DataFrame:
+    """Each ``(page_id, url)`` with its ``host``, ``path`` and, if one fits, listed ``rule`` and ``verdict``.
 
     A listed ``(rule, verdict)`` is a host followed by a path. It fits that host and its subdomains when
-    the URL's path starts with its own. The longest wins, and ``block`` wins a tie. Without one, the URL
-    is blocked if it holds all tokens of a rule from :func:`mine_rules`, and otherwise allowed.
-
-    Returns ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and the most confident ``mined_rule``
-    with its ``confidence``. A URL that is null or lacks ``://`` has an empty host and path and is allowed.
-    Rows without an id are left out, and a repeated id counts once.
+    the URL's path starts with its own. The longest wins, and ``block`` wins a tie. A URL that is null or
+    lacks ``://`` has an empty host and path. Rows without an id are left out; a repeated id counts once.
     """
     pages = one_per_id(pages.selectExpr("bigint(page_id)", "string(url)"), "page_id", "url")
     host = F.translate(_part(1), string.ascii_uppercase, string.ascii_lowercase)
-    parsed = pages.select("page_id", host.alias("host"), _part(2).alias("path"))
+    parsed = pages.select("page_id", "url", host.alias("host"), _part(2).alias("path"))
+    judged = parsed.join(_longest_listed(parsed, listed), "page_id", "left")
+    return staged(judged.select(*parsed.columns, "listed.rule", "listed.verdict"))
+
+
+def apply_mined_rules(pages: DataFrame, mined: DataFrame) -> DataFrame:
+    """Give a ``verdict`` to the rows of :func:`apply_listed_rules` that have none.
+
+    A URL is blocked if it holds all tokens of a rule from :func:`mine_rules`; any other is allowed, a null
+    one too. Adds the most confident such ``mined_rule`` and its ``confidence`` to every row.
+    """
     learned = (
         _matching(pages.select("page_id", _basket()), mined)
         .groupBy("page_id")
         .agg(F.max(F.struct("confidence", F.array_join("tokens", " ").alias("rule"))).alias("learned"))
     )
-    return (
-        parsed.join(_longest_listed(parsed, listed), "page_id", "left")
-        .join(learned, "page_id", "left")
-        .selectExpr(
-            "page_id",
-            "host",
-            "path",
-            "listed.rule",
-            "coalesce(listed.verdict, if(learned IS NULL, 'allow', 'block')) AS verdict",
-            "learned.rule AS mined_rule",
-            "learned.confidence",
-        )
+    return pages.join(learned, "page_id", "left").selectExpr(
+        "page_id",
+        "host",
+        "path",
+        "rule",
+        "coalesce(verdict, if(learned IS NULL, 'allow', 'block')) AS verdict",
+        "learned.rule AS mined_rule",
+        "learned.confidence",
     )
 
 
