@@ -36,8 +36,8 @@ def read_cohort_folder(spark: SparkSession, folder: str) -> Delivery:
     """Unpack ``<folder>/<dataset_id>/*.gz``, and the ``.gz`` members of ``*.tar`` beside them.
 
     Gzip cannot be split, so each file or member is streamed once, to Parquet, which can. A line that is
-    not UTF-8 is read as Latin-1. A damaged member is left out. A damaged file takes its whole cohort
-    with it, since an older matrix or a part of the samples would pass for the cohort.
+    not UTF-8 is read as Latin-1. What cannot be read of an archive is left out. A damaged ``.gz`` file
+    takes its whole cohort with it, since an older matrix or a part of the samples would pass for the cohort.
     """
     listed = list_files(spark, folder, "*.{gz,tar}").selectExpr(
         "split_part(path, '/', -2) AS dataset_id",
