@@ -10,13 +10,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch], max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def text_chunks(batches: Iterable[pa.RecordBatch], max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Slices of whole rows with about ``max_bytes`` of ``text``, which bounds a task's working memory."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy()
         starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // max_bytes, prepend=-1))
         for start, end in pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)
+    # The worker outlives its task, and would keep these pages through all later stages.
+    pa.default_memory_pool().release_unused()
 
 
 def as_objects(column: pa.Array) -> np.ndarray:

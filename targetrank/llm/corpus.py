@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from targetrank.runtime import scratch_folder
 
-FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# In force while a table is staged. Neither changes a plan or a result.
+STAGING_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -60,17 +65,17 @@ def staged(
     """Write ``rows`` to shared storage, by default the scratch space, and read them from there.
 
     The shuffle files behind them are freed at once rather than at some later garbage collection,
-    so a chain of steps needs only the disk of its largest one.
+    so a chain of steps needs only the disk of its largest one. Texts reach Python in small batches,
+    since Arrow keeps them outside the executor's heap.
     """
     spark = rows.sparkSession
     path = path or scratch_folder(spark, "table")
     options = {"compression": "zstd", "parquet.writer.version": "v2", **options}
-    before = spark.conf.get(FREE_SHUFFLE_FILES)
-    spark.conf.set(FREE_SHUFFLE_FILES, "true")
-    try:
+    with ExitStack() as restore:
+        for name, value in STAGING_SETTINGS.items():
+            restore.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
         rows.write.options(**options).parquet(path, partitionBy=list(partition_by))
-    finally:
-        spark.conf.set(FREE_SHUFFLE_FILES, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 
