@@ -12,6 +12,7 @@ from targetrank.runtime import materialize, parallelism, scratch_table
 
 TILE_SIDE = 1000
 MAX_BROADCAST_ROWS = 500_000
+MAX_PUSHED_KEYS = 1000
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
@@ -45,6 +46,14 @@ def lookup(
     return rows.join(table.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 
+def only_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is in ``listed``. A few keys become a filter, which reaches the scan."""
+    keys = listed.select(key).take(MAX_PUSHED_KEYS + 1)
+    if len(keys) > MAX_PUSHED_KEYS:
+        return lookup(rows, listed.select(key), [key], "left_semi")
+    return rows.where(F.col(key).isin([value for (value,) in keys]))
+
+
 def tiled_join(
     left: DataFrame,
     right: DataFrame,

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from targetrank.operators import diffexp, registration
-from targetrank.operators.joins import broadcast_if_small, lookup
+from targetrank.operators.joins import lookup, only_listed
 from targetrank.operators.protocols import PROTOCOLS
 from targetrank.plans.inputs import lines_and_withheld
 from targetrank.runtime import concurrently, materialize, scratch_table
@@ -164,14 +164,13 @@ def replace_cohort_evidence(
 
 def prepare_manifest(store: Store, files: str | None) -> tuple[DataFrame, DataFrame]:
     """Test the manifest's cohorts; return its entries with their counts, and the evidence rows."""
-    (lines, withheld), entries, symbols = concurrently(
-        store.spark,
-        lambda: lines_and_withheld(store, files),
-        lambda: scratch_table(registration.manifest_entries(store.read("sheet_rows"))),
-        lambda: _symbols(store),
-    )
-    listed = broadcast_if_small(entries.select("dataset_id"))
-    cohorts = diffexp.read_cohorts(lookup(lines, listed, ["dataset_id"], "left_semi"))
+
+    def listed_cohorts() -> tuple[DataFrame, diffexp.Cohorts, DataFrame]:
+        lines, withheld = lines_and_withheld(store, files)
+        entries = scratch_table(registration.manifest_entries(store.read("sheet_rows")))
+        return entries, diffexp.read_cohorts(only_listed(lines, entries, "dataset_id")), withheld
+
+    (entries, cohorts, withheld), symbols = concurrently(store.spark, listed_cohorts, lambda: _symbols(store))
     load = Load(
         *concurrently(
             store.spark,
