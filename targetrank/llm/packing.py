@@ -23,6 +23,9 @@ from targetrank.llm.batches import text_chunks
 from targetrank.llm.corpus import one_per_id, staged
 from targetrank.llm.tokenizing import ID_TYPE, Encoder
 
+# Each distinct word of a chunk costs a lookup, so tokenizing takes larger chunks than other steps.
+CHUNK_BYTES = 4 << 20
+
 
 class Limits(NamedTuple):
     """The most that one sequence may hold."""
@@ -48,13 +51,12 @@ def cut_examples(
     """
     if min(limits) < 1:
         raise InvalidInput(f"every limit must be positive: {limits}")
-    definition = examples.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    # A worker keeps a broadcast from task to task, and with it the words that the encoder remembers.
+    encoder = examples.sparkSession.sparkContext.broadcast(Encoder(Path(tokenizer_file).read_text("utf-8")))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
-        for chunk in text_chunks(batches):
-            encoder = encoder or Encoder(definition.value)
-            encoded = {name: encoder.encode(chunk[name]) for name in ("prompt", "text")}
+        for chunk in text_chunks(batches, CHUNK_BYTES):
+            encoded = {name: encoder.value.encode(chunk[name]) for name in ("prompt", "text")}
             yield pa.record_batch({"doc_id": chunk["doc_id"], **encoded})
 
     parts = {"prompt": F.col(prompt_column) if prompt_column else F.lit(""), "text": F.col("text")}

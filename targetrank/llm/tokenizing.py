@@ -7,12 +7,14 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 from targetrank.llm.batches import as_objects, pack, unpack
 
 ID_TYPE = "<u4"
-MAX_REMEMBERED_WORDS = 600_000
+# About 200 MB.
+MAX_REMEMBERED_WORDS = 1_300_000
 WORDS_PER_CALL = 500
 
 
@@ -36,7 +38,6 @@ class Encoder:
 
     def __init__(self, definition: str):
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
-        tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
         splitter = tokenizer.pre_tokenizer
@@ -54,6 +55,8 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """For each UTF-8 text, its ids as little-endian 32-bit numbers."""
+        # A tokenizer forgets this setting when it is sent to a worker.
+        self._tokenizer.encode_special_tokens = True
         if not self._by_word:
             encodings = self._tokenizer.encode_batch_fast(
                 texts.cast(pa.string()).to_pylist(), add_special_tokens=False
@@ -62,15 +65,16 @@ class Encoder:
         data, text_bounds = unpack(texts, np.uint8)
         word_bounds = _word_bounds(data, text_bounds)
         words = pack(data, word_bounds).dictionary_encode()
-        distinct = as_objects(words.dictionary).tolist()
+        distinct = as_objects(words.dictionary)
         if len(self._known) > MAX_REMEMBERED_WORDS:
             self._known.clear()
-        self._learn([word for word in distinct if word not in self._known])
-        encoded = pa.array([self._known[word] for word in distinct], pa.large_binary())
+        remembered = pa.array(list(map(self._known.get, distinct)), pa.binary())
+        is_new = remembered.is_null()
+        encoded = pc.replace_with_mask(remembered, is_new, self._learn(distinct[as_objects(is_new)]))
         ids, id_bounds = unpack(encoded.take(words.indices), ID_TYPE)
         return pack(ids, id_bounds[np.searchsorted(word_bounds, text_bounds)])
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _learn(self, words: np.ndarray) -> pa.Array:
         def ids_of(start: int) -> list[int]:
             part = [word.decode() for word in words[start : start + WORDS_PER_CALL]]
             encode = self._tokenizer.encode_batch_fast
@@ -79,7 +83,9 @@ class Encoder:
         ids = np.fromiter(chain.from_iterable(map(ids_of, range(0, len(words), WORDS_PER_CALL))), ID_TYPE)
         token_starts = np.append(0, np.cumsum(self._token_bytes[ids]))
         bounds = np.searchsorted(token_starts, np.cumsum([0, *map(len, words)]))
-        self._known.update(zip(words, as_objects(pack(ids, bounds))))
+        encoded = pack(ids, bounds)
+        self._known.update(zip(words, as_objects(encoded)))
+        return encoded
 
 
 def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:

@@ -59,7 +59,7 @@ def test_remembering_words_gives_the_tokenizers_own_ids(name):
 
 def test_every_id_lies_in_exactly_one_piece_with_little_padding(spark, small):
     texts = {row["doc_id"]: row["text"] for row in read_table(small, "documents")}
-    texts |= {-1: None, -2: "", -3: prose(1, 60_000), -4: " a" * 1023, -5: " a" * 1024}
+    texts |= {-1: None, -2: "", -3: prose(1, 60_000), -4: " a" * 1023, -5: " a" * 1024, -6: "a <|endoftext|>"}
     pieces = queries.packing_layout(documents(spark, texts)).collect()
     encode, covered = plain_encoder(), dict.fromkeys(texts, 0)
     ids = {doc_id: np.array([*encode(text), 0], "<u4") for doc_id, text in texts.items()}
