@@ -5,24 +5,31 @@ Fleet, 2012) finds every item whose fingerprint lies within a Hamming radius, an
 Jaccard similarity of their shingles decides. A shingle weighs its number of characters, so a run of
 short function words counts for less than one of content words.
 
-Windows that have too little in common with the benchmark as a whole to reach the threshold are not
-fingerprinted. That bound is exact, so it changes the cost and not the result.
+Items of one size are dealt onto shelves of a few dozen, each with its own part of the index, so the work
+for a window does not grow with the benchmark. A window is searched for only on the shelves with which, as
+a whole, it has enough in common to reach the threshold. That bound is exact, so it changes the cost and
+not the result.
 """
 
 from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from targetrank.errors import InvalidInput
 from targetrank.llm.corpus import constant_array, let, plain_words, staged, texts
-from targetrank.operators.joins import broadcast_if_small
+from targetrank.operators.joins import broadcast_if_small, lookup
 
 BITS = 64
 BLOCK_BITS = 8
 BLOCKS = BITS // BLOCK_BITS
+SHELF_ITEMS = 32
+# A shingle of more items than this is a template, such as the set phrase of a question.
+TEMPLATE_ITEMS = 8
+# The most of the weight needed for an item that a window is granted for its templates, unseen.
+TEMPLATE_SHARE = 0.75
 # Windows are fetched in stretches of so many starts, which bounds the rows that list them.
 STRETCH_WORDS = 256
 MAX_BROADCAST_STRETCHES = 50_000
@@ -67,21 +74,14 @@ def benchmark_matches(
     if not (0 < min_similarity <= 1 and 0 <= radius < BITS and shingle_words > 0):
         raise InvalidInput("need 0 < min_similarity <= 1, 0 <= radius < 64 and shingle_words > 0")
     rows = texts(documents)
-    items = staged(
-        benchmark.where(F.col("item_id").isNotNull())
-        .select("item_id", plain_words(F.col("text").cast("string")).alias("words"))
-        .where(F.size("words") >= shingle_words)
-        .distinct()
-        .withColumns({"size": F.size("words"), "shingles": _shingles(F.col("words"), shingle_words)})
-        .withColumns({"fingerprint": _simhash(F.col("shingles")), "entry": F.monotonically_increasing_id()})
-    )
+    items = staged(_shelved_items(benchmark, shingle_words))
     stretches = staged(_stretches_worth_hashing(rows, items, shingle_words, min_similarity))
     windows = staged(
         rows.join(broadcast_if_small(stretches, MAX_BROADCAST_STRETCHES), "doc_id")
-        .select("doc_id", "size", "starts", plain_words("text").alias("words"))
+        .select("doc_id", "size", "shelf", "starts", plain_words("text").alias("words"))
         .withColumn("start", F.explode("starts"))
         .withColumn("shingles", _shingles(F.slice("words", F.col("start") + 1, F.col("size")), shingle_words))
-        .select("doc_id", "size", "start", "shingles", _simhash(F.col("shingles")).alias("fingerprint"))
+        .select("doc_id", "size", "shelf", "start", "shingles", _simhash(F.col("shingles")).alias("fingerprint"))
     )
     item_shingles = items.selectExpr("entry", "item_id", "shingles AS item_shingles")
     shared, either = (_weight(f("shingles", "item_shingles")) for f in (F.array_intersect, F.array_union))
@@ -96,10 +96,11 @@ def benchmark_matches(
 
 
 def within_radius(windows: DataFrame, items: DataFrame, radius: int) -> DataFrame:
-    """Pair ``windows`` with the ``entry`` of each item of equal ``size`` and near ``fingerprint``, once.
+    """Pair ``windows`` with the ``entry`` of each item of their ``size`` and ``shelf`` whose ``fingerprint`` is near.
 
     The blocks' allowances, each plus one, add up to more than the radius, so two fingerprints within
-    it stay within the allowance in some block. The index lists each item under all such values.
+    it stay within the allowance in some block. The index lists each item under all such values, and a
+    pair is kept only at its first such block.
     """
     allowances = [(radius - block) // BLOCKS for block in range(BLOCKS)]
     probes = [
@@ -114,6 +115,7 @@ def within_radius(windows: DataFrame, items: DataFrame, radius: int) -> DataFram
 
     index = items.withColumn("probe", F.explode(constant_array(probes, "int"))).selectExpr(
         "size",
+        "shelf",
         f"probe ^ {bits('fingerprint', f'shiftright(probe, {BLOCK_BITS})')} AS key",
         "entry",
         "fingerprint AS other",
@@ -123,37 +125,73 @@ def within_radius(windows: DataFrame, items: DataFrame, radius: int) -> DataFram
     return (
         windows.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1))))
         .withColumn("key", F.expr(f"shiftleft(block, {BLOCK_BITS}) + {bits('fingerprint', 'block')}"))
-        .join(broadcast_if_small(index), ["size", "key"])
+        .join(broadcast_if_small(index), ["size", "shelf", "key"])
         .where(f"bit_count({difference}) <= {radius}")
         .where(f"block + 1 = array_position(array({', '.join(close)}), true)")
         .select(*windows.columns, "entry")
     )
 
 
+def _shelved_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
+    """Each distinct item as an ``entry`` with ``words``, ``size``, ``shelf``, ``shingles`` and ``fingerprint``."""
+    items = (
+        benchmark.where(F.col("item_id").isNotNull())
+        .select("item_id", plain_words(F.col("text").cast("string")).alias("words"))
+        .withColumn("size", F.size("words"))
+        .where(F.col("size") >= shingle_words)
+        .distinct()
+    )
+    shelves = items.groupBy("size").agg(F.ceil(F.count("*") / SHELF_ITEMS).alias("shelves"))
+    return (
+        lookup(items, shelves, ["size"], "inner")
+        .withColumn("shelf", F.pmod(F.xxhash64("item_id", "words"), "shelves"))
+        .withColumn("shingles", _shingles(F.col("words"), shingle_words))
+        .withColumns({"fingerprint": _simhash(F.col("shingles")), "entry": F.monotonically_increasing_id()})
+    )
+
+
+def _shingle_shares(items: DataFrame, shingle_words: int, min_similarity: float) -> DataFrame:
+    """Per shingle ``key`` and shelf, the largest ``share`` that it brings of the weight that an item asks for.
+
+    An item asks for ``min_similarity`` of its weight, less that of its commonest templates. These are
+    taken as present in every window and left out, since each would tie a passage to many shelves.
+    """
+    shingles = (
+        _shingle_places(items.withColumn("needed", min_similarity * _weight(F.col("shingles"))), shingle_words)
+        .withColumn("shingle", F.array_join(F.slice("words", F.col("place") + 1, shingle_words), " "))
+        .select("entry", "size", "shelf", "needed", "key", "shingle")
+        .distinct()
+    )
+    item, weight, needed = Window.partitionBy("entry"), F.length("shingle"), F.col("needed")
+    so_far = F.sum(weight).over(item.orderBy(F.desc("count"), "shingle"))
+    return (
+        lookup(shingles, shingles.groupBy("key").count(), ["key"], "inner")
+        .withColumn("granted", (F.col("count") > TEMPLATE_ITEMS) & (so_far <= TEMPLATE_SHARE * needed))
+        .withColumn("asked", needed - F.sum(weight * F.col("granted").cast("int")).over(item))
+        .where("NOT granted")
+        .groupBy("key", "size", "shelf")
+        .agg(F.max(weight / F.col("asked")).alias("share"))
+    )
+
+
 def _stretches_worth_hashing(
     rows: DataFrame, items: DataFrame, shingle_words: int, min_similarity: float
 ) -> DataFrame:
-    """``doc_id``, ``size`` and the ``starts`` of the windows that could reach the threshold.
+    """``doc_id``, ``size``, ``shelf`` and the ``starts`` of the windows that could reach the threshold.
 
-    A window needs ``min_similarity`` of its item's weight. Each of its shingles is credited with the
-    largest share that it has in any item of that size, so the sum never underestimates.
+    Each shingle of a window is credited with its largest share on the shelf, so the sum never underestimates.
     """
-    shares = staged(
-        _shingle_places(items.withColumn("total", _weight(F.col("shingles"))), shingle_words)
-        .withColumn("shingle", F.array_join(F.slice("words", F.col("place") + 1, shingle_words), " "))
-        .groupBy("key", "size")
-        .agg(F.max(F.length("shingle") / F.col("total")).alias("share"))
-    )
+    shares = staged(_shingle_shares(items, shingle_words, min_similarity))
     starts = f"sequence(greatest(0, place + {shingle_words} - size), least(place, greatest(0, n_words - size)))"
     return (
         _shingle_places(rows.select("doc_id", plain_words("text").alias("words")), shingle_words)
         .select("doc_id", "place", "key", F.size("words").alias("n_words"))
         .join(broadcast_if_small(shares), "key")
         .withColumn("start", F.explode(F.expr(starts)))
-        .groupBy("doc_id", "size", "start")
+        .groupBy("doc_id", "size", "shelf", "start")
         .agg(F.sum("share").alias("share"))
-        .where(F.round("share", 9) >= round(min_similarity, 9))
-        .groupBy("doc_id", "size", F.expr(f"start div {STRETCH_WORDS} AS stretch"))
+        .where(F.round("share", 9) >= 1)
+        .groupBy("doc_id", "size", "shelf", F.expr(f"start div {STRETCH_WORDS} AS stretch"))
         .agg(F.collect_list("start").alias("starts"))
     )
 

@@ -2,10 +2,12 @@
 
 import random
 import re
+from collections import Counter
 
 import pytest
 
 from targetrank.llm import decontamination, queries
+from targetrank.llm.corpus import staged
 from targetrank.llm.decontamination import benchmark_matches, contamination, within_radius
 from targetrank.operators import joins
 from tests.llm.support import by_id, documents, no_documents, prose, runs_python, table
@@ -65,6 +67,20 @@ def test_matches_equal_brute_force(spark, settings, monkeypatch, broadcasts):
     assert {row.doc_id for row in found} == {1, 2, 3, 5, 7}
 
 
+def test_a_template_of_all_items_loses_no_match_and_ties_no_passage_to_a_shelf(spark):
+    template = prose(99, 25)
+    items = {i: f"{template} {prose(100 + i, 35)}" for i in range(200)}
+    texts = {i: f"{prose(i, i)} {changed(items[i], 5 * i)} {prose(50 + i, 9)}" for i in range(13)}
+    texts |= {20: f"{template} {prose(20, 50)} {template}", 21: changed(items[21], 4, 9, 14, 19), 22: items[199]}
+    found = benchmark_matches(documents(spark, texts), benchmark(spark, items)).collect()
+    assert {(row.doc_id, row.item_id): (row.start, row.similarity) for row in found} == brute_force(texts, items)
+    assert {row.doc_id for row in found} == {*range(13), 22}
+
+    shares = decontamination._shingle_shares(staged(decontamination._shelved_items(benchmark(spark, items), 5)), 5, 0.8)
+    keys, shelves = zip(*shares.select("key", "shelf").collect())
+    assert max(Counter(keys).values()) <= 3 < len(set(shelves))
+
+
 @pytest.mark.parametrize("radius", [3, 18])
 def test_the_index_finds_every_fingerprint_within_the_radius_once(spark, radius):
     chance = random.Random(radius)
@@ -73,7 +89,8 @@ def test_the_index_finds_every_fingerprint_within_the_radius_once(spark, radius)
     windows = [(start, items[start % 10][1] ^ flip) for start, flip in enumerate(flips)]
 
     def signed(rows, name):
-        return table(spark, [(i, w - (w >> 63 << 64), 9) for i, w in rows], f"{name} int, fingerprint bigint, size int")
+        schema = f"{name} int, fingerprint bigint, size int, shelf int"
+        return table(spark, [(i, word - (word >> 63 << 64), 9, 0) for i, word in rows], schema)
 
     found = within_radius(signed(windows, "start"), signed(items, "entry"), radius).select("start", "entry")
     expected = [(start, entry) for start, a in windows for entry, b in items if (a ^ b).bit_count() <= radius]
