@@ -14,13 +14,14 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from targetrank.errors import InvalidInput
 from targetrank.llm.corpus import one_per_id, plain_words, staged
-from targetrank.operators.joins import broadcast_if_small
+from targetrank.operators.joins import broadcast_if_small, lookup
 from targetrank.runtime import parallelism
 
 # Host, path and query of a URL.
 URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
-BLOCKED_ITEM = "blocked"
+CHUNK_TOKENS = 3
 
 
 def listed_rules(spark: SparkSession, verdicts: Mapping[str, str]) -> DataFrame:
@@ -70,59 +71,98 @@ def mine_rules(
     min_support: float = 0.001,
     min_count: int = 5,
     min_confidence: float = 0.9,
-    max_tokens: int = 12,
+    rule_tokens: int = 4,
 ) -> DataFrame:
-    """The smallest sets of ``tokens`` that predict a block, from all rows ``(url, blocked)``.
+    """All smallest sets of up to ``rule_tokens`` tokens that predict a block, from the rows ``(url, blocked)``.
 
     A rule must fit ``min_support`` of the rows and ``min_count`` rows as blocked. Returns ``tokens``
-    (rarest first), ``support`` (in rows) and ``confidence``. Since a URL with n tokens has 2^n subsets,
-    FP-growth sees at most the ``max_tokens`` most telling ones of each; the rules that it proposes are
-    then counted on the whole URLs. Null labels are ignored, and repeated rows count each time.
+    (rarest first), ``support`` (in rows) and ``confidence``. Every token of every URL takes part, however
+    long the URL. Null labels are ignored, a null URL has no tokens, and repeated rows count each time.
     """
+    if rule_tokens < 1:
+        raise InvalidInput("a rule needs at least one token")
     baskets = staged(
-        labelled.selectExpr("string(url)", "boolean(blocked)")
-        .where("blocked IS NOT NULL")
-        .select(F.monotonically_increasing_id().alias("row"), "blocked", _basket())
+        labelled.selectExpr("string(url)", "bigint(boolean(blocked)) AS support")
+        .where("support IS NOT NULL")
+        .select(F.monotonically_increasing_id().alias("row"), "support", F.lit(1).alias("rows"), _basket())
     )
-    total = baskets.count()
-    needed = max(min_count, min_support * total, 1)
-    occurrences = baskets.select("row", "blocked", F.explode("basket").alias("token"))
-    frequent = broadcast_if_small(staged(_tally(occurrences, "token").where(F.col("support") >= needed)))
-    telling = F.slice(F.sort_array(F.collect_list(F.struct("confidence", "token")), False), 1, max_tokens)
-    label = F.when(F.col("blocked"), F.lit(BLOCKED_ITEM))
-    transactions = staged(
-        occurrences.join(frequent, "token")
-        .groupBy("row", "blocked")
-        .agg(F.array_compact(F.array_append(telling["token"], label)).alias("items"))
+    needed = max(min_count, min_support * baskets.count(), 1)
+    is_frequent, is_confident = F.col("support") >= needed, F.col("confidence") >= min_confidence
+    occurrences = baskets.withColumn("token", F.explode("basket")).drop("basket")
+    frequent = staged(_tally(occurrences, "token", F.bit_xor(F.xxhash64("row")).alias("row_set")).where(is_frequent))
+    alone = frequent.where(is_confident).select(F.array("token").alias("tokens"), "support", "confidence")
+
+    # A smallest rule holds neither a token that is a rule alone nor two that occur in just the same rows.
+    # One token stands for all such twins, so a long URL that repeats costs no more than a short one.
+    twins = staged(
+        frequent.where(~is_confident)
+        .groupBy("rows", "row_set")
+        .agg(F.min("token").alias("token"), F.sort_array(F.collect_list("token")).alias("twins"))
     )
-    miner = FPGrowth(
-        minSupport=min(1.0, (needed - 0.5) / max(1, transactions.count())),
-        minConfidence=min_confidence,
-        numPartitions=parallelism(labelled.sparkSession),
+    items = broadcast_if_small(twins.selectExpr("token", "rows AS rarity"))
+    reduced = staged(
+        occurrences.join(items, "token", "left_semi")
+        .groupBy("row", "support", "rows")
+        .agg(F.sort_array(F.collect_list("token")).alias("basket"))
+        .where("size(basket) > 1")
     )
     proposed = staged(
-        miner.fit(transactions)
-        .associationRules.where(F.col("consequent")[0] == BLOCKED_ITEM)
-        .select("antecedent", F.explode("antecedent").alias("token"))
-        .join(frequent, "token")
-        .groupBy("antecedent")
-        .agg(F.sort_array(F.collect_list(F.struct("rows", "token")))["token"].alias("tokens"))
+        _frequent_sets(reduced.where("support > 0"), needed, rule_tokens)
+        .select("items", F.explode("items").alias("token"))
+        .join(items, "token")
+        .groupBy("items")
+        .agg(F.sort_array(F.collect_list(F.struct("rarity", "token")))["token"].alias("tokens"))
         .select("tokens")
     )
-    confirmed = staged(
-        _tally(_matching(baskets, proposed), "tokens")
-        .where((F.col("support") >= needed) & (F.col("confidence") >= min_confidence))
-        .drop("rows")
-    )
+    fitting = _matching(_tally(reduced, "basket"), proposed)
+    confirmed = staged(_tally(fitting, "tokens").where(is_frequent & is_confident))
     implied = _matching(confirmed.selectExpr("tokens AS basket"), confirmed).where("size(tokens) < size(basket)")
-    return staged(confirmed.join(implied.selectExpr("basket AS tokens"), "tokens", "left_anti"))
+    smallest = confirmed.join(implied.selectExpr("basket AS tokens"), "tokens", "left_anti")
+    return staged(alone.unionByName(_for_all_twins(smallest, twins)))
 
 
-def _tally(rows: DataFrame, key: str) -> DataFrame:
-    counted = rows.groupBy(key).agg(F.count_if("blocked").alias("support"), F.count("*").alias("rows"))
+def _tally(rows: DataFrame, key: str, *more: Column) -> DataFrame:
+    counted = rows.groupBy(key).agg(F.sum("support").alias("support"), F.sum("rows").alias("rows"), *more)
     return counted.withColumn("confidence", F.col("support") / F.col("rows"))
 
 
+def _frequent_sets(baskets: DataFrame, needed: float, rule_tokens: int) -> DataFrame:
+    """Sets of 2 to ``rule_tokens`` ``items``, among them all that ``needed`` of the baskets hold.
+
+    FP-growth would list all 2^n subsets of a basket. So a basket is cut into chunks, and each choice of
+    ``rule_tokens`` chunks is a transaction; a short basket is just one. Any set of that many tokens lies in
+    at least one of them, so its count may be too high, but never too low.
+    """
+    chunks = f"greatest(int(ceil(size(basket) / {CHUNK_TOKENS})), {rule_tokens})"
+    chosen = baskets.selectExpr("basket", "-1 AS chunk", "array() AS items")
+    for left in range(rule_tokens, 0, -1):
+        chosen = chosen.withColumn("chunk", F.expr(f"explode(sequence(chunk + 1, {chunks} - {left}))"))
+        chunk = F.slice("basket", F.col("chunk") * CHUNK_TOKENS + 1, CHUNK_TOKENS)
+        chosen = chosen.withColumn("items", F.concat("items", chunk))
+    transactions = staged(chosen.select("items"))
+    miner = FPGrowth(
+        minSupport=min(1.0, (needed - 0.5) / max(1, transactions.count())),
+        numPartitions=parallelism(baskets.sparkSession),
+    )
+    return miner.fit(transactions).freqItemsets.where(F.size("items").between(2, rule_tokens))
+
+
+def _for_all_twins(rules: DataFrame, twins: DataFrame) -> DataFrame:
+    """Each rule once for every choice among the ``twins`` of its ``tokens``."""
+
+    def extended(choices: Column, options: Column) -> Column:
+        return F.flatten(F.transform(choices, lambda head: F.transform(options, lambda t: F.array_append(head, t))))
+
+    places = rules.select("tokens", "support", "confidence", F.posexplode("tokens").alias("place", "token"))
+    nothing = F.array(F.array()).cast("array<array<string>>")
+    return (
+        lookup(places, twins.select("token", "twins"), ["token"], "inner")
+        .groupBy("tokens", "support", "confidence")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "twins")))["twins"].alias("options"))
+        .select(F.explode(F.aggregate("options", nothing, extended)).alias("tokens"), "support", "confidence")
+    )
+
+
 def _matching(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row with the rules that its ``basket`` satisfies. A rule is indexed under its rarest token."""
     index = broadcast_if_small(rules.withColumn("token", F.col("tokens")[0]))
