@@ -12,7 +12,7 @@ from targetrank.llm.decontamination import contamination
 from targetrank.llm.exact_dedup import exact_duplicates
 from targetrank.llm.katz import fit_katz, score_documents
 from targetrank.llm.near_dedup import near_duplicates
-from targetrank.llm.packing import cut_examples, place_pieces
+from targetrank.llm.packing import assemble_sequences, cut_examples, place_pieces
 from targetrank.llm.secret_scan import PATTERNS, RULE_KINDS, bootstrap_samples, find_secrets, fit_markov
 from targetrank.llm.substring_dedup import remove_repeated_passages
 from targetrank.llm.toxicity import fit_toxicity, score_toxicity
@@ -36,13 +36,18 @@ def packing_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> Da
 
     The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
     """
-    pieces = cut_examples(documents, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    pieces = cut_examples(documents, _tokenizer_file(tokenizer_dir))
     placed = place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
     return placed.select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "loss_tokens"
     )
 
 
+def packed_sequences(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The sequences that :func:`packing_layout` describes, with their token ``ids`` and ``segments``."""
+    return assemble_sequences(place_pieces(cut_examples(documents, _tokenizer_file(tokenizer_dir))))
+
+
 def pack_documents(spark: SparkSession, source: str) -> DataFrame:
     """The packing layout of all documents."""
     return packing_layout(read_table(spark, source, "documents"))
@@ -154,5 +159,9 @@ def find_near_duplicates(spark: SparkSession, source: str) -> DataFrame:
     return groups.selectExpr("doc_id", "lpad(lower(hex(fingerprint)), 16, '0') AS fingerprint", "component_id")
 
 
+def _tokenizer_file(folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
