@@ -8,6 +8,9 @@ greatest text, and an empty table stays empty.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,12 +18,15 @@ from targetrank.llm.corpus import one_per_id, read_table, staged
 from targetrank.llm.decontamination import benchmark_matches
 from targetrank.llm.exact_dedup import exact_duplicates
 from targetrank.llm.near_dedup import near_duplicates
-from targetrank.llm.queries import TOXIC_SCORE, packing_layout
+from targetrank.llm.queries import TOXIC_SCORE, packed_sequences, packing_layout
 from targetrank.llm.toxicity import fit_toxicity
 from targetrank.operators.joins import broadcast_if_small
 from targetrank.runtime import scratch_folder, scratch_scope
+from targetrank.session import build_session
 from targetrank.sinks import versions
 
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier learned from ``labels`` rejects. Without labels all stay."""
@@ -49,6 +55,11 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return packing_layout(docs)
 
 
+def pack_with_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The sequences that :func:`pack` lays out, one per row and with their token ids."""
+    return packed_sequences(docs)
+
+
 STAGES = [
     ("toxicity", drop_toxic),
     ("exact_dedup", drop_exact_duplicates),
@@ -65,9 +76,31 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     there by the next stage. A run that is given the same ``output`` again goes on after the last
     finished stage.
     """
+    return _apply(STAGES, spark, sf_dir, output)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Like :func:`run`, but ending in what a trainer reads, under ``<output>/sequences``.
+
+    Both share the cleaned documents when they are given the same ``output``.
+    """
+    return _apply([*STAGES[:-1], ("sequences", pack_with_ids)], spark, sf_dir, output)
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Clean a corpus and pack it into training sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--source", required=True, help="folder of the documents, labels and benchmark tables")
+    parser.add_argument("--output", required=True, help="folder for each stage's result; a stopped run resumes there")
+    options = parser.parse_args(arguments)
+    sequences = training_sequences(spark or build_session(), options.source, options.output)
+    print(f"{sequences.count()} sequences under {options.output}/sequences")
+
+
+def _apply(stages: Sequence[Stage], spark: SparkSession, sf_dir: str, output: str | None) -> DataFrame:
     output = output or scratch_folder(spark, "pipeline")
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in stages:
         folder = f"{output}/{name}"
         if not versions.current(spark, folder):
             path = versions.next_path(spark, folder)
@@ -82,3 +115,7 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     docs = one_per_id(docs).alias("docs")
     ids = broadcast_if_small(staged(dropped.select("doc_id"))).alias("dropped")
     return docs.join(ids, F.col("docs.doc_id") == F.col("dropped.doc_id"), "left_anti")
+
+
+if __name__ == "__main__":
+    main()
