@@ -1,5 +1,7 @@
 """The corpus pipeline from raw documents to sequences."""
 
+import zlib
+
 import corpus_pipeline
 from tests.llm.support import documents, prose, table
 
@@ -36,6 +38,12 @@ def test_each_stage_drops_its_own_cases_and_a_second_run_resumes(spark, tmp_path
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
     assert sorted(corpus_pipeline.run(spark, source, output).collect()) == sorted(pieces)
 
+    corpus_pipeline.main(["--source", source, "--output", output], spark)
+    sequences = {row.sequence_id: row.ids for row in spark.read.parquet(f"{output}/sequences/v000001").collect()}
+    assert sum(map(len, sequences.values())) == 4 * sum(piece.length for piece in pieces)
+    for piece in pieces:
+        assert zlib.crc32(sequences[piece.sequence_id][4 * piece.offset :][: 4 * piece.length]) == piece.ids_crc32
+
 
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     source = write_tables(spark, tmp_path, documents(spark, {}).limit(0), [])
