@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -20,13 +22,23 @@ SETTINGS = {
     # Recording the Python call site of every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# A socket's whole path may have about 100 bytes, and Spark's file names take 43 of them.
+MAX_SOCKET_FOLDER_BYTES = 56
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName("targetrank").config(map=SETTINGS | dict(settings or {}))
+    builder = SparkSession.builder.appName("targetrank")
     if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+        builder = builder.master(master).config(map=_socket_settings(master))
+    return builder.config(map=SETTINGS | dict(settings or {})).getOrCreate()
+
+
+def _socket_settings(master: str) -> dict[str, str]:
+    """Unix sockets halve the fixed cost of a Python task. Only a local session knows a folder for them."""
+    folder = tempfile.gettempdir()
+    if os.name != "posix" or not master.startswith("local") or len(os.fsencode(folder)) > MAX_SOCKET_FOLDER_BYTES:
+        return {}
+    return {"spark.python.unix.domain.socket.enabled": "true", "spark.python.unix.domain.socket.dir": folder}
