@@ -4,12 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 
+class Words(NamedTuple):
+    """The words of some texts, of which text i has those from ``bounds[i]`` up to ``bounds[i + 1]``.
+
+    ``values`` are their bytes, and ``starts`` their offsets in all the texts laid end to end.
+    """
+
+    values: pa.Array
+    starts: np.ndarray
+    bounds: np.ndarray
+
+
 def text_chunks(batches: Iterable[pa.RecordBatch], max_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Slices of whole rows with about ``max_bytes`` of ``text``, which bounds a task's working memory."""
     for batch in batches:
@@ -43,3 +55,34 @@ def unpack(column: pa.Array | pa.ChunkedArray, dtype: type | str) -> tuple[np.nd
     bounds = np.frombuffer(offsets, np.int64, len(column) + 1, 8 * column.offset)
     values = np.frombuffer((data or b"")[bounds[0] : bounds[-1]], dtype)
     return values, (bounds - bounds[0]) // values.itemsize
+
+
+def find_words(texts: pa.Array) -> Words:
+    """The runs of bytes between ASCII white space."""
+    data, text_bounds = unpack(texts, np.uint8)
+    in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    continues = np.zeros(len(data) + 1, bool)
+    continues[1:-1] = in_word[:-1] & in_word[1:]
+    continues[text_bounds] = False
+    starts, lasts = np.flatnonzero(in_word & ~continues[:-1]), np.flatnonzero(in_word & ~continues[1:])
+    return Words(pack(data[in_word], bounds_of(lasts + 1 - starts)), starts, np.searchsorted(starts, text_bounds))
+
+
+def bounds_of(sizes: np.ndarray) -> np.ndarray:
+    """Where consecutive rows of these sizes begin, and where the last one ends."""
+    return np.cumulative_sum(sizes, dtype=np.int64, include_initial=True)
+
+
+def owners(bounds: np.ndarray) -> np.ndarray:
+    """For each value, the number of the row that holds it."""
+    return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+
+
+def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
+    """A list column whose row i holds ``values[bounds[i]:bounds[i + 1]]``."""
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
+
+
+def as_records(**fields: np.ndarray) -> pa.Array:
+    """A struct column of these fields."""
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from contextlib import ExitStack
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,10 @@ STAGING_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
+_staging_lock = threading.Lock()
+# Per session: how many threads are staging a table, and the settings from before the first of them.
+_staging: dict[SparkSession, tuple[int, dict[str, str]]] = {}
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<folder>/<name>.parquet``."""
@@ -23,7 +28,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def one_per_id(rows: DataFrame, key: str = "doc_id", value: str = "text") -> DataFrame:
-    """One whole row per non-null ``key``: that with the greatest ``value``.
+    """One whole row per non-null ``key``: that with the greatest ``value``, then with the greatest digest.
 
     Only the keys are read to find out whether any repeats. The rows are shuffled only if one does,
     or if they lie in too few partitions to occupy the cluster.
@@ -37,7 +42,8 @@ def one_per_id(rows: DataFrame, key: str = "doc_id", value: str = "text") -> Dat
         .first()
     )
     if repeats:
-        greatest = F.max_by(F.struct("*"), F.coalesce(value, F.lit("")))
+        whole = F.struct("*")
+        greatest = F.max_by(whole, F.struct(F.coalesce(value, F.lit("")), F.md5(F.to_json(whole))))
         rows = rows.groupBy(key).agg(greatest.alias("row")).select("row.*")
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, key) if 2 * busy_tasks < cores else rows
@@ -54,6 +60,11 @@ def utf8_texts(documents: DataFrame) -> DataFrame:
     return texts(documents).withColumn("text", F.col("text").cast("binary"))
 
 
+def valid_texts(documents: DataFrame) -> DataFrame:
+    """Like :func:`texts`, with U+FFFD in place of bytes that are not UTF-8."""
+    return texts(documents).withColumn("text", F.make_valid_utf8("text"))
+
+
 def sample_rows(rows: DataFrame, size: int) -> DataFrame:
     """At most ``size`` of these short rows, chosen by a hash of ``doc_id`` and marked for broadcast."""
     return F.broadcast(rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size))
@@ -71,10 +82,7 @@ def staged(
     spark = rows.sparkSession
     path = path or scratch_folder(spark, "table")
     options = {"compression": "zstd", "parquet.writer.version": "v2", **options}
-    with ExitStack() as restore:
-        for name, value in STAGING_SETTINGS.items():
-            restore.callback(spark.conf.set, name, spark.conf.get(name))
-            spark.conf.set(name, value)
+    with _staging_settings(spark):
         rows.write.options(**options).parquet(path, partitionBy=list(partition_by))
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -92,3 +100,22 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def constant_array(values: Sequence[object], kind: str) -> Column:
     """A long array literal, built in one call. The values must print without spaces."""
     return F.array_remove(F.split(F.lit(" ".join(map(str, values))), " "), "").cast(f"array<{kind}>")
+
+
+@contextmanager
+def _staging_settings(spark: SparkSession) -> Iterator[None]:
+    """Keep ``STAGING_SETTINGS`` in force until the last of the threads that stage a table is done."""
+
+    def count(change: int) -> None:
+        with _staging_lock:
+            threads, before = _staging.pop(spark, (0, {name: spark.conf.get(name) for name in STAGING_SETTINGS}))
+            if threads + change:
+                _staging[spark] = threads + change, before
+            for name, value in (STAGING_SETTINGS if threads + change else before).items():
+                spark.conf.set(name, value)
+
+    count(1)
+    try:
+        yield
+    finally:
+        count(-1)

@@ -7,20 +7,26 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from targetrank.llm.corpus import read_table, texts
+from targetrank.llm.corpus import read_table, staged, texts
 from targetrank.llm.decontamination import contamination
 from targetrank.llm.exact_dedup import exact_duplicates
 from targetrank.llm.katz import fit_katz, score_documents
 from targetrank.llm.near_dedup import near_duplicates
 from targetrank.llm.packing import assemble_sequences, cut_examples, place_pieces
+from targetrank.llm.periodic_runs import collapse_runs
+from targetrank.llm.personal_data import PATTERNS as PERSONAL_KINDS
+from targetrank.llm.personal_data import find_personal_data
 from targetrank.llm.secret_scan import PATTERNS, RULE_KINDS, bootstrap_samples, find_secrets, fit_markov
+from targetrank.llm.shape_tagger import fit_tagger
 from targetrank.llm.substring_dedup import remove_repeated_passages
+from targetrank.llm.token_alignment import align_tokens, count_links, link_agreement
 from targetrank.llm.toxicity import fit_toxicity, score_toxicity
 from targetrank.llm.url_filter import apply_listed_rules, apply_mined_rules, listed_rules, mine_rules
 from targetrank.llm.warc import ID_PREFIX, read_warc, resolve_revisits, write_warc
 from targetrank.runtime import scratch_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+SENTENCEPIECE_FILE = "piece_bpe_32k.model"
 TOXIC_SCORE = 0.7
 URL_RULES = {
     "org/": "allow",
@@ -159,8 +165,68 @@ def find_near_duplicates(spark: SparkSession, source: str) -> DataFrame:
     return groups.selectExpr("doc_id", "lpad(lower(hex(fingerprint)), 16, '0') AS fingerprint", "component_id")
 
 
-def _tokenizer_file(folder: str | None) -> str:
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def personal_data_report(documents: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Each document's personal data: counts and a digest of that of standard form, and the spans of all.
+
+    The tagger learns from the ``labelled`` sentences ``(text, spans)``.
+    """
+
+    def listing(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    found = find_personal_data(documents, fit_tagger(labelled))
+    return found.selectExpr("*", "filter(spans, span -> NOT span.learned) AS base").selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(base, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in PERSONAL_KINDS),
+        f"sha2({listing('base')}, 256) AS base_sha256",
+        f"{listing('spans')} AS spans",
+        "bigint(size(spans)) AS n_spans",
+    )
+
+
+def periodic_run_report(documents: DataFrame) -> DataFrame:
+    """Each document's number of runs, its longest run, and digests of all runs and of the collapsed text."""
+    lines = r"transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || '\n')"
+    return (
+        collapse_runs(documents, min_length=6, min_exponent=4)
+        .withColumn("longest", F.expr("get(runs, int(array_position(runs.length, array_max(runs.length))) - 1)"))
+        .selectExpr(
+            "doc_id",
+            "bigint(size(runs)) AS n_runs",
+            "longest.*",
+            "1000 * longest.length div longest.period AS exponent_milli",
+            f"sha2(array_join({lines}, ''), 256) AS runs_sha256",
+            "sha2(text, 256) AS collapsed_sha256",
+            "n_removed",
+        )
+    )
+
+
+def alignment_report(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the two tokenizations of each document align, and how usual its links are in the corpus."""
+    files = (_tokenizer_file(tokenizer_dir, name) for name in (TOKENIZER_FILE, SENTENCEPIECE_FILE))
+    aligned = staged(
+        align_tokens(documents, *files).selectExpr(
+            "doc_id",
+            "bigint(size(a_ids)) AS n_a",
+            "bigint(size(b_ids)) AS n_b",
+            "n_groups",
+            "links",
+            "if(n_groups = 0, '', sha2(groups, 256)) AS groups_sha256",
+        )
+    )
+    return aligned.join(link_agreement(aligned, count_links(aligned)), "doc_id").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def align_tokenizers(spark: SparkSession, source: str) -> DataFrame:
+    """The alignment report of all documents."""
+    return alignment_report(read_table(spark, source, "documents"))
+
+
+def _tokenizer_file(folder: str | None, name: str = TOKENIZER_FILE) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def _in_fold(fold: int, folds: int) -> Column:

@@ -1,21 +1,31 @@
-"""Token ids for many texts at once."""
+"""Token ids for many texts at once.
+
+Subword tokenizers never merge across certain places. Where a tokenizer's definition shows which these are,
+texts are cut there, and each distinct word is encoded once and remembered. Any other tokenizer is given
+the whole texts. The ids are the tokenizer's own either way.
+"""
 
 from __future__ import annotations
 
 import re
-from itertools import chain
+from collections.abc import Callable, Iterator
+from functools import cached_property
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, pre_tokenizers
 
-from targetrank.llm.batches import as_objects, pack, unpack
+from targetrank.llm.batches import as_objects, bounds_of, pack, unpack
 
 ID_TYPE = "<u4"
 # About 200 MB.
 MAX_REMEMBERED_WORDS = 1_300_000
 WORDS_PER_CALL = 500
+# How SentencePiece writes a space.
+PIECE_SPACE = "▁"
 
 
 def _byte_class(pattern: bytes) -> np.ndarray:
@@ -27,72 +37,153 @@ _SPACE = _byte_class(rb"\s")
 _VISIBLE = _byte_class(rb"[^\x00-\x20\xc2\xe1-\xe3]")
 _ALPHANUMERIC = _byte_class(rb"[A-Za-z0-9]")
 _PUNCTUATION = _byte_class(rb"[.,;:!?]")
+# A byte-level vocabulary writes the bytes that do not print as the characters from U+0100 on.
+_HIDDEN_BYTES = dict(enumerate(np.flatnonzero(~_byte_class(rb"[!-~\xa1-\xac\xae-\xff]")).tolist(), start=0x100))
 
 
 class Encoder:
-    """Gives the ids of a ``tokenizers`` file, reading the names of special tokens as ordinary text.
+    """Gives the ids of a ``tokenizers`` file, without adding special tokens.
 
-    Byte-level BPE never merges across word boundaries, so for such a tokenizer each distinct word
-    is encoded once and remembered. Any other tokenizer is given the whole texts.
+    The name of a special token within a text becomes that token, or with ``escape_special`` is ordinary text.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, escape_special: bool = False, max_words: int = MAX_REMEMBERED_WORDS):
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        splitter = tokenizer.pre_tokenizer
+        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
         self._by_word = (
             isinstance(splitter, pre_tokenizers.ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
             and tokenizer.normalizer is None
-            and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
+            and all(token.special for token in added)
         )
-        vocabulary = tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._known: dict[bytes, bytes] = {}
+        self._escape_special = escape_special
+        self._special_names = "" if escape_special else "|".join(rf"\Q{token.content}\E" for token in added)
+        self._memory = _WordMemory(max_words)
+
+    @cached_property
+    def spellings(self) -> pa.Array:
+        """The bytes that each id stands for in a byte-level vocabulary."""
+        entries = {number: entry for entry, number in self._tokenizer.get_vocab().items()}
+        spelt = (entries.get(number, "").translate(_HIDDEN_BYTES) for number in range(max(entries) + 1))
+        return pa.array([entry.encode("latin-1", "replace") for entry in spelt], pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """For each UTF-8 text, its ids as little-endian 32-bit numbers."""
         # A tokenizer forgets this setting when it is sent to a worker.
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = self._escape_special
+        if not self._by_word:
+            return self._encode_whole(texts)
+        if self._special_names and (special := pc.match_substring_regex(texts, self._special_names)).true_count:
+            others = self.encode(pc.if_else(special, "", texts))
+            return pc.replace_with_mask(others, special, self._encode_whole(texts.filter(special)))
+        return self._memory.encode(texts, self._cuts, self._encode_words)
+
+    def _encode_whole(self, texts: pa.Array) -> pa.Array:
+        encodings = self._tokenizer.encode_batch_fast(texts.cast(pa.string()).to_pylist(), add_special_tokens=False)
+        return pa.array([np.array(found.ids, ID_TYPE).tobytes() for found in encodings], pa.binary())
+
+    def _encode_words(self, words: np.ndarray) -> pa.Array:
+        def ids_of(part: np.ndarray) -> list[int]:
+            encode = self._tokenizer.encode_batch_fast
+            return encode([list(map(bytes.decode, part))], is_pretokenized=True, add_special_tokens=False)[0].ids
+
+        return _divide(chain.from_iterable(map(ids_of, _in_calls(words))), self.spellings, list(map(len, words)))
+
+    @staticmethod
+    def _cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+        """Before which bytes the byte-level splitter is certain to cut."""
+        cuts = np.zeros(len(data) + 1, bool)
+        cuts[:-2] = _SPACE[data[:-1]] & _VISIBLE[data[1:]]
+        cuts[text_bounds - 1] = False
+        cuts[1:-1] |= _ALPHANUMERIC[data[:-1]] & _PUNCTUATION[data[1:]]
+        return cuts
+
+
+class PieceEncoder:
+    """Gives the ids of a SentencePiece model, without its control tokens."""
+
+    def __init__(self, model: bytes, max_words: int = MAX_REMEMBERED_WORDS):
+        self._model = model = SentencePieceProcessor(model_proto=model)
+        pieces = enumerate(model.id_to_piece(list(range(model.get_piece_size()))))
+        spelt = [
+            bytes.fromhex(piece[3:5]) if model.is_byte(number) else piece.replace(PIECE_SPACE, " ").encode()
+            for number, piece in pieces
+        ]
+        self.spellings = pa.array(spelt, pa.binary())
+        # Whether two bytes may lie in one token: they are neighbours in some piece, or in a character.
+        self._joins = np.zeros((256, 256), bool)
+        self._joins[:, 0x80:0xC0] = True
+        for pair in set(chain.from_iterable(map(pairwise, spelt))):
+            self._joins[pair] = True
+        # Words can be encoded apart if the model changes no text, but for a space before it, and loses no byte.
+        sample = "  ".join(map(chr, range(1, 0xD800))) + "éﬁＡ "
+        self._by_word = (
+            model.normalize(sample) == f" {sample}".replace(" ", PIECE_SPACE)
+            and model.is_byte(model.piece_to_id("<0x0A>"))
+            and not any(b"\n" in piece for piece in spelt if len(piece) > 1)
+        )
+        self._memory = _WordMemory(max_words)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """For each UTF-8 text, its ids as little-endian 32-bit numbers."""
         if not self._by_word:
-            encodings = self._tokenizer.encode_batch_fast(
-                texts.cast(pa.string()).to_pylist(), add_special_tokens=False
-            )
-            return pa.array([np.array(found.ids, ID_TYPE).tobytes() for found in encodings], pa.binary())
+            encodings = self._model.encode(texts.to_pylist(), num_threads=1)
+            return pa.array([np.array(ids, ID_TYPE).tobytes() for ids in encodings], pa.binary())
+        spaced = with_leading_space(pc.replace_substring(texts, PIECE_SPACE, " "))
+        return self._memory.encode(spaced, self._cuts, self._encode_words)
+
+    def _encode_words(self, words: np.ndarray) -> pa.Array:
+        """A line break joins nothing, so it keeps the words apart, and from the space that the model adds."""
+        encodings = (self._model.encode(b"\n".join([b"", *part]).decode())[1:] for part in _in_calls(words))
+        sizes = np.column_stack([np.ones(len(words), np.int64), list(map(len, words))])
+        return _divide(chain.from_iterable(encodings), self.spellings, sizes.ravel())[1::2]
+
+    def _cuts(self, data: np.ndarray, _text_bounds: np.ndarray) -> np.ndarray:
+        cuts = np.zeros(len(data) + 1, bool)
+        cuts[1:-1] = ~self._joins.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        return cuts
+
+
+def with_leading_space(texts: pa.Array) -> pa.Array:
+    """A space before each text that is not empty."""
+    return pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise("", texts, " "))
+
+
+class _WordMemory:
+    """The ids of the words seen so far. All are forgotten once they are more than ``max_words``."""
+
+    def __init__(self, max_words: int):
+        self._known: dict[bytes, bytes] = {}
+        self._max_words = max_words
+
+    def encode(self, texts: pa.Array, find_cuts: Callable, encode_words: Callable[[np.ndarray], pa.Array]) -> pa.Array:
         data, text_bounds = unpack(texts, np.uint8)
-        word_bounds = _word_bounds(data, text_bounds)
+        cuts = find_cuts(data, text_bounds)
+        cuts[text_bounds] = True
+        word_bounds = np.flatnonzero(cuts)
         words = pack(data, word_bounds).dictionary_encode()
         distinct = as_objects(words.dictionary)
-        if len(self._known) > MAX_REMEMBERED_WORDS:
+        if len(self._known) > self._max_words:
             self._known.clear()
-        remembered = pa.array(list(map(self._known.get, distinct)), pa.binary())
-        is_new = remembered.is_null()
-        encoded = pc.replace_with_mask(remembered, is_new, self._learn(distinct[as_objects(is_new)]))
+        encoded = pa.array(list(map(self._known.get, distinct)), pa.binary())
+        if encoded.null_count:
+            new_words = distinct[as_objects(encoded.is_null())]
+            learned = encode_words(new_words)
+            self._known.update(zip(new_words, as_objects(learned)))
+            encoded = pc.replace_with_mask(encoded, encoded.is_null(), learned)
         ids, id_bounds = unpack(encoded.take(words.indices), ID_TYPE)
         return pack(ids, id_bounds[np.searchsorted(word_bounds, text_bounds)])
 
-    def _learn(self, words: np.ndarray) -> pa.Array:
-        def ids_of(start: int) -> list[int]:
-            part = [word.decode() for word in words[start : start + WORDS_PER_CALL]]
-            encode = self._tokenizer.encode_batch_fast
-            return encode([part], is_pretokenized=True, add_special_tokens=False)[0].ids
-
-        ids = np.fromiter(chain.from_iterable(map(ids_of, range(0, len(words), WORDS_PER_CALL))), ID_TYPE)
-        token_starts = np.append(0, np.cumsum(self._token_bytes[ids]))
-        bounds = np.searchsorted(token_starts, np.cumsum([0, *map(len, words)]))
-        encoded = pack(ids, bounds)
-        self._known.update(zip(words, as_objects(encoded)))
-        return encoded
-
-
-def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Byte positions at which the byte-level splitter is certain to cut."""
-    cuts = np.zeros(len(data) + 1, bool)
-    cuts[:-2] = _SPACE[data[:-1]] & _VISIBLE[data[1:]]
-    cuts[text_bounds - 1] = False
-    cuts[1:-1] |= _ALPHANUMERIC[data[:-1]] & _PUNCTUATION[data[1:]]
-    cuts[text_bounds] = True
-    return np.flatnonzero(cuts)
+
+def _in_calls(words: np.ndarray) -> Iterator[np.ndarray]:
+    return (words[start : start + WORDS_PER_CALL] for start in range(0, len(words), WORDS_PER_CALL))
+
+
+def _divide(tokens: Iterator[int], spellings: pa.Array, sizes: np.ndarray | list[int]) -> pa.Array:
+    """Consecutive tokens as one row for each of the words that they spell, which have these sizes in bytes."""
+    ids = np.fromiter(tokens, ID_TYPE)
+    token_bounds = bounds_of(pc.binary_length(spellings).to_numpy()[ids])
+    return pack(ids, np.searchsorted(token_bounds, bounds_of(sizes)))

@@ -46,7 +46,7 @@ def sequences_of(pieces, limits: Limits = Limits()) -> list[list]:
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_remembering_words_gives_the_tokenizers_own_ids(name):
-    encoder, expected = Encoder(Path(tokenizer_file(name)).read_text()), plain_encoder(name)
+    encoder, expected = Encoder(Path(tokenizer_file(name)).read_text(), True), plain_encoder(name)
 
     @settings(max_examples=400, deadline=None, database=None)
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join), min_size=1, max_size=5))
