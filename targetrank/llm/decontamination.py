@@ -1,39 +1,35 @@
 """Finding benchmark items inside documents, in Spark SQL alone.
 
-Windows as long as an item are fingerprinted by SimHash. Multi-index hashing (Norouzi, Punjani and
-Fleet, 2012) finds every item whose fingerprint lies within a Hamming radius, and the exact weighted
-Jaccard similarity of their shingles decides. A shingle weighs its number of characters, so a run of
-short function words counts for less than one of content words.
-
-Items of one size are dealt onto shelves of a few dozen, each with its own part of the index, so the work
-for a window does not grow with the benchmark. A window is searched for only on the shelves with which, as
-a whole, it has enough in common to reach the threshold. That bound is exact, so it changes the cost and
-not the result.
+Every document is covered with windows sized to the items, and each window is fingerprinted by SimHash. A
+multi-index over Hamming blocks finds all the items' windows within a radius of it, and these are the only
+candidates. The exact weighted Jaccard similarity of the whole item with the words around the window decides.
+A shingle weighs its number of characters, so a run of short function words counts for less than one of
+content words.
+
+A window of every item length at every word would mean dozens of fingerprints per word. Items therefore share
+a few ``WINDOW_SIZES``, and a document's windows advance by a fifth of their size. An item takes the largest
+size of which the shortest passage that could match it still holds a whole window.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from targetrank.errors import InvalidInput
 from targetrank.llm.corpus import constant_array, let, plain_words, staged, texts
-from targetrank.operators.joins import broadcast_if_small, lookup
-
-BITS = 64
-BLOCK_BITS = 8
-BLOCKS = BITS // BLOCK_BITS
-SHELF_ITEMS = 32
-# A shingle of more items than this is a template, such as the set phrase of a question.
-TEMPLATE_ITEMS = 8
-# The most of the weight needed for an item that a window is granted for its templates, unseen.
-TEMPLATE_SHARE = 0.75
-# Windows are fetched in stretches of so many starts, which bounds the rows that list them.
-STRETCH_WORDS = 256
-MAX_BROADCAST_STRETCHES = 50_000
-MAX_BROADCAST_ITEMS = 10_000
+from targetrank.llm.hamming import BLOCK_BITS, MAX_WINDOW, with_fingerprint, within_radius
+
+WINDOW_SIZES = (1, 2, 3, 4, 5, 7, 11, 15, 23, MAX_WINDOW)
+STEPS_PER_WINDOW = 5
+# A text is handled in stretches of so many starts, so that no row carries all the words of a long one.
+STRETCH_WORDS = 1024
+MAX_BROADCAST_STRETCHES = 500_000
+# Scripts that are written without spaces: Thai, Lao, Myanmar, Khmer, kana and Chinese characters.
+UNSPACED = (
+    r"\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}"
+    r"\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{323AF}"
+)
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -59,179 +55,142 @@ def benchmark_matches(
     benchmark: DataFrame,
     shingle_words: int = 5,
     min_similarity: float = 0.8,
-    radius: int = 18,
+    radius: int = 7,
 ) -> DataFrame:
-    """The best window of each document ``(doc_id, text)`` for each item ``(item_id, text)`` it holds.
+    """The best item-sized passage of each document ``(doc_id, text)`` for each item ``(item_id, text)`` it holds.
 
-    Words are lower-cased runs of letters and digits. A document shorter than an item is one window.
-    Returns ``doc_id``, ``item_id``, ``start`` (in words; the earliest wins a tie) and ``similarity``.
-    A window at a similarity of 0.8 differs from its item in about ten bits and is within the default
-    ``radius`` more than 99 times in 100; a verbatim copy always is.
+    Words are lower-cased runs of letters and digits, or single characters in scripts without spaces. An item
+    of fewer than ``shingle_words`` words is one shingle, and a document shorter than an item is one passage.
+    Returns ``doc_id``, ``item_id``, ``start`` (in words; the earliest wins a tie) and ``similarity``. A verbatim
+    copy is always found, and one at a similarity of 0.8 more than 99 times in 100 at the default ``radius``.
 
-    Null and empty texts, and those of fewer than ``shingle_words`` words, match nothing. Rows without
-    an id are left out. A repeated ``doc_id`` counts once; an ``item_id`` may have several texts.
+    Texts that are null or have no words match nothing. Rows without an id are left out. A repeated ``doc_id``
+    counts once; an ``item_id`` may have several texts. Other columns are ignored.
     """
-    if not (0 < min_similarity <= 1 and 0 <= radius < BITS and shingle_words > 0):
-        raise InvalidInput("need 0 < min_similarity <= 1, 0 <= radius < 64 and shingle_words > 0")
-    rows = texts(documents)
-    items = staged(_shelved_items(benchmark, shingle_words))
-    stretches = staged(_stretches_worth_hashing(rows, items, shingle_words, min_similarity))
-    windows = staged(
-        rows.join(broadcast_if_small(stretches, MAX_BROADCAST_STRETCHES), "doc_id")
-        .select("doc_id", "size", "shelf", "starts", plain_words("text").alias("words"))
-        .withColumn("start", F.explode("starts"))
-        .withColumn("shingles", _shingles(F.slice("words", F.col("start") + 1, F.col("size")), shingle_words))
-        .select("doc_id", "size", "shelf", "start", "shingles", _simhash(F.col("shingles")).alias("fingerprint"))
-    )
-    item_shingles = items.selectExpr("entry", "item_id", "shingles AS item_shingles")
-    shared, either = (_weight(f("shingles", "item_shingles")) for f in (F.array_intersect, F.array_union))
+    if not (0 < min_similarity <= 1 and 0 <= radius < BLOCK_BITS and shingle_words > 0):
+        raise InvalidInput(f"need 0 < min_similarity <= 1, 0 <= radius < {BLOCK_BITS} and shingle_words > 0")
+    rows, items = texts(documents), staged(_entries(benchmark, shingle_words, min_similarity))
+    candidates = staged(candidate_passages(rows, items, min_similarity, radius))
     return (
-        within_radius(windows, items, radius)
-        .join(broadcast_if_small(item_shingles, MAX_BROADCAST_ITEMS), "entry")
+        _with_words(candidates, rows)
+        .join(items.selectExpr("entry", "item_id", "width", "shingles AS wanted"), "entry")
         .groupBy("doc_id", "item_id")
-        .agg(F.min(F.struct((-shared / either).alias("rank"), "start")).alias("best"))
+        .agg(F.min(_best_start(min_similarity)).alias("best"))
         .selectExpr("doc_id", "item_id", "best.start", "-best.rank AS similarity")
         .where(F.col("similarity") >= min_similarity)
     )
 
 
-def within_radius(windows: DataFrame, items: DataFrame, radius: int) -> DataFrame:
-    """Pair ``windows`` with the ``entry`` of each item of their ``size`` and ``shelf`` whose ``fingerprint`` is near.
+def candidate_passages(rows: DataFrame, items: DataFrame, min_similarity: float, radius: int) -> DataFrame:
+    """By the index alone: ``doc_id``, an item's ``entry`` and ``size``, and the ``first`` and ``last`` start to try.
 
-    The blocks' allowances, each plus one, add up to more than the radius, so two fingerprints within
-    it stay within the allowance in some block. The index lists each item under all such values, and a
-    pair is kept only at its first such block.
+    A window that is near one of an item's tells where the item would start, give or take inserted words.
     """
-    allowances = [(radius - block) // BLOCKS for block in range(BLOCKS)]
-    probes = [
-        (block << BLOCK_BITS) + sum(1 << place for place in places)
-        for block, allowance in enumerate(allowances)
-        for count in range(allowance + 1)
-        for places in combinations(range(BLOCK_BITS), count)
-    ]
-
-    def bits(word: str, block: object) -> str:
-        return f"(shiftright({word}, {block} * {BLOCK_BITS}) & {2**BLOCK_BITS - 1})"
-
-    index = items.withColumn("probe", F.explode(constant_array(probes, "int"))).selectExpr(
-        "size",
-        "shelf",
-        f"probe ^ {bits('fingerprint', f'shiftright(probe, {BLOCK_BITS})')} AS key",
-        "entry",
-        "fingerprint AS other",
-    )
-    difference = "fingerprint ^ other"
-    close = [f"bit_count({bits(difference, block)}) <= {most}" for block, most in enumerate(allowances)]
+    indexed = staged(_windows(items.selectExpr("entry", "size", "words", "array(window) AS windows"), F.lit(1)))
+    sizes = [row.window for row in items.select("window").distinct().collect()]
+    worded = rows.select("doc_id", _words("text").alias("words"), constant_array(sizes, "int").alias("windows"))
+    near = staged(within_radius(_windows(worded, F.expr(_step("window"))), indexed, radius))
+    slack = f"int(ceil({1 - min_similarity}D * size))"
     return (
-        windows.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1))))
-        .withColumn("key", F.expr(f"shiftleft(block, {BLOCK_BITS}) + {bits('fingerprint', 'block')}"))
-        .join(broadcast_if_small(index), ["size", "shelf", "key"])
-        .where(f"bit_count({difference}) <= {radius}")
-        .where(f"block + 1 = array_position(array({', '.join(close)}), true)")
-        .select(*windows.columns, "entry")
+        near.join(indexed.withColumnsRenamed({"start": "offset", "fingerprint": "other"}), ["window", "other"])
+        .withColumn("start", F.expr("greatest(0, start - offset)"))
+        .groupBy("doc_id", "entry", "size", F.expr("start div size AS passage"))
+        .agg(F.expr(f"greatest(0, min(start) - {slack}) AS first"), F.expr(f"max(start) + {slack} AS last"))
+        .drop("passage")
     )
 
 
-def _shelved_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
-    """Each distinct item as an ``entry`` with ``words``, ``size``, ``shelf``, ``shingles`` and ``fingerprint``."""
-    items = (
+def _entries(benchmark: DataFrame, shingle_words: int, min_similarity: float) -> DataFrame:
+    """Each distinct item as an ``entry``: its ``words``, their ``size``, its ``window`` and its ``shingles``."""
+    shortest_match = f"ceil({min_similarity} * (size - width + 1)) + width - 1"
+    fitting = [f"if({window} + {_step(window)} - 1 <= {shortest_match}, {window}, 1)" for window in WINDOW_SIZES]
+    return (
         benchmark.where(F.col("item_id").isNotNull())
-        .select("item_id", plain_words(F.col("text").cast("string")).alias("words"))
-        .withColumn("size", F.size("words"))
-        .where(F.col("size") >= shingle_words)
+        .select("item_id", _words(F.col("text").cast("string")).alias("words"))
         .distinct()
-    )
-    shelves = items.groupBy("size").agg(F.ceil(F.count("*") / SHELF_ITEMS).alias("shelves"))
-    return (
-        lookup(items, shelves, ["size"], "inner")
-        .withColumn("shelf", F.pmod(F.xxhash64("item_id", "words"), "shelves"))
-        .withColumn("shingles", _shingles(F.col("words"), shingle_words))
-        .withColumns({"fingerprint": _simhash(F.col("shingles")), "entry": F.monotonically_increasing_id()})
+        .selectExpr("*", "size(words) AS size", f"least(size, {shingle_words}) AS width")
+        .where("size > 0")
+        .selectExpr("*", f"greatest({', '.join(fitting)}) AS window", "monotonically_increasing_id() AS entry")
+        .withColumn("shingles", F.array_distinct(_shingles(F.col("words"))))
     )
 
 
-def _shingle_shares(items: DataFrame, shingle_words: int, min_similarity: float) -> DataFrame:
-    """Per shingle ``key`` and shelf, the largest ``share`` that it brings of the weight that an item asks for.
+def _windows(rows: DataFrame, step: Column) -> DataFrame:
+    """In place of ``words`` and their ``windows`` sizes: each ``window`` with its ``start`` and ``fingerprint``."""
 
-    An item asks for ``min_similarity`` of its weight, less that of its commonest templates. These are
-    taken as present in every window and left out, since each would tie a passage to many shelves.
-    """
-    shingles = (
-        _shingle_places(items.withColumn("needed", min_similarity * _weight(F.col("shingles"))), shingle_words)
-        .withColumn("shingle", F.array_join(F.slice("words", F.col("place") + 1, shingle_words), " "))
-        .select("entry", "size", "shelf", "needed", "key", "shingle")
-        .distinct()
-    )
-    item, weight, needed = Window.partitionBy("entry"), F.length("shingle"), F.col("needed")
-    so_far = F.sum(weight).over(item.orderBy(F.desc("count"), "shingle"))
+    def stretches(hashes: Column) -> Column:
+        def stretch(origin: Column) -> Column:
+            return F.struct(origin, F.slice(hashes, origin + 1, STRETCH_WORDS + MAX_WINDOW))
+
+        return F.transform(F.sequence(F.lit(0), F.size(hashes), F.lit(STRETCH_WORDS)), stretch)
+
+    kept = rows.drop("words", "windows").columns
+    starts = F.sequence(F.lit(0), F.expr(f"least(size(hashes) - window, {STRETCH_WORDS - 1})"), step)
     return (
-        lookup(shingles, shingles.groupBy("key").count(), ["key"], "inner")
-        .withColumn("granted", (F.col("count") > TEMPLATE_ITEMS) & (so_far <= TEMPLATE_SHARE * needed))
-        .withColumn("asked", needed - F.sum(weight * F.col("granted").cast("int")).over(item))
-        .where("NOT granted")
-        .groupBy("key", "size", "shelf")
-        .agg(F.max(weight / F.col("asked")).alias("share"))
+        rows.select(*kept, "windows", F.inline(let(F.transform("words", _hash), stretches)).alias("origin", "hashes"))
+        .select(*kept, "origin", "hashes", F.explode("windows").alias("window"))
+        .where("window <= size(hashes)")
+        .withColumn("start", F.explode(starts))
+        .transform(with_fingerprint)
+        .selectExpr(*kept, "window", "origin + start AS start", "fingerprint")
     )
 
 
-def _stretches_worth_hashing(
-    rows: DataFrame, items: DataFrame, shingle_words: int, min_similarity: float
-) -> DataFrame:
-    """``doc_id``, ``size``, ``shelf`` and the ``starts`` of the windows that could reach the threshold.
+def _with_words(candidates: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add the ``words`` that each candidate covers. A text is split once, however many candidates it has."""
+    candidates = candidates.withColumn("origin", F.expr(f"first - first % {STRETCH_WORDS}"))
+    stretches = candidates.groupBy("doc_id", "origin").agg(F.expr("max(last + size - origin) AS length"))
+    listed = stretches.groupBy("doc_id").agg(F.collect_list(F.struct("origin", "length")).alias("stretches"))
 
-    Each shingle of a window is credited with its largest share on the shelf, so the sum never underestimates.
-    """
-    shares = staged(_shingle_shares(items, shingle_words, min_similarity))
-    starts = f"sequence(greatest(0, place + {shingle_words} - size), least(place, greatest(0, n_words - size)))"
-    return (
-        _shingle_places(rows.select("doc_id", plain_words("text").alias("words")), shingle_words)
-        .select("doc_id", "place", "key", F.size("words").alias("n_words"))
-        .join(broadcast_if_small(shares), "key")
-        .withColumn("start", F.explode(F.expr(starts)))
-        .groupBy("doc_id", "size", "shelf", "start")
-        .agg(F.sum("share").alias("share"))
-        .where(F.round("share", 9) >= 1)
-        .groupBy("doc_id", "size", "shelf", F.expr(f"start div {STRETCH_WORDS} AS stretch"))
-        .agg(F.collect_list("start").alias("starts"))
-    )
+    def cut(words: Column) -> Column:
+        return F.transform("stretches", lambda it: F.struct(it.origin, F.slice(words, it.origin + 1, it["length"])))
 
+    if stretches.count() <= MAX_BROADCAST_STRETCHES:
+        listed = F.broadcast(listed)
+    fetched = rows.join(listed, "doc_id").select("doc_id", F.inline(let(_words("text"), cut)).alias("origin", "words"))
+    words = F.expr("slice(words, first - origin + 1, last - first + size)")
+    return candidates.join(staged(fetched), ["doc_id", "origin"]).withColumn("words", words)
 
-def _shingle_places(rows: DataFrame, length: int) -> DataFrame:
-    """One row per shingle of ``words``, with its ``place`` and hash ``key``, all in generated code."""
-    places = F.expr(f"if(size(words) < {length}, array(), sequence(0, size(words) - {length}))")
-    words = [F.col("words")[F.col("place") + step] for step in range(length)]
-    return rows.withColumn("place", F.explode(places)).withColumn("key", F.xxhash64(*words))
 
+def _best_start(min_similarity: float) -> Column:
+    """The ``start`` within a candidate's ``words`` that is most like the ``wanted`` shingles, and its ``rank``."""
 
-def _shingles(words: Column, length: int) -> Column:
-    """The distinct runs of ``length`` words; there must be at least one."""
+    def best(shingles: Column) -> Column:
+        span = F.expr("size - width + 1")
 
-    def runs(bound: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(bound) - length + 1)
-        return F.transform(starts, lambda start: F.array_join(F.slice(bound, start, length), " "))
+        def ranked(shift: Column) -> Column:
+            passage = F.slice(shingles, shift + 1, span)
+            shared, either = (_weight(both(passage, "wanted")) for both in (F.array_intersect, F.array_union))
+            return F.struct((-shared / either).alias("rank"), (F.col("first") + shift).alias("start"))
 
-    return F.array_distinct(let(words, runs))
+        could_match = _weight(F.array_intersect(shingles, "wanted")) / _weight(F.col("wanted")) >= min_similarity
+        shifts = F.sequence(F.lit(0), F.greatest(F.lit(0), F.size(shingles) - span))
+        return F.when(could_match, F.array_min(F.transform(shifts, ranked)))
 
+    return let(_shingles(F.col("words")), best)
+
+
+def _step(window: int | str) -> str:
+    return f"greatest(1, int({window} / {STEPS_PER_WINDOW}))"
 
-def _weight(shingles: Column) -> Column:
-    return F.length(F.array_join(shingles, ""))
 
+def _words(text: Column | str) -> Column:
+    return plain_words(F.regexp_replace(text, rf"[\P{{ASCII}}&&[{UNSPACED}]]", " $0 "))
 
-def _simhash(shingles: Column) -> Column:
-    """The word whose bits are those on which over half of the shingles' weight agrees."""
-    hashed = F.transform(shingles, lambda s: F.struct(F.xxhash64(s).alias("hash"), F.length(s).alias("weight")))
-    masks = constant_array([1 << place for place in range(BITS - 1)] + [-(1 << BITS - 1)], "bigint")
-    zero = F.lit(0).cast("long")
 
-    def margin(votes: Column, mask: Column) -> Column:
-        def add(total: Column, vote: Column) -> Column:
-            return total + F.when(vote["hash"].bitwiseAND(mask) != 0, vote.weight).otherwise(-vote.weight)
+def _hash(word: Column) -> Column:
+    return F.xxhash64(word)
 
-        return F.aggregate(votes, zero, add)
 
-    def majority(votes: Column) -> Column:
-        return F.aggregate(
-            masks, zero, lambda word, mask: F.when(margin(votes, mask) > 0, word + mask).otherwise(word)
-        )
+def _shingles(words: Column) -> Column:
+    """The runs of ``width`` words, in order; fewer words are one run."""
 
-    return let(hashed, majority)
+    def runs(bound: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(bound) - F.col("width") + 1))
+        return F.transform(starts, lambda start: F.array_join(F.slice(bound, start, F.col("width")), " "))
+
+    return let(words, runs)
+
+
+def _weight(shingles: Column) -> Column:
+    return F.length(F.array_join(shingles, ""))

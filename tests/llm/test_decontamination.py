@@ -2,18 +2,18 @@
 
 import random
 import re
-from collections import Counter
+from functools import cache
 
 import pytest
 
-from targetrank.llm import decontamination, queries
-from targetrank.llm.corpus import staged
-from targetrank.llm.decontamination import benchmark_matches, contamination, within_radius
-from targetrank.operators import joins
+from targetrank.llm import decontamination, hamming, queries
+from targetrank.llm.decontamination import benchmark_matches, contamination
+from targetrank.llm.hamming import with_fingerprint, within_radius
 from tests.llm.support import by_id, documents, no_documents, prose, runs_python, table
 from tests.support import read_table
 
 ITEMS = {1: prose(1, 14), 2: prose(2, 60), 3: prose(3, 25) + " Éé ñ", 4: "too short", 5: None, 6: prose(1, 14)}
+ITEMS |= {7: "Who wrote Moby Dick?", 8: "《白鲸记》的作者是谁？", 9: "?!"}
 
 
 def benchmark(spark, items):
@@ -22,19 +22,21 @@ def benchmark(spark, items):
 
 
 def words_of(text):
-    return re.findall(r"[^\W_]+", (text or "").lower())
+    return re.findall(r"[一-鿿]|[^\W_一-鿿]+", (text or "").lower())
 
 
 def brute_force(texts, items):
-    def shingles(words):
-        return {" ".join(words[i : i + 5]) for i in range(len(words) - 4)}
+    @cache
+    def shingles(words, width):
+        return {" ".join(words[i : i + width]) for i in range(len(words) - width + 1)}
 
     best = {}
-    for doc_id, words in ((doc_id, words_of(text)) for doc_id, text in texts.items()):
-        for item_id, item in ((item_id, words_of(text)) for item_id, text in items.items()):
-            wanted = shingles(item)
-            for start in range(max(1, len(words) - len(item) + 1) if wanted & shingles(words) else 0):
-                window = shingles(words[start : start + len(item)])
+    items = {item_id: tuple(words) for item_id, text in items.items() if (words := words_of(text))}
+    for doc_id, words in ((doc_id, tuple(words_of(text))) for doc_id, text in texts.items()):
+        for item_id, item in items.items():
+            wanted = shingles(item, width := min(5, len(item)))
+            for start in range(max(1, len(words) - len(item) + 1) if wanted & shingles(words, width) else 0):
+                window = shingles(words[start : start + len(item)], width)
                 similarity = sum(map(len, window & wanted)) / sum(map(len, window | wanted))
                 if similarity >= 0.8 and similarity > best.get((doc_id, item_id), (0, 0))[1]:
                     best[doc_id, item_id] = (start, similarity)
@@ -49,7 +51,8 @@ def changed(text, *places):
 def test_matches_equal_brute_force(spark, settings, monkeypatch, broadcasts):
     if not broadcasts:
         settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-        monkeypatch.setattr(decontamination, "broadcast_if_small", lambda t, *_: joins.broadcast_if_small(t, 1))
+        monkeypatch.setattr(decontamination, "MAX_BROADCAST_STRETCHES", 0)
+        monkeypatch.setattr(hamming, "MAX_BROADCAST_KEYS", 0)
     texts = {
         1: ITEMS[1],
         2: f"{prose(10, 300)} {ITEMS[3].upper().replace(' ', ',  ')}!\n{prose(11, 40)} {ITEMS[1]}",
@@ -61,13 +64,15 @@ def test_matches_equal_brute_force(spark, settings, monkeypatch, broadcasts):
         8: None,
         9: "too short",
         10: prose(50, 30),
+        11: "who wrote Moby-Dick",
+        12: "请问白鲸记的作者是谁呢? Who wrote it?",
     }
     found = benchmark_matches(documents(spark, texts), benchmark(spark, ITEMS)).collect()
     assert {(row.doc_id, row.item_id): (row.start, row.similarity) for row in found} == brute_force(texts, ITEMS)
-    assert {row.doc_id for row in found} == {1, 2, 3, 5, 7}
+    assert {row.doc_id for row in found} == {1, 2, 3, 5, 7, 9, 11, 12}
 
 
-def test_a_template_of_all_items_loses_no_match_and_ties_no_passage_to_a_shelf(spark):
+def test_a_template_of_all_items_loses_no_match(spark):
     template = prose(99, 25)
     items = {i: f"{template} {prose(100 + i, 35)}" for i in range(200)}
     texts = {i: f"{prose(i, i)} {changed(items[i], 5 * i)} {prose(50 + i, 9)}" for i in range(13)}
@@ -76,24 +81,50 @@ def test_a_template_of_all_items_loses_no_match_and_ties_no_passage_to_a_shelf(s
     assert {(row.doc_id, row.item_id): (row.start, row.similarity) for row in found} == brute_force(texts, items)
     assert {row.doc_id for row in found} == {*range(13), 22}
 
-    shares = decontamination._shingle_shares(staged(decontamination._shelved_items(benchmark(spark, items), 5)), 5, 0.8)
-    keys, shelves = zip(*shares.select("key", "shelf").collect())
-    assert max(Counter(keys).values()) <= 3 < len(set(shelves))
+
+def test_edited_copies_near_the_threshold_are_recalled(spark):
+    chance, items, texts = random.Random(1), {i: prose(i, 14 + 2 * i) for i in range(60)}, {}
+    for doc_id in range(900):
+        words = items[doc_id % 60].split()
+        for _ in range(max(1, len(words) // 45)):
+            place = chance.randrange(len(words))
+            words[place : place + 1] = chance.choice([[], ["other"], ["other", words[place]]])
+        texts[doc_id] = f"{prose(1000 + doc_id, doc_id % 13)} {' '.join(words)} {prose(2000 + doc_id, 5)}"
+    expected = brute_force(texts, items)
+    found = benchmark_matches(documents(spark, texts), benchmark(spark, items)).collect()
+    assert {((row.doc_id, row.item_id), (row.start, row.similarity)) for row in found} <= expected.items()
+    borderline = {pair for pair, (_, similarity) in expected.items() if similarity < 0.87}
+    assert len(borderline & {row[:2] for row in found}) >= 0.99 * len(borderline) > 300
+
+
+def test_a_long_text_that_quotes_many_items_gives_them_all(spark):
+    items = {i: prose(i, 50) for i in range(200)}
+    text = " ".join(f"{prose(1000 + i, 250)} {item}" for i, item in items.items())
+    found = benchmark_matches(documents(spark, {1: text}), benchmark(spark, items)).collect()
+    assert sorted(map(tuple, found)) == [(1, i, 300 * i + 250, 1.0) for i in items]
+
+
+def test_a_fingerprint_is_the_majority_of_its_window(spark):
+    hashes = [random.Random(seed).getrandbits(64) - 2**63 for seed in range(40)]
+    windows = table(spark, [(hashes, 3, size) for size in range(1, 32, 2)], "hashes array<bigint>, start int, window int")
+    for start, size, fingerprint in with_fingerprint(windows).collect():
+        votes = [sum(value >> bit & 1 for value in hashes[start : start + size]) for bit in range(64)]
+        assert fingerprint % 2**64 == sum(2**bit for bit, count in enumerate(votes) if 2 * count > size)
 
 
-@pytest.mark.parametrize("radius", [3, 18])
-def test_the_index_finds_every_fingerprint_within_the_radius_once(spark, radius):
+@pytest.mark.parametrize("radius, max_keys", [(2, 10_000), (7, 10_000), (7, 40), (9, 0)])
+def test_the_index_finds_every_fingerprint_within_the_radius_once(spark, monkeypatch, radius, max_keys):
+    monkeypatch.setattr(hamming, "MAX_BROADCAST_KEYS", max_keys)
     chance = random.Random(radius)
     items = [(entry, chance.getrandbits(64)) for entry in range(10)]
     flips = (sum(1 << p for p in chance.sample(range(64), radius + i % 3 - 1)) for i in range(900))
     windows = [(start, items[start % 10][1] ^ flip) for start, flip in enumerate(flips)]
 
-    def signed(rows, name):
-        schema = f"{name} int, fingerprint bigint, size int, shelf int"
-        return table(spark, [(i, word - (word >> 63 << 64), 9, 0) for i, word in rows], schema)
+    def signed(rows):
+        return table(spark, [(i, word - 2**63, 9) for i, word in rows], "start int, fingerprint bigint, window int")
 
-    found = within_radius(signed(windows, "start"), signed(items, "entry"), radius).select("start", "entry")
-    expected = [(start, entry) for start, a in windows for entry, b in items if (a ^ b).bit_count() <= radius]
+    found = within_radius(signed(windows), signed(items), radius).select("start", "other")
+    expected = [(start, b - 2**63) for start, a in windows for _, b in items if (a ^ b).bit_count() <= radius]
     assert sorted(map(tuple, found.collect())) == expected
 
 
