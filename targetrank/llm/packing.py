@@ -25,13 +25,15 @@ from targetrank.llm.tokenizing import ID_TYPE, Encoder
 
 # Each distinct word of a chunk costs a lookup, so tokenizing takes larger chunks than other steps.
 CHUNK_BYTES = 4 << 20
+# A pool's last sequence is half empty on average, so a pool fills at least so many.
+MIN_POOL_SEQUENCES = 64
 
 
 class Limits(NamedTuple):
-    """The most that one sequence may hold."""
+    """The most that one sequence may hold. With the defaults only the tokens can fill it."""
 
     tokens: int = 1024
-    segments: int = 32
+    segments: int = 1024
     loss_tokens: int = 1024
 
 
@@ -41,18 +43,21 @@ def cut_examples(
     limits: Limits = Limits(),
     end_id: int = 0,
     prompt_column: str | None = None,
+    escape_special: bool = False,
 ) -> DataFrame:
     """Tokenize ``(doc_id, text)`` and cut only what does not fit one sequence.
 
     An example is its prompt, if a column is named, then its text, then ``end_id``; all but the prompt
     bears loss. A null or empty text is thus one token. Returns per piece ``doc_id``, ``start``,
     ``length``, ``loss_tokens`` (always its last ones), ``doc_tokens`` and ``ids`` as little-endian
-    32-bit numbers. Rows without an id are left out, and a repeated id counts once.
+    32-bit numbers. The name of a special token in a text becomes that token, as the tokenizer has it;
+    ``escape_special`` keeps it ordinary text. Rows without an id are left out, and a repeated id counts once.
     """
     if min(limits) < 1:
         raise InvalidInput(f"every limit must be positive: {limits}")
     # A worker keeps a broadcast from task to task, and with it the words that the encoder remembers.
-    encoder = examples.sparkSession.sparkContext.broadcast(Encoder(Path(tokenizer_file).read_text("utf-8")))
+    context = examples.sparkSession.sparkContext
+    encoder = context.broadcast(Encoder(Path(tokenizer_file).read_text("utf-8"), escape_special))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, CHUNK_BYTES):
@@ -91,12 +96,13 @@ def cut_examples(
 def place_pieces(pieces: DataFrame, limits: Limits = Limits(), pool_size: int = 2048) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces ``(doc_id, start, length, loss_tokens)``.
 
-    Pieces are dealt by hash into pools of about ``pool_size``, which are packed independently, so
-    neither a long document nor a large source weighs on one task. Ties go to the smaller ``doc_id``
-    and ``start``. Other columns pass through; a piece beyond the limits is an error.
+    Pieces are dealt by hash into pools of about ``pool_size``, or as many as fill ``MIN_POOL_SEQUENCES``.
+    These are packed independently, so neither a long document nor a large source weighs on one task. Ties go
+    to the smaller ``doc_id`` and ``start``. Other columns pass through; a piece beyond the limits is an error.
     """
     pieces = staged(pieces.drop("sequence_id", "offset"))
-    pools = pieces.count() // pool_size + 1
+    n_pieces, n_tokens = pieces.selectExpr("count(*)", "coalesce(sum(length), 0)").first()
+    pools = min(n_pieces // pool_size, n_tokens // (MIN_POOL_SEQUENCES * limits.tokens)) or 1
 
     def place(key: tuple[pa.Scalar, ...], pool: pa.Table) -> pa.Table:
         pool = pool.sort_by([("doc_id", "ascending"), ("start", "ascending")])
@@ -116,15 +122,20 @@ def fill_sequences(demand: np.ndarray, capacity: np.ndarray) -> tuple[np.ndarray
         raise InvalidInput("a piece is larger than a sequence")
     # Each dimension counts by the number of sequences that it alone would need.
     weights = demand.sum(axis=1) / capacity**3
-    sequences, offsets = np.zeros((2, demand.shape[1]), np.int64)
-    waiting = np.ones(demand.shape[1], bool)
+    # Pieces of equal demand are one kind, so that a pool of many short ones costs no more per piece.
+    kinds, kind_of, waiting = np.unique(demand, axis=1, return_inverse=True, return_counts=True)
+    kinds, queue, queue_ends = np.ascontiguousarray(kinds), np.argsort(kind_of, kind="stable"), np.cumsum(waiting)
+    sequences, offsets = np.zeros((2, len(queue)), np.int64)
     sequence, room = 0, capacity
-    for _ in range(len(waiting)):
-        fits = waiting & (demand <= room[:, None]).all(axis=0)
+    for _ in queue:
+        fits = (waiting > 0) & (kinds <= room[:, None]).all(axis=0)
         if not fits.any():
-            sequence, room, fits = sequence + 1, capacity, waiting
-        best = np.where(fits, (weights * room) @ demand, -1).argmax()
-        sequences[best], offsets[best], waiting[best] = sequence, capacity[0] - room[0], False
+            sequence, room, fits = sequence + 1, capacity, waiting > 0
+        alignment = np.where(fits, (weights * room) @ kinds, -1)
+        tied = np.flatnonzero(alignment == alignment.max())
+        best = queue[queue_ends[tied] - waiting[tied]].min()
+        sequences[best], offsets[best] = sequence, capacity[0] - room[0]
+        waiting[kind_of[best]] -= 1
         room = room - demand[:, best]
     return sequences, offsets
 

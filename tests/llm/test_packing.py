@@ -26,9 +26,10 @@ def tokenizer_file(name: str = queries.TOKENIZER_FILE) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def plain_encoder(name: str = queries.TOKENIZER_FILE):
+def plain_encoder(name: str = queries.TOKENIZER_FILE, escape_special: bool = False):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    tokenizer.encode_special_tokens = True
+    if escape_special:
+        tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -45,8 +46,9 @@ def sequences_of(pieces, limits: Limits = Limits()) -> list[list]:
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_remembering_words_gives_the_tokenizers_own_ids(name):
-    encoder, expected = Encoder(Path(tokenizer_file(name)).read_text(), True), plain_encoder(name)
+@pytest.mark.parametrize("escaped", [False, True])
+def test_remembering_words_gives_the_tokenizers_own_ids(name, escaped):
+    encoder, expected = Encoder(Path(tokenizer_file(name)).read_text(), escaped), plain_encoder(name, escaped)
 
     @settings(max_examples=400, deadline=None, database=None)
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join), min_size=1, max_size=5))
@@ -100,5 +102,26 @@ def test_the_dot_product_pairs_pieces_that_complement_each_other():
         fill_sequences(demand, np.array([100.0, 4, 40]))
 
 
+@pytest.mark.parametrize("n_tokens", [1, 10])
+def test_many_short_documents_leave_little_padding(spark, n_tokens):
+    texts = dict.fromkeys(range(40_000 // n_tokens), " a" * (n_tokens - 1))
+    assert queries.packing_layout(documents(spark, texts)).select("sequence_id").distinct().count() == 40
+
+
+def test_placement_equals_a_plain_loop():
+    chance, capacity = np.random.default_rng(1), [64, 4, 32]
+    pieces = [(int(n), 1, int(chance.integers(min(n, 32) + 1))) for n in chance.integers(1, 40, 300)]
+    weights = [sum(sizes) / limit**3 for sizes, limit in zip(zip(*pieces), capacity)]
+    waiting, placed, sequence = dict(enumerate(pieces)), {}, 0
+    while waiting:
+        room = capacity
+        while fitting := [i for i, piece in waiting.items() if all(need <= left for need, left in zip(piece, room))]:
+            best = max(fitting, key=lambda i: sum(w * need * left for w, need, left in zip(weights, pieces[i], room)))
+            placed[best] = (sequence, capacity[0] - room[0])
+            room = [left - need for left, need in zip(room, waiting.pop(best))]
+        sequence += 1
+    assert dict(enumerate(zip(*fill_sequences(np.array(pieces, float).T, np.array(capacity, float))))) == placed
+
+
 def test_no_documents_give_no_pieces(spark):
     assert queries.packing_layout(no_documents(spark)).collect() == []
