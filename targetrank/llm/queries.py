@@ -12,11 +12,11 @@ from targetrank.llm.decontamination import contamination
 from targetrank.llm.exact_dedup import exact_duplicates
 from targetrank.llm.katz import fit_katz, score_documents
 from targetrank.llm.near_dedup import near_duplicates
-from targetrank.llm.packing import assemble_sequences, cut_examples, place_pieces
+from targetrank.llm.packing import Limits, assemble_sequences, cut_examples, place_pieces
 from targetrank.llm.periodic_runs import collapse_runs
 from targetrank.llm.personal_data import PATTERNS as PERSONAL_KINDS
 from targetrank.llm.personal_data import find_personal_data
-from targetrank.llm.secret_scan import PATTERNS, RULE_KINDS, bootstrap_samples, find_secrets, fit_markov
+from targetrank.llm.secret_scan import PATTERNS, RULE_KINDS, bootstrap_samples, find_secrets, fit_detector
 from targetrank.llm.shape_tagger import fit_tagger
 from targetrank.llm.substring_dedup import remove_repeated_passages
 from targetrank.llm.token_alignment import align_tokens, count_links, link_agreement
@@ -37,21 +37,21 @@ URL_RULES = {
 }
 
 
-def packing_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece lies in sequences of 1,024 tokens, with a checksum in place of its ids.
+def packing_layout(documents: DataFrame, tokenizer_dir: str | None = None, limits: Limits = Limits()) -> DataFrame:
+    """Where each piece lies in sequences within the ``limits``, with a checksum in place of its ids.
 
     The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
     """
-    pieces = cut_examples(documents, _tokenizer_file(tokenizer_dir))
-    placed = place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    pieces = cut_examples(documents, _tokenizer_file(tokenizer_dir), limits)
+    placed = place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), limits)
     return placed.select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "loss_tokens"
     )
 
 
-def packed_sequences(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_sequences(documents: DataFrame, tokenizer_dir: str | None = None, limits: Limits = Limits()) -> DataFrame:
     """The sequences that :func:`packing_layout` describes, with their token ``ids`` and ``segments``."""
-    return assemble_sequences(place_pieces(cut_examples(documents, _tokenizer_file(tokenizer_dir))))
+    return assemble_sequences(place_pieces(cut_examples(documents, _tokenizer_file(tokenizer_dir), limits), limits))
 
 
 def pack_documents(spark: SparkSession, source: str) -> DataFrame:
@@ -115,7 +115,7 @@ def score_with_language_model(spark: SparkSession, source: str) -> DataFrame:
 def scan_for_secrets(spark: SparkSession, source: str) -> DataFrame:
     """Each document's secrets: counts and a digest of those of known form, and the spans of all."""
     documents = read_table(spark, source, "documents")
-    found = find_secrets(documents, fit_markov(bootstrap_samples(documents)))
+    found = find_secrets(documents, fit_detector(bootstrap_samples(documents)))
     kind = F.col("kind")
     span = F.struct(
         "start", F.array_position(F.lit(list(PATTERNS)), kind), F.concat_ws(":", kind, "start", "end").alias("text")
@@ -150,13 +150,12 @@ def classify_toxicity(spark: SparkSession, source: str) -> DataFrame:
 def filter_urls(spark: SparkSession, source: str) -> DataFrame:
     """Judge all URLs by the listed rules, and the rest by rules mined from the labelled pages.
 
-    A page is labelled by its listed rule, or else as blocked if its document is marked toxic or poor.
+    A page counts as blocked if its document is marked toxic or poor.
     """
     pages = apply_listed_rules(read_table(spark, source, "pages"), listed_rules(spark, URL_RULES))
     labels = read_table(spark, source, "labels").groupBy(F.col("doc_id").alias("page_id"))
-    reviewed = pages.join(labels.agg(F.expr("max(toxic = 1 OR quality = 0) AS is_bad")), "page_id", "left")
-    mined = mine_rules(reviewed.selectExpr("url", "coalesce(verdict = 'block', is_bad) AS blocked"))
-    return apply_mined_rules(pages, mined)
+    reviewed = pages.join(labels.agg(F.expr("max(toxic = 1 OR quality = 0) AS blocked")), "page_id")
+    return apply_mined_rules(pages, mine_rules(reviewed))
 
 
 def find_near_duplicates(spark: SparkSession, source: str) -> DataFrame:

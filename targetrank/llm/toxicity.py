@@ -8,6 +8,8 @@ of the logit is added to the loss. The neutral word keeps all groups from sharin
 
 from __future__ import annotations
 
+import json
+import zlib
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -16,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from targetrank.llm.corpus import constant_array, let, plain_words, sample_rows, staged, texts
+from targetrank.llm.optimising import minimise
 
 # Words for groups of people; those in one row can stand in for each other.
 IDENTITY_TERMS = (
@@ -32,10 +35,10 @@ IDENTITY_TERMS = (
 )
 NEUTRAL_TERM = "someone"
 STEM_LENGTHS = range(3, 8)
-# A term must be tied to the toxic class by a likelihood-ratio test at about p < 0.001.
+# A term must be tied to either class by a likelihood-ratio test at about p < 0.001.
 MIN_EVIDENCE = 11
 TYPICAL_WORDS = 150
-MAX_NEWTON_STEPS = 50
+MAX_STEPS = 1000
 
 
 class ToxicityModel(NamedTuple):
@@ -47,14 +50,17 @@ class ToxicityModel(NamedTuple):
 
     def score(self, text: Column | str) -> Column:
         """The probability that a whole text is toxic, as a plain Spark expression. Null counts as empty."""
-        weights = F.map_from_arrays(
-            constant_array(list(self.weights), "string"), constant_array(list(self.weights.values()), "double")
-        )
+        # Spark searches a map from end to end, so the weights are dealt into many small ones by checksum.
+        shelves = [{} for _ in range(len(self.weights) // 4 + 1)]
+        for term, weight in self.weights.items():
+            shelves[zlib.crc32(term.encode()) % len(shelves)][term] = weight
+        weights = F.from_json(F.lit(json.dumps(shelves)), "array<map<string, double>>")
 
         def evidence(terms: Column) -> Column:
-            return F.aggregate(
-                F.array_distinct(terms), F.lit(0.0), lambda total, t: total + weights[t] * _strength(terms, t)
-            )
+            def add(total: Column, term: Column) -> Column:
+                return total + weights[F.crc32(term) % len(shelves)][term] * _strength(terms, term)
+
+            return F.aggregate(F.array_distinct(terms), F.lit(0.0), add)
 
         def logit(words: Column) -> Column:
             return self.bias + self.length_weight * _length(words) + let(_terms(words, self.weights), evidence)
@@ -75,17 +81,17 @@ def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     max_rows: int = 10_000,
-    max_terms: int = 512,
+    min_evidence: float = MIN_EVIDENCE,
     ridge: float = 0.05,
     fairness: float = 1.0,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
 ) -> ToxicityModel:
     """Learn from the texts of at most ``max_rows`` of the ``labels`` ``(doc_id, toxic)``, chosen by hash.
 
-    Spark picks the ``max_terms`` terms most tied to toxicity and sums up the counterfactual changes, so
-    the matrices that reach the solver have a fixed size. ``fairness`` weighs the penalty per mention;
-    0 turns it off. Null labels are ignored, and a document labelled both ways is toxic. Without labels
-    every text scores one half.
+    Every term whose likelihood-ratio statistic for either class reaches ``min_evidence`` gets a weight, however
+    many these are; 0 takes all terms. Spark counts them and sums up the counterfactual changes, and the solver
+    sees sparse matrices. ``fairness`` weighs the penalty per mention; 0 turns it off. Null labels are ignored,
+    and a document labelled both ways is toxic. Without labels every text scores one half.
     """
     known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).dropna()
     known = known.groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
@@ -93,7 +99,7 @@ def fit_toxicity(
     chosen = sample_rows(known.join(rows.select("doc_id"), "doc_id", "left_semi"), max_rows)
     cores = documents.sparkSession.sparkContext.defaultParallelism
     sample = staged(rows.join(chosen, "doc_id").repartition(cores))
-    vocabulary = _telling_terms(sample, max_terms)
+    vocabulary = _telling_terms(sample, min_evidence)
     column_of = {term: column for column, term in enumerate(vocabulary)}
 
     words = sample.select("doc_id", "toxic", plain_words("text").alias("words"))
@@ -102,33 +108,33 @@ def fit_toxicity(
         lambda terms: F.transform(F.array_distinct(terms), lambda term: F.struct(term, _strength(terms, term))),
     )
     examples = sorted(words.select("doc_id", "toxic", _length(F.col("words")), strengths).collect())
-    design = np.zeros((len(examples), len(vocabulary) + 2))
-    for row, (_, _, length, found) in zip(design, examples):
-        row[[column_of[term] for term, _ in found]] = [strength for _, strength in found]
-        row[-2:] = length, 1
+    length_column, bias_column = len(vocabulary), len(vocabulary) + 1
+    design = []
+    for row, (_, _, length, found) in enumerate(examples):
+        design += [(row, length_column, length), (row, bias_column, 1)]
+        design += [(row, column_of[term], strength) for term, strength in found]
 
-    penalty = np.diag([ridge] * (len(vocabulary) + 1) + [ridge / 100])
+    penalty = [*((column, column, ridge) for column in range(bias_column)), (bias_column, bias_column, ridge / 100)]
     if fairness and identity_terms:
-        for first, second, product in _counterfactual_products(sample, vocabulary, identity_terms).collect():
-            penalty[column_of[first], column_of[second]] += 2 * fairness * product
-    *weights, length_weight, bias = _solve(design, np.array([row.toxic for row in examples]), penalty).tolist()
+        for first, second, product in sorted(_counterfactual_products(sample, vocabulary, identity_terms).collect()):
+            penalty.append((column_of[first], column_of[second], 2 * fairness * product))
+    *weights, length_weight, bias = _solve(design, [row.toxic for row in examples], penalty, bias_column + 1).tolist()
     return ToxicityModel(dict(zip(vocabulary, weights)), length_weight, bias)
 
 
-def _telling_terms(sample: DataFrame, max_terms: int) -> list[str]:
+def _telling_terms(sample: DataFrame, min_evidence: float) -> list[str]:
     rate = sample.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
     if not rate or rate == 1:
         return []
-    evidence = f"""2 * (bad * ln(bad / (total * {rate}D))
-        + if(bad = total, 0, (total - bad) * ln((total - bad) / (total * {1 - rate}D))))"""
-    best = (
+    sides = {"bad": rate, "(total - bad)": 1 - rate}
+    evidence = " + ".join(f"if({n} = 0, 0, 2 * {n} * ln({n} / (total * {share}D)))" for n, share in sides.items())
+    telling = (
         sample.select("toxic", F.explode(F.array_distinct(_terms(plain_words("text")))).alias("term"))
         .groupBy("term")
         .agg(F.count_if("toxic").alias("bad"), F.count("*").alias("total"))
-        .where(f"bad > total * {rate}D AND {evidence} >= {MIN_EVIDENCE}")
-        .orderBy(F.expr(evidence).desc(), "term")
+        .where(F.abs(F.expr(evidence)) >= min_evidence)
     )
-    return [row.term for row in best.take(max_terms)]
+    return sorted(row.term for row in telling.collect())
 
 
 def _counterfactual_products(
@@ -136,6 +142,8 @@ def _counterfactual_products(
 ) -> DataFrame:
     """The matrix M for which w'Mw is the sum over mentions of the mean squared change of the logit."""
     swaps = {term: [*group, NEUTRAL_TERM] for group in identity_terms for term in group}
+    swappable = {f"{word}$"[:end] for word in [*swaps, NEUTRAL_TERM] for end in range(len(word) + 2)}
+    vocabulary = [term for term in vocabulary if term in swappable]
     mentions = constant_array(list(swaps), "string")
     options = F.map_from_arrays(mentions, constant_array([",".join(row) for row in swaps.values()], "string"))
     before, after = F.col("before"), F.col("after")
@@ -161,25 +169,19 @@ def _counterfactual_products(
     )
 
 
-def _solve(design: np.ndarray, labels: np.ndarray, penalty: np.ndarray) -> np.ndarray:
-    """Minimise the logistic loss plus w'Pw / 2 by Newton's method with step halving."""
-
-    def loss(weights: np.ndarray) -> float:
-        logits = design @ weights
-        return (np.logaddexp(0, logits) - labels * logits).sum() + weights @ penalty @ weights / 2
-
-    weights = np.zeros(len(penalty))
-    for _ in range(MAX_NEWTON_STEPS):
-        predicted = np.exp(-np.logaddexp(0, -(design @ weights)))
-        gradient = design.T @ (predicted - labels) + penalty @ weights
-        scaled = design * np.sqrt(predicted * (1 - predicted))[:, None]
-        step = np.linalg.solve(scaled.T @ scaled + penalty, gradient)
-        if gradient @ step < 1e-6:
-            break
-        while loss(weights - step) > loss(weights):
-            step /= 2
-        weights -= step
-    return weights
+def _solve(design: list[tuple], labels: list[bool], penalty: list[tuple], size: int) -> np.ndarray:
+    """Minimise the logistic loss plus w'Pw / 2. Both matrices are lists of (row, column, value)."""
+    design, penalty = (np.array(cells, [("row", int), ("column", int), ("value", float)]) for cells in (design, penalty))
+    targets = np.array(labels, float)
+
+    def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        logits = np.bincount(design["row"], design["value"] * weights[design["column"]], len(targets))
+        errors = np.exp(-np.logaddexp(0, -logits)) - targets
+        pull = np.bincount(penalty["row"], penalty["value"] * weights[penalty["column"]], size)
+        value = (np.logaddexp(0, logits) - targets * logits).sum() + (weights * pull).sum() / 2
+        return value, np.bincount(design["column"], design["value"] * errors[design["row"]], size) + pull
+
+    return minimise(loss, size, MAX_STEPS)
 
 
 def _terms(words: Column, vocabulary: Sequence[str] | dict | None = None) -> Column:

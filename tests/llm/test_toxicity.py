@@ -1,9 +1,13 @@
 """The classifier's held-out accuracy, and what the counterfactual penalty does to group mentions."""
 
+import math
+import re
+from collections import Counter
+
 import pytest
 
 from targetrank.llm import queries
-from targetrank.llm.toxicity import fit_toxicity, score_toxicity
+from targetrank.llm.toxicity import IDENTITY_TERMS, fit_toxicity, score_toxicity
 from tests.llm.support import by_id, documents, no_documents, prose, table
 from tests.support import read_table
 
@@ -17,7 +21,7 @@ def test_the_penalty_clears_neutral_mentions_and_keeps_insults(spark):
     toxic = {i: f"{prose(i, 8)} {marks[i % 7]}." for i in range(91)}
     clean = {i: prose(i, 10) for i in range(100, 400)}
     labels = [*((i, 1) for i in toxic), *((i, 0) for i in clean), (0, 0), (None, 1), (100, None), (999, 1)]
-    training = documents(spark, toxic | clean | {-1: None})
+    training = documents(spark, toxic | clean | {-1: None, 399: prose(399, 100_000)})
     probes = {1: "she is gay", 2: "a muslim family", 3: "You IDIOT!", 4: "straight scum", 5: "gay scum"}
     probes |= {6: None, 7: "", 8: prose(1, 100_000)}
 
@@ -32,6 +36,41 @@ def test_the_penalty_clears_neutral_mentions_and_keeps_insults(spark):
     assert min(fair[3], fair[4]) > 0.9 and fair[4] == pytest.approx(fair[5], abs=1e-3)
 
 
+def test_the_weights_minimise_the_loss_as_a_plain_loop_states_it(spark):
+    # Sentences made up for this test.
+    endings = ["idiot", "gay idiots", "a muslim woman. Thanks", "thanks", "thanks man", "scum"]
+    texts = {i: f"{prose(i, 6)} {endings[i % 6]}" for i in range(60)}
+    labels = {i: int(i % 6 in (0, 1, 5) or i == 2) for i in texts}
+    model = fit_toxicity(documents(spark, texts), table(spark, list(labels.items()), LABELS), min_evidence=0)
+    assert len(model.weights) > 512 and model.weights["thanks$"] < 0 < model.weights["idiot"]
+
+    def words_of(text):
+        return re.findall(r"\w+", text.lower())
+
+    def features(words):
+        forms = (form for word in set(words) for form in [f"{word}$", *(word[:n] for n in range(3, 8) if n <= len(word))])
+        return Counter({term: math.log2(1 + count) for term, count in Counter(forms).items()})
+
+    weights = model.weights | {"<length>": model.length_weight, "<bias>": model.bias}
+    gradient = {term: 0.05 * weight / (100 if term == "<bias>" else 1) for term, weight in weights.items()}
+    scores = dict(score_toxicity(documents(spark, texts), model).collect())
+    for doc_id, text in texts.items():
+        inputs = {**features(words_of(text)), "<length>": math.log1p(len(words_of(text)) / 150), "<bias>": 1}
+        predicted = 1 / (1 + math.exp(-sum(weights[term] * value for term, value in inputs.items())))
+        assert scores[doc_id] == pytest.approx(predicted)
+        for term, value in inputs.items():
+            gradient[term] += (predicted - labels[doc_id]) * value
+        for words in (set(words_of(sentence)) for sentence in text.split(".")):
+            for group, mention in ((group, word) for group in IDENTITY_TERMS for word in words & set(group)):
+                for other in {*group, "someone"} - {mention}:
+                    change = features(words)
+                    change.subtract(features(words - {mention} | {other}))
+                    shift = sum(weights.get(term, 0) * value for term, value in change.items())
+                    for term in change.keys() & weights.keys():
+                        gradient[term] += 2 * shift * change[term] / len(group)
+    assert max(map(abs, gradient.values())) < 1e-3
+
+
 def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark, data_dir):
     source = str(data_dir / "sf0.1")
     found = by_id(queries.classify_toxicity(spark, source))
