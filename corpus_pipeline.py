@@ -3,7 +3,8 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the ``labels`` and
 ``benchmark`` tables. All but the last return the rows they keep with every column unchanged. A null text
 counts as empty, a row without ``doc_id`` goes, rows that share a ``doc_id`` become the one with the
-greatest text, and an empty table stays empty.
+greatest text, and an empty table stays empty. Texts of any length are processed whole, and other columns may
+have any names.
 """
 
 from __future__ import annotations
@@ -14,13 +15,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from targetrank.errors import InvalidInput
+from targetrank.filesystem import list_files
 from targetrank.llm.corpus import one_per_id, read_table, staged
 from targetrank.llm.decontamination import benchmark_matches
 from targetrank.llm.exact_dedup import exact_duplicates
 from targetrank.llm.near_dedup import near_duplicates
 from targetrank.llm.queries import TOXIC_SCORE, packed_sequences, packing_layout
 from targetrank.llm.toxicity import fit_toxicity
-from targetrank.operators.joins import broadcast_if_small
+from targetrank.operators.joins import broadcast_if_small, stack
 from targetrank.runtime import scratch_folder, scratch_scope
 from targetrank.session import build_session
 from targetrank.sinks import versions
@@ -74,7 +77,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 
     Each result is written under ``<output>/<stage>``, by default in the scratch space, and read from
     there by the next stage. A run that is given the same ``output`` again goes on after the last
-    finished stage.
+    finished stage, and is refused if its input files are not the same.
     """
     return _apply(STAGES, spark, sf_dir, output)
 
@@ -98,19 +101,30 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def _apply(stages: Sequence[Stage], spark: SparkSession, sf_dir: str, output: str | None) -> DataFrame:
+    if output:
+        _claim(spark, sf_dir, output)
     output = output or scratch_folder(spark, "pipeline")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in stages:
         folder = f"{output}/{name}"
-        if not versions.current(spark, folder):
+        if not versions.latest(spark, folder):
             path = versions.next_path(spark, folder)
             with scratch_scope(spark):
                 staged(stage(spark, docs, sf_dir), path)
             versions.mark_complete(spark, path)
-        docs = spark.read.parquet(versions.current(spark, folder)[0].path)
+        docs = spark.read.parquet(versions.latest(spark, folder))
     return docs
 
 
+def _claim(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """Record the paths, sizes and times of the input files in ``output``, unless it holds results of others."""
+    files = stack(list_files(spark, f"{sf_dir}/{name}.parquet", "*") for name in ("documents", "labels", "benchmark"))
+    record = f"{output}/input/{files.selectExpr('hex(bit_xor(xxhash64(*)))').first()[0]}"
+    if not versions.is_complete(spark, record) and versions.exists(spark, f"{output}/input"):
+        raise InvalidInput(f"{output} holds the stages of another input than {sf_dir}")
+    versions.mark_complete(spark, record)
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     docs = one_per_id(docs).alias("docs")
     ids = broadcast_if_small(staged(dropped.select("doc_id"))).alias("dropped")

@@ -13,15 +13,18 @@ from targetrank.errors import InvalidInput
 from targetrank.plans import (
     audits,
     chains,
+    clinical,
     cohorts,
     deliveries,
     features,
     graph,
     ingest,
+    querying,
     reports,
     scoring,
     training,
     uploads,
+    withdrawals,
 )
 from targetrank.runtime import scratch_scope
 from targetrank.session import build_session
@@ -32,7 +35,11 @@ from targetrank.streaming.feeds import read_feed
 
 log = logging.getLogger(__name__)
 
-_MODULES = [deliveries, cohorts, ingest, uploads, features, scoring, graph, chains, training, reports, audits]
+_MODULES = [
+    *(deliveries, cohorts, ingest, clinical, uploads, withdrawals),
+    *(features, scoring, graph, chains, training),
+    *(reports, audits, querying),
+]
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
     for module in _MODULES
@@ -50,6 +57,16 @@ STREAMS = {
     ]
 }
 
+
+class _Assignments(argparse.Action):
+    """Takes ``NAME=VALUE`` arguments as a mapping."""
+
+    def __call__(self, parser, namespace, values, option_string=None):
+        if not all("=" in value for value in values):
+            parser.error(f"{option_string} takes NAME=VALUE")
+        setattr(namespace, self.dest, dict(value.split("=", 1) for value in values))
+
+
 # How an option's annotation is parsed. Options of other types can only be set from Python.
 _FLAG_STYLES = {
     "str": {},
@@ -57,9 +74,11 @@ _FLAG_STYLES = {
     "int": {"type": int},
     "int | None": {"type": int},
     "float": {"type": float},
+    "float | None": {"type": float},
     "bool": {"action": argparse.BooleanOptionalAction},
     "Sequence[str]": {"nargs": "+"},
     "Sequence[int]": {"nargs": "+", "type": int},
+    "Mapping[str, object] | None": {"nargs": "+", "action": _Assignments, "metavar": "NAME=VALUE"},
 }
 
 

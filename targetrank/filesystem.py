@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from urllib.parse import quote
+import os
+from contextlib import closing
+from urllib.parse import quote, urlsplit
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +25,31 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below ``folder``, relative to it, that match a glob ``pattern``."""
+    file_system, location = locate(spark, f"{folder}/{pattern}")
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(location))
+    if not paths:
+        return []
+    # One text for all paths spares a call into the JVM for each.
+    listing = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    return ["/".join(path.split("/")[-1 - pattern.count("/") :]) for path in listing.split("\n")]
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as file:
+        return file.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that does not exist yet."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location, False)) as file:
+        file.write(text.encode())
+
+
 def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """Qualified ``path``, ``length`` and ``modificationTime`` of the matching files; none is opened."""
     reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
@@ -30,6 +57,6 @@ def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
 
 
 def locate_in_task(path: str) -> tuple[FileSystem, str]:
-    """PyArrow's file system for a qualified path, and the path in it."""
-    scheme, rest = path.split(":", 1)
+    """PyArrow's file system for a qualified or local path, and the path in it."""
+    scheme, rest = path.split(":", 1) if urlsplit(path).scheme else ("file", os.path.abspath(path))
     return FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")

@@ -32,6 +32,8 @@ NO_CHANGE = 1e-12
 
 STATISTICS = ["log2fc", "pvalue", "padj", "basemean", "tpm_disease", "tpm_healthy", "direction"]
 
+_SIZES = {f"n_{group}": f"count_if(label = '{group}')" for group in GROUPS}
+
 
 @dataclass(frozen=True)
 class Cohorts:
@@ -47,8 +49,7 @@ class Cohorts:
 
     def group_sizes(self) -> DataFrame:
         """``n_disease`` and ``n_healthy`` of each cohort that has any gene."""
-        sizes = {f"n_{group}": f"count_if(label = '{group}')" for group in GROUPS}
-        cohorts = self.counts.samples.groupBy(COHORT).agg(*named(sizes | {"filled": "count(total)"}))
+        cohorts = self.counts.samples.groupBy(COHORT).agg(*named(_SIZES | {"filled": "count(total)"}))
         return cohorts.where("filled > 0").drop("filled")
 
 
@@ -63,6 +64,11 @@ def read_cohorts(lines: DataFrame, protocols: Protocols = PROTOCOLS) -> Cohorts:
     return Cohorts(replace(counts, samples=samples), described, protocols)
 
 
+def group_sizes(samples: DataFrame, cohort: Sequence[str] = tuple(COHORT)) -> DataFrame:
+    """``n_disease`` and ``n_healthy`` of each cohort of labelled samples."""
+    return samples.groupBy(*cohort).agg(*named(_SIZES))
+
+
 def expression_filter(cohorts: Cohorts) -> DataFrame:
     """For every gene, in how many samples of each group it is expressed, and whether that will do."""
     return _gene_moments(cohorts.counts, cohorts.protocols).select(
@@ -111,11 +117,16 @@ def compare_groups(cohorts: Cohorts, only: DataFrame | None = None) -> DataFrame
         .alias("pvalue"),
         *[F.when(is_welch, level).otherwise(0.0).alias(name) for name, level in levels.items()],
     )
+    return concluded(tested, COHORT).select(*COHORT, "gene_id", *STATISTICS)
+
+
+def concluded(tested: DataFrame, cohort: Sequence[str]) -> DataFrame:
+    """Add ``padj`` and ``direction`` to the ``log2fc`` and ``pvalue`` of each cohort's genes."""
     return (
-        adjust_fdr(tested, COHORT)
+        adjust_fdr(tested, cohort)
         .withColumn("log2fc", F.expr(f"if(abs(log2fc) < {NO_CHANGE}, 0D, log2fc)"))
         .withColumn("direction", F.expr("if(log2fc > 0, 'up', 'down')"))
-        .select(*COHORT, "gene_id", *STATISTICS)
+        .drop("n_tests")
     )
 
 

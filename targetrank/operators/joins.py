@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from targetrank.runtime import materialize, parallelism, scratch_table
@@ -13,6 +13,7 @@ from targetrank.runtime import materialize, parallelism, scratch_table
 TILE_SIDE = 1000
 MAX_BROADCAST_ROWS = 500_000
 MAX_PUSHED_KEYS = 1000
+GRAM_LENGTHS = (0, 1, 2, 4, 8, 16)
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
@@ -46,10 +47,11 @@ def lookup(
     return rows.join(table.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 
-def only_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+def only_listed(rows: DataFrame, listed: DataFrame, key: str, max_pushed: int | None = None) -> DataFrame:
     """The rows whose ``key`` is in ``listed``. A few keys become a filter, which reaches the scan."""
-    keys = listed.select(key).take(MAX_PUSHED_KEYS + 1)
-    if len(keys) > MAX_PUSHED_KEYS:
+    max_pushed = max_pushed or MAX_PUSHED_KEYS
+    keys = listed.select(key).take(max_pushed + 1)
+    if len(keys) > max_pushed:
         return lookup(rows, listed.select(key), [key], "left_semi")
     return rows.where(F.col(key).isin([value for (value,) in keys]))
 
@@ -110,16 +112,24 @@ def tiled_join(
 def containing(rows: DataFrame, text: str, needles: DataFrame, needle: str) -> DataFrame:
     """Pair each row with the ``needles`` rows whose ``needle`` occurs literally in its ``text``.
 
-    Instead of testing every pair, each text is cut into its substrings of the lengths that needles
-    have, and these are joined by equality.
+    The needles are indexed by q-grams (Ukkonen, 1992), q being the greatest of ``GRAM_LENGTHS`` that fits the
+    needle. A text that holds a needle holds all its grams, so the needle is listed under one alone, the rarest
+    among the texts, and only the texts with that gram are searched for it. Texts are thus cut at a fixed few
+    lengths, however many the needles have.
     """
-    lengths = needles.agg(F.collect_set(F.length(needle))).scalar()
-    pieces = f"""array_distinct(transform(
-        sequence(1, length(`{text}`) - _length + 1), start -> substr(`{text}`, start, _length)))"""
-    cut = (
-        rows.withColumn("_lengths", lengths)
-        .withColumn("_length", F.explode("_lengths"))
-        .where(F.length(text) >= F.col("_length"))
-        .select(*rows.columns, F.explode(F.expr(pieces)).alias(needle))
-    )
-    return lookup(cut, needles, [needle], "inner")
+    sizes = F.expr(f"array({', '.join(map(str, GRAM_LENGTHS))})")
+
+    def grams(table: DataFrame, column: str, length: Column) -> DataFrame:
+        starts = f"sequence(1, length(`{column}`) - _q + 1)"
+        distinct = F.expr(f"array_distinct(transform({starts}, start -> substr(`{column}`, start, _q)))")
+        long_enough = table.withColumn("_q", length).where(F.length(column) >= F.col("_q"))
+        return long_enough.withColumn("_gram", F.explode(distinct))
+
+    fitting = F.array_max(F.filter(sizes, lambda size: size <= F.length(needle)))
+    choices = grams(needles.select(needle).distinct(), needle, fitting)
+    in_use = needles.agg(F.collect_set(fitting)).first()[0]
+    cut = grams(rows, text, F.explode(F.filter(sizes, lambda size: size.isin(in_use))))
+    rarest = F.min(F.struct("count", "_gram"))["_gram"].alias("_gram")
+    index = lookup(choices, cut.groupBy("_gram").count(), ["_gram"], "inner").groupBy(needle).agg(rarest)
+    candidates = lookup(cut, needles.join(index, needle), ["_gram"], "inner")
+    return candidates.where(F.contains(text, needle)).drop("_q", "_gram")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from targetrank.functions.formulas import named
 from targetrank.functions.text import highest_serial, serial_id, trim
-from targetrank.operators.diffexp import STATISTICS, Cohorts
+from targetrank.operators.diffexp import STATISTICS
 from targetrank.operators.joins import lookup, tiled_join
 from targetrank.operators.ordering import first_per_key, number_rows
 from targetrank.runtime import materialize
@@ -53,16 +53,16 @@ def manifest_entries(sheet_rows: DataFrame) -> DataFrame:
     )
 
 
-def check_entries(entries: DataFrame, cohorts: Cohorts) -> DataFrame:
-    """Add each manifest entry's ``status`` and group sizes, or the ``reason`` why it cannot load.
+def check_entries(entries: DataFrame, sizes: DataFrame, described: DataFrame) -> DataFrame:
+    """Add each manifest entry's ``status`` and group ``sizes``, or the ``reason`` why it cannot load.
 
-    An entry is skipped if its files are missing, and fails if they lack one of the two groups.
+    An entry is skipped without count files or ``described`` samples, and fails if it lacks one of the two groups.
     """
-    described = cohorts.described.select("dataset_id").distinct().selectExpr("*", "true AS described")
+    described = described.select("dataset_id").distinct().selectExpr("*", "true AS described")
     missing_files = """CASE WHEN n_disease IS NULL THEN 'no count files in this format'
         WHEN described IS NULL THEN 'no sample metadata' END"""
     return (
-        entries.join(cohorts.group_sizes(), COHORT, "left")
+        entries.join(sizes, COHORT, "left")
         .join(described, "dataset_id", "left")
         .selectExpr(
             "*",
@@ -77,7 +77,7 @@ def check_entries(entries: DataFrame, cohorts: Cohorts) -> DataFrame:
 def entries_for_all(cohorts: Cohorts, disease_id: str, context_id: str) -> DataFrame:
     """Checked entries that load every delivered cohort under one scope, without a manifest."""
     return (
-        cohorts.group_sizes()
+        sizes
         .withColumns({"disease_id": F.lit(disease_id), "context_id": F.lit(context_id)})
         .selectExpr(
             "*",
@@ -121,6 +121,12 @@ def symbol_map(sheet_rows: DataFrame) -> DataFrame:
     return pairs.selectExpr("ensembl_id AS gene_id", "symbol").dropna().distinct()
 
 
+def gene_targets(symbols: DataFrame, master: DataFrame) -> DataFrame:
+    """The distinct pairs of ``gene_id`` and ``ncrna_id``, for the symbols that the master has."""
+    mapped = lookup(symbols, _known_symbols(master), ["symbol"], "inner")
+    return mapped.selectExpr("gene_id", "known_id AS ncrna_id").distinct()
+
+
 def register_targets(genes: DataFrame, symbols: DataFrame, master: DataFrame) -> DataFrame:
     """Tie tested genes to targets: one row per dataset and symbol, from its most significant gene.
 
@@ -130,8 +136,7 @@ def register_targets(genes: DataFrame, symbols: DataFrame, master: DataFrame) ->
     best = first_per_key(
         tiled_join(genes, symbols, ["gene_id"]), ["dataset_id", "symbol"], ["pvalue", "gene_id"]
     )
-    known = master.groupBy(trim("symbol").alias("symbol")).agg(F.expr("max(ncrna_id) AS known_id"))
-    best = materialize(lookup(best, known, ["symbol"]))
+    best = materialize(lookup(best, _known_symbols(master), ["symbol"]))
     unknown = best.where("known_id IS NULL").select("symbol").distinct()
     highest = master.agg(highest_serial("ncrna_id", TARGET_PREFIX)).scalar()
     new = number_rows(unknown, [], ["symbol"]).select(
@@ -182,3 +187,7 @@ def mapping_report(genes: DataFrame, symbols: DataFrame) -> DataFrame:
         .groupBy("dataset_id")
         .agg(*named({"n_mapped": "count(mapped)", "n_unmapped": "count_if(mapped IS NULL)"}))
     )
+
+
+def _known_symbols(master: DataFrame) -> DataFrame:
+    return master.groupBy(trim("symbol").alias("symbol")).agg(F.expr("max(ncrna_id) AS known_id"))

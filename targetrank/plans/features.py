@@ -173,14 +173,17 @@ def assemble_matrix(
     context_id: str | None = None,
     stored_features: bool = False,
     cohort_summary: bool = False,
+    evidence: DataFrame | None = None,
 ) -> DataFrame:
     """The feature matrix, reading only the evidence behind the ``wanted`` features if any are named.
 
     It covers the scopes of the expression evidence, narrowed by either id; with both ids it covers
     that scope, with or without evidence. Only the master must exist. ``stored_features`` takes the
     expression features from their stored table, and the fallback ones for scopes that it lacks.
+    ``evidence`` takes the place of the stored expression evidence.
     """
-    evidence = store.read("expression_evidence", optional=True)
+    if evidence is None:
+        evidence = store.read("expression_evidence", optional=True)
     chosen = {"disease_id": disease_id, "context_id": context_id}
     for name, value in chosen.items():
         if value is not None:

@@ -15,13 +15,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from targetrank.operators import diffexp, registration
-from targetrank.operators.joins import lookup, only_listed
+from targetrank.operators import diffexp, labels, registration
+from targetrank.operators.joins import only_listed
 from targetrank.operators.protocols import PROTOCOLS
 from targetrank.plans.inputs import lines_and_withheld
 from targetrank.runtime import concurrently, materialize, scratch_table
 from targetrank.schemas import COHORT, DEFAULT_CONTEXT, DEFAULT_DISEASE, SCOPE
 from targetrank.sinks import merge
+from targetrank.sources.counts import read_samples
+from targetrank.sources.series import described_samples
 from targetrank.store import Store
 
 _TEST_COLUMNS = ["dataset_id", "gene_id", "log2fc", "pvalue", "padj", "direction"]
@@ -162,19 +164,30 @@ def replace_cohort_evidence(
     return store.read("expression_evidence").select(registration.EVIDENCE_COLUMNS)
 
 
+def validate_manifest(store: Store) -> DataFrame:
+    """The manifest's entries with the ``status`` and ``reason`` that a load would give them, without loading."""
+    entries = scratch_table(registration.manifest_entries(store.read("sheet_rows")))
+    lines, _ = lines_and_withheld(store, None, entries)
+    samples, described = concurrently(
+        store.spark, lambda: read_samples(lines), lambda: scratch_table(labels.label_samples(described_samples(lines)))
+    )
+    return registration.check_entries(entries, diffexp.group_sizes(labels.align_samples(samples, described)), described)
+
+
 def prepare_manifest(store: Store, files: str | None) -> tuple[DataFrame, DataFrame]:
     """Test the manifest's cohorts; return its entries with their counts, and the evidence rows."""
 
     def listed_cohorts() -> tuple[DataFrame, diffexp.Cohorts, DataFrame]:
-        lines, withheld = lines_and_withheld(store, files)
         entries = scratch_table(registration.manifest_entries(store.read("sheet_rows")))
-        return entries, diffexp.read_cohorts(only_listed(lines, entries, "dataset_id")), withheld
+        lines, withheld = lines_and_withheld(store, files, entries)
+        return entries, diffexp.read_cohorts(lines), withheld
 
     (entries, cohorts, withheld), symbols = concurrently(store.spark, listed_cohorts, lambda: _symbols(store))
+    checked = registration.check_entries(entries, cohorts.group_sizes(), cohorts.described)
     load = Load(
         *concurrently(
             store.spark,
-            lambda: _reported(store, registration.check_entries(entries, cohorts), withheld),
+            lambda: _reported(store, checked, withheld),
             lambda: materialize(diffexp.compare_groups(cohorts, only=entries)),
         )
     )
@@ -252,7 +265,7 @@ def _replace_evidence(store: Store, entries: DataFrame, rows: DataFrame) -> None
     stamped = rows.selectExpr(*registration.EVIDENCE_COLUMNS, "current_timestamp() AS added_date")
     store.upsert("expression_evidence", stamped, cleared=loaded)
     difference = (
-        lookup(store.read("expression_evidence"), loaded, ["dataset_id"], "left_semi")
+        only_listed(store.read("expression_evidence"), loaded, "dataset_id")
         .selectExpr("dataset_id", "1 AS surplus")
         .union(rows.selectExpr("dataset_id", "-1"))
         .groupBy("dataset_id")

@@ -11,6 +11,10 @@ def _beta(x: str, rest: str, a: str, b: str) -> str:
         - lgamma({b}))))"""
 
 
+# Both tails of the t distribution, from ``df``, the squared statistic ``t2``, ``x`` = df / (df + t2) and ``rest``.
+T_TAILS = f"""if(t2 > 3, {_beta("x", "rest", "df / 2", "0.5")}, 1 - {_beta("rest", "x", "0.5", "df / 2")})"""
+
+
 def _moments(i: int, label: str) -> str:
     y = f"if(label = '{label}', log2(x + 0.5), NULL)"
     return f"""count({y}) AS n{i}, count(*) FILTER (expressed AND label = '{label}') AS e{i},
@@ -37,8 +41,7 @@ ranked AS MATERIALIZED (
     SELECT *, row_number() OVER (PARTITION BY dataset_id, count_format ORDER BY pvalue) AS place,
         count(*) OVER (PARTITION BY dataset_id, count_format) AS n_tests
     FROM (SELECT *, CASE WHEN (welch AND least(n1, n2) < 2) OR m1 = m2 THEN 1 WHEN spread = 0 THEN 0
-        WHEN t2 > 3 THEN {_beta("x", "rest", "df / 2", "0.5")}
-        ELSE 1 - {_beta("rest", "x", "0.5", "df / 2")} END AS pvalue FROM statistics)),
+        ELSE {T_TAILS} END AS pvalue FROM statistics)),
 tested AS MATERIALIZED (
     SELECT dataset_id, count_format, gene_id, log2fc, pvalue,
         least(1, min(pvalue * n_tests / place)
@@ -112,3 +115,12 @@ master_after AS MATERIALIZED (
     SELECT DISTINCT ncrna_id, symbol, is_new_target FROM registered WHERE is_new_target)"""
 
 EVIDENCE_AFTER_LOAD = f"WITH {AFTER_LOAD} SELECT * FROM evidence_after"
+
+# Common table expressions: the ``touched`` scopes, and their ``evidence_left`` without the invalid cohorts.
+AFTER_WITHDRAWAL = f"""{_LOADED},
+invalid AS (SELECT dataset_id FROM checked WHERE status <> 'ingested'),
+touched AS MATERIALIZED (
+    SELECT disease_id, context_id, count(*) AS n_withdrawn
+    FROM expression_evidence SEMI JOIN invalid USING (dataset_id) GROUP BY ALL),
+evidence_left AS MATERIALIZED (
+    FROM expression_evidence ANTI JOIN invalid USING (dataset_id) SEMI JOIN touched USING (disease_id, context_id))"""

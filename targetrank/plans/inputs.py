@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from targetrank.operators.joins import only_listed
 from targetrank.schemas import conform
 from targetrank.sources.files import read_cohort_folder, read_uploads
 from targetrank.store import Store
@@ -14,15 +15,17 @@ def cohort_lines(store: Store, files: str | None) -> DataFrame:
     return lines_and_withheld(store, files)[0]
 
 
-def lines_and_withheld(store: Store, files: str | None) -> tuple[DataFrame, DataFrame]:
+def lines_and_withheld(store: Store, files: str | None, listed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """The :func:`cohort_lines`, and the cohorts left out of them for a damaged file, with the ``reason``.
 
-    Files and archive members that cannot be read are exported as ``unreadable_members``.
+    If datasets are ``listed``, no others are read. Files and archive members that cannot be read are
+    exported as ``unreadable_members``.
     """
     if files is None:
         nothing = conform(store.spark.range(1).limit(0), "dataset_id string, reason string")
-        return store.read("cohort_lines"), nothing
-    delivery = read_cohort_folder(store.spark, files)
+        lines = store.read("cohort_lines")
+        return lines if listed is None else only_listed(lines, listed, "dataset_id"), nothing
+    delivery = read_cohort_folder(store.spark, files, listed)
     store.export_csv("unreadable_members", delivery.unreadable)
     return delivery.lines, delivery.withheld()
 

@@ -2,7 +2,7 @@
 
 from targetrank.operators.scoring import FEATURES
 from targetrank.plans.features_sql import FEATURE_MATRIX, feature_matrix
-from targetrank.plans.ingest_sql import AFTER_LOAD
+from targetrank.plans.ingest_sql import AFTER_LOAD, AFTER_WITHDRAWAL
 from targetrank.plans.reports_sql import ENRICHED_SCORES
 from targetrank.plans.text_sql import half_up
 
@@ -171,20 +171,31 @@ EVIDENCE_CODES = f"""
 SELECT {_KEY}, coalesce(nullif(flatten([{_POSITIVE}]), []), ['limited_evidence']) AS evidence_codes
 FROM {_SCORED}"""
 
-PUBLISHED_SCORES = f"""
+
+def _published(scored: str) -> str:
+    return f"""
 WITH fresh AS MATERIALIZED (
     SELECT concat_ws('_', 'SCR', {_KEY}) AS score_id, {_KEY},
         {half_up("translational_score", 4)}::DOUBLE AS translational_score,
         {half_up("perturbation_biology_score", 4)}::DOUBLE AS perturbation_biology_score,
         {half_up("gf_geneformer_like_score", 6)}::DOUBLE AS gf_geneformer_like_score, confidence_tier,
         'v3.1_biocoherence_evidenceaware' AS model_version, 'gf_v0.7' AS gf_model_version
-    FROM {_SCORED})
+    FROM {scored})
 SELECT *, if(score_id IN (SELECT score_id FROM prior_scores), 'replaced', 'inserted') AS action FROM fresh
 UNION ALL
 SELECT score_id, {_KEY}, translational_score, NULL, gf_geneformer_like_score, confidence_tier,
     model_version, gf_model_version, 'kept'
 FROM prior_scores ANTI JOIN fresh USING (score_id)"""
 
+
+PUBLISHED_SCORES = _published(_SCORED)
+
+SCORES_AFTER_WITHDRAWAL = f"""
+WITH {AFTER_WITHDRAWAL}
+SELECT scores.* EXCLUDE (perturbation_biology_score, gf_model_version), coalesce(n_withdrawn, 0) AS n_withdrawn
+FROM ({_published(_scored(feature_matrix("ncrna_master", "evidence_left")))}) scores
+LEFT JOIN touched USING (disease_id, context_id)"""
+
 SCORES_AFTER_LOAD = f"""
 WITH {AFTER_LOAD}
 SELECT {_KEY}, symbol, is_new_target, {_TOTALS}

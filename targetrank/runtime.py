@@ -9,7 +9,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 import weakref
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -83,6 +83,17 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def own_session(
+    spark: SparkSession, defaults: Mapping[str, str] | None = None, overrides: Mapping[str, str] | None = None
+) -> SparkSession:
+    """A session with the SQL settings of ``spark``, but with views and further settings of its own."""
+    session = spark.newSession()
+    for name, value in {**(defaults or {}), **spark.conf.getAll, **(overrides or {})}.items():
+        if name.startswith("spark.sql.") and session.conf.get(name, None) != value:
+            session.conf.set(name, value)
+    return session
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks to give a stage whose output is far larger than its input."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

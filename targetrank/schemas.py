@@ -96,6 +96,17 @@ TABLES = {
         risk_ubiquitous int, risk_contradictory_lit int, risk_high_isoforms int,
         curated_contradiction_flag int""",
 }
+# The inputs, and the evidence that only a load creates.
+DECLARED = TABLES | {
+    "binding_features": """
+        ncrna_id string, binding_id string, row_id bigint, n_high_conf_rbps double,
+        max_rbp_score double, mean_top5_rbp_score double, liver_rbp_score double,
+        max_peak_score double, peak_density double, n_binding_hotspots double,
+        hotspot_5prime_fraction double, hotspot_3prime_fraction double,
+        binding_mechanism_score double, binding_targetability_score double,
+        binding_risk_score double, parpi_model_version string, ideepb_model_version string,
+        has_signal boolean, last_updated timestamp""",
+}
 
 
 def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
@@ -113,8 +124,15 @@ def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
 
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
-    """An input table with its declared columns and no rows."""
-    return conform(spark.range(0), TABLES[name])
+    """A table with its declared columns and no rows."""
+    return conform(spark.range(0), DECLARED[name])
+
+
+def with_declared(rows: DataFrame, name: str) -> DataFrame:
+    """A table with null for each of its declared columns, if it has any, that it lacks."""
+    declared = StructType.fromDDL(DECLARED[name]) if name in DECLARED else []
+    present = set(rows.columns)
+    return rows.withColumns({f.name: F.lit(None).cast(f.dataType) for f in declared if f.name not in present})
 
 
 def constant_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

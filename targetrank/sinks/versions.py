@@ -7,24 +7,16 @@ a folder without the marker, which readers pass over. One job at a time may writ
 from __future__ import annotations
 
 import re
-from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from targetrank.filesystem import locate
+from targetrank.errors import InvalidInput
+from targetrank.filesystem import locate, matching
 
 MARKER = "_SUCCESS"
 _NAME = re.compile(r"v(\d+)(-patch)?")
 
 
-class Version(NamedTuple):
-    """A whole copy of a table, or a patch on the versions before it."""
-
-    number: int
-    is_patch: bool
-    path: str
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is there, on any file system that Spark can read."""
     file_system, location = locate(spark, path)
@@ -43,33 +35,29 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/{MARKER}")
 
 
-def next_path(spark: SparkSession, folder: str, is_patch: bool = False) -> str:
+def next_path(spark: SparkSession, folder: str) -> str:
     """Where to write the next version."""
-    number = max((version.number for version in _started(spark, folder)), default=0) + 1
-    return f"{folder}/v{number:06d}{'-patch' if is_patch else ''}"
+    return _path(folder, max(_started(spark, folder), default=0) + 1)
 
 
 def unfinished_or_next_path(spark: SparkSession, folder: str) -> str:
     """The last version if it was left incomplete, else the next one."""
-    last = max(_started(spark, folder), default=None)
-    return last.path if last and not is_complete(spark, last.path) else next_path(spark, folder)
+    last = max(_started(spark, folder), default=0)
+    return _path(folder, last if last and not is_complete(spark, _path(folder, last)) else last + 1)
 
 
-def current(spark: SparkSession, folder: str) -> list[Version]:
-    """The last complete whole version and the complete patches after it, oldest first."""
-    chain: list[Version] = []
-    for version in sorted(_started(spark, folder), reverse=True):
-        if is_complete(spark, version.path):
-            chain.insert(0, version)
-            if not version.is_patch:
-                break
-    return chain
+def latest(spark: SparkSession, folder: str) -> str | None:
+    """The last complete version, if there is one."""
+    newest_first = (_path(folder, number) for number in sorted(_started(spark, folder), reverse=True))
+    return next((path for path in newest_first if is_complete(spark, path)), None)
 
 
-def _started(spark: SparkSession, folder: str) -> list[Version]:
-    file_system, location = locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    names = [entry.getPath().getName() for entry in file_system.listStatus(location)]
-    found = filter(None, map(_NAME.fullmatch, names))
-    return [Version(int(match[1]), bool(match[2]), f"{folder}/{match[0]}") for match in found]
+def _path(folder: str, number: int) -> str:
+    return f"{folder}/v{number:06d}"
+
+
+def _started(spark: SparkSession, folder: str) -> list[int]:
+    found = list(filter(None, map(_NAME.fullmatch, matching(spark, folder, "v*"))))
+    if any(match[2] for match in found):
+        raise InvalidInput(f"{folder} has patch folders, which are no longer read; write the table to a new output")
+    return [int(match[1]) for match in found]

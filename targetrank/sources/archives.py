@@ -1,4 +1,4 @@
-"""Streaming gzip files and tar members inside Spark tasks. Damage becomes a row with an error."""
+"""Streaming gzip files and tar members. Damage becomes a row with an error."""
 
 from __future__ import annotations
 
@@ -7,7 +7,8 @@ import io
 import posixpath
 import tarfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 
@@ -16,54 +17,73 @@ from targetrank.filesystem import locate_in_task
 CHUNK_BYTES = 4 << 20
 
 _FILE = {"dataset_id": pa.string(), "file_name": pa.string(), "archived": pa.bool_(), "error": pa.string()}
-# A gzip stream is ``length`` bytes from ``start`` in the file at ``path``.
-STREAMS = pa.schema(_FILE | {"path": pa.string(), "start": pa.int64(), "length": pa.int64()})
-LINES = pa.schema(_FILE | {"line_no": pa.int64(), "line": pa.binary()})
-
-
-def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Where the ``.gz`` members of each archive lie. Only their headers are read."""
-    for archive in (row for batch in batches for row in batch.to_pylist()):
-        found = []
-        with _open(archive["path"]) as file:
-            try:
-                for member in tarfile.open(fileobj=file, mode="r:"):
-                    name = posixpath.basename(member.name)
-                    if member.isfile() and name.endswith(".gz"):
-                        found.append(archive | {"file_name": name, "start": member.offset_data, "length": member.size})
-            except tarfile.TarError as error:
-                found.append(archive | {"error": repr(error)})
-        yield pa.RecordBatch.from_pylist(found, STREAMS)
-
-
-def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The undecoded lines of each stream, and one null line that carries its error, if any.
-
-    The null line also stands for an empty file, which is still a sample. Failures of the storage are
-    not taken for damage: they fail the task, and Spark tries again.
-    """
-    for stream in (row for batch in batches for row in batch.to_pylist()):
-        count, problem = 0, stream["error"]
+LINES = pa.schema(_FILE | {"line_no": pa.int64(), "line": pa.string()})
+
+
+class Stream(NamedTuple):
+    """A delivered file, which is ``length`` bytes from ``start`` in the file at ``path``."""
+
+    dataset_id: str
+    file_name: str
+    path: str
+    start: int
+    length: int
+    archived: bool = False
+    error: str | None = None
+
+
+def members(archive: Stream) -> Iterator[Stream]:
+    """Where the ``.gz`` members of a tar archive lie. Only their headers are read."""
+    with _open(archive.path) as file:
         try:
-            for chunk in _line_chunks(stream) if problem is None else ():
-                yield _batch(stream, range(count + 1, count + len(chunk) + 1), chunk)
-                count += len(chunk)
-        except (gzip.BadGzipFile, EOFError, zlib.error) as error:
-            problem = repr(error)
-        yield _batch(stream | {"error": problem}, [0], [None])
+            for member in tarfile.open(fileobj=file, mode="r:"):
+                name = posixpath.basename(member.name)
+                if member.isfile() and name.endswith(".gz"):
+                    yield archive._replace(file_name=name, start=member.offset_data, length=member.size, archived=True)
+        except tarfile.TarError as error:
+            yield archive._replace(length=0, archived=True, error=repr(error))
 
 
-def _line_chunks(stream: dict) -> Iterator[list[bytes]]:
-    with _open(stream["path"]) as file:
-        packed = io.BufferedReader(file.get_stream(stream["start"], stream["length"]), CHUNK_BYTES)
+def lines(stream: Stream) -> Iterator[pa.RecordBatch]:
+    """The lines of a gzip stream, and one null line that carries its error, if any.
+
+    The null line also stands for an empty file, which is still a sample. A line that is not UTF-8 is read as
+    Latin-1. Failures of the storage are not taken for damage: they fail the task, and Spark tries again.
+    """
+    count = 0
+    try:
+        for chunk in _line_chunks(stream) if stream.error is None else ():
+            yield _batch(stream, range(count + 1, count + len(chunk) + 1), _decoded(chunk))
+            count += len(chunk)
+    except (gzip.BadGzipFile, EOFError, zlib.error) as error:
+        stream = stream._replace(error=repr(error))
+    yield _batch(stream, [0], pa.nulls(1, pa.string()))
+
+
+def _line_chunks(stream: Stream) -> Iterator[list[bytes]]:
+    with _open(stream.path) as file:
+        packed = io.BufferedReader(file.get_stream(stream.start, stream.length), CHUNK_BYTES)
         with gzip.open(packed) as text:
             while chunk := text.read(CHUNK_BYTES):
                 yield (chunk + text.readline()).splitlines()
 
 
-def _batch(stream: dict, numbers, found: list[bytes | None]) -> pa.RecordBatch:
-    names = [pa.repeat(pa.scalar(stream[name], kind), len(found)) for name, kind in _FILE.items()]
-    return pa.record_batch([*names, pa.array(numbers, pa.int64()), pa.array(found, pa.binary())], schema=LINES)
+def _decoded(chunk: list[bytes]) -> pa.Array:
+    def decode(line: bytes) -> str:
+        try:
+            return line.decode()
+        except UnicodeDecodeError:
+            return line.decode("latin-1")
+
+    try:
+        return pa.array(chunk, pa.binary()).cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array(map(decode, chunk), pa.string())
+
+
+def _batch(stream: Stream, numbers: Sequence[int], found: pa.Array) -> pa.RecordBatch:
+    names = [pa.repeat(pa.scalar(getattr(stream, name), kind), len(found)) for name, kind in _FILE.items()]
+    return pa.record_batch([*names, pa.array(numbers, pa.int64()), found], schema=LINES)
 
 
 def _open(path: str) -> pa.NativeFile:

@@ -6,18 +6,18 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from targetrank.filesystem import list_files
-from targetrank.operators.joins import broadcast_if_small, lookup
+from targetrank.operators.joins import broadcast_if_small, lookup, only_listed
 from targetrank.operators.ordering import first_per_key, number_rows
-from targetrank.runtime import materialize, parallelism, scratch_table
+from targetrank.runtime import materialize, scratch_table
 from targetrank.schemas import FILE
 from targetrank.sinks.exports import CSV_DIALECT
-from targetrank.sources import archives
+from targetrank.sources import cohort_files
 
 # The parser reserves a cell for every column that a record could have; this is Spark's default.
 _SPARE_CELLS = 20_480
+# A long filter still costs far less than unpacking one cohort in vain.
+MAX_PUSHED_COHORTS = 50_000
 
 
 class Delivery(NamedTuple):
@@ -32,30 +32,17 @@ class Delivery(NamedTuple):
         return damaged.agg(F.expr("min('damaged file ' || file_name || ': ' || error) AS reason"))
 
 
-def read_cohort_folder(spark: SparkSession, folder: str) -> Delivery:
-    """Unpack ``<folder>/<dataset_id>/*.gz``, and the ``.gz`` members of ``*.tar`` beside them.
+def read_cohort_folder(spark: SparkSession, folder: str, listed: DataFrame | None = None) -> Delivery:
+    """Unpack ``<folder>/<dataset_id>/*.gz`` and the ``.gz`` members of ``*.tar`` beside them.
 
-    Gzip cannot be split, so each file or member is streamed once, to Parquet, which can. A line that is
-    not UTF-8 is read as Latin-1. What cannot be read of an archive is left out. A damaged ``.gz`` file
+    If datasets are ``listed``, the files of no other are opened. Gzip cannot be split, so each file or member is
+    streamed once, to Parquet, which can. What cannot be read of an archive is left out. A damaged ``.gz`` file
     takes its whole cohort with it, since an older matrix or a part of the samples would pass for the cohort.
     """
-    listed = list_files(spark, folder, "*.{gz,tar}").selectExpr(
-        "split_part(path, '/', -2) AS dataset_id",
-        "split_part(path, '/', -1) AS file_name",
-        "endswith(path, '.tar') AS archived",
-        "string(NULL) AS error",
-        "path",
-        "0L AS start",
-        "length",
-    )
-    members = listed.where("archived").mapInArrow(archives.members, from_arrow_schema(archives.STREAMS))
-    text = "coalesce(try_validate_utf8(CAST(line AS string)), decode(line, 'ISO-8859-1'))"
-    unpacked = scratch_table(
-        members.union(listed.where("NOT archived"))
-        .repartition(parallelism(spark), *FILE)
-        .mapInArrow(archives.lines, from_arrow_schema(archives.LINES))
-        .withColumns({"line": F.expr(text), "arrived_at": F.current_timestamp()})
-    )
+    delivered = cohort_files.load(spark, folder)
+    if listed is not None:
+        delivered = only_listed(delivered, listed, "dataset_id", MAX_PUSHED_COHORTS)
+    unpacked = scratch_table(delivered.withColumn("arrived_at", F.current_timestamp()))
     unreadable = scratch_table(unpacked.where("error IS NOT NULL").select(*FILE, "archived", "error"))
     damaged = broadcast_if_small(unreadable.select(*FILE, "archived")).alias("damaged")
     is_affected = F.expr("""lines.dataset_id = damaged.dataset_id

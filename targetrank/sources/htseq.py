@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from targetrank.functions.text import to_integer, trim
@@ -15,6 +15,11 @@ SUFFIX = ".counts.txt.gz"
 SUMMARIES = ("__no_feature", "__ambiguous", "__too_low_aQual", "__not_aligned", "__alignment_not_unique")
 
 
+def sample_name() -> Column:
+    """The sample that a ``file_name`` is of."""
+    return F.substring_index("file_name", "_", 1)
+
+
 class SampleFiles:
     """The per-sample count files among ``cohort_lines``. Each is a matrix of a single column."""
 
@@ -26,7 +31,7 @@ class SampleFiles:
         latest = (
             self._lines.select(FILE)
             .distinct()
-            .withColumn("sample_id", F.substring_index("file_name", "_", 1))
+            .withColumn("sample_id", sample_name())
             .transform(first_per_key, ["dataset_id", "sample_id"], [F.desc("file_name")])
         )
         return scratch_table(
@@ -39,16 +44,16 @@ class SampleFiles:
         """The files that have a valid line."""
         return self._parsed().groupBy(FILE).agg(F.expr("count(count) AS n")).where("n > 0").drop("n")
 
-    def counts(self) -> DataFrame:
-        """Per file, superseded or not, and gene: the ``count`` on the last valid line."""
+    def counts(self, *apart: str) -> DataFrame:
+        """Per file, superseded or not, value of the columns ``apart`` and gene: the last valid ``count``."""
         last_valid = F.expr("max_by(count, if(count IS NULL, NULL, line_no)) AS count")
-        return self._parsed().groupBy(*FILE, "gene_id").agg(last_valid).where("count IS NOT NULL")
+        return self._parsed(*apart).groupBy(*FILE, *apart, "gene_id").agg(last_valid).where("count IS NOT NULL")
 
     def rows(self) -> DataFrame:
         """:meth:`counts` with each count as the one item of ``values``."""
         return self.counts().selectExpr(*FILE, "gene_id", "array(double(count)) AS values")
 
-    def _parsed(self) -> DataFrame:
+    def _parsed(self, *kept: str) -> DataFrame:
         """Every line; ``count`` is null unless the line is a gene's count."""
         cells = F.split(trim("line"), "\t", 3)
         # Nearly all lines are a bare gene, a tab and digits, and skip the far slower general parse.
@@ -58,6 +63,6 @@ class SampleFiles:
         count = F.when(is_bare, digits).otherwise(to_integer(F.get(cells, 1)))
         return (
             self._lines.withColumn("is_bare", F.col("line").rlike(r"^[!-~]++\t[0-9]{1,18}\z"))
-            .select(*FILE, "line_no", gene.alias("gene_id"), count.alias("count"))
+            .select(*FILE, *kept, "line_no", gene.alias("gene_id"), count.alias("count"))
             .withColumn("count", F.when(~F.col("gene_id").isin(*SUMMARIES), F.col("count")))
         )

@@ -24,7 +24,14 @@ _SAMPLE = ["dataset_id", "sample_pos", "accession", "title"]
 
 
 def described_samples(lines: DataFrame) -> DataFrame:
-    """One record per accession, numbered within its dataset by file name and place on the line.
+    """The :func:`samples_by_file`, numbered within their dataset by file name and place."""
+    return number_rows(samples_by_file(lines), ["dataset_id"], ["file_name", "place"]).selectExpr(
+        "dataset_id", "CAST(position AS int) AS sample_pos", *ATTRIBUTES, "characteristics"
+    )
+
+
+def samples_by_file(lines: DataFrame) -> DataFrame:
+    """One record per series file and accession, with its ``place`` on the line.
 
     Of a repeated attribute the last line counts; characteristics lines all count, in file order.
     """
@@ -34,7 +41,7 @@ def described_samples(lines: DataFrame) -> DataFrame:
         [*FILE, "key", F.when(key == CHARACTERISTICS, F.col("line_no"))],
         [F.desc("line_no")],
     )
-    samples = (
+    return (
         counted.select(*FILE, "key", "line_no", F.posexplode("cells").alias("place", "value"))
         .where("place > 0")
         .withColumn("value", unquote("value"))
@@ -45,9 +52,6 @@ def described_samples(lines: DataFrame) -> DataFrame:
         )
         .where("accession IS NOT NULL")
     )
-    return number_rows(samples, ["dataset_id"], ["file_name", "place"]).selectExpr(
-        "dataset_id", "CAST(position AS int) AS sample_pos", *ATTRIBUTES, "characteristics"
-    )
 
 
 def with_traits(samples: DataFrame) -> DataFrame:

@@ -4,62 +4,77 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from targetrank import schemas
+from targetrank import filesystem, schemas
 from targetrank.errors import InvalidInput
-from targetrank.operators.joins import lookup, stack
-from targetrank.runtime import scratch_folder
-from targetrank.sinks import exports, merge, versions
+from targetrank.runtime import concurrently, own_session, scratch_folder
+from targetrank.sinks import exports, versions
+from targetrank.sinks.tables import BucketedTable, Table
 
 log = logging.getLogger(__name__)
 
-# The tables that change in parts, each with the columns that name a part.
-PATCH_KEYS = {
-    "binding_features": ["binding_id"],
-    "cohort_lines": schemas.FILE,
-    "curation": ["curated_id"],
-    "curated_literature": ["lit_id"],
-    "dataset_registry": ["dataset_id"],
-    "differential_expression": ["dataset_id"],
-    "downstream_effects": ["effect_id"],
-    "expression_evidence": ["dataset_id"],
-    "expression_features": schemas.TARGET_SCOPE,
-    "prior_scores": ["score_id"],
-    "sample_totals": schemas.FILE,
-    "sheet_rows": ["row_id"],
+# The tables that change in parts. Any other is one part, and is replaced as a whole.
+LAYOUTS: dict[str, Callable[..., Table]] = {
+    "clinical_links": partial(Table, by=["cohort_id"]),
+    "cohort_lines": partial(Table, by=["dataset_id"], key=schemas.FILE),
+    "differential_expression": partial(Table, by=["dataset_id"]),
+    "expression_evidence": partial(Table, by=["dataset_id"]),
+    "gene_moments": partial(Table, by=["dataset_id"]),
+    "prior_scores": partial(Table, by=schemas.SCOPE, key=["score_id"]),
+    "downstream_effects": partial(Table, key=["effect_id"]),
+    "sheet_rows": partial(Table, key=["row_id"]),
+    "binding_features": partial(BucketedTable, key=["binding_id"]),
+    "curated_literature": partial(BucketedTable, key=["lit_id"]),
+    "curation": partial(BucketedTable, key=["curated_id"]),
+    "dataset_registry": partial(BucketedTable, key=["dataset_id"]),
+    "expression_features": partial(BucketedTable, key=schemas.TARGET_SCOPE),
+    "sample_totals": partial(BucketedTable, key=schemas.FILE),
+}
+# Parameters are bound in the parsed plan, and nothing is ever substituted into the text of a query.
+SQL_SETTINGS = {
+    "spark.sql.legacy.parameterSubstitution.constantsOnly": "true",
+    "spark.sql.variable.substitute": "false",
 }
-MAX_PATCHES = 8
 
 
 class Store:
     """A read-only ``source`` folder of ``<table>.parquet`` inputs, overlaid by an ``output`` folder.
 
-    A table is read from ``output`` once a job has written it there, and from ``source`` until then.
-    Every change is a single Parquet write to a new folder, so a stop leaves the old table or the
-    new one. Nothing is ever overwritten or deleted.
+    What a job has written to ``output`` takes the place of the same table, or part of a table, in ``source``.
+    Every change is a single Parquet write to a new folder, so a stop leaves the old table or the new one.
+    Nothing is ever overwritten or deleted.
     """
 
     def __init__(self, spark: SparkSession, source: str | None, output: str | None = None):
         self.spark = spark
         self.source = source
         self.output = output or scratch_folder(spark, "output")
-        self._written: dict[str, StructType] = {}
 
     def has(self, name: str) -> bool:
         """Whether the table exists in either folder."""
-        return bool(self._versions(name))
+        return self._table(name).contents() is not None
 
     def has_written(self, name: str) -> bool:
-        """Whether a job has written the table to ``output``."""
-        return bool(versions.current(self.spark, self._folder(name)))
+        """Whether a job has written any of the table to ``output``."""
+        return versions.latest(self.spark, self._folder(name)) is not None
+
+    def is_laid_out(self, name: str) -> bool:
+        """Whether all rows of the table, if it exists, lie in its partitions or buckets."""
+        contents = self._table(name).contents()
+        return contents is None or contents.delivered is None
+
+    def names(self) -> list[str]:
+        """The declared tables, present or not, and all others that jobs have written."""
+        written = filesystem.matching(self.spark, f"{self.output}/tables", "*")
+        return sorted({*schemas.DECLARED, *filter(self.has_written, written)})
 
     def read(self, name: str, optional: bool = False) -> DataFrame:
-        """A table in its declared schema, in which columns that the files lack are null.
+        """An input table in its declared schema, in which columns that the files lack are null; any other as stored.
 
         An absent ``optional`` table has no rows.
         """
@@ -71,27 +86,52 @@ class Store:
         """A table with the columns that its files really have."""
         return self._read(name, None)
 
+    def create_views(self) -> None:
+        """Make every table, as it stands now, a temporary view of its name in this store's session.
+
+        A view has the table's declared columns and any that jobs have added. An absent table has no rows.
+        """
+
+        def create(name: str) -> None:
+            if self.has_written(name):
+                rows = schemas.with_declared(self.read_as_stored(name), name)
+            else:
+                rows = self.read(name, optional=True)
+            rows.createOrReplaceTempView(f"`{name}`")
+
+        concurrently(self.spark, *[partial(create, name) for name in self.names()])
+
+    def sql(self, query: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
+        """The result of a Spark SQL query on the tables, with ``parameters`` for its ``:name`` markers.
+
+        The views live in a session of their own, so the caller's are neither seen nor replaced. A statement
+        that is no query, and so might change files, is refused.
+        """
+        session, values = own_session(self.spark, overrides=SQL_SETTINGS), dict(parameters or {})
+        Store(session, self.source, self.output).create_views()
+        try:
+            session.sql(f"DESCRIBE QUERY {query}", values)
+        except ParseException as problem:
+            raise InvalidInput(f"not a query: {problem}") from None
+        return session.sql(query, values)
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table as a whole and return it as read back."""
-        self._write(name, rows, is_patch=False)
+        self._table(name).replace(rows)
         return self.read_as_stored(name)
 
     def upsert(self, name: str, rows: DataFrame, cleared: DataFrame | None = None, whole: bool = False) -> None:
-        """Replace the parts of a table that ``rows`` or ``cleared`` name, and leave the others.
+        """Replace the keys or partitions that ``rows`` or ``cleared`` name in a table of ``LAYOUTS``.
 
-        Usually only those parts are written, as a patch. The merged table is stored ``whole`` on
-        request, which suits a change to most of it, on the first write to ``output``, and after
-        ``MAX_PATCHES`` patches.
+        The other parts are not written, unless the ``whole`` table is asked for.
         """
-        key = PATCH_KEYS[name]
-        if not whole and 0 < len(versions.current(self.spark, self._folder(name))) <= MAX_PATCHES:
-            emptied = (rows.limit(0) if cleared is None else cleared).select(*key)
-            marks = emptied.withColumn("_cleared", F.lit(True))
-            self._write(name, rows.unionByName(marks, allowMissingColumns=True), is_patch=True)
-        else:
-            if self.has(name):
-                rows = merge.upsert(self.read_as_stored(name), rows, key, cleared)
-            self._write(name, rows, is_patch=False)
+        if name not in LAYOUTS:
+            raise InvalidInput(f"table {name} can only be replaced as a whole")
+        self._table(name).upsert(rows, cleared, whole)
+
+    def compact(self, name: str) -> DataFrame:
+        """Write a table anew, after which it depends neither on ``source`` nor on earlier versions."""
+        return self.replace(name, self.read_as_stored(name))
 
     def export_csv(self, name: str, rows: DataFrame, split_by: Sequence[str] = ()) -> None:
         """Write a report as a new version of ``exports/<name>``."""
@@ -103,10 +143,9 @@ class Store:
 
     def export_path(self, name: str) -> str:
         """The folder of the latest complete export of that name."""
-        found = versions.current(self.spark, f"{self.output}/exports/{name}")
-        if not found:
-            raise InvalidInput(f"no export {name} in {self.output}")
-        return found[-1].path
+        if path := versions.latest(self.spark, f"{self.output}/exports/{name}"):
+            return path
+        raise InvalidInput(f"no export {name} in {self.output}")
 
     def run(self, run_id: str | None = None) -> Store:
         """The store of one training run, under ``runs/<run_id>``; by default of a new run."""
@@ -117,42 +156,18 @@ class Store:
     def _folder(self, name: str) -> str:
         return f"{self.output}/tables/{name}"
 
+    def _table(self, name: str) -> Table:
+        delivered = f"{self.source}/{name}.parquet" if self.source else None
+        return LAYOUTS.get(name, Table)(self.spark, self._folder(name), delivered)
+
     def _export(self, name: str, write: Callable[[str], None]) -> None:
         path = versions.next_path(self.spark, f"{self.output}/exports/{name}")
         log.info("exporting %s", path)
         write(path)
         versions.mark_complete(self.spark, path)
 
-    def _write(self, name: str, rows: DataFrame, is_patch: bool) -> None:
-        path = versions.next_path(self.spark, self._folder(name), is_patch)
-        log.info("writing %s", path)
-        rows.write.parquet(path)
-        versions.mark_complete(self.spark, path)
-        self._written[path] = rows.schema
-
-    def _versions(self, name: str) -> list[versions.Version]:
-        written = versions.current(self.spark, self._folder(name))
-        delivered = f"{self.source}/{name}.parquet"
-        if not written and self.source and versions.exists(self.spark, delivered):
-            return [versions.Version(0, False, delivered)]
-        return written
-
-    def _scan(self, path: str, schema: str | None) -> DataFrame:
-        known = schema or self._written.get(path)
-        return (self.spark.read.schema(known) if known else self.spark.read).parquet(path)
-
     def _read(self, name: str, schema: str | None) -> DataFrame:
-        chain = self._versions(name)
-        if not chain:
+        table = self._table(name)
+        if (contents := table.contents()) is None:
             raise InvalidInput(f"table {name} is in neither {self.source} nor {self.output}")
-        if len(chain) == 1:
-            return self._scan(chain[0].path, schema)
-        parts = [self._scan(v.path, None).withColumn("_version", F.lit(v.number)) for v in chain]
-        key = PATCH_KEYS[name]
-        latest = stack(parts[1:]).groupBy(key).agg(F.max("_version").alias("_latest"))
-        rows = (
-            lookup(stack(parts), latest, key, match_nulls=True)
-            .where("_cleared IS NULL AND (_latest IS NULL OR _version = _latest)")
-            .drop("_version", "_latest", "_cleared")
-        )
-        return schemas.conform(rows, schema) if schema else rows
+        return table.scan(contents, schema)

@@ -6,63 +6,122 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from targetrank.operators import diffexp, expression
-from targetrank.operators.joins import lookup
+from targetrank.operators import diffexp, expression, labels, moments
+from targetrank.operators.joins import lookup, only_listed, stack
+from targetrank.operators.ordering import first_per_key
 from targetrank.operators.protocols import PROTOCOLS
-from targetrank.runtime import concurrently
+from targetrank.runtime import concurrently, scratch_table
 from targetrank.schemas import FILE
 from targetrank.sources import htseq, series
 from targetrank.store import Store
 from targetrank.streaming.feeds import follow
 
+_PROTOCOL = PROTOCOLS["htseq"]
+
 
 def follow_sample_totals(lines: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep the library size and detected genes of every count file current in ``sample_totals``."""
     name = "sample_totals"
 
-    def update(batch: DataFrame) -> None:
-        so_far = _lines_so_far(store, name, batch, FILE)
+    def update(batch: DataFrame, _number: int) -> None:
+        so_far = _of_files(_journalled(store, name, batch), scratch_table(batch.select(FILE).distinct()))
         store.upsert(name, expression.sample_totals(htseq.SampleFiles(so_far).counts()))
 
     is_counts = F.col("file_name").endswith(htseq.SUFFIX)
     return follow(lines.where(is_counts).drop("arrived_at"), store, name, update, every)
 
 
-def follow_differential_expression(
-    lines: DataFrame, store: Store, every: str | None = None
-) -> StreamingQuery:
+def follow_differential_expression(lines: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep ``differential_expression`` current for the cohorts of per-sample count files.
 
-    One new sample changes every p-value of its cohort, so each batch tests the cohorts that it
-    touches again and replaces their rows.
+    The table ``gene_moments`` holds a few sums per gene. A batch parses only the files that it extends, labels,
+    relabels or supersedes: it takes back what they had added to the sums and adds what they hold now. One new
+    sample changes every p-value of its cohort, so the cohorts that it touches are then tested again from the sums.
     """
     name = "differential_expression"
 
-    def update(batch: DataFrame) -> None:
-        so_far = _lines_so_far(store, name, batch, ["dataset_id"])
-        genes = diffexp.compare_groups(diffexp.read_cohorts(so_far, {"htseq": PROTOCOLS["htseq"]}))
-        results = genes.select("dataset_id", "gene_id", "log2fc", "pvalue", "padj", "direction")
-        store.upsert(name, results, cleared=batch.select("dataset_id").distinct())
+    def update(batch: DataFrame, number: int) -> None:
+        batch = batch.withColumn("batch_no", F.lit(number).cast("long"))
+        journal, extended = concurrently(
+            store.spark,
+            lambda: _journalled(store, f"{name}/lines", batch),
+            lambda: scratch_table(batch.selectExpr(*FILE, "batch_no AS revision").distinct()),
+        )
+        revisions = _journalled(store, f"{name}/files", _with_samples(extended, journal))
+        samples = scratch_table(_samples_after_and_before(revisions, number))
+        datasets = extended.select("dataset_id").distinct()
+        sums = _updated_moments(store, datasets, journal, samples, number)
+        sizes = diffexp.group_sizes(samples.where("sign = 1"), ["dataset_id"])
+        store.upsert(name, moments.compare_groups(sums, sizes), cleared=datasets)
 
     file_name = F.col("file_name")
     relevant = file_name.endswith(htseq.SUFFIX) | file_name.endswith(series.SUFFIX)
     return follow(lines.where(relevant).drop("arrived_at"), store, name, update, every)
 
 
-def _lines_so_far(store: Store, name: str, batch: DataFrame, unit: list[str]) -> DataFrame:
-    """Add a batch to the stream's journal, and return all journalled lines of the units it touches.
+def _with_samples(files: DataFrame, journal: DataFrame) -> DataFrame:
+    """A row for each file's new ``revision``, and for a series file one more per sample that it now labels."""
+    metadata = files.where(F.col("file_name").endswith(series.SUFFIX))
+    described = labels.label_samples(series.samples_by_file(_of_files(journal, metadata)))
+    labelled = described.selectExpr(*FILE, "place", "accession", f"{_PROTOCOL.label_rule} AS label")
+    return scratch_table(stack([labelled.where("label IS NOT NULL").join(metadata, FILE), files]))
+
+
+def _samples_after_and_before(revisions: DataFrame, number: int) -> DataFrame:
+    """The labelled count files with their ``revision``: with ``sign`` 1 after batch ``number``, with -1 before it."""
+    states = revisions.selectExpr("*", "explode(array(1, -1)) AS sign").where(f"revision < {number} + int(sign = 1)")
+    sample = ["sign", "dataset_id", "accession"]
+    counted = first_per_key(
+        states.where(F.col("file_name").endswith(htseq.SUFFIX)).withColumn("accession", htseq.sample_name()),
+        sample,
+        [F.desc("file_name"), F.desc("revision")],
+    )
+    labelled = (
+        states.selectExpr("*", "rank() OVER (PARTITION BY sign, dataset_id, file_name ORDER BY revision DESC) AS age")
+        .where("age = 1 AND label IS NOT NULL")
+        .groupBy(sample)
+        .agg(F.expr("min_by(label, struct(file_name, place)) AS label"))
+    )
+    return counted.drop("label").join(labelled, sample).select(*FILE, "revision", "label", "sign")
+
+
+def _updated_moments(
+    store: Store, datasets: DataFrame, journal: DataFrame, samples: DataFrame, number: int
+) -> DataFrame:
+    """The stored moments of the datasets after a batch. Its number is stored with them, so it counts once."""
+    name = "gene_moments"
 
-    The readers ignore repeated lines, so a batch that is journalled twice does no harm. The journal has a
+    def stored() -> DataFrame:
+        return only_listed(store.read(name), datasets, "dataset_id")
+
+    before = [stored()] if store.has(name) else []
+    if not before or before[0].where(F.col("batch_no") == number).isEmpty():
+        balance = samples.groupBy(*FILE, "revision", "label").agg(F.expr("int(sum(sign)) AS sign"))
+        changed = _of_files(journal, scratch_table(balance.where("sign != 0"))).where("batch_no <= revision")
+        counts = scratch_table(htseq.SampleFiles(changed).counts("sign", "label"))
+        sums = moments.merged(stack([moments.gene_moments(counts, _PROTOCOL.min_level), *before]))
+        store.upsert(name, sums.withColumn("batch_no", F.lit(number).cast("long")))
+    return stored()
+
+
+def _journalled(store: Store, name: str, rows: DataFrame) -> DataFrame:
+    """Add rows to a journal, and return all that it holds of their datasets.
+
+    The readers ignore repeated rows, so a batch that is journalled twice does no harm. The journal has a
     folder per dataset, and the folders of other datasets are neither listed nor read.
     """
     journal = f"{store.output}/journals/{name}"
     # A digest is a safe folder name whatever the id; a large dataset is still written by many tasks.
-    filed = batch.withColumn("dataset", F.md5(F.coalesce("dataset_id", F.lit(""))))
+    filed = rows.withColumn("dataset", F.md5(F.coalesce("dataset_id", F.lit(""))))
+    by_file = filed.hint("rebalance", "dataset").sortWithinPartitions("dataset", "file_name")
     touched, _ = concurrently(
         store.spark,
         lambda: filed.select("dataset").distinct().collect(),
-        lambda: filed.hint("rebalance", "dataset").write.mode("append").partitionBy("dataset").parquet(journal),
+        lambda: by_file.write.mode("append").partitionBy("dataset").parquet(journal),
     )
-    folders = [f"{journal}/dataset={row.dataset}" for row in touched]
-    lines = store.spark.read.schema(batch.schema).parquet(*folders)
-    return lines if unit == ["dataset_id"] else lookup(lines, batch.select(unit).distinct(), unit, "left_semi")
+    return store.spark.read.schema(rows.schema).parquet(*(f"{journal}/dataset={row.dataset}" for row in touched))
+
+
+def _of_files(journal: DataFrame, files: DataFrame) -> DataFrame:
+    """The lines of these files, with the files' other columns. The journal is sorted, so the scan skips the rest."""
+    return lookup(only_listed(journal, files, "file_name"), files, FILE, "inner")

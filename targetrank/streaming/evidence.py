@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from targetrank.functions.formulas import named
 from targetrank.operators.features import EXPRESSION
 from targetrank.operators.uploads import latest_bindings
-from targetrank.runtime import materialize
 from targetrank.schemas import TARGET_SCOPE
 from targetrank.store import Store
 from targetrank.streaming.feeds import follow
@@ -30,14 +29,14 @@ def follow_expression_features(evidence: DataFrame, store: Store, every: str | N
     }
     name = "expression_features"
     changed = rows.groupBy(TARGET_SCOPE).agg(*named(formulas))
-    return follow(changed, store, name, lambda batch: store.upsert(name, materialize(batch)), every)
+    return follow(changed, store, name, lambda batch, _number: store.upsert(name, batch), every)
 
 
 def follow_binding_features(sheet_rows: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Upsert uploads into ``binding_features``; a record never replaces one with a higher ``row_id``."""
     name = "binding_features"
 
-    def upsert(batch: DataFrame) -> None:
+    def upsert(batch: DataFrame, _number: int) -> None:
         latest = latest_bindings(batch)
         if store.has(name):
             stored = store.read(name).selectExpr("binding_id AS stored_id", "row_id AS stored_row")

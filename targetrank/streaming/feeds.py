@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from targetrank.runtime import scratch_scope
+from targetrank.runtime import own_session, scratch_scope
 from targetrank.schemas import TABLES
 from targetrank.store import Store
 
@@ -32,30 +32,26 @@ def read_feed(
     The stream gets a session of its own, with ``STATE_SETTINGS`` unless ``spark`` has others. Its state
     is cut into ``state_partitions``, by default the number of shuffle partitions, for all its life.
     """
-    session = spark.newSession()
     partitions = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
-    for name, value in (STATE_SETTINGS | spark.conf.getAll | partitions).items():
-        if name.startswith("spark.sql.") and session.conf.get(name, None) != value:
-            session.conf.set(name, value)
-    reader = session.readStream.schema(TABLES[table])
+    reader = own_session(spark, STATE_SETTINGS, partitions).readStream.schema(TABLES[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
 
 
 def follow(
-    changes: DataFrame, store: Store, name: str, apply: Callable[[DataFrame], None], every: str | None
+    changes: DataFrame, store: Store, name: str, apply: Callable[[DataFrame, int], None], every: str | None
 ) -> StreamingQuery:
-    """Start to ``apply`` each batch of ``changes``: at intervals, or until all that is there is done.
+    """Start to ``apply`` each numbered batch of ``changes``: at intervals, or until all that is there is done.
 
     Progress and state are kept under ``streams/<name>`` in the store's output. After a stop Spark
     delivers the unfinished batch again, so applying a batch twice must change nothing. A batch
     leaves nothing behind in the scratch space.
     """
 
-    def process(batch: DataFrame, _batch_id: int) -> None:
+    def process(batch: DataFrame, number: int) -> None:
         with scratch_scope(store.spark):
-            apply(batch)
+            apply(batch, number)
 
     return (
         changes.writeStream.outputMode("update")

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -69,6 +70,27 @@ def as_records(rows: DataFrame | Sequence[Record]) -> list[dict]:
     return [row.asDict() for row in rows.collect()] if isinstance(rows, DataFrame) else list(rows)
 
 
+def rows_of(table: DataFrame) -> list[tuple]:
+    """All rows, in an order that copes with nulls."""
+    return sorted(map(tuple, table.collect()), key=repr)
+
+
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that afterwards holds the physical plan of every query that the block ran."""
+    store, bus = spark._jsparkSession.sharedState().statusStore(), spark._jsc.sc().listenerBus()
+
+    def last_number() -> int:
+        bus.waitUntilEmpty()
+        return store.executionsList().last().executionId()
+
+    spark.range(1).count()
+    before, plans = last_number(), []
+    yield plans
+    found = map(store.execution, range(before + 1, last_number() + 1))
+    plans += [execution.get().physicalPlanDescription() or "" for execution in found if execution.isDefined()]
+
+
 def exported(store: Store, name: str) -> list[dict]:
     """The latest CSV export of that name, with all values as text."""
     reader = store.spark.read.options(header=True, multiLine=True, **CSV_DIALECT)

@@ -4,17 +4,20 @@ import csv
 import gzip
 import io
 import json
+import re
 import tarfile
 from collections import defaultdict
 from pathlib import Path
 
 import pytest
+from pyspark.sql.datasource import EqualTo
 
 from targetrank.errors import InvalidInput
-from targetrank.plans import cohorts, cohorts_sql, deliveries, features, features_sql, uploads, uploads_sql
+from targetrank.plans import cohorts, cohorts_sql, deliveries, features, features_sql, ingest, uploads, uploads_sql
+from targetrank.sources import cohort_files
 from targetrank.sources.files import read_curation
 from targetrank.store import Store
-from tests.support import as_records, assert_same_rows, exported, query, read_table
+from tests.support import as_records, assert_same_rows, executed_plans, exported, query, read_table, sheet
 
 
 def add_member(archive: tarfile.TarFile, name: str, content: bytes) -> None:
@@ -71,6 +74,54 @@ def test_unreadable_members_are_skipped_and_reported(spark, tmp_path, output):
     assert sorted(row["file_name"] for row in reported) == ["S2_x.counts.txt.gz", "page.tar"]
 
 
+@pytest.fixture
+def two_cohorts(tmp_path) -> Path:
+    """Two cohorts, each a matrix and its metadata in an archive."""
+    files = {
+        "m.csv.gz": "gene,a,b,c\nGé,1,2,3\nH,3,2,1",
+        "series_matrix.txt.gz": "!Sample_geo_accession\ta\tb\tc\n!Sample_characteristics_ch1"
+        + "".join(f"\tfibrosis stage: {stage}" for stage in (0, 2, 3)),
+    }
+    for dataset in "AB":
+        (tmp_path / "files" / dataset).mkdir(parents=True)
+        with tarfile.open(tmp_path / "files" / dataset / "all.tar", "w") as archive:
+            for name, text in files.items():
+                add_member(archive, name, gzip.compress(text.encode("latin-1")))
+    return tmp_path / "files"
+
+
+def test_a_manifest_of_one_cohort_opens_no_other_cohorts_files(spark, source, two_cohorts, monkeypatch):
+    folder = source(sheet_rows=sheet("manifest", "dataset_id,count_format", "A,csv"))
+    with executed_plans(spark) as plans:
+        (entry,) = ingest.ingest_manifest(spark, folder, files=str(two_cohorts)).collect()
+    assert (entry.dataset_id, entry.status, entry.n_genes_ingested) == ("A", "ingested", 2)
+    (scan,) = [plan for plan in plans if "BatchScan cohort_files" in plan]
+    assert not re.search(r"dataset_id#\d+ = A", scan), "Spark, and not the source, applies the filter"
+
+    listed, entries = [], cohort_files._entries
+    monkeypatch.setattr(cohort_files, "_entries", lambda path: listed.append(Path(path).name) or entries(path))
+    reader = cohort_files.CohortFiles({"path": str(two_cohorts)}).reader(None)
+    assert not list(reader.pushFilters([EqualTo(("dataset_id",), "A")]))
+    assert {stream.dataset_id for task in reader.partitions() for stream in task.value} == {"A"}
+    assert listed == ["files", "A"]
+
+
+@pytest.mark.parametrize(
+    "condition, n_files, n_lines",
+    [
+        ("dataset_id = 'A'", 2, 5),
+        ("dataset_id NOT IN ('B', 'C') AND file_name LIKE '%.csv.gz'", 1, 3),
+        ("dataset_id < 'B' AND file_name NOT LIKE 'series%' AND line LIKE 'Gé%'", 1, 1),
+        ("dataset_id LIKE '%Z%'", 1, 0),
+    ],
+)
+def test_the_data_source_gives_a_task_only_to_the_files_that_pass(spark, two_cohorts, condition, n_files, n_lines):
+    rows = cohort_files.load(spark, str(two_cohorts)).where(condition)
+    with executed_plans(spark) as plans:
+        assert len([row for row in rows.collect() if row.line is not None]) == n_lines
+    assert rows.rdd.getNumPartitions() == n_files and "cohort_files" in plans[0]
+
+
 def test_uploads_with_uneven_columns_read_like_the_table(spark, tiny, tmp_path):
     files = defaultdict(list)
     for row in sorted(read_table(tiny, "sheet_rows"), key=lambda row: row["row_id"]):

@@ -128,7 +128,8 @@ def test_publishing_stores_the_full_record_and_again_changes_only_the_stamp(spar
     assert_same_rows(second.drop("scored_date"), as_records(first.drop("scored_date")))
     (stamp,) = {row.scored_date for row in second.where("score_id != 'older'").collect()}
     assert stamp > record.scored_date
-    assert len({path.rpartition("/")[0] for path in second.inputFiles()}) == 1
+    untouched = set(first.inputFiles()) & set(second.inputFiles())
+    assert [row.score_id for row in spark.read.parquet(*untouched).collect()] == ["older"]
 
 
 def test_an_audit_tells_new_rescored_and_stale_apart_and_writes_nothing(spark, source, output):

@@ -5,12 +5,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from targetrank import store as store_module
 from targetrank.errors import InvalidInput
 from targetrank.schemas import constant_table
 from targetrank.sinks import merge
 from targetrank.store import Store
-from tests.support import exported
+from tests.support import exported, rows_of
 
 TABLE = "differential_expression"
 
@@ -20,15 +19,11 @@ def rows(spark):
     return lambda *values: constant_table(spark, values, "dataset_id string, n int")
 
 
-def contents(table):
-    return sorted(map(tuple, table.collect()), key=repr)
-
-
 def test_the_output_overlays_the_source(spark, source, output):
     store = Store(spark, source(ncrna_master=[{"ncrna_id": "old"}]), output)
     assert store.read("ncrna_master").first().ncrna_id == "old"
     store.replace("ncrna_master", constant_table(spark, [["new"]], "ncrna_id string"))
-    assert contents(store.read("ncrna_master").select("ncrna_id", "symbol")) == [("new", None)]
+    assert rows_of(store.read("ncrna_master").select("ncrna_id", "symbol")) == [("new", None)]
     assert store.read_as_stored("ncrna_master").columns == ["ncrna_id"]
     assert Store(spark, store.source).read("ncrna_master").first().ncrna_id == "old"
 
@@ -40,24 +35,21 @@ def test_only_an_optional_table_may_be_absent(spark, tmp_path):
         store.read("clinical_links")
 
 
-def test_a_patch_holds_only_what_changed_and_can_clear_a_part(spark, rows, output):
+def test_a_change_holds_only_what_changed_and_can_clear_a_part(spark, rows, output):
     store = Store(spark, None, output)
     store.upsert(TABLE, rows(("a", 1), ("a", 1), ("b", 2), ("c", 3), (None, 4), ("", 5)))
     store.upsert(TABLE, rows(("b", 6), (None, 7)), cleared=rows(("b", 0), ("c", 0)))
     expected = [("", 5), ("a", 1), ("a", 1), ("b", 6), (None, 7)]
-    assert contents(Store(spark, None, output).read(TABLE)) == expected
-    patch = spark.read.parquet(f"{output}/tables/{TABLE}/v000002-patch")
-    assert patch.where("dataset_id = 'a'").isEmpty()
+    assert rows_of(Store(spark, None, output).read(TABLE)) == expected
+    assert spark.read.parquet(f"{output}/tables/{TABLE}/v000002").where("dataset_id = 'a'").isEmpty()
 
 
-def test_patches_are_folded_into_a_whole_version(spark, rows, output, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PATCHES", 2)
+def test_patch_folders_are_refused_rather_than_passed_over(spark, rows, output):
     store = Store(spark, None, output)
-    for n in range(4):
-        store.upsert(TABLE, rows(("same", n), (f"only {n}", n)))
-    folders = sorted(path.name for path in Path(output, "tables", TABLE).iterdir())
-    assert folders == ["v000001", "v000002-patch", "v000003-patch", "v000004"]
-    assert contents(store.read(TABLE)) == [*((f"only {n}", n) for n in range(4)), ("same", 3)]
+    store.upsert(TABLE, rows(("a", 1)))
+    Path(output, "tables", TABLE, "v000002-patch").mkdir()
+    with pytest.raises(InvalidInput, match="patch folders"):
+        store.read(TABLE)
 
 
 def test_a_failed_write_leaves_the_old_table(spark, rows, output):
@@ -66,28 +58,28 @@ def test_a_failed_write_leaves_the_old_table(spark, rows, output):
     failing = spark.range(4, numPartitions=4).selectExpr("'a' AS dataset_id", "int(1 / (id - 3)) AS n")
     with pytest.raises(PySparkException):
         store.upsert(TABLE, failing)
-    assert contents(store.read(TABLE)) == [("a", 1)]
+    assert rows_of(store.read(TABLE)) == [("a", 1)]
     store.upsert(TABLE, rows(("a", 2)))
-    assert contents(store.read(TABLE)) == [("a", 2)]
+    assert rows_of(store.read(TABLE)) == [("a", 2)]
 
 
 def test_upsert_replaces_whole_rows_and_widens_the_table(spark, rows):
     new = constant_table(spark, [("a", "x"), ("c", "y")], "dataset_id string, note string")
     merged = merge.upsert(rows(("a", 1), ("b", 2)), new, ["dataset_id"])
-    assert contents(merged) == [("a", None, "x"), ("b", 2, None), ("c", None, "y")]
+    assert rows_of(merged) == [("a", None, "x"), ("b", 2, None), ("c", None, "y")]
 
 
 def test_update_columns_keeps_the_other_columns(spark, rows):
     old = constant_table(spark, [("a", 1, "x"), ("b", 2, "y")], "dataset_id string, n int, note string")
     new = rows(("a", None), ("c", 3))
     updated = [("a", None, "x"), ("b", 2, "y")]
-    assert contents(merge.update_columns(old, new, ["dataset_id"], insert=False)) == updated
-    assert contents(merge.update_columns(old, new, ["dataset_id"])) == [*updated, ("c", 3, None)]
+    assert rows_of(merge.update_columns(old, new, ["dataset_id"], insert=False)) == updated
+    assert rows_of(merge.update_columns(old, new, ["dataset_id"])) == [*updated, ("c", 3, None)]
 
 
 def test_insert_missing_keeps_the_rows_and_columns_of_the_table(spark, rows):
     new = constant_table(spark, [("a", "x"), ("c", "y")], "dataset_id string, note string")
-    assert contents(merge.insert_missing(rows(("a", 1)), new, ["dataset_id"])) == [("a", 1), ("c", None)]
+    assert rows_of(merge.insert_missing(rows(("a", 1)), new, ["dataset_id"])) == [("a", 1), ("c", None)]
 
 
 def test_csv_exports_keep_quotes_padding_line_breaks_and_lists(spark, output):

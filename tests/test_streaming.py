@@ -27,6 +27,7 @@ STREAMS = {
     ),
     "binding_features": (evidence.follow_binding_features, "sheet_rows", uploads_sql.LATEST_BINDINGS),
 }
+STEADY_FILES = ["A_1.counts.txt.gz", "D_1.counts.txt.gz"]
 
 
 class StopsAfterWriting(Store):
@@ -97,3 +98,30 @@ def test_results_that_held_only_for_an_earlier_state_are_gone(spark, source, tmp
             read_feed(spark, "cohort_lines", str(feed)), store
         ).awaitTermination()
         assert store.read("differential_expression").count() == n_genes
+
+
+def test_a_batch_parses_only_its_files_and_takes_back_what_no_longer_holds(spark, source, tmp_path, output):
+    def counts(name, first_line, **genes):
+        lines = file_lines("X", f"{name}.counts.txt.gz", *(f"{gene}\t{count}" for gene, count in genes.items()))
+        return [line | {"line_no": line["line_no"] + first_line} for line in lines]
+
+    metadata = series_file("X", geo_accession="ABCDE", characteristics_ch1=["nash"] * 3 + ["control"] * 2)
+    steady = [*counts("A_1", 0, G=10, H=30, SAME=40), *counts("D_1", 0, G=25, H=15, SAME=40)]
+    first = [*steady, *metadata, *counts("B_1", 0, G=7, H=-1, SAME=1), *counts("C_1", 0, G=1, GONE=9)]
+    second = [*counts("B_1", 10, H=13, SAME=20), *counts("C_2", 0, G=3, H=2, SAME=5), *counts("E_1", 0, H=4, SAME=4)]
+    third = [metadata[0] | {"line_no": 9, "line": "!Sample_geo_accession\tA\tB\tE\tD\tC"}]
+    store, feed, so_far = Store(spark, None, output), tmp_path / "feed", []
+    feed.mkdir()
+    for number, lines in enumerate([first, second, third]):
+        pq.write_table(pq.read_table(f"{source(cohort_lines=lines)}/cohort_lines.parquet"), feed / f"{number}.parquet")
+        cohorts.follow_differential_expression(read_feed(spark, "cohort_lines", str(feed)), store).awaitTermination()
+        so_far += lines
+        # The files that no later batch touches are taken out of the journal, so that parsing them again would show.
+        for path in Path(output).glob("journals/*/lines/*/*.parquet"):
+            journalled = pq.read_table(path, partitioning=None, filters=[("file_name", "not in", STEADY_FILES)])
+            pq.write_table(journalled, path)
+            path.with_name(f".{path.name}.crc").unlink(missing_ok=True)
+        if number:
+            expected = query(source(cohort_lines=so_far), ingest_sql.HTSEQ_TESTS)
+            assert_same_rows(store.read("differential_expression"), expected)
+    assert store.read("differential_expression").where("gene_id = 'SAME'").first()[2:4] == (0, 1)
