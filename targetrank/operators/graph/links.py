@@ -6,34 +6,27 @@ apart:
 
 * Pairs are listed only around the other, ordinary neighbours, in tiles where there are many.
 * Every vertex carries the set of its hubs, from which a pair's shared hubs follow.
-* A pair that shares only hubs scores by the two sets and neighbour counts alone. Targets are
-  grouped by those, the few best partners are found once per group, and every partner left out is
-  beaten by enough others, so nothing is approximated.
-
-The work around a hub therefore grows with the distinct hub sets of its neighbours, not with their number.
+* Of the pairs that share only hubs, each target's best few are searched for by prefix filtering and score bounds
+  (:mod:`targetrank.operators.graph.similarity`). Every partner left out is beaten by enough others, so nothing
+  is approximated.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from targetrank.functions.formulas import half_up, named
+from targetrank.functions.formulas import named
+from targetrank.operators.graph.similarity import HUB_SHARE, PROFILE, best_by_hubs, best_first, with_measures
 from targetrank.operators.graph.structure import Graph, neighbours
 from targetrank.operators.joins import lookup, stack, tiled_join
-from targetrank.operators.ordering import first_per_key, number_rows, top_per_key
-from targetrank.runtime import concurrently, materialize, scratch_table
+from targetrank.operators.ordering import first_per_key, top_per_key
+from targetrank.runtime import materialize, scratch_table
 
 MEASURES = ["jaccard", "adamic_adar", "shared_nodes", "link_score"]
 
 _PAIR = ["target", "partner"]
 _END_FACTS = ["target_hubs", "target_size", "partner_hubs", "partner_size"]
-_PROFILE = ["target_hubs", "target_size", "needed"]
-_HUB_SHARE = {
-    "n_hubs": "size(array_intersect(target_hubs.number, partner_hubs.number))",
-    "hub_sum": """aggregate(target_hubs, 0D,
-        (total, own) -> total + if(array_contains(partner_hubs.number, own.number), own.weight, 0D))""",
-}
 
 
 def best_partners(
@@ -60,12 +53,12 @@ def best_partners(
     pairs = tiled_join(targets, _as_end(ordinary, "partner", "neighbour"), ["neighbour"])
     if not hubs.isEmpty():
         pairs = stack([pairs, _hub_contenders(_as_end(ends, "target"), _as_end(ends, "partner"), known, k)])
-    facts = {name: f"max({formula})" for name, formula in _HUB_SHARE.items()}
+    facts = {name: f"max({formula})" for name, formula in HUB_SHARE.items()}
     facts |= {name: f"max({name})" for name in ("target_size", "partner_size")}
     shares = {"n_ordinary": "count(weight)", "ordinary_sum": "coalesce(sum(weight), 0)"}
     candidates = pairs.groupBy(_PAIR).agg(*named(facts | shares)).join(known, _PAIR, "left_anti")
-    scored = _score(candidates).select(*_PAIR, *MEASURES)
-    return top_per_key(scored, ["target"], _best_first("partner"), k)
+    scored = with_measures(candidates).select(*_PAIR, *MEASURES)
+    return top_per_key(scored, ["target"], best_first("partner"), k)
 
 
 def predict_gene_links(graph: Graph, k: int = 5, hub_pairs: int | None = None) -> DataFrame:
@@ -86,7 +79,7 @@ def predict_disease_links(graph: Graph, k: int = 5, hub_pairs: int | None = None
     diseases = graph.vertices.where("node_type = 'Disease'").selectExpr("id AS partner")
     edges = graph.edges.selectExpr("src AS target", "dst AS partner")
     known = lookup(edges, diseases, ["partner"], "left_semi").distinct()
-    order = _best_first(*_PAIR)
+    order = best_first(*_PAIR)
     best = best_partners(graph, "Disease", known, k, hub_pairs).drop("position")
     best = materialize(best.orderBy(order).limit(k))
     if best.where("link_score > 0").count() < k:
@@ -101,10 +94,6 @@ def predict_disease_links(graph: Graph, k: int = 5, hub_pairs: int | None = None
     )
 
 
-def _best_first(*ties: str) -> list[Column | str]:
-    return [F.desc("link_score"), *ties]
-
-
 def _as_end(rows: DataFrame, end: str, *columns: str) -> DataFrame:
     """The rows of the ``target`` or the ``partner`` end, with id, hubs and size named after it."""
     own = rows.where(F.col("is_target") == (end == "target"))
@@ -126,62 +115,18 @@ def _arms(graph: Graph, partner_type: str) -> DataFrame:
     return scratch_table(lookup(lookup(ties, ends, ["id"], "inner"), middles, ["neighbour"], "inner"))
 
 
-def _score(pairs: DataFrame) -> DataFrame:
-    """Add ``MEASURES`` to pairs that carry both ends' sizes and what they share in hubs and otherwise."""
-    measures = {
-        "shared_nodes": "n_ordinary + n_hubs",
-        "overlap": "shared_nodes / (target_size + partner_size - shared_nodes)",
-        "rarity": "hub_sum + ordinary_sum",
-        "jaccard": half_up("overlap", 4),
-        "adamic_adar": half_up("rarity", 4),
-        "link_score": half_up("(overlap + rarity) / 2", 4),
-    }
-    return pairs.select("*", *named(measures)).drop("overlap", "rarity")
-
-
 def _hub_contenders(targets: DataFrame, partners: DataFrame, known: DataFrame, k: int) -> DataFrame:
     """For each target, partners that include its ``k`` best candidates by shared hubs alone."""
     partners = partners.where("size(partner_hubs) > 0")
     # A target needs ``k`` partners, and one more for each that may turn out to be known already.
     excluded = lookup(known, partners, ["partner"], "left_semi").groupBy("target").count()
-    targets, twins = concurrently(
-        targets.sparkSession,
-        lambda: scratch_table(
-            targets.where("size(target_hubs) > 0")
-            .join(excluded, "target", "left")
-            .selectExpr("target", "target_hubs", "target_size", f"{k} + coalesce(count, 0) AS needed")
-        ),
-        # Partners with the same hubs and size score alike, so their ids alone order them.
-        lambda: scratch_table(
-            number_rows(partners, ["partner_hubs", "partner_size"], ["partner"], "twin")
-        ),
-    )
-    profiles = targets.select(_PROFILE).distinct()
-
-    def best(pairs: DataFrame, place: Column, *ties: str) -> DataFrame:
-        scored = _score(pairs.select("*", *named(_HUB_SHARE | {"n_ordinary": "0", "ordinary_sum": "0D"})))
-        window = Window.partitionBy(_PROFILE).orderBy(_best_first(*ties))
-        return scored.withColumn("place", place.over(window)).where("place <= needed")
-
-    # Among partners with the same hubs, the one with the fewest neighbours scores best.
-    classes = twins.groupBy("partner_hubs").agg(F.expr("min(partner_size) AS partner_size"))
-    meetings = tiled_join(
-        profiles.select("target_hubs").distinct().withColumn("hub", F.explode("target_hubs.number")),
-        classes.withColumn("hub", F.explode("partner_hubs.number")),
-        ["hub"],
+    targets = scratch_table(
+        targets.where("size(target_hubs) > 0")
+        .join(excluded, "target", "left")
+        .selectExpr("target", "target_hubs", "target_size", f"{k} + coalesce(count, 0) AS needed")
     )
-    # Two sets meet at each hub that they share; keep only the meeting at the lowest.
-    overlapping = meetings.where("hub = array_min(array_intersect(target_hubs.number, partner_hubs.number))")
-    promising = best(tiled_join(profiles, materialize(overlapping), ["target_hubs"]), F.rank())
-    most_needed = profiles.agg(F.max("needed")).scalar()
-    members = lookup(
-        promising.select(*_PROFILE, "partner_hubs"),
-        twins.where(F.col("twin") <= most_needed),
-        ["partner_hubs"],
-        "inner",
-    ).where("twin <= needed")
-    chosen = best(members, F.row_number(), "partner")
-    return lookup(targets, chosen, _PROFILE, "inner").select(*_PAIR, *_END_FACTS)
+    chosen = best_by_hubs(targets.select(PROFILE).distinct(), partners)
+    return lookup(targets, chosen, PROFILE, "inner").select(*_PAIR, *_END_FACTS)
 
 
 def _first_open_pairs(graph: Graph, partners: DataFrame, known: DataFrame, k: int) -> DataFrame:
