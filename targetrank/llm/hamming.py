@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from targetrank.functions.formulas import named
-from targetrank.llm.corpus import constant_array
 
 BITS = 64
 BLOCK_BITS = 16
@@ -25,11 +24,9 @@ def with_fingerprint(windows: DataFrame) -> DataFrame:
     A bit is set if it is set in most of them. All 64 counts are kept side by side, one number per binary
     digit, and added up by carry-save adders. A short window is filled up with votes that cancel out.
     """
-    formulas = {
-        f"_vote{place}": f"coalesce(if({place} < window, get(hashes, start + {place}), NULL), {-(place % 2)}L)"
-        for place in range(MAX_WINDOW)
-    }
-    digits = list(formulas)
+    # The JVM compiles no method of over 8,000 bytes, and this shares one with the join that follows. Keep it lean.
+    votes = {f"_vote{place}": f"coalesce(get(_own, {place}), {-(place % 2)}L)" for place in range(MAX_WINDOW)}
+    formulas, digits = {"_own": "slice(hashes, start + 1, window)"} | votes, list(votes)
     while len(digits) > 1:
         carries = []
         while len(digits) > 1:
@@ -43,7 +40,7 @@ def with_fingerprint(windows: DataFrame) -> DataFrame:
 
 
 def within_radius(windows: DataFrame, indexed: DataFrame, radius: int) -> DataFrame:
-    """Pair each ``(window, fingerprint)`` row once with every ``other`` indexed one of its size that is near.
+    """Pair each distinct ``(window, fingerprint)`` row with every ``other`` indexed one of its size that is near.
 
     This is multi-index hashing (Norouzi, Punjani and Fleet, 2012). The blocks' allowances, each plus one, add
     up to more than the radius, so two fingerprints within it stay within the allowance in some block.
@@ -61,24 +58,19 @@ def within_radius(windows: DataFrame, indexed: DataFrame, radius: int) -> DataFr
         for places in combinations(range(BLOCK_BITS), count)
     ]
 
-    def bits(word: str, block: object) -> str:
-        return f"(shiftright({word}, {block} * {BLOCK_BITS}) & {2**BLOCK_BITS - 1})"
-
     def keyed(rows: DataFrame, probes: list[int]) -> DataFrame:
-        value = f"probe ^ {bits('fingerprint', f'shiftright(probe, {BLOCK_BITS})')}"
-        probed = rows.withColumn("probe", F.explode(constant_array(probes, "int")))
-        return probed.withColumn("key", F.expr(f"window * {BLOCKS << BLOCK_BITS} + ({value})"))
+        block = f"shiftright(fingerprint, shiftright(probe, {BLOCK_BITS}) * {BLOCK_BITS}) & {2**BLOCK_BITS - 1}"
+        probed = rows.withColumn("probe", F.expr(f"explode(array({', '.join(map(str, probes))}))"))
+        return probed.withColumn("key", F.expr(f"window * {BLOCKS << BLOCK_BITS} + (probe ^ ({block}))"))
 
     indexed = indexed.select("window", "fingerprint").distinct()
     room = MAX_BROADCAST_KEYS / max(1, indexed.count())
     listed, probed = (exact, around) if len(exact) <= room < len(around) else (around, exact)
     index = keyed(indexed, listed).selectExpr("key", "fingerprint AS other")
-    difference = "fingerprint ^ other"
-    close = [f"bit_count({bits(difference, block)}) <= {most}" for block, most in enumerate(allowances)]
     return (
         keyed(windows, probed)
         .join(index.hint("broadcast" if len(listed) <= room else "merge"), "key")
-        .where(f"bit_count({difference}) <= {radius}")
-        .where(f"shiftright(probe, {BLOCK_BITS}) + 1 = array_position(array({', '.join(close)}), true)")
+        .where(f"bit_count(fingerprint ^ other) <= {radius}")
         .select(*windows.columns, "other")
+        .distinct()
     )
