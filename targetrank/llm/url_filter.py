@@ -7,6 +7,7 @@ inverted index matches them.
 
 from __future__ import annotations
 
+import math
 import string
 from collections.abc import Mapping
 
@@ -16,12 +17,13 @@ from pyspark.sql import functions as F
 
 from targetrank.errors import InvalidInput
 from targetrank.llm.corpus import one_per_id, plain_words, staged
-from targetrank.operators.joins import broadcast_if_small, lookup
+from targetrank.operators.joins import broadcast_if_small, lookup, stack
 from targetrank.runtime import parallelism
 
 # Host, path and query of a URL.
 URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
-CHUNK_TOKENS = 3
+# FP-growth lists all 2^n subsets of n tokens that are frequent together, so n is kept to this.
+MAX_SHARED_TOKENS = 12
 
 
 def listed_rules(spark: SparkSession, verdicts: Mapping[str, str]) -> DataFrame:
@@ -71,14 +73,16 @@ def mine_rules(
     min_support: float = 0.001,
     min_count: int = 5,
     min_confidence: float = 0.9,
-    rule_tokens: int = 4,
+    rule_tokens: int | None = None,
 ) -> DataFrame:
-    """All smallest sets of up to ``rule_tokens`` tokens that predict a block, from the rows ``(url, blocked)``.
+    """All smallest sets of tokens that predict a block, from the rows ``(url, blocked)``.
 
-    A rule must fit ``min_support`` of the rows and ``min_count`` rows as blocked. Returns ``tokens``
-    (rarest first), ``support`` (in rows) and ``confidence``. Every token of every URL takes part, however
-    long the URL. Null labels are ignored, a null URL has no tokens, and repeated rows count each time.
+    A rule must fit ``min_support`` of the rows and ``min_count`` rows as blocked, and may have any length
+    unless ``rule_tokens`` limits it. Returns ``tokens`` (rarest first), ``support`` (in rows) and ``confidence``.
+    Every token of every URL takes part, however long the URL. Null labels are ignored, a null URL has no
+    tokens, and repeated rows count each time.
     """
+    rule_tokens = math.inf if rule_tokens is None else rule_tokens
     if rule_tokens < 1:
         raise InvalidInput("a rule needs at least one token")
     baskets = staged(
@@ -89,7 +93,7 @@ def mine_rules(
     needed = max(min_count, min_support * baskets.count(), 1)
     is_frequent, is_confident = F.col("support") >= needed, F.col("confidence") >= min_confidence
     occurrences = baskets.withColumn("token", F.explode("basket")).drop("basket")
-    frequent = staged(_tally(occurrences, "token", F.bit_xor(F.xxhash64("row")).alias("row_set")).where(is_frequent))
+    frequent = staged(_tally(occurrences, ["token"], F.expr("bit_xor(xxhash64(row)) AS row_set")).where(is_frequent))
     alone = frequent.where(is_confident).select(F.array("token").alias("tokens"), "support", "confidence")
 
     # A smallest rule holds neither a token that is a rule alone nor two that occur in just the same rows.
@@ -107,60 +111,86 @@ def mine_rules(
         .where("size(basket) > 1")
     )
     proposed = staged(
-        _frequent_sets(reduced.where("support > 0"), needed, rule_tokens)
+        _frequent_sets(reduced, needed, min_confidence, rule_tokens)
         .select("items", F.explode("items").alias("token"))
         .join(items, "token")
         .groupBy("items")
         .agg(F.sort_array(F.collect_list(F.struct("rarity", "token")))["token"].alias("tokens"))
         .select("tokens")
     )
-    fitting = _matching(_tally(reduced, "basket"), proposed)
-    confirmed = staged(_tally(fitting, "tokens").where(is_frequent & is_confident))
-    implied = _matching(confirmed.selectExpr("tokens AS basket"), confirmed).where("size(tokens) < size(basket)")
-    smallest = confirmed.join(implied.selectExpr("basket AS tokens"), "tokens", "left_anti")
+    fitting = _matching(_tally(reduced, ["basket"]), proposed)
+    confirmed = staged(_tally(fitting, ["tokens"]).where(is_frequent & is_confident))
+    implied = (
+        confirmed.withColumn("choice", F.expr("explode(sequence(1L, shiftleft(1L, size(tokens)) - 2))"))
+        .withColumn("part", F.expr("filter(tokens, (token, at) -> getbit(choice, at) = 1)"))
+        .join(confirmed.selectExpr("tokens AS part"), "part", "left_semi")
+    )
+    smallest = confirmed.join(implied, "tokens", "left_anti")
     return staged(alone.unionByName(_for_all_twins(smallest, twins)))
 
 
-def _tally(rows: DataFrame, key: str, *more: Column) -> DataFrame:
+def _tally(rows: DataFrame, key: list[str], *more: Column) -> DataFrame:
     counted = rows.groupBy(key).agg(F.sum("support").alias("support"), F.sum("rows").alias("rows"), *more)
     return counted.withColumn("confidence", F.col("support") / F.col("rows"))
 
 
-def _frequent_sets(baskets: DataFrame, needed: float, rule_tokens: int) -> DataFrame:
-    """Sets of 2 to ``rule_tokens`` ``items``, among them all that ``needed`` of the baskets hold.
+def _frequent_sets(baskets: DataFrame, needed: float, min_confidence: float, rule_tokens: float) -> DataFrame:
+    """Sets of two or more ``items`` that ``needed`` blocked baskets hold, among them all the smallest rules.
 
-    FP-growth would list all 2^n subsets of a basket. So a basket is cut into chunks, and each choice of
-    ``rule_tokens`` chunks is a transaction; a short basket is just one. Any set of that many tokens lies in
-    at least one of them, so its count may be too high, but never too low.
+    Each blocked URL is one transaction. Where so many are long that FP-growth might list exponentially many
+    sets, the baskets are first divided into the conditional ones of each next token, as FP-growth itself would
+    divide them. There the labels can prune what FP-growth cannot: a token that already completes a rule with
+    the ``prefix``, or that every row with the prefix has.
     """
-    chunks = f"greatest(int(ceil(size(basket) / {CHUNK_TOKENS})), {rule_tokens})"
-    chosen = baskets.selectExpr("basket", "-1 AS chunk", "array() AS items")
-    for left in range(rule_tokens, 0, -1):
-        chosen = chosen.withColumn("chunk", F.expr(f"explode(sequence(chunk + 1, {chunks} - {left}))"))
-        chunk = F.slice("basket", F.col("chunk") * CHUNK_TOKENS + 1, CHUNK_TOKENS)
-        chosen = chosen.withColumn("items", F.concat("items", chunk))
-    transactions = staged(chosen.select("items"))
+    baskets = baskets.withColumn("prefix", F.lit(""))
+    is_frequent, is_confident = F.col("support") >= needed, F.col("confidence") >= min_confidence
+    short, completed = [], []
+    while len(short) + 2 <= rule_tokens:
+        # Each division multiplies the prefixes, so each of them may have fewer subsets.
+        is_long = F.size("basket") > MAX_SHARED_TOKENS // (len(short) + 1)
+        crowded = staged(_tally(baskets.where(is_long), ["prefix"]).where(is_frequent))
+        short.append(baskets.join(crowded, "prefix", "left_anti"))
+        if crowded.isEmpty():
+            break
+        conditional = (
+            baskets.join(crowded, "prefix", "left_semi")
+            .repartition(parallelism(baskets.sparkSession), "prefix", "row")
+            .select("*", F.posexplode("basket"))
+            .withColumn("prefix", F.expr("prefix || col || ' '"))
+        )
+        later = conditional.withColumn("token", F.expr("explode(slice(basket, pos + 2, size(basket)))")).drop("basket")
+        extended = staged(_tally(later, ["prefix", "token"]).where(is_frequent))
+        completed.append(extended.where(is_confident).selectExpr("array(prefix || token) AS items"))
+        telling = extended.join(conditional.groupBy("prefix").count(), "prefix").where("rows < count")
+        baskets = staged(
+            later.join(telling.where(~is_confident), ["prefix", "token"], "left_semi")
+            .groupBy("prefix", "row", "support", "rows")
+            .agg(F.sort_array(F.collect_list("token")).alias("basket"))
+            .where("size(basket) > 1")
+        )
+    blocked = stack([baskets.limit(0), *short]).where("support > 0")
+    transactions = staged(blocked.selectExpr("transform(basket, token -> prefix || token) AS items"))
     miner = FPGrowth(
         minSupport=min(1.0, (needed - 0.5) / max(1, transactions.count())),
         numPartitions=parallelism(baskets.sparkSession),
     )
-    return miner.fit(transactions).freqItemsets.where(F.size("items").between(2, rule_tokens))
+    mined = miner.fit(transactions).freqItemsets.where("size(items) > 1")
+    sets = stack([mined, *completed]).selectExpr("array_distinct(split(array_join(items, ' '), ' ')) AS items")
+    return sets.where(F.size("items") <= rule_tokens)
 
 
 def _for_all_twins(rules: DataFrame, twins: DataFrame) -> DataFrame:
-    """Each rule once for every choice among the ``twins`` of its ``tokens``."""
-
-    def extended(choices: Column, options: Column) -> Column:
-        return F.flatten(F.transform(choices, lambda head: F.transform(options, lambda t: F.array_append(head, t))))
-
-    places = rules.select("tokens", "support", "confidence", F.posexplode("tokens").alias("place", "token"))
-    nothing = F.array(F.array()).cast("array<array<string>>")
-    return (
-        lookup(places, twins.select("token", "twins"), ["token"], "inner")
-        .groupBy("tokens", "support", "confidence")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "twins")))["twins"].alias("options"))
-        .select(F.explode(F.aggregate("options", nothing, extended)).alias("tokens"), "support", "confidence")
-    )
+    """Each rule once for every choice among the ``twins`` of its ``tokens``, made one place at a time."""
+    rules = staged(rules.select("tokens", "support", "confidence"))
+    others = twins.where("size(twins) > 1").select("token", "twins")
+    for place in range(rules.agg(F.max(F.size("tokens"))).first()[0] or 0):
+        chosen = f"transform(tokens, (own, at) -> if(at = {place}, coalesce(twin, own), own)) AS tokens"
+        rules = (
+            lookup(rules.withColumn("token", F.get("tokens", place)), others, ["token"])
+            .withColumn("twin", F.explode_outer("twins"))
+            .selectExpr(chosen, "support", "confidence")
+        )
+    return rules
 
 
 def _matching(baskets: DataFrame, rules: DataFrame) -> DataFrame:

@@ -2,7 +2,10 @@
 
 import zlib
 
+import pytest
+
 import corpus_pipeline
+from targetrank.errors import InvalidInput
 from tests.llm.support import documents, prose, table
 
 ITEM = prose(900, 30)
@@ -45,6 +48,17 @@ def test_each_stage_drops_its_own_cases_and_a_second_run_resumes(spark, tmp_path
         assert zlib.crc32(sequences[piece.sequence_id][4 * piece.offset :][: 4 * piece.length]) == piece.ids_crc32
 
 
-def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
-    source = write_tables(spark, tmp_path, documents(spark, {}).limit(0), [])
-    assert corpus_pipeline.run(spark, source).collect() == []
+def test_an_empty_corpus_passes_through_all_stages_and_its_output_serves_no_other(spark, tmp_path, output):
+    source = write_tables(spark, tmp_path / "empty", documents(spark, {}).limit(0), [])
+    assert corpus_pipeline.run(spark, source, output).collect() == []
+    other = write_tables(spark, tmp_path / "other", documents(spark, {1: "text"}), [])
+    with pytest.raises(InvalidInput, match="another input"):
+        corpus_pipeline.run(spark, other, output)
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[1:])
+def test_a_later_stage_copes_with_null_and_repeated_ids_itself(spark, tmp_path, name, stage):
+    docs = documents(spark, {1: prose(1, 20), 2: None, 3: prose(3, 20)})
+    kept = stage(spark, docs, write_tables(spark, tmp_path, docs, []))
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 2, 3]
+    assert name == "packing" or kept.columns == docs.columns
