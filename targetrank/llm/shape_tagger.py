@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from targetrank.llm.batches import bounds_of, find_words, owners, pack, unpack
+from targetrank.llm.batches import find_words, owners, pack, unpack
 from targetrank.llm.chains import Chains
 from targetrank.llm.optimising import minimise
 

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from targetrank.llm.batches import as_lists, as_records, bounds_of, owners, pack, text_chunks, unpack
+from targetrank.llm.batches import as_lists, as_records, owners, pack, text_chunks, unpack
 from targetrank.llm.corpus import staged, valid_texts
 from targetrank.llm.tokenizing import ID_TYPE, MAX_REMEMBERED_WORDS, Encoder, PieceEncoder, with_leading_space
 from targetrank.operators.joins import broadcast_if_small

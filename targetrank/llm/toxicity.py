@@ -171,8 +171,8 @@ def _counterfactual_products(
 
 def _solve(design: list[tuple], labels: list[bool], penalty: list[tuple], size: int) -> np.ndarray:
     """Minimise the logistic loss plus w'Pw / 2. Both matrices are lists of (row, column, value)."""
-    design, penalty = (np.array(cells, [("row", int), ("column", int), ("value", float)]) for cells in (design, penalty))
-    targets = np.array(labels, float)
+    cell = [("row", int), ("column", int), ("value", float)]
+    design, penalty, targets = np.array(design, cell), np.array(penalty, cell), np.array(labels, float)
 
     def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
         logits = np.bincount(design["row"], design["value"] * weights[design["column"]], len(targets))

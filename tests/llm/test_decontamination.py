@@ -106,7 +106,7 @@ def test_a_long_text_that_quotes_many_items_gives_them_all(spark):
 
 def test_a_fingerprint_is_the_majority_of_its_window(spark):
     hashes = [random.Random(seed).getrandbits(64) - 2**63 for seed in range(40)]
-    windows = table(spark, [(hashes, 3, size) for size in range(1, 32, 2)], "hashes array<bigint>, start int, window int")
+    windows = table(spark, [(hashes, 3, n) for n in range(1, 32, 2)], "hashes array<bigint>, start int, window int")
     for start, size, fingerprint in with_fingerprint(windows).collect():
         votes = [sum(value >> bit & 1 for value in hashes[start : start + size]) for bit in range(64)]
         assert fingerprint % 2**64 == sum(2**bit for bit, count in enumerate(votes) if 2 * count > size)

@@ -52,9 +52,7 @@ def placed_tokens(text):
 
 def brute_force(texts):
     placed = {doc_id: placed_tokens(text) for doc_id, text in texts.items()}
-    links = {
-        doc_id: [(x, y) for x, x0, x1 in a for y, y0, y1 in b if x0 < y1 and y0 < x1] for doc_id, (a, b) in placed.items()
-    }
+    links = {i: [(x, y) for x, x0, x1 in a for y, y0, y1 in b if x0 < y1 and y0 < x1] for i, (a, b) in placed.items()}
     counts, highest = Counter(pair for found in links.values() for pair in set(found)), Counter()
     for (x, _), count in counts.items():
         highest[x] = max(highest[x], count)

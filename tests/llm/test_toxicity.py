@@ -48,7 +48,8 @@ def test_the_weights_minimise_the_loss_as_a_plain_loop_states_it(spark):
         return re.findall(r"\w+", text.lower())
 
     def features(words):
-        forms = (form for word in set(words) for form in [f"{word}$", *(word[:n] for n in range(3, 8) if n <= len(word))])
+        forms = [f"{word}$" for word in set(words)]
+        forms += [word[:n] for word in set(words) for n in range(3, 8) if n <= len(word)]
         return Counter({term: math.log2(1 + count) for term, count in Counter(forms).items()})
 
     weights = model.weights | {"<length>": model.length_weight, "<bias>": model.bias}
