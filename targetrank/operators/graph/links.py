@@ -24,6 +24,8 @@ from targetrank.operators.ordering import first_per_key, top_per_key
 from targetrank.runtime import materialize, scratch_table
 
 MEASURES = ["jaccard", "adamic_adar", "shared_nodes", "link_score"]
+# No vertex then lists more than 250 pairs per neighbour, so the listed pairs grow only as the edges do.
+MAX_LISTED_PAIRS = 250_000
 
 _PAIR = ["target", "partner"]
 _END_FACTS = ["target_hubs", "target_size", "partner_hubs", "partner_size"]
@@ -36,13 +38,13 @@ def best_partners(
 
     ``known`` holds the (``target``, ``partner``) pairs that are no candidates. A neighbour
     is a hub if it alone joins more than ``hub_pairs`` pairs; by default, more pairs than targets and
-    partners have neighbours in all, which fewer vertices than the root of that number can do.
+    partners have neighbours in all, or than ``MAX_LISTED_PAIRS``.
     """
     arms = _arms(graph, partner_type)
     hubs = scratch_table(
         arms.groupBy("neighbour", "weight")
         .agg(F.expr("double(count_if(is_target)) * count_if(NOT is_target) AS pairs"))
-        .where(F.col("pairs") > (arms.count() if hub_pairs is None else hub_pairs))
+        .where(F.col("pairs") > (min(arms.count(), MAX_LISTED_PAIRS) if hub_pairs is None else hub_pairs))
         .selectExpr("neighbour", "struct(weight, monotonically_increasing_id() AS number) AS hub")
     )
     arms = lookup(arms, hubs, ["neighbour"])

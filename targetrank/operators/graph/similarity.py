@@ -60,17 +60,20 @@ def best_by_hubs(profiles: DataFrame, partners: DataFrame) -> DataFrame:
     most_needed = profiles.agg(F.max("needed")).first()[0] or 1
     # Partners with the same hubs and size score alike, so their ids alone order them.
     partners = top_per_key(partners, PARTNER[1:], ["partner"], most_needed)
-    members = stack(
-        [
-            profiles.selectExpr(*PROFILE, "true AS is_target", "target_size AS size", "reverse(target_hubs) AS rest"),
-            partners.selectExpr(*PARTNER, "false AS is_target", "partner_size AS size", "reverse(partner_hubs) AS rest"),
-        ]
-    ).selectExpr("*", "CAST(array() AS array<bigint>) AS prefix", "0D AS gained")
+    start = {
+        "is_target": "needed IS NOT NULL",
+        "size": "coalesce(target_size, partner_size)",
+        "rest": "reverse(coalesce(target_hubs, partner_hubs))",
+        "prefix": "CAST(array() AS array<bigint>)",
+        "gained": "0D",
+    }
+    members = stack([profiles.select(PROFILE), partners.select(PARTNER)]).select("*", *named(start))
     found, fewest_pairs, cheapest, spent = members.limit(0), math.inf, members, 0
     while spent < fewest_pairs:
         members = scratch_table(_with_longer_prefixes(members))
         groups = scratch_table(_groups(members))
-        small, large = (lookup(members, groups.where(kind), ["prefix"], "left_semi") for kind in ("listed", "NOT listed"))
+        small = lookup(members, groups.where("listed"), ["prefix"], "left_semi")
+        large = lookup(members, groups.where("NOT listed"), ["prefix"], "left_semi")
         candidates = [found, lookup(*_sides(small), ["prefix"], "inner")]
         if not (n_pairs := groups.where("NOT listed").agg(F.sum("pairs")).first()[0]):
             return _best(candidates, most_needed)

@@ -13,7 +13,7 @@ from targetrank.operators.joins import lookup, only_listed
 from targetrank.operators.registration import EVIDENCE_COLUMNS
 from targetrank.plans import ingest, scoring
 from targetrank.runtime import concurrently, scratch_table
-from targetrank.schemas import SCOPE, TABLES, TARGET_SCOPE, conform, constant_table
+from targetrank.schemas import SCOPE, TARGET_SCOPE, conform, constant_table
 from targetrank.store import Store
 
 
@@ -36,7 +36,7 @@ def withdraw_cohorts(
     """
     store = Store(spark, source, output)
     evidence, before = (store.read(name, optional=True) for name in ("expression_evidence", "prior_scores"))
-    new_rows = conform(spark.read.parquet(replacement) if replacement else spark.range(0), TABLES["expression_evidence"])
+    new_rows = conform(spark.read.parquet(replacement) if replacement else spark.range(0), evidence.schema)
     if datasets or replacement:
         named_ones = constant_table(spark, [[name] for name in datasets], "dataset_id string")
         chosen = scratch_table(named_ones.union(new_rows.select("dataset_id")).distinct())

@@ -172,8 +172,10 @@ class Table:
         }
 
     def _part(self) -> str:
+        """The formula of a row's partition, as the path of its folder."""
         names = self._partition_names().items()
-        return " || '/' || ".join(f"'{name}=' || coalesce({value}, '{_NULL_PARTITION}')" for name, value in names) or "''"
+        steps = [f"'{name}=' || coalesce({value}, '{_NULL_PARTITION}')" for name, value in names]
+        return " || '/' || ".join(steps) or "''"
 
     def _parts_of(self, rows: DataFrame) -> set[str]:
         """One name per partition folder, as Spark's own listing of the table holds them."""

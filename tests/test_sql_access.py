@@ -14,13 +14,13 @@ from targetrank.store import Store
 from tests.support import executed_plans, rows_of, sheet
 
 # Attempts at injection, made up for these tests.
-HOSTILE = ["O'Neil", "' OR '1'='1", "\\' OR true --", 'a"b', "x'; DROP TABLE ncrna_master; --", ":id", "${env:HOME}", "\\"]
+HOSTILE = ["O'Neil", "' OR '1'='1", "\\' OR true --", 'a"b', "x'; DROP VIEW t; --", ":id", "${env:HOME}", "\\"]
 
 
 def test_parameter_values_are_only_ever_data(spark, source):
     store = Store(spark, source(ncrna_master=[{"ncrna_id": text} for text in [*HOSTILE, "other"]]))
     values = {f"id{number}": text for number, text in enumerate(HOSTILE)}
-    query = " UNION ALL ".join(f"SELECT '{name}', ncrna_id FROM ncrna_master WHERE ncrna_id = :{name}" for name in values)
+    query = " UNION ALL ".join(f"SELECT '{n}', ncrna_id FROM ncrna_master WHERE ncrna_id = :{n}" for n in values)
     assert rows_of(store.sql(query, values)) == list(values.items())
 
 

@@ -143,5 +143,6 @@ def test_random_upserts_equal_a_dictionary_while_the_buckets_multiply(spark, out
 def test_compaction_lays_a_delivered_table_out_for_good(spark, source, output):
     folder = source(expression_evidence=[{"dataset_id": name} for name in "aab"])
     assert not Store(spark, folder, output).is_laid_out("expression_evidence")
-    assert rows_of(querying.compact_tables(spark, folder, output)) == [("expression_evidence", 3, 2), ("prior_scores", 0, 0)]
+    sizes = querying.compact_tables(spark, folder, output)
+    assert rows_of(sizes) == [("expression_evidence", 3, 2), ("prior_scores", 0, 0)]
     assert Store(spark, folder, output).is_laid_out("expression_evidence")

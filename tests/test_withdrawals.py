@@ -73,7 +73,7 @@ def test_replacing_a_dataset_rescores_the_scopes_that_lose_or_gain_rows_once(spa
 def test_clinical_links_are_replaced_per_cohort_and_other_links_stay(spark, source, output):
     counts = {"A": ["G\t1", "H\t3"], "B": ["G\t3", "H\t1"], "C": ["H\t5"], "D": ["G\t9"]}
     lines = [line for sample, rows in counts.items() for line in file_lines("X", f"{sample}_1.counts.txt.gz", *rows)]
-    lines += series_file("X", geo_accession="ABCD", characteristics_ch1=["Stage: 1", "stage: 4", "stage: 0", "stage: ?"])
+    lines += series_file("X", geo_accession="ABCD", characteristics_ch1=["Stage: 1", "stage: 4", "stage:0", "stage:?"])
     folder = source(
         cohort_lines=[*lines, *file_lines("Y", "m.csv.gz", "gene,a", "G,1")],
         sheet_rows=sheet("symbol_map", "ensembl_id,symbol", "G,S", "G,S", "H,UNKNOWN"),
