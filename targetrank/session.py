@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # List the partitions of a table in a few tasks, and not in one each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Let the many stages of a job reuse each other's compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -111,10 +111,10 @@ class Table:
         if (before := self.contents()) is None:
             self.replace(rows)
             return
-        stored = self.scan(before)
-        rows = stack([stored.limit(0), rows])
-        if whole or not set(stored.dtypes) <= set(rows.dtypes):
-            self.replace(merge.upsert(stored, rows, self._key, cleared))
+        no_rows = self.scan(before, parts=())
+        rows = stack([no_rows, rows])
+        if whole or not set(no_rows.dtypes) <= set(rows.dtypes):
+            self.replace(merge.upsert(self.scan(before), rows, self._key, cleared))
         else:
             self._upsert_parts(before, rows, (rows.limit(0) if cleared is None else cleared).select(self._key))
 

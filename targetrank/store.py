@@ -86,8 +86,8 @@ class Store:
         """A table with the columns that its files really have."""
         return self._read(name, None)
 
-    def create_views(self) -> None:
-        """Make every table, as it stands now, a temporary view of its name in this store's session.
+    def create_views(self, names: Sequence[str] | None = None) -> None:
+        """Make these tables, by default all, temporary views in this store's session, as they stand now.
 
         A view has the table's declared columns and any that jobs have added. An absent table has no rows.
         """
@@ -99,7 +99,7 @@ class Store:
                 rows = self.read(name, optional=True)
             rows.createOrReplaceTempView(f"`{name}`")
 
-        concurrently(self.spark, *[partial(create, name) for name in self.names()])
+        concurrently(self.spark, *[partial(create, name) for name in (self.names() if names is None else names)])
 
     def sql(self, query: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
         """The result of a Spark SQL query on the tables, with ``parameters`` for its ``:name`` markers.
@@ -108,7 +108,9 @@ class Store:
         that is no query, and so might change files, is refused.
         """
         session, values = own_session(self.spark, overrides=SQL_SETTINGS), dict(parameters or {})
-        Store(session, self.source, self.output).create_views()
+        # A view lists its table's files, so only the tables that might be meant get one.
+        mentions = " ".join([query, *map(str, values.values())]).lower()
+        Store(session, self.source, self.output).create_views([n for n in self.names() if n.lower() in mentions])
         try:
             session.sql(f"DESCRIBE QUERY {query}", values)
         except ParseException as problem:
