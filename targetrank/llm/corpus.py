@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pickle
 import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,6 +89,16 @@ def staged(
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def kept_on_workers(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object together with its code. A worker keeps it, and its state, from task to task."""
+
+    class WithCode:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(WithCode())
+
+
 def plain_words(text: Column | str) -> Column:
     """The lower-cased runs of letters and digits."""
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}\p{M}]+"), "")

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from targetrank.errors import InvalidInput
 from targetrank.llm.batches import text_chunks
-from targetrank.llm.corpus import one_per_id, staged
+from targetrank.llm.corpus import kept_on_workers, one_per_id, staged
 from targetrank.llm.tokenizing import ID_TYPE, Encoder
 
 # Each distinct word of a chunk costs a lookup, so tokenizing takes larger chunks than other steps.
@@ -55,9 +55,7 @@ def cut_examples(
     """
     if min(limits) < 1:
         raise InvalidInput(f"every limit must be positive: {limits}")
-    # A worker keeps a broadcast from task to task, and with it the words that the encoder remembers.
-    context = examples.sparkSession.sparkContext
-    encoder = context.broadcast(Encoder(Path(tokenizer_file).read_text("utf-8"), escape_special))
+    encoder = kept_on_workers(examples.sparkSession, Encoder(Path(tokenizer_file).read_text("utf-8"), escape_special))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, CHUNK_BYTES):

@@ -10,7 +10,6 @@ token of A, which takes a logarithmic number of array operations however long a
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 from pathlib import Path
 from typing import NamedTuple
 
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from targetrank.llm.batches import as_lists, as_records, owners, pack, text_chunks, unpack
-from targetrank.llm.corpus import staged, valid_texts
+from targetrank.llm.corpus import kept_on_workers, staged, valid_texts
 from targetrank.llm.tokenizing import ID_TYPE, MAX_REMEMBERED_WORDS, Encoder, PieceEncoder, with_leading_space
 from targetrank.operators.joins import broadcast_if_small
 
@@ -49,17 +48,16 @@ def align_tokens(documents: DataFrame, byte_level_file: str, sentencepiece_file:
     are left out, a repeated id counts once, and other columns are ignored.
     """
     words = MAX_REMEMBERED_WORDS // 2
-    # A worker keeps a broadcast from task to task, and with it the words that the encoders remember.
-    encoders = documents.sparkSession.sparkContext.broadcast(
-        (
-            Encoder(Path(byte_level_file).read_text("utf-8"), escape_special=True, max_words=words),
-            PieceEncoder(Path(sentencepiece_file).read_bytes(), max_words=words),
-        )
-    )
+    a = Encoder(Path(byte_level_file).read_text("utf-8"), escape_special=True, max_words=words)
+    b = PieceEncoder(Path(sentencepiece_file).read_bytes(), max_words=words)
+    encoders = kept_on_workers(documents.sparkSession, (a, b))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids = range(max(len(encoder.spellings) for encoder in encoders.value))
+        numerals = pa.array([f"{number}{separator}" for number in ids for separator in _SEPARATORS])
         for chunk in text_chunks(batches):
-            yield pa.record_batch({"doc_id": chunk["doc_id"], **_aligned(*_tokenized(chunk["text"], *encoders.value))})
+            aligned = _aligned(*_tokenized(chunk["text"], *encoders.value), numerals)
+            yield pa.record_batch({"doc_id": chunk["doc_id"], **aligned})
 
     return valid_texts(documents).mapInArrow(align, _ALIGNED)
 
@@ -125,17 +123,16 @@ def _tokenized(texts: pa.Array, a: Encoder, b: PieceEncoder) -> list[_Tokens]:
     return sides if is_exact.all() else _tokenized(pc.if_else(is_exact, texts, ""), a, b)
 
 
-def _aligned(a: _Tokens, b: _Tokens) -> dict[str, pa.Array | np.ndarray]:
+def _aligned(a: _Tokens, b: _Tokens, numerals: pa.Array) -> dict[str, pa.Array | np.ndarray]:
     (a_groups, b_groups), (in_b, in_a) = (np.split(both, [len(a.ids)]) for both in label_groups(a.ends, b.ends))
-    a_closes, b_closes = (np.diff(groups, append=-1) != 0 for groups in (a_groups, b_groups))
-    group_bounds = np.searchsorted(np.flatnonzero(a_closes), a.bounds)
+    group_bounds = np.searchsorted(np.flatnonzero(_is_last(a_groups)), a.bounds)
 
     def numbered_per_text(groups: np.ndarray, side: _Tokens) -> pa.Array:
         return as_lists((groups - group_bounds[:-1].repeat(np.diff(side.bounds))).astype(np.int32), side.bounds)
 
     # A link ends where one of its two tokens does, so it is that token and its partner.
     rows = (owners(a.bounds) * a.vocabulary + a.ids) * b.vocabulary
-    inner = np.flatnonzero(~b_closes)
+    inner = np.flatnonzero(~_is_last(b_groups))
     keys, occurrences = np.unique(np.append(rows + b.ids[in_b], rows[in_a[inner]] + b.ids[inner]), return_counts=True)
     texts, a_ids, b_ids = np.array(np.unravel_index(keys, (len(a.bounds), a.vocabulary, b.vocabulary)), np.int32)
     links = as_records(a_id=a_ids, b_id=b_ids, occurrences=occurrences.astype(np.int32))
@@ -145,25 +142,23 @@ def _aligned(a: _Tokens, b: _Tokens) -> dict[str, pa.Array | np.ndarray]:
         "a_groups": numbered_per_text(a_groups, a),
         "b_groups": numbered_per_text(b_groups, b),
         "n_groups": np.diff(group_bounds),
-        "groups": _written(a, b, a_groups, b_groups, a_closes, b_closes),
+        "groups": _written(a, b, a_groups, b_groups, numerals),
         "links": as_lists(links, np.searchsorted(texts, np.arange(len(a.bounds)))),
     }
 
 
-def _written(
-    a: _Tokens, b: _Tokens, a_groups: np.ndarray, b_groups: np.ndarray, a_closes: np.ndarray, b_closes: np.ndarray
-) -> pa.Array:
+def _written(a: _Tokens, b: _Tokens, a_groups: np.ndarray, b_groups: np.ndarray, numerals: pa.Array) -> pa.Array:
     """Each text's groups as text. A token's place is its own number plus the other side's tokens before it."""
+    a_closes, b_closes = _is_last(a_groups), _is_last(b_groups)
     after_b = 2 * b_closes
     after_b[b.bounds[b.bounds > 0] - 1] = 3
     entries = np.empty(len(a.ids) + len(b.ids), np.int64)
     a_before, b_before = np.flatnonzero(a_closes) + 1, np.append(0, np.flatnonzero(b_closes) + 1)
     entries[np.arange(len(a.ids)) + b_before[a_groups]] = len(_SEPARATORS) * a.ids + a_closes
     entries[np.arange(len(b.ids)) + a_before[b_groups]] = len(_SEPARATORS) * b.ids + after_b
-    written, offsets = unpack(_numerals(max(a.vocabulary, b.vocabulary)).take(entries), np.uint8)
+    written, offsets = unpack(numerals.take(entries), np.uint8)
     return pack(written, offsets[a.bounds + b.bounds]).view(pa.string())
 
 
-@cache
-def _numerals(vocabulary: int) -> pa.Array:
-    return pa.array([f"{number}{separator}" for number in range(vocabulary) for separator in _SEPARATORS])
+def _is_last(groups: np.ndarray) -> np.ndarray:
+    return np.diff(groups, append=-1) != 0
