@@ -7,6 +7,10 @@
 
 Filters on ``dataset_id`` and ``file_name`` are pushed down. The folder of a cohort that they exclude is not
 even listed, and an excluded file or archive member is not opened.
+
+Load the folder anew for each query and each branch of a query. Spark 4.1 keeps the files that it last planned for
+a loaded DataFrame, so a second use of that DataFrame can return the rows of the first one's filter.
+:func:`targetrank.sources.files.read_cohort_folder` unpacks once and gives lines that may be used freely.
 """
 
 from __future__ import annotations
@@ -69,10 +73,7 @@ class CohortFiles(DataSource):
 
 
 def register(spark: SparkSession) -> None:
-    """Make the format known to a session, and let Spark hand filters to it.
-
-    Spark keeps the files that it planned for a loaded DataFrame, so load the folder anew for each query.
-    """
+    """Make the format known to a session, and let Spark hand filters to it."""
     spark.conf.set("spark.sql.python.filterPushdown.enabled", True)
     spark.dataSource.register(CohortFiles)
 
