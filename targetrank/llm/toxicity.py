@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import zlib
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -56,14 +56,17 @@ class ToxicityModel(NamedTuple):
             shelves[zlib.crc32(term.encode()) % len(shelves)][term] = weight
         weights = F.from_json(F.lit(json.dumps(shelves)), "array<map<string, double>>")
 
-        def evidence(terms: Column) -> Column:
-            def add(total: Column, term: Column) -> Column:
-                return total + weights[F.crc32(term) % len(shelves)][term] * _strength(terms, term)
+        def weight_of(term: Column) -> Column:
+            return weights[F.crc32(term) % len(shelves)][term]
 
-            return F.aggregate(F.array_distinct(terms), F.lit(0.0), add)
+        def evidence(terms: Column) -> Column:
+            return F.aggregate(
+                F.array_distinct(terms), F.lit(0.0), lambda total, t: total + weight_of(t) * _strength(terms, t)
+            )
 
         def logit(words: Column) -> Column:
-            return self.bias + self.length_weight * _length(words) + let(_terms(words, self.weights), evidence)
+            known = _terms(words, lambda term: weight_of(term).isNotNull())
+            return self.bias + self.length_weight * _length(words) + let(known, evidence)
 
         return 1 / (1 + F.exp(-let(plain_words(F.coalesce(text, F.lit(""))), logit)))
 
@@ -99,46 +102,51 @@ def fit_toxicity(
     chosen = sample_rows(known.join(rows.select("doc_id"), "doc_id", "left_semi"), max_rows)
     cores = documents.sparkSession.sparkContext.defaultParallelism
     sample = staged(rows.join(chosen, "doc_id").repartition(cores))
-    vocabulary = _telling_terms(sample, min_evidence)
-    column_of = {term: column for column, term in enumerate(vocabulary)}
-
-    words = sample.select("doc_id", "toxic", plain_words("text").alias("words"))
-    strengths = let(
-        _terms(F.col("words"), vocabulary),
-        lambda terms: F.transform(F.array_distinct(terms), lambda term: F.struct(term, _strength(terms, term))),
+    occurrences = sample.select(
+        "doc_id", "toxic", F.explode(_terms(plain_words("text"), lambda term: term.isNotNull())).alias("term")
     )
-    examples = sorted(words.select("doc_id", "toxic", _length(F.col("words")), strengths).collect())
-    length_column, bias_column = len(vocabulary), len(vocabulary) + 1
-    design = []
-    for row, (_, _, length, found) in enumerate(examples):
-        design += [(row, length_column, length), (row, bias_column, 1)]
-        design += [(row, column_of[term], strength) for term, strength in found]
-
-    penalty = [*((column, column, ridge) for column in range(bias_column)), (bias_column, bias_column, ridge / 100)]
+    counts = staged(occurrences.groupBy("doc_id", "toxic", "term").count())
+    examples = sample.withColumn("length", _length(plain_words("text"))).drop("text").toArrow().sort_by("doc_id")
+    targets = examples["toxic"].to_numpy().astype(float)
+    telling = _telling_terms(counts, targets.sum() / max(1, len(targets)), min_evidence)
+    cells = counts.join(telling, "term", "left_semi").orderBy("term", "doc_id").toArrow()
+    terms = cells["term"].combine_chunks().dictionary_encode()
+    column_of = {term: column for column, term in enumerate(terms.dictionary.to_pylist())}
+
+    every_row, size = np.arange(len(targets)), len(column_of) + 2
+    design = _Sparse(
+        np.concatenate([np.searchsorted(examples["doc_id"], cells["doc_id"]), every_row, every_row]),
+        np.concatenate([terms.indices, np.repeat([size - 2, size - 1], len(targets))]),
+        np.concatenate([np.log2(1 + cells["count"].to_numpy()), examples["length"], np.ones(len(targets))]),
+    )
+    penalty = [*((column, column, ridge) for column in range(size - 1)), (size - 1, size - 1, ridge / 100)]
     if fairness and identity_terms:
-        for first, second, product in sorted(_counterfactual_products(sample, vocabulary, identity_terms).collect()):
+        for first, second, product in sorted(_counterfactual_products(sample, column_of, identity_terms).collect()):
             penalty.append((column_of[first], column_of[second], 2 * fairness * product))
-    *weights, length_weight, bias = _solve(design, [row.toxic for row in examples], penalty, bias_column + 1).tolist()
-    return ToxicityModel(dict(zip(vocabulary, weights)), length_weight, bias)
+    *weights, length_weight, bias = _solve(design, targets, _Sparse(*map(np.array, zip(*penalty))), size).tolist()
+    return ToxicityModel(dict(zip(column_of, weights)), length_weight, bias)
+
 
+class _Sparse(NamedTuple):
+    """The filled cells of a matrix."""
 
-def _telling_terms(sample: DataFrame, min_evidence: float) -> list[str]:
-    rate = sample.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
-    if not rate or rate == 1:
-        return []
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+    def times(self, vector: np.ndarray, n_rows: int) -> np.ndarray:
+        return np.bincount(self.rows, self.values * vector[self.columns], n_rows)
+
+
+def _telling_terms(counts: DataFrame, rate: float, min_evidence: float) -> DataFrame:
     sides = {"bad": rate, "(total - bad)": 1 - rate}
     evidence = " + ".join(f"if({n} = 0, 0, 2 * {n} * ln({n} / (total * {share}D)))" for n, share in sides.items())
-    telling = (
-        sample.select("toxic", F.explode(F.array_distinct(_terms(plain_words("text")))).alias("term"))
-        .groupBy("term")
-        .agg(F.count_if("toxic").alias("bad"), F.count("*").alias("total"))
-        .where(F.abs(F.expr(evidence)) >= min_evidence)
-    )
-    return sorted(row.term for row in telling.collect())
+    tallies = counts.groupBy("term").agg(F.count_if("toxic").alias("bad"), F.count("*").alias("total"))
+    return tallies.where(F.abs(F.expr(evidence)) >= min_evidence)
 
 
 def _counterfactual_products(
-    sample: DataFrame, vocabulary: list[str], identity_terms: Sequence[Sequence[str]]
+    sample: DataFrame, vocabulary: Iterable[str], identity_terms: Sequence[Sequence[str]]
 ) -> DataFrame:
     """The matrix M for which w'Mw is the sum over mentions of the mean squared change of the logit."""
     swaps = {term: [*group, NEUTRAL_TERM] for group in identity_terms for term in group}
@@ -157,9 +165,9 @@ def _counterfactual_products(
         .select(plain_words("sentence").alias("words"))
         .withColumn("mention", F.explode(F.array_distinct(F.filter("words", lambda w: w.isin(list(swaps))))))
         .withColumn("options", F.array_remove(F.split(options[F.col("mention")], ","), F.col("mention")))
-        .withColumn("before", _terms(F.col("words"), vocabulary))
+        .withColumn("before", _terms(F.col("words"), lambda term: term.isin(vocabulary)))
         .withColumn("replacement", F.explode("options"))
-        .withColumn("after", _terms(swapped, vocabulary))
+        .withColumn("after", _terms(swapped, lambda term: term.isin(vocabulary)))
         .withColumn("changes", F.filter(F.transform(F.array_union(before, after), change), lambda c: c.by != 0))
         .withColumn("first", F.explode_outer("changes"))
         .withColumn("second", F.explode_outer("changes"))
@@ -169,22 +177,19 @@ def _counterfactual_products(
     )
 
 
-def _solve(design: list[tuple], labels: list[bool], penalty: list[tuple], size: int) -> np.ndarray:
-    """Minimise the logistic loss plus w'Pw / 2. Both matrices are lists of (row, column, value)."""
-    cell = [("row", int), ("column", int), ("value", float)]
-    design, penalty, targets = np.array(design, cell), np.array(penalty, cell), np.array(labels, float)
+def _solve(design: _Sparse, targets: np.ndarray, penalty: _Sparse, size: int) -> np.ndarray:
+    """Minimise the logistic loss plus w'Pw / 2."""
+    transposed = _Sparse(design.columns, design.rows, design.values)
 
     def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        logits = np.bincount(design["row"], design["value"] * weights[design["column"]], len(targets))
-        errors = np.exp(-np.logaddexp(0, -logits)) - targets
-        pull = np.bincount(penalty["row"], penalty["value"] * weights[penalty["column"]], size)
+        logits, pull = design.times(weights, len(targets)), penalty.times(weights, size)
         value = (np.logaddexp(0, logits) - targets * logits).sum() + (weights * pull).sum() / 2
-        return value, np.bincount(design["column"], design["value"] * errors[design["row"]], size) + pull
+        return value, transposed.times(np.exp(-np.logaddexp(0, -logits)) - targets, size) + pull
 
     return minimise(loss, size, MAX_STEPS)
 
 
-def _terms(words: Column, vocabulary: Sequence[str] | dict | None = None) -> Column:
+def _terms(words: Column, wanted: Callable[[Column], Column]) -> Column:
     """Each distinct word and its stems; a stem is listed once for every word that has it."""
 
     def stems(distinct: Column, length: int) -> Column:
@@ -194,9 +199,6 @@ def _terms(words: Column, vocabulary: Sequence[str] | dict | None = None) -> Col
         whole = F.transform(distinct, lambda word: F.concat(word, F.lit("$")))
         return F.concat(whole, *(stems(distinct, length) for length in STEM_LENGTHS))
 
-    def wanted(term: Column) -> Column:
-        return term.isNotNull() if vocabulary is None else term.isin(list(vocabulary))
-
     return F.filter(let(F.array_distinct(words), forms), wanted)
 
 
