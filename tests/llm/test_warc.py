@@ -1,10 +1,12 @@
 """WARC archives: round trips, foreign records and damage."""
 
 import base64
+import email
 import gzip
 import hashlib
 import io
 import random
+import zlib
 
 import pytest
 
@@ -27,6 +29,40 @@ def member(block: bytes, length: int | None = None, digest_of: bytes | None = No
     return gzip.compress(head.encode() + block + b"\r\n\r\n")
 
 
+def plain_records(archive: bytes):
+    """The header and block of each gzip member, as the standard library's mail parser reads them."""
+    while archive:
+        inflater = zlib.decompressobj(wbits=31)
+        record, archive = inflater.decompress(archive), inflater.unused_data
+        version, rest = record.split(b"\r\n", 1)
+        head, body = rest.split(b"\r\n\r\n", 1)
+        assert inflater.eof and version == b"WARC/1.1" and body.endswith(b"\r\n\r\n")
+        yield email.message_from_bytes(head), body[:-4]
+
+
+def is_digest_of(field: str, data: bytes) -> bool:
+    algorithm, stated = field.split(":")
+    digest = hashlib.new(algorithm, data).digest()
+    return stated.rstrip("=") in (digest.hex(), base64.b32encode(digest).decode().rstrip("="))
+
+
+def test_another_parser_reads_the_written_records(spark, tmp_path):
+    html = {1: "", 2: "small", 3: "small", 4: "é" * 60 + "\r\n\r\nWARC/1.1\r\n", 6: prose(2, 5000)}
+    html[5] = html[4]
+    rows = [(page_id, f"https://example.org/{page_id}", text) for page_id, text in html.items()]
+    write_warc(table(spark, rows, PAGES), str(tmp_path / "a"))
+    records = [record for path in (tmp_path / "a").glob("*.warc.gz") for record in plain_records(path.read_bytes())]
+    pages = {int(head["WARC-Target-URI"].rsplit("/", 1)[1]): (head, block) for head, block in records}
+    assert len(records) == len(html) and pages.keys() == html.keys()
+    for page_id, (head, block) in pages.items():
+        payload, is_copy = html[page_id].encode(), page_id == 5
+        assert int(head["Content-Length"]) == len(block) and head["WARC-Date"].endswith("Z")
+        assert is_digest_of(head["WARC-Block-Digest"], block) and is_digest_of(head["WARC-Payload-Digest"], payload)
+        assert head["WARC-Type"] == ("revisit" if is_copy else "response")
+        assert head["WARC-Refers-To"] == (pages[4][0]["WARC-Record-ID"] if is_copy else None)
+        assert block.partition(b"\r\n\r\n")[2] == (b"" if is_copy else payload)
+
+
 def test_pages_come_back_whole_from_several_archives(spark, tmp_path):
     tricky = "é" * 50 + "\r\n\r\nWARC/1.1\r\n"
     html = {1: None, 2: "", 3: "x" * 99, 4: "x" * 99, 5: "é" * 50, 6: "é" * 50, 7: prose(1, 300_000)}
