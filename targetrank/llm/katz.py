@@ -5,17 +5,20 @@
 
 Discounts are Good-Turing's, and ``backoff`` is set so that every distribution sums to one. The mass
 freed among the unigrams goes to the unknown word. Counts and weights lie in sharded tables under
-63-bit hashes of the n-grams, with nothing pruned, and no task holds more than one shard of them.
+63-bit hashes of the n-grams, with nothing pruned. A task holds one shard of them, or a bounded number
+of the most frequent entries. Only keys and numbers are shuffled, never the tokens themselves.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,13 +26,13 @@ from targetrank.errors import InvalidInput
 from targetrank.filesystem import qualified
 from targetrank.llm.batches import unpack
 from targetrank.llm.corpus import staged
-from targetrank.llm.shards import PARCELS, ShardedTable, answer_parcels, parcels, sum_parcels, write_shards
-from targetrank.llm.token_blocks import Block, BlockedCorpus, Grams, blocks_in
+from targetrank.llm.shards import PARCELS, Entries, ShardedTable, answer_parcels, shards_for, write_sums
+from targetrank.llm.token_blocks import Block, BlockedCorpus, Grams, blocks_in, read_block
 from targetrank.operators.joins import stack
 from targetrank.runtime import scratch_folder, scratch_scope
 
-TOKENS_PER_SHARD = 1_000_000
-SUMMARY = "shards bigint, n_tokens bigint, n_words bigint, freed double, discounts array<array<double>>"
+BLOCKS_PER_TASK = 8
+SUMMARY = "shards array<bigint>, n_tokens bigint, n_words bigint, freed double, discounts array<array<double>>"
 SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
@@ -37,11 +40,12 @@ class KatzModel(NamedTuple):
     """Where a model's tables are, and the few numbers that do not lie in them.
 
     ``discounts[k - 1][c]`` is the share of its count that a k-gram seen c times keeps; the last
-    entry holds for all larger counts. ``freed`` is the count that the unigrams give up.
+    entry holds for all larger counts. ``freed`` is the count that the unigrams give up, and
+    ``shards[k - 1]`` the number of shards that the distinct k-grams fill.
     """
 
     folder: str
-    shards: int
+    shards: list[int]
     n_tokens: int
     n_words: int
     freed: float
@@ -49,8 +53,10 @@ class KatzModel(NamedTuple):
 
     def table(self, name: str) -> ShardedTable:
         """``counts_k`` for the k-grams, or ``contexts_k`` for what precedes their last token."""
-        columns = ("count",) if name.startswith("counts") else ("total", "backoff")
-        return ShardedTable(f"{self.folder}/{name}", columns)
+        kind, order = name.split("_")
+        if kind == "counts":
+            return ShardedTable(self.folder, name, ("count",), self.shards[int(order) - 1])
+        return ShardedTable(self.folder, name, ("total", "backoff"), self.shards[int(order) - 2])
 
 
 def fit_katz(documents: DataFrame, folder: str, order: int = 2, max_discounted: int = 5) -> KatzModel:
@@ -65,10 +71,11 @@ def fit_katz(documents: DataFrame, folder: str, order: int = 2, max_discounted:
     spark = documents.sparkSession
     with scratch_scope(spark):
         corpus = BlockedCorpus(documents)
-        shards = max(spark.sparkContext.defaultParallelism, corpus.n_tokens // TOKENS_PER_SHARD)
-        model = KatzModel(qualified(spark, folder), shards, corpus.n_tokens, 0, 0.0, [])
+        distinct, in_blocks = zip(*map(corpus.estimate_grams, range(1, order + 1)))
+        model = KatzModel(qualified(spark, folder), list(map(shards_for, distinct)), corpus.n_tokens, 0, 0.0, [])
         for size in range(1, order + 1):
-            tally = _count(corpus, model, size).groupBy(F.least("count", F.lit(max_discounted + 2))).count()
+            counts = _count(corpus, model.table(f"counts_{size}"), in_blocks[size - 1])
+            tally = counts.groupBy(F.least("count", F.lit(max_discounted + 2))).count()
             frequencies = {int(count): grams for count, grams in tally.collect()}
             kept = good_turing(frequencies, max_discounted)
             model = model._replace(discounts=[*model.discounts, kept])
@@ -76,7 +83,7 @@ def fit_katz(documents: DataFrame, folder: str, order: int = 2, max_discounted:
                 freed = sum((1 - share) * count * frequencies.get(count, 0) for count, share in enumerate(kept))
                 model = model._replace(n_words=sum(frequencies.values()), freed=freed)
             else:
-                _normalise(corpus, model, size)
+                _normalise(corpus, model, size, in_blocks[size - 2])
     spark.createDataFrame([model[1:]], SUMMARY).coalesce(1).write.parquet(f"{model.folder}/summary")
     return model
 
@@ -111,9 +118,8 @@ def score_documents(documents: DataFrame, model: KatzModel) -> DataFrame:
     spark = documents.sparkSession
     result = scratch_folder(spark, "scores")
     with scratch_scope(spark):
-        waves = BlockedCorpus(documents).waves()
-        scored = [staged(_with_tables(wave, model, _table_names(order), score, SCORES)) for wave in waves]
-        return staged(stack(scored), result)
+        corpus = BlockedCorpus(documents)
+        return staged(_with_tables(corpus, model, _table_names(order), lambda views: map(score, views), SCORES), result)
 
 
 def good_turing(frequencies: Mapping[int, int], max_discounted: int) -> list[float]:
@@ -160,68 +166,96 @@ class _View(NamedTuple):
         return np.divide(self.kept_share(order, counts) * counts, total, out=unseen, where=counts > 0)
 
 
-def _count(corpus: BlockedCorpus, model: KatzModel, order: int) -> DataFrame:
-    name = f"counts_{order}"
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks_in(batches):
-            keys, index = block.grams(order)
-            yield parcels(block.number, name, model.shards, keys, np.bincount(index).astype(np.float64))
+def _count(corpus: BlockedCorpus, table: ShardedTable, n_sent: int) -> DataFrame:
+    def counts(block: Block) -> Entries:
+        keys, index = _grams_for(block, table.name)
+        return Entries(keys, np.bincount(index).astype(np.float64)[:, None])
 
-    return write_shards(sum_parcels(corpus.blocks.mapInArrow(count, PARCELS), ["count"]), model.table(name))
+    sent = corpus.blocks.mapInArrow(lambda batches: table.partial_sums(map(counts, blocks_in(batches))), PARCELS)
+    return write_sums(sent, table, n_sent)
 
 
-def _normalise(corpus: BlockedCorpus, model: KatzModel, order: int) -> None:
+def _normalise(corpus: BlockedCorpus, model: KatzModel, order: int, n_sent: int) -> None:
     """Store each context's total and backoff weight.
 
     The weight is the mass that the context frees over the mass that the shorter model leaves for the
     words never seen after it. Sums over a context's distinct n-grams are taken over their occurrences,
     each at one over its count, so the followers of a frequent word never meet in one task.
     """
-    name = f"contexts_{order}"
-    columns = ["seen", "freed", "covered"]
+    table = model.table(f"contexts_{order}")
 
-    def partial_sums(view: _View) -> pa.RecordBatch:
+    def masses(view: _View) -> Entries:
         counts, (keys, index) = view.counts(order), view.block.contexts(order)
         terms = [None, 1 - view.kept_share(order, counts), view.probabilities(order - 1) / counts]
         sums = np.column_stack([np.bincount(index, term, len(keys)) for term in terms])
         used = sums[:, 0] > 0
-        return parcels(view.block.number, name, model.shards, keys[used], sums[used])
+        return Entries(keys[used], sums[used])
+
+    def total_and_backoff(seen: np.ndarray, freed: np.ndarray, covered: np.ndarray) -> tuple[np.ndarray, ...]:
+        total = seen + (freed <= 0)
+        return total, np.where(freed > 0, freed, 1) / total / np.maximum(1 - covered, 1e-15)
 
     needed = [*_table_names(order - 1), f"counts_{order}"]
-    waves = [
-        staged(sum_parcels(_with_tables(wave, model, needed, partial_sums, PARCELS), columns))
-        for wave in corpus.waves()
-    ]
-    contexts = (
-        stack(waves)
-        .repartition("shard")
-        .groupBy("shard", "key")
-        .agg(*(F.sum(column).alias(column) for column in columns))
-        .withColumn("total", F.expr("if(freed > 0, seen, seen + 1)"))
-        .withColumn("backoff", F.expr("if(freed > 0, freed, 1) / total / greatest(1 - covered, 1e-15D)"))
-    )
-    write_shards(contexts, model.table(name))
+    sent = _with_tables(corpus, model, needed, lambda views: table.partial_sums(map(masses, views)), PARCELS)
+    write_sums(sent, table, n_sent, total_and_backoff)
 
 
 def _with_tables(
-    blocks: DataFrame, model: KatzModel, names: list[str], use: Callable[[_View], pa.RecordBatch], schema: str
+    corpus: BlockedCorpus,
+    model: KatzModel,
+    names: list[str],
+    use: Callable[[Iterator[_View]], Iterator[pa.RecordBatch]],
+    schema: str,
 ) -> DataFrame:
-    """Fetch each block's entries from the named tables, and return what ``use`` makes of them."""
+    """Fetch each block's entries from the named tables, and return what ``use`` makes of a task's blocks.
+
+    The answers to a block meet the path of its file, which the task that receives them reads.
+    """
+    spark = corpus.blocks.sparkSession
+    tables = {name: model.table(name) for name in names}
+    frequent = {name: spark.sparkContext.broadcast(tuple(tables[name].frequent(spark))) for name in names}
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks_in(batches):
-            for name in names:
-                yield parcels(block.number, name, model.shards, _grams_for(block, name).keys)
-
-    def evaluate(stored: pa.Table, answers: pa.Table) -> pa.Table:
-        parts = {name: answers.filter(pc.field("table") == name).sort_by("shard") for name in names}
-        entries = {name: unpack(part["values"], np.float64)[0] for name, part in parts.items()}
-        return pa.table(use(_View(model, Block(stored.to_pylist()[0]), entries)))
-
-    tables = {name: model.table(name) for name in names}
-    answers = answer_parcels(blocks.mapInArrow(ask, PARCELS), tables, model.shards)
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(evaluate, schema)
+            for name, table in tables.items():
+                keys = _grams_for(block, name).keys
+                yield table.parcels(block.number, keys[Entries(*frequent[name].value).find(keys) == 0])
+
+    def view(received: pa.Table) -> _View:
+        block = read_block(received["path"].drop_null()[0].as_py())
+        return _View(model, block, {name: _entries(block, name, frequent[name], received) for name in names})
+
+    waves, results = corpus.waves(), []
+    tasks = max(spark.sparkContext.defaultParallelism, corpus.n_blocks // len(waves) // BLOCKS_PER_TASK)
+    for wave in waves:
+        answers = answer_parcels(wave.mapInArrow(ask, PARCELS), tables, corpus.n_tokens // len(waves))
+        received = answers.unionByName(wave.selectExpr("block AS sender", "path"), allowMissingColumns=True)
+        in_order = received.repartition(tasks, "sender").sortWithinPartitions("sender", "shard")
+        results.append(staged(in_order.mapInArrow(lambda batches: use(map(view, _by_sender(batches))), schema)))
+    for entries in frequent.values():
+        entries.destroy()
+    return stack(results)
+
+
+def _entries(block: Block, name: str, frequent: Broadcast, received: pa.Table) -> np.ndarray:
+    """A table's values for the keys of a block: the frequent ones, and between them those that it asked for."""
+    known = Entries(*frequent.value)
+    places = known.find(_grams_for(block, name).keys)
+    answers, _ = unpack(received.filter(pc.equal(received["table"], name))["values"], np.float64)
+    values = known.values[places]
+    values[places == 0] = answers.reshape(-1, values.shape[1])
+    return values.ravel()
+
+
+def _by_sender(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows that are sorted by ``sender``, as one table for each."""
+    runs = (
+        batch.slice(start, end - start)
+        for batch in batches
+        for start, end in pairwise([*np.flatnonzero(np.diff(batch["sender"], prepend=-1)), len(batch)])
+    )
+    for _, parts in groupby(runs, lambda run: run["sender"][0].as_py()):
+        yield pa.Table.from_batches(list(parts))
 
 
 def _table_names(order: int) -> list[str]:

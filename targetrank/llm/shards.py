@@ -1,18 +1,22 @@
 """Tables of numbers under 63-bit hash keys, partitioned by key range, summed and read in bulk.
 
-A task sends each shard one parcel of its distinct, sorted keys instead of a row per key. A key that is
-frequent in the corpus thus weighs no more than any other, and a stored table is never shuffled.
+A table has as many shards as its distinct keys fill. A task sends a shard one parcel of sorted keys
+instead of a row per key, and a stored table is never shuffled. Where a shard would receive more than
+a task's worth, its parcels are divided among several lanes. The most frequent keys are kept a second
+time, few enough to broadcast, and are never asked for.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+import math
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileType
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,83 +24,176 @@ from targetrank.filesystem import locate_in_task
 from targetrank.llm.batches import pack, unpack
 from targetrank.llm.corpus import staged
 
-PARCELS = "block bigint, table string, shard bigint, keys binary, values binary"
+KEYS_PER_SHARD = 1_000_000
+SHARDS_PER_TASK = 8
+# The most entries of a table that are broadcast, at 8 bytes for the key and for each column.
+FREQUENT_KEYS = 500_000
+PARCELS = "sender bigint, table string, shard bigint, keys binary, values binary"
+ANSWERS = "sender bigint, table string, shard bigint, values binary"
+
+
+class Entries(NamedTuple):
+    """``keys`` with a row of ``values`` each."""
+
+    keys: np.ndarray
+    values: np.ndarray
+
+    def find(self, wanted: np.ndarray) -> np.ndarray:
+        """Where the wanted keys are, or 0. The entries must be sorted and begin with the key -1."""
+        found = np.searchsorted(self.keys, wanted, "right") - 1
+        found[self.keys[found] != wanted] = 0
+        return found
 
 
 class ShardedTable(NamedTuple):
-    """A Parquet table ``(shard, key, *columns)`` of doubles, with a folder per shard."""
+    """A Parquet table ``(shard, key, *columns)`` of doubles, whose first column is the key's frequency."""
 
-    path: str
+    folder: str
+    name: str
     columns: tuple[str, ...]
+    shards: int
+
+    @property
+    def path(self) -> str:
+        return f"{self.folder}/{self.name}"
+
+    @property
+    def schema(self) -> str:
+        return "key bigint, " + "".join(f"{name} double, " for name in self.columns) + "shard bigint"
 
     def rows(self, spark: SparkSession) -> DataFrame:
         """The whole table."""
-        values = "".join(f"{name} double, " for name in self.columns)
-        return spark.read.schema(f"key bigint, {values}shard bigint").parquet(self.path)
+        return spark.read.schema(self.schema).parquet(self.path)
+
+    def frequent(self, spark: SparkSession) -> Entries:
+        """Its at most ``FREQUENT_KEYS`` most frequent entries, ready for :meth:`Entries.find`."""
+        return self._searchable(spark.read.schema(self.schema).parquet(f"{self.path}_frequent").drop("shard").toArrow())
 
-    def load(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
-        """One shard's sorted keys and their values, led by a row of zeros under the key -1."""
+    def load(self, shard: int) -> Entries:
+        """Inside a task, one shard, ready for :meth:`Entries.find`."""
         file_system, root = locate_in_task(self.path)
         whole, part = file_system.get_file_info([root, f"{root}/shard={shard}"])
         if whole.type == FileType.NotFound:
             raise FileNotFoundError(self.path)
         if part.type == FileType.NotFound:
-            return np.array([-1]), np.zeros((1, len(self.columns)))
-        table = pq.read_table(part.path, filesystem=file_system, partitioning=None, use_threads=False)
-        keys = np.append(-1, table["key"])
+            return Entries(np.array([-1]), np.zeros((1, len(self.columns))))
+        return self._searchable(pq.read_table(part.path, filesystem=file_system, partitioning=None, use_threads=False))
+
+    def parcels(self, sender: int, keys: np.ndarray, values: np.ndarray | None = None) -> pa.RecordBatch:
+        """Sorted ``keys``, with a row of ``values`` each if given, cut into one parcel per shard that has any."""
+        owners = (keys >> 32) * self.shards >> 31
+        starts = np.flatnonzero(np.diff(owners, prepend=-1))
+        bounds = np.append(starts, len(keys))
+        return pa.record_batch(
+            {
+                "sender": pa.repeat(sender, len(starts)),
+                "table": pa.repeat(self.name, len(starts)),
+                "shard": owners[starts],
+                "keys": pack(keys, bounds),
+                "values": pa.nulls(len(starts), pa.binary()) if values is None else pack(values, bounds),
+            }
+        )
+
+    def partial_sums(self, terms: Iterable[Entries]) -> Iterator[pa.RecordBatch]:
+        """Inside a task, its terms as parcels for :func:`write_sums`, added up as far as memory allows."""
+        for number, sums in enumerate(_running_sums(terms, KEYS_PER_SHARD)):
+            yield self.parcels(TaskContext.get().partitionId() << 32 | number, *sums)
+
+    def lanes(self, n_sent: int) -> int:
+        """Among how many tasks each shard's part of ``n_sent`` keys is divided."""
+        return max(1, math.ceil(n_sent / (self.shards * SHARDS_PER_TASK * KEYS_PER_SHARD)))
+
+    def _searchable(self, rows: pa.Table) -> Entries:
+        keys = np.append(-1, rows["key"])
         order = np.argsort(keys, kind="stable")
-        return keys[order], np.column_stack([np.append(0.0, table[name])[order] for name in self.columns])
+        return Entries(keys[order], np.column_stack([np.append(0.0, rows[name])[order] for name in self.columns]))
+
+
+def shards_for(n_keys: int) -> int:
+    """How many shards a table of so many distinct keys needs."""
+    return max(1, math.ceil(n_keys / KEYS_PER_SHARD))
 
 
-def write_shards(rows: DataFrame, table: ShardedTable) -> DataFrame:
-    """Store rows that are already grouped by shard, and read them back."""
-    options = {"parquet.enable.dictionary#key": "false"}
-    return staged(rows.select("key", *table.columns, "shard"), table.path, ["shard"], **options)
+def write_sums(
+    sent: DataFrame, table: ShardedTable, n_sent: int, finish: Callable[..., Sequence[np.ndarray]] | None = None
+) -> DataFrame:
+    """Store and return each key's sums over parcels that hold about ``n_sent`` keys in all.
 
+    The lanes of a shard are added up in a tree, so what a task reads does not grow with the corpus.
+    ``finish`` derives the table's columns from those of the sums, where they are not the same.
+    """
 
-def parcels(
-    block: int, table: str, shards: int, keys: np.ndarray, values: np.ndarray | None = None
-) -> pa.RecordBatch:
-    """Sorted ``keys``, with a row of ``values`` each if given, cut into one parcel per shard."""
-    owners = (keys >> 32) * shards >> 31
-    starts = np.flatnonzero(np.diff(owners, prepend=-1))
-    bounds = np.append(starts, len(keys))
-    return pa.record_batch(
-        {
-            "block": pa.repeat(block, len(starts)),
-            "table": pa.repeat(table, len(starts)),
-            "shard": owners[starts],
-            "keys": pack(keys, bounds),
-            "values": pa.nulls(len(starts), pa.binary()) if values is None else pack(values, bounds),
-        }
-    )
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[Entries]:
+        columns = ((unpack(batch["keys"], np.int64)[0], unpack(batch["values"], np.float64)[0]) for batch in batches)
+        return _running_sums(Entries(keys, values.reshape(len(keys), -1)) for keys, values in columns)
 
+    def add_lane(group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for sums in total(batches):
+            yield table.parcels(group[1].as_py(), *sums)
 
-def sum_parcels(sent: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rows ``(shard, key, *columns)`` with the values of each key added up."""
+    def add_shard(group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, values in total(batches):
+            sums = dict(zip(table.columns, finish(*values.T) if finish else values.T))
+            yield pa.record_batch({"key": keys, **sums, "shard": pa.repeat(group[0], len(keys))})
 
-    def add(group: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
-        keys, index = np.unique(unpack(shard["keys"], np.int64)[0], return_inverse=True)
-        values = unpack(shard["values"], np.float64)[0].reshape(-1, len(columns))
-        sums = {name: np.bincount(index, column) for name, column in zip(columns, values.T)}
-        return pa.table({"shard": pa.repeat(group[0], len(keys)), "key": keys, **sums})
+    lanes = table.lanes(n_sent)
+    while lanes > 1:
+        divided = sent.withColumn("lane", F.pmod(F.xxhash64("sender"), F.lit(lanes)))
+        grouped = divided.repartition(table.shards * lanes, "shard", "lane").groupBy("shard", "lane")
+        sent, lanes = grouped.applyInArrow(add_lane, PARCELS), math.ceil(lanes / SHARDS_PER_TASK)
+    sums = sent.repartition(table.shards, "shard").groupBy("shard").applyInArrow(add_shard, table.schema)
+    stored = staged(sums, table.path, ["shard"], **{"parquet.enable.dictionary#key": "false"})
+    staged(_most_frequent(stored, table.columns[0]), f"{table.path}_frequent")
+    return stored
 
-    schema = "shard bigint, key bigint" + "".join(f", {name} double" for name in columns)
-    return sent.groupBy("shard").applyInArrow(add, schema)
 
+def answer_parcels(sent: DataFrame, tables: Mapping[str, ShardedTable], n_sent: int) -> DataFrame:
+    """Each parcel with the stored ``values`` in place of its keys; zeros stand for an absent key.
 
-def answer_parcels(sent: DataFrame, tables: Mapping[str, ShardedTable], shards: int) -> DataFrame:
-    """Each parcel with the stored ``values`` in place of its keys; zeros stand for an absent key."""
+    No table is asked for more than about ``n_sent`` keys.
+    """
 
     def answer(group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, values = tables[group[0].as_py()].load(group[1].as_py())
+        shard = tables[group[0].as_py()].load(group[1].as_py())
         for batch in batches:
             wanted, bounds = unpack(batch["keys"], np.int64)
-            found = np.searchsorted(keys, wanted, "right") - 1
-            found[keys[found] != wanted] = 0
-            yield batch.select(["block", "table", "shard"]).append_column("values", pack(values[found], bounds))
-
-    # A small table is asked through several tasks per shard, so that it does not hold a large corpus up.
-    lanes = -(-sent.sparkSession.sparkContext.defaultParallelism // shards)
-    grouped = sent.groupBy("table", "shard", F.pmod(F.xxhash64("block"), F.lit(lanes)))
-    return grouped.applyInArrow(answer, "block bigint, table string, shard bigint, values binary")
+            values = pack(shard.values[shard.find(wanted)], bounds)
+            yield batch.select(["sender", "table", "shard"]).append_column("values", values)
+
+    lanes = F.map_from_arrays(F.lit(list(tables)), F.lit([table.lanes(n_sent) for table in tables.values()]))
+    divided = sent.withColumn("lane", F.pmod(F.xxhash64("sender"), lanes[F.col("table")]))
+    tasks, group = sum(table.shards * table.lanes(n_sent) for table in tables.values()), ["table", "shard", "lane"]
+    return divided.repartition(tasks, *group).groupBy(*group).applyInArrow(answer, ANSWERS)
+
+
+def _most_frequent(rows: DataFrame, frequency: str) -> DataFrame:
+    """As many whole classes of frequency, from the top, as ``FREQUENT_KEYS`` allows; there are about 1,000 at most."""
+    band, repeated = F.floor(16 * F.log2(frequency)), rows.where(F.col(frequency) > 1)
+    room = FREQUENT_KEYS
+    for number, size in sorted(repeated.groupBy(band).count().collect(), reverse=True):
+        room -= size
+        if room < 0:
+            return repeated.where(band > number)
+    return repeated
+
+
+def _running_sums(terms: Iterable[Entries], max_keys: float = math.inf) -> Iterator[Entries]:
+    """The terms added up by key as they come, and given out at the end or on reaching ``max_keys``."""
+    held, unmerged = [], 0
+    for term in terms:
+        held.append(term)
+        unmerged += len(term.keys)
+        if unmerged >= KEYS_PER_SHARD:
+            held, unmerged = [_merged(held)], 0
+            if len(held[0].keys) >= max_keys:
+                yield held.pop()
+    if held:
+        yield _merged(held) if unmerged else held[0]
+
+
+def _merged(terms: Sequence[Entries]) -> Entries:
+    keys, values = map(np.concatenate, zip(*terms))
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    starts = np.flatnonzero(np.diff(keys, prepend=-1))
+    return Entries(keys[starts], np.column_stack([np.add.reduceat(column[order], starts) for column in values.T]))

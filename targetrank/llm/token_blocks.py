@@ -7,17 +7,22 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from targetrank.filesystem import locate_in_task, qualified
 from targetrank.llm.batches import as_objects, text_chunks
 from targetrank.llm.corpus import staged, utf8_texts
+from targetrank.runtime import scratch_folder
 
 BLOCK_BYTES = 8 << 20
 WAVES = 4
 MIN_WAVE_TOKENS_PER_CORE = 500_000
+# Tables are sized from the keys in one of so many parts of the hash range.
+SIZING_PARTS = 1024
 END_TOKEN = b"\n"
 # The context of a document's first token. As the largest key, it keeps a sorted list sorted.
 START_KEY = 2**63 - 1
@@ -43,11 +48,17 @@ class Block:
     def grams(self, order: int) -> Grams:
         """The n-grams that end at each token; they do not reach back beyond their document's start."""
         if order not in self._grams:
-            contexts, words = self.contexts(order), self.grams(1)
-            keys = (_scrambled(contexts.keys)[contexts.index] + words.keys[words.index]) & START_KEY
-            self._grams[order] = Grams(*np.unique(keys, return_inverse=True))
+            self._grams[order] = Grams(*np.unique(self.keys(order), return_inverse=True))
         return self._grams[order]
 
+    def keys(self, order: int) -> np.ndarray:
+        """The key of that n-gram for each token."""
+        words = self.grams(1)
+        if order == 1:
+            return words.keys[words.index]
+        contexts = self.contexts(order)
+        return (_scrambled(contexts.keys)[contexts.index] + words.keys[words.index]) & START_KEY
+
     def contexts(self, order: int) -> Grams:
         """Those n-grams without their last token."""
         shorter = self.grams(order - 1)
@@ -67,6 +78,12 @@ def blocks_in(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
             yield Block(batch.slice(row, 1).to_pylist()[0])
 
 
+def read_block(path: str) -> Block:
+    """Inside a task, the block in the file that the ``path`` column of a corpus names."""
+    file_system, location = locate_in_task(path)
+    return Block(pq.read_table(location, filesystem=file_system, partitioning=None, use_threads=False).to_pylist()[0])
+
+
 class BlockedCorpus:
     """The documents ``(doc_id, text)``, tokenized once and stored in the scratch space."""
 
@@ -83,8 +100,23 @@ class BlockedCorpus:
         arrays = "".join(f"{name} binary, " for name in _ARRAYS)
         encoded = utf8_texts(documents).mapInArrow(encode, f"block bigint, n_tokens bigint, {arrays}wave bigint")
         plain = {"parquet.writer.version": "v1", "parquet.enable.dictionary": "false"}
-        self.blocks = staged(encoded, partition_by=["wave"], maxRecordsPerFile=2, **plain)
-        self.n_tokens = self.blocks.agg(F.sum("n_tokens")).first()[0] or 0
+        folder = qualified(documents.sparkSession, scratch_folder(documents.sparkSession, "blocks"))
+        path = F.concat(F.lit(f"{folder}/wave="), "wave", F.lit("/"), "_metadata.file_name")
+        self.blocks = staged(encoded, folder, ["wave"], maxRecordsPerFile=1, **plain).withColumn("path", path)
+        self.n_blocks, self.n_tokens = self.blocks.selectExpr("count(*)", "coalesce(sum(n_tokens), 0)").first()
+
+    def estimate_grams(self, order: int) -> tuple[int, int]:
+        """About how many distinct n-grams the corpus has, and how many its blocks have between them."""
+        parts = SIZING_PARTS
+
+        def lowest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in blocks_in(batches):
+                keys = block.keys(order)
+                yield pa.record_batch({"key": np.unique(keys[keys <= START_KEY // parts])})
+
+        found = self.blocks.mapInArrow(lowest, "key bigint")
+        distinct, in_blocks = found.selectExpr("approx_count_distinct(key)", "count(*)").first()
+        return distinct * parts, in_blocks * parts
 
     def waves(self) -> list[DataFrame]:
         """The blocks in parts to be looked up one after another, which divides the peak shuffle space."""

@@ -8,7 +8,7 @@ from functools import cache
 
 import pytest
 
-from targetrank.llm import queries, token_blocks
+from targetrank.llm import queries, shards, token_blocks
 from targetrank.llm.katz import fit_katz, good_turing, load_katz, score_documents
 from tests.llm.support import by_id, documents, no_documents
 from tests.support import read_table
@@ -76,6 +76,9 @@ def test_scores_match_the_textbook_over_many_blocks_and_waves(spark, tmp_path, m
     monkeypatch.setattr(token_blocks, "BLOCK_BYTES", 1500)
     monkeypatch.setattr(token_blocks, "WAVES", 2)
     monkeypatch.setattr(token_blocks, "MIN_WAVE_TOKENS_PER_CORE", 1)
+    monkeypatch.setattr(token_blocks, "SIZING_PARTS", 2)
+    monkeypatch.setattr(shards, "KEYS_PER_SHARD", 500)
+    monkeypatch.setattr(shards, "FREQUENT_KEYS", 40)
     training = {i: zipf_text(i, 3 * i) for i in range(50)} | {50 + i: "Always THIS É" for i in range(9)}
     training |= {-1: None, -2: " \n"}
     texts = training | {100: zipf_text(100, 30_000), 101: "always never é\xa0é w1", 102: ""}
@@ -86,6 +89,25 @@ def test_scores_match_the_textbook_over_many_blocks_and_waves(spark, tmp_path, m
     assert_textbook_scores(found, training.values(), texts, order)
 
 
+def test_shards_follow_distinct_grams_and_copies_are_summed_in_lanes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_blocks, "BLOCK_BYTES", 1500)
+    monkeypatch.setattr(token_blocks, "SIZING_PARTS", 1)
+    monkeypatch.setattr(shards, "KEYS_PER_SHARD", 150)
+    monkeypatch.setattr(shards, "SHARDS_PER_TASK", 3)
+    monkeypatch.setattr(shards, "FREQUENT_KEYS", 40)
+    text = zipf_text(1, 600)
+    copies, distinct = dict.fromkeys(range(20), text), Counter(grams_of(text, 2))
+    model = fit_katz(documents(spark, copies), str(tmp_path / "model"))
+    bigrams = model.table("counts_2")
+    assert model.shards == [1, pytest.approx(len(distinct) / 150, abs=1)]
+    assert bigrams.lanes(20 * len(distinct)) > shards.SHARDS_PER_TASK
+    counts = sorted(20 * count for count in distinct.values())
+    assert sorted(row["count"] for row in bigrams.rows(spark).collect()) == counts
+    broadcast = sorted(bigrams.frequent(spark).values[1:, 0])
+    assert 0 < len(broadcast) <= 40 and broadcast == counts[-len(broadcast) :]
+    assert_textbook_scores(by_id(score_documents(documents(spark, copies), model)), copies.values(), copies, 2)
+
+
 def test_the_query_learns_only_from_the_documents_not_held_out(spark, tiny):
     texts = {row["doc_id"]: row["text"] for row in read_table(tiny, "documents")}
     training = {i: text for i, text in texts.items() if zlib.crc32(str(i).encode()) % 7 != 2}
