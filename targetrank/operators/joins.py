@@ -47,13 +47,16 @@ def lookup(
     return rows.join(table.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 
-def only_listed(rows: DataFrame, listed: DataFrame, key: str, max_pushed: int | None = None) -> DataFrame:
+def listing_filter(listed: DataFrame, key: str, max_keys: int) -> Column | None:
+    """The condition that ``key`` is in ``listed``, unless that has more than ``max_keys`` rows."""
+    keys = listed.select(key).take(max_keys + 1)
+    return None if len(keys) > max_keys else F.col(key).isin([value for (value,) in keys])
+
+
+def only_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` is in ``listed``. A few keys become a filter, which reaches the scan."""
-    max_pushed = max_pushed or MAX_PUSHED_KEYS
-    keys = listed.select(key).take(max_pushed + 1)
-    if len(keys) > max_pushed:
-        return lookup(rows, listed.select(key), [key], "left_semi")
-    return rows.where(F.col(key).isin([value for (value,) in keys]))
+    is_listed = listing_filter(listed, key, MAX_PUSHED_KEYS)
+    return lookup(rows, listed.select(key), [key], "left_semi") if is_listed is None else rows.where(is_listed)
 
 
 def tiled_join(

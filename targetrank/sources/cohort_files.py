@@ -2,15 +2,14 @@
 
 ::
 
-    register(spark)
-    spark.read.format("cohort_files").load("/deliveries").where("dataset_id = 'A' AND file_name LIKE '%.gct.gz'")
+    load(spark, "/deliveries", where="dataset_id = 'A' AND file_name LIKE '%.gct.gz'")
 
-Filters on ``dataset_id`` and ``file_name`` are pushed down. The folder of a cohort that they exclude is not
+Conditions on ``dataset_id`` and ``file_name`` are pushed down. The folder of a cohort that they exclude is not
 even listed, and an excluded file or archive member is not opened.
 
-Load the folder anew for each query and each branch of a query. Spark 4.1 keeps the files that it last planned for
-a loaded DataFrame, so a second use of that DataFrame can return the rows of the first one's filter.
-:func:`targetrank.sources.files.read_cohort_folder` unpacks once and gives lines that may be used freely.
+Spark 4.1 keeps one list of files for a loaded DataFrame, whichever of its queries planned it last. So the
+source takes filters only from :func:`load`, which sees to it that they are the same in every query. Read as
+``spark.read.format("cohort_files")``, it opens all files and leaves the filtering to Spark.
 """
 
 from __future__ import annotations
@@ -24,7 +23,7 @@ from itertools import chain
 
 import pyarrow as pa
 from pyarrow.fs import FileInfo, FileSelector
-from pyspark.sql import DataFrame, SparkSession, datasource
+from pyspark.sql import Column, DataFrame, SparkSession, datasource
 from pyspark.sql.datasource import DataSource, DataSourceReader, Filter, InputPartition
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -40,6 +39,7 @@ TASK_BYTES = 32 << 20
 OPENING_BYTES = 64 << 10
 LISTING_THREADS = 16
 
+_FIXED_FILTER = "fixed_filter"
 _COMPARISONS = {
     datasource.EqualTo: operator.eq,
     datasource.EqualNullSafe: operator.eq,
@@ -69,7 +69,8 @@ class CohortFiles(DataSource):
         return from_arrow_schema(archives.LINES)
 
     def reader(self, schema: StructType) -> DataSourceReader:
-        return _Reader(self.options["path"].rstrip("/"), int(self.options.get("tasks", 1)))
+        takes_filters = self.options.get(_FIXED_FILTER) == "true"
+        return _Reader(self.options["path"].rstrip("/"), int(self.options.get("tasks", 1)), takes_filters)
 
 
 def register(spark: SparkSession) -> None:
@@ -78,15 +79,20 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(CohortFiles)
 
 
-def load(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of a folder, in as many tasks as the session can use."""
+def load(spark: SparkSession, folder: str, where: Column | str = "true") -> DataFrame:
+    """The lines of a folder that meet a condition, in as many tasks as the session can use.
+
+    Only ``where`` decides which files are opened. The result may be filtered, joined and reused freely.
+    """
     register(spark)
-    return spark.read.format(CohortFiles.name()).option("tasks", parallelism(spark)).load(qualified(spark, folder))
+    reader = spark.read.format(CohortFiles.name()).option("tasks", parallelism(spark)).option(_FIXED_FILTER, True)
+    # Catalyst moves no later filter past one that is not deterministic.
+    return reader.load(qualified(spark, folder)).where(where).where("spark_partition_id() >= 0")
 
 
 class _Reader(DataSourceReader):
-    def __init__(self, folder: str, tasks: int):
-        self._folder, self._tasks = folder, tasks
+    def __init__(self, folder: str, tasks: int, takes_filters: bool):
+        self._folder, self._tasks, self._takes_filters = folder, tasks, takes_filters
         # Per column, the comparisons and whether each must hold or fail.
         self._conditions: dict[str, list[tuple[Filter, bool]]] = {column: [] for column in FILE}
 
@@ -95,7 +101,7 @@ class _Reader(DataSourceReader):
             test, holds = (given.child, False) if isinstance(given, datasource.Not) else (given, True)
             values = getattr(test, "value", None)
             has_null = None in values if isinstance(test, datasource.In) else values is None
-            if type(test) in _COMPARISONS and test.attribute[0] in FILE and not has_null:
+            if self._takes_filters and type(test) in _COMPARISONS and test.attribute[0] in FILE and not has_null:
                 self._conditions[test.attribute[0]].append((test, holds))
             else:
                 yield given

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from targetrank.operators.joins import broadcast_if_small, lookup, only_listed
+from targetrank.operators.joins import broadcast_if_small, listing_filter, lookup
 from targetrank.operators.ordering import first_per_key, number_rows
 from targetrank.runtime import materialize, scratch_table
 from targetrank.schemas import FILE
@@ -39,9 +39,11 @@ def read_cohort_folder(spark: SparkSession, folder: str, listed: DataFrame | Non
     streamed once, to Parquet, which can. What cannot be read of an archive is left out. A damaged ``.gz`` file
     takes its whole cohort with it, since an older matrix or a part of the samples would pass for the cohort.
     """
-    delivered = cohort_files.load(spark, folder)
-    if listed is not None:
-        delivered = only_listed(delivered, listed, "dataset_id", MAX_PUSHED_COHORTS)
+    wanted = F.lit(True) if listed is None else listing_filter(listed, "dataset_id", MAX_PUSHED_COHORTS)
+    if wanted is None:
+        delivered = lookup(cohort_files.load(spark, folder), listed.select("dataset_id"), ["dataset_id"], "left_semi")
+    else:
+        delivered = cohort_files.load(spark, folder, wanted)
     unpacked = scratch_table(delivered.withColumn("arrived_at", F.current_timestamp()))
     unreadable = scratch_table(unpacked.where("error IS NOT NULL").select(*FILE, "archived", "error"))
     damaged = broadcast_if_small(unreadable.select(*FILE, "archived")).alias("damaged")

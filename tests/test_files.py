@@ -15,7 +15,7 @@ from pyspark.sql.datasource import EqualTo
 from targetrank.errors import InvalidInput
 from targetrank.plans import cohorts, cohorts_sql, deliveries, features, features_sql, ingest, uploads, uploads_sql
 from targetrank.sources import cohort_files
-from targetrank.sources.files import read_curation
+from targetrank.sources.files import read_cohort_folder, read_curation
 from targetrank.store import Store
 from tests.support import as_records, assert_same_rows, executed_plans, exported, query, read_table, sheet
 
@@ -100,7 +100,7 @@ def test_a_manifest_of_one_cohort_opens_no_other_cohorts_files(spark, source, tw
 
     listed, entries = [], cohort_files._entries
     monkeypatch.setattr(cohort_files, "_entries", lambda path: listed.append(Path(path).name) or entries(path))
-    reader = cohort_files.CohortFiles({"path": str(two_cohorts)}).reader(None)
+    reader = cohort_files.CohortFiles({"path": str(two_cohorts), "fixed_filter": "true"}).reader(None)
     assert not list(reader.pushFilters([EqualTo(("dataset_id",), "A")]))
     assert {stream.dataset_id for task in reader.partitions() for stream in task.value} == {"A"}
     assert listed == ["files", "A"]
@@ -116,12 +116,30 @@ def test_a_manifest_of_one_cohort_opens_no_other_cohorts_files(spark, source, tw
     ],
 )
 def test_the_data_source_gives_a_task_only_to_the_files_that_pass(spark, two_cohorts, condition, n_files, n_lines):
-    rows = cohort_files.load(spark, str(two_cohorts)).where(condition)
+    rows = cohort_files.load(spark, str(two_cohorts), condition)
     with executed_plans(spark) as plans:
         assert len([row for row in rows.collect() if row.line is not None]) == n_lines
     assert rows.rdd.getNumPartitions() == n_files and "cohort_files" in plans[0]
 
 
+@pytest.mark.parametrize("where", [None, "true", "file_name LIKE '%.csv.gz'"])
+def test_loaded_files_can_be_filtered_in_several_ways(spark, two_cohorts, where):
+    cohort_files.register(spark)
+    folder = str(two_cohorts)
+    loaded = cohort_files.load(spark, folder, where) if where else spark.read.format("cohort_files").load(folder)
+    lines = loaded.where("line LIKE 'H,%'")
+    first, second = (lines.where(lines.dataset_id == dataset) for dataset in "AB")
+    for rows, expected in (first, "A"), (lines, "AB"), (first.union(second), "AB"):
+        assert sorted(row.dataset_id for row in rows.collect()) == list(expected)
+    assert {row.dataset_id for row in loaded.collect()} == {"A", "B"}
+
+
+def test_a_list_too_long_for_a_filter_still_selects_its_cohorts(spark, two_cohorts, monkeypatch):
+    monkeypatch.setattr("targetrank.sources.files.MAX_PUSHED_COHORTS", 1)
+    listed = spark.sql("SELECT explode(array('B', 'C')) AS dataset_id")
+    assert {row.dataset_id for row in read_cohort_folder(spark, str(two_cohorts), listed).lines.collect()} == {"B"}
+
+
 def test_uploads_with_uneven_columns_read_like_the_table(spark, tiny, tmp_path):
     files = defaultdict(list)
     for row in sorted(read_table(tiny, "sheet_rows"), key=lambda row: row["row_id"]):
