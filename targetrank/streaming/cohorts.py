@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from targetrank import filesystem
 from targetrank.operators import diffexp, expression, labels, moments
-from targetrank.operators.joins import lookup, only_listed, stack
+from targetrank.operators.joins import MAX_PUSHED_KEYS, listing_filter, lookup, only_listed, stack
 from targetrank.operators.ordering import first_per_key
 from targetrank.operators.protocols import PROTOCOLS
 from targetrank.runtime import concurrently, scratch_table
@@ -17,6 +18,8 @@ from targetrank.store import Store
 from targetrank.streaming.feeds import follow
 
 _PROTOCOL = PROTOCOLS["htseq"]
+# So many hex digits of a dataset's digest name its folder in a journal. Stored journals depend on it.
+_FOLDER_DIGITS = 1
 
 
 def follow_sample_totals(lines: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -48,8 +51,8 @@ def follow_differential_expression(lines: DataFrame, store: Store, every: str |
             lambda: scratch_table(batch.selectExpr(*FILE, "batch_no AS revision").distinct()),
         )
         revisions = _journalled(store, f"{name}/files", _with_samples(extended, journal))
-        samples = scratch_table(_samples_after_and_before(revisions, number))
         datasets = extended.select("dataset_id").distinct()
+        samples = scratch_table(_samples_after_and_before(only_listed(revisions, datasets, "dataset_id"), number))
         sums = _updated_moments(store, datasets, journal, samples, number)
         sizes = diffexp.group_sizes(samples.where("sign = 1"), ["dataset_id"])
         store.upsert(name, moments.compare_groups(sums, sizes), cleared=datasets)
@@ -105,23 +108,28 @@ def _updated_moments(
 
 
 def _journalled(store: Store, name: str, rows: DataFrame) -> DataFrame:
-    """Add rows to a journal, and return all that it holds of their datasets.
+    """Add rows to a journal, and return all that it holds in the folders of their datasets.
 
-    The readers ignore repeated rows, so a batch that is journalled twice does no harm. The journal has a
-    folder per dataset, and the folders of other datasets are neither listed nor read.
+    The readers ignore repeated rows, so a batch that is journalled twice does no harm. Datasets are hashed
+    into a fixed number of folders, so a batch writes no more files for having more of them.
     """
     journal = f"{store.output}/journals/{name}"
     # A digest is a safe folder name whatever the id; a large dataset is still written by many tasks.
-    filed = rows.withColumn("dataset", F.md5(F.coalesce("dataset_id", F.lit(""))))
-    by_file = filed.hint("rebalance", "dataset").sortWithinPartitions("dataset", "file_name")
+    filed = rows.withColumn("dataset", F.md5(F.coalesce("dataset_id", F.lit(""))).substr(1, _FOLDER_DIGITS))
+    by_file = filed.hint("rebalance", "dataset").sortWithinPartitions("dataset", *FILE)
     touched, _ = concurrently(
         store.spark,
-        lambda: filed.select("dataset").distinct().collect(),
+        lambda: tuple(f"dataset={row.dataset}" for row in filed.select("dataset").distinct().collect()),
         lambda: by_file.write.mode("append").partitionBy("dataset").parquet(journal),
     )
-    return store.spark.read.schema(rows.schema).parquet(*(f"{journal}/dataset={row.dataset}" for row in touched))
+    # Older journals name a folder by a whole digest.
+    folders = [name for name in filesystem.matching(store.spark, journal, "dataset=*") if name.startswith(touched)]
+    return store.spark.read.schema(rows.schema).parquet(*(f"{journal}/{name}" for name in folders))
 
 
 def _of_files(journal: DataFrame, files: DataFrame) -> DataFrame:
     """The lines of these files, with the files' other columns. The journal is sorted, so the scan skips the rest."""
-    return lookup(only_listed(journal, files, "file_name"), files, FILE, "inner")
+    for key in FILE:
+        if (is_listed := listing_filter(files.select(key).distinct(), key, MAX_PUSHED_KEYS)) is not None:
+            journal = journal.where(is_listed)
+    return lookup(journal, files, FILE, "inner")

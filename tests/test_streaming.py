@@ -1,5 +1,6 @@
 """Streams end with the batch result, however rows are delivered and although they are stopped."""
 
+import hashlib
 import random
 from pathlib import Path
 from urllib.parse import urlparse
@@ -125,3 +126,18 @@ def test_a_batch_parses_only_its_files_and_takes_back_what_no_longer_holds(spark
             expected = query(source(cohort_lines=so_far), ingest_sql.HTSEQ_TESTS)
             assert_same_rows(store.read("differential_expression"), expected)
     assert store.read("differential_expression").where("gene_id = 'SAME'").first()[2:4] == (0, 1)
+
+
+def test_datasets_share_the_journals_folders_and_older_folders_still_count(spark, source, tmp_path, output):
+    feed, store, journal = tmp_path / "feed", Store(spark, None, output), Path(output, "journals", "sample_totals")
+    feed.mkdir()
+    lines = [line for i in range(300) for line in file_lines(f"D{i}", "A_1.counts.txt.gz", "G\t1", f"H\t{i}")]
+    rows = pq.read_table(f"{source(cohort_lines=lines)}/cohort_lines.parquet")
+    older = journal / f"dataset={hashlib.md5(b'D0').hexdigest()}"
+    older.mkdir(parents=True)
+    pq.write_table(rows.slice(0, 1).drop_columns("arrived_at"), older / "part.parquet")
+    pq.write_table(rows.slice(1), feed / "0.parquet")
+    cohorts.follow_sample_totals(read_feed(spark, "cohort_lines", str(feed)), store).awaitTermination()
+    assert len(list(journal.glob("dataset=*"))) == 16 + 1
+    totals = store.read("sample_totals").select("dataset_id", "total_count")
+    assert dict(totals.collect()) == {f"D{i}": 1 + i for i in range(300)}
