@@ -26,6 +26,8 @@ from targetrank.runtime import scratch_table
 
 # Targets with the same hubs and number of neighbours, that need as many partners, are searched for once.
 PROFILE = ["target_hubs", "target_size", "needed"]
+# A profile is sorted and joined by a number, since comparing arrays of hubs costs far more than scoring a pair.
+_NUMBERED = ["profile", *PROFILE]
 PARTNER = ["partner", "partner_hubs", "partner_size"]
 HUB_SHARE = {
     "n_hubs": "size(array_intersect(target_hubs.number, partner_hubs.number))",
@@ -57,6 +59,7 @@ def best_first(*ties: str) -> list[Column | str]:
 
 def best_by_hubs(profiles: DataFrame, partners: DataFrame) -> DataFrame:
     """For each ``PROFILE`` the ``needed`` best ``PARTNER`` rows, counting only the hubs that they share."""
+    profiles = scratch_table(profiles.select(F.monotonically_increasing_id().alias("profile"), *PROFILE))
     most_needed = profiles.agg(F.max("needed")).first()[0] or 1
     # Partners with the same hubs and size score alike, so their ids alone order them.
     partners = top_per_key(partners, PARTNER[1:], ["partner"], most_needed)
@@ -66,8 +69,9 @@ def best_by_hubs(profiles: DataFrame, partners: DataFrame) -> DataFrame:
         "rest": "reverse(coalesce(target_hubs, partner_hubs))",
         "prefix": "CAST(array() AS array<bigint>)",
         "gained": "0D",
+        "floor": "0D",
     }
-    members = stack([profiles.select(PROFILE), partners.select(PARTNER)]).select("*", *named(start))
+    members = stack([profiles, partners.select(PARTNER)]).select("*", *named(start))
     found, fewest_pairs, cheapest, spent = members.limit(0), math.inf, members, 0
     while spent < fewest_pairs:
         members = scratch_table(_with_longer_prefixes(members))
@@ -105,11 +109,14 @@ def _groups(members: DataFrame) -> DataFrame:
 
 def _sides(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     targets, partners = members.where("is_target"), members.where("NOT is_target")
-    return targets.select(*PROFILE, "prefix", "gained"), partners.select(*PARTNER, "prefix")
+    return targets.select(*_NUMBERED, "prefix", "gained", "floor"), partners.select(*PARTNER, "prefix")
 
 
 def _smallest_partners(members: DataFrame, most_needed: int) -> DataFrame:
-    """Each target of a group with the partners that would be its best if they shared only the prefix."""
+    """Each target of a group with the partners that would be its best if they shared only the prefix.
+
+    Partners that would then fall short of the target's ``floor`` are left out: if they share more, they meet it again.
+    """
     targets, partners = _sides(members)
     by_size = "OVER (PARTITION BY prefix ORDER BY partner_size)"
     sizes = (
@@ -121,6 +128,7 @@ def _smallest_partners(members: DataFrame, most_needed: int) -> DataFrame:
     return (
         lookup(targets, sizes, ["prefix"], "inner")
         .where(f"n_smaller < needed OR {better} - {own} < {_ROUNDING}")
+        .where(f"{own} > floor - {_ROUNDING}")
         .withColumn("position", F.expr("explode(sequence(1, int(least(needed, count))))"))
         .transform(
             lookup,
@@ -132,10 +140,14 @@ def _smallest_partners(members: DataFrame, most_needed: int) -> DataFrame:
 
 
 def _still_open(members: DataFrame, found: DataFrame) -> DataFrame:
-    """The members that a further shared hub could bring into a pair that is among the best."""
-    floors = found.groupBy(PROFILE).agg(F.expr("if(count(*) < needed, 0D, min(link_score)) AS floor"))
-    members = members.withColumn("to_gain", F.expr("aggregate(rest, 0D, (total, hub) -> total + hub.weight)"))
-    targets, partners = lookup(members.where("is_target"), floors, PROFILE, "inner"), members.where("NOT is_target")
+    """The members that a further shared hub could bring into a pair that is among the best.
+
+    A target gets the least score of its best so far as its ``floor``.
+    """
+    floors = found.groupBy("profile").agg(F.expr("if(count(*) < max(needed), 0D, min(link_score)) AS floor"))
+    to_gain = F.expr("aggregate(rest, 0D, (total, hub) -> total + hub.weight)")
+    members = members.drop("floor").withColumn("to_gain", to_gain)
+    targets, partners = lookup(members.where("is_target"), floors, ["profile"], "inner"), members.where("NOT is_target")
 
     def within_reach(side: DataFrame, others: DataFrame, **more: str) -> DataFrame:
         limits = {"most_hubs": "max(size(rest))", "most_gain": "max(to_gain)", "least_size": "min(size)", **more}
@@ -145,7 +157,7 @@ def _still_open(members: DataFrame, found: DataFrame) -> DataFrame:
         return limited.where(f"{further} > 0 AND {bound} > floor - {_ROUNDING}").drop(*limits)
 
     targets = within_reach(targets, partners)
-    return stack([targets, within_reach(partners, targets, floor="min(floor)")]).drop("floor", "to_gain")
+    return stack([targets, within_reach(partners, targets, floor="min(floor)")]).drop("to_gain")
 
 
 def _score(shared: str, weight: str, size: str, other_size: str) -> str:
@@ -155,8 +167,8 @@ def _score(shared: str, weight: str, size: str, other_size: str) -> str:
 
 def _best(candidates: list[DataFrame], most_needed: int) -> DataFrame:
     """The constant limit lets Spark drop most pairs before the shuffle; a pair may come several times."""
-    pairs = stack(part.select(*PROFILE, *PARTNER) for part in candidates)
+    pairs = stack(part.select(*_NUMBERED, *PARTNER) for part in candidates)
     scored = with_measures(pairs.select("*", *named(HUB_SHARE | {"n_ordinary": "0", "ordinary_sum": "0D"})))
-    place = F.dense_rank().over(Window.partitionBy(PROFILE).orderBy(best_first("partner")))
+    place = F.dense_rank().over(Window.partitionBy("profile").orderBy(best_first("partner")))
     ranked = scored.withColumn("place", place).where(f"place <= {most_needed} AND place <= needed")
-    return ranked.select(*PROFILE, *PARTNER, "link_score").distinct()
+    return ranked.select(*_NUMBERED, *PARTNER, "link_score").dropDuplicates(["profile", "partner"])
