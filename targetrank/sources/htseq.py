@@ -46,12 +46,15 @@ class SampleFiles:
 
     def counts(self, *apart: str) -> DataFrame:
         """Per file, superseded or not, value of the columns ``apart`` and gene: the last valid ``count``."""
-        last_valid = F.expr("max_by(count, if(count IS NULL, NULL, line_no)) AS count")
-        return self._parsed(*apart).groupBy(*FILE, *apart, "gene_id").agg(last_valid).where("count IS NOT NULL")
+        return _last_valid(self._parsed(*apart), *apart)
 
     def rows(self) -> DataFrame:
-        """:meth:`counts` with each count as the one item of ``values``."""
-        return self.counts().selectExpr(*FILE, "gene_id", "array(double(count)) AS values")
+        """:meth:`counts` with each count as the one item of ``values``.
+
+        They are partitioned by dataset and gene, so whatever is later summed per gene shrinks before its shuffle.
+        """
+        counts = _last_valid(self._parsed().repartition("dataset_id", "gene_id"))
+        return counts.selectExpr(*FILE, "gene_id", "array(double(count)) AS values")
 
     def _parsed(self, *kept: str) -> DataFrame:
         """Every line; ``count`` is null unless the line is a gene's count."""
@@ -66,3 +69,8 @@ class SampleFiles:
             .select(*FILE, *kept, "line_no", gene.alias("gene_id"), count.alias("count"))
             .withColumn("count", F.when(~F.col("gene_id").isin(*SUMMARIES), F.col("count")))
         )
+
+
+def _last_valid(parsed: DataFrame, *apart: str) -> DataFrame:
+    count = F.expr("max_by(count, if(count IS NULL, NULL, line_no)) AS count")
+    return parsed.groupBy(*FILE, *apart, "gene_id").agg(count).where("count IS NOT NULL")

@@ -1,8 +1,9 @@
-"""Cells dealt into lanes are the same cells, and grouping them by gene needs no further shuffle."""
+"""How counts are parsed and partitioned, which must not change any cell."""
 
 from targetrank.schemas import constant_table
-from targetrank.sources import counts
-from tests.support import rows_of
+from targetrank.sources import counts, htseq
+from targetrank.store import Store
+from tests.support import file_lines, rows_of
 
 
 def test_lanes_hold_every_cell_once_and_each_gene_whole(spark, monkeypatch):
@@ -22,3 +23,13 @@ def test_lanes_hold_every_cell_once_and_each_gene_whole(spark, monkeypatch):
     assert "Window" in plan and "Exchange" not in plan.partition("Window")[0]
     found = per_gene.collect()
     assert [row["count"] for row in found] == [4] * 10 and len({row.lane for row in found}) > 1
+
+
+def test_the_counts_of_a_gene_lie_together_whatever_their_files(spark, source, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    lines = ["g0\t99", *(f"g{gene}\t{gene}" for gene in range(6)), "g1\tnone", "__no_feature\t4", None]
+    files = [row for sample in range(9) for row in file_lines("A", f"S{sample}{htseq.SUFFIX}", *lines)]
+    rows = htseq.SampleFiles(Store(spark, source(cohort_lines=files)).read("cohort_lines")).rows()
+    found = rows.selectExpr("gene_id", "values[0]", "spark_partition_id()").collect()
+    assert sorted(row[:2] for row in found) == [(f"g{gene}", gene) for gene in range(6) for _ in range(9)]
+    assert len(set(found)) == 6
