@@ -18,6 +18,8 @@ from targetrank.schemas import COHORT, FILE
 SUFFIXES = {"tsv": ".tsv.gz", "csv": ".csv.gz", "gct": ".gct.gz"}
 # GCT columns that describe the gene and are no samples.
 GCT_ANNOTATIONS = ("Description", "description", "gene_id", "Name")
+# A number that a plain cast reads rightly, and that is too short to overflow.
+_BARE = r"-?+[0-9]{1,99}+(?:\.[0-9]++)?+"
 
 
 class Matrices:
@@ -60,7 +62,13 @@ class Matrices:
                 "sample_cells", lambda i: F.coalesce(to_number(F.get("cells", i), quoted), F.lit(0.0))
             )
 
-        parsed = F.when(_is_gct(), values(quoted=False)).otherwise(values(quoted=True))
+        # Nearly all lines end in a bare number for each sample, and skip the far slower parse cell by cell.
+        ending = "size(cells) - size(sample_cells) = sample_cells[0] AND array_max(sample_cells) = size(cells) - 1"
+        tail = F.expr("substring_index(line, separator, -size(sample_cells))")
+        only_numbers = [tail.rlike(rf"^{_BARE}(?:{separator}{_BARE})*+\z") for separator in ",\t"]
+        is_bare = F.expr(ending) & F.when(F.col("separator") == ",", only_numbers[0]).otherwise(only_numbers[1])
+        bare = F.expr("CAST(slice(cells, -size(sample_cells), size(sample_cells)) AS array<double>)")
+        parsed = F.when(is_bare, bare).when(_is_gct(), values(quoted=False)).otherwise(values(quoted=True))
         # The header's arrays, as long as the line itself, join only after the lines were shuffled.
         first_lines = first_per_key(self._gene_lines(), [*FILE, "gene_id"], ["line_no"])
         return (

@@ -1,7 +1,9 @@
 """How counts are parsed and partitioned, which must not change any cell."""
 
+from pyspark.sql import functions as F
+
 from targetrank.schemas import constant_table
-from targetrank.sources import counts, htseq
+from targetrank.sources import counts, htseq, matrices
 from targetrank.store import Store
 from tests.support import file_lines, rows_of
 
@@ -33,3 +35,23 @@ def test_the_counts_of_a_gene_lie_together_whatever_their_files(spark, source, s
     found = rows.selectExpr("gene_id", "values[0]", "spark_partition_id()").collect()
     assert sorted(row[:2] for row in found) == [(f"g{gene}", gene) for gene in range(6) for _ in range(9)]
     assert len(set(found)) == 6
+
+
+def test_only_lines_of_bare_numbers_skip_the_parse_cell_by_cell(spark, source, monkeypatch):
+    # Made-up cells, most of them deliberately malformed.
+    cells = ["1|2", "-0.5|007", "1|", "1", "1|2|3", '"4"| 5', "1d|NaN", "0x1p3|1e2", f"{'9' * 400}|.5", "1,5|2\t3"]
+    headers = {"tsv": "gene|a|b", "csv": "gene|a|b", "gct": "Name|Description|a|b"}
+    files = []
+    for name, header in headers.items():
+        lines = [header, *(f"g{i}|{'7|' * (name == 'gct')}{own}" for i, own in enumerate(cells))]
+        separator = "," if name == "csv" else "\t"
+        files += file_lines(name, f"m.{name}.gz", *(line.replace("|", separator) for line in lines))
+    files += file_lines("between", "m.gct.gz", "Name\ta\tDescription\tb", "g\t1\t2\t3")
+    layout = matrices.Matrices(Store(spark, source(cohort_lines=files)).read("cohort_lines"), list(headers))
+    found = rows_of(layout.cells())
+    with monkeypatch.context() as patched:
+        patched.setattr(matrices, "_BARE", "(?!)")
+        assert found == rows_of(layout.cells())
+    monkeypatch.setattr(matrices, "to_number", lambda *_: F.lit(-1.0))
+    skipped = layout.cells().where("value != -1").select("dataset_id", "gene_id").distinct()
+    assert rows_of(skipped) == [(name, gene) for name in sorted(headers) for gene in ("g0", "g1")]
