@@ -7,14 +7,16 @@ import io
 import posixpath
 import tarfile
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 
 from targetrank.filesystem import locate_in_task
 
 CHUNK_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 
 _FILE = {"dataset_id": pa.string(), "file_name": pa.string(), "archived": pa.bool_(), "error": pa.string()}
 LINES = pa.schema(_FILE | {"line_no": pa.int64(), "line": pa.string()})
@@ -53,16 +55,28 @@ def lines(stream: Stream) -> Iterator[pa.RecordBatch]:
     count = 0
     try:
         for chunk in _line_chunks(stream) if stream.error is None else ():
-            yield _batch(stream, range(count + 1, count + len(chunk) + 1), _decoded(chunk))
+            yield _batch(stream, count + 1, _decoded(chunk))
             count += len(chunk)
     except (gzip.BadGzipFile, EOFError, zlib.error) as error:
         stream = stream._replace(error=repr(error))
-    yield _batch(stream, [0], pa.nulls(1, pa.string()))
+    yield _batch(stream, 0, pa.nulls(1, pa.string()))
+
+
+def joined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of ``BATCH_BYTES`` or more, since handing one to Spark costs more than a small file."""
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        if (size := size + batch.get_total_buffer_size()) >= BATCH_BYTES:
+            yield pa.concat_batches(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
 
 
 def _line_chunks(stream: Stream) -> Iterator[list[bytes]]:
     with _open(stream.path) as file:
-        packed = io.BufferedReader(file.get_stream(stream.start, stream.length), CHUNK_BYTES)
+        packed = io.BufferedReader(file.get_stream(stream.start, stream.length), min(CHUNK_BYTES, stream.length + 1))
         with gzip.open(packed) as text:
             while chunk := text.read(CHUNK_BYTES):
                 yield (chunk + text.readline()).splitlines()
@@ -81,9 +95,9 @@ def _decoded(chunk: list[bytes]) -> pa.Array:
         return pa.array(map(decode, chunk), pa.string())
 
 
-def _batch(stream: Stream, numbers: Sequence[int], found: pa.Array) -> pa.RecordBatch:
+def _batch(stream: Stream, first_number: int, found: pa.Array) -> pa.RecordBatch:
     names = [pa.repeat(pa.scalar(getattr(stream, name), kind), len(found)) for name, kind in _FILE.items()]
-    return pa.record_batch([*names, pa.array(numbers, pa.int64()), found], schema=LINES)
+    return pa.record_batch([*names, first_number + np.arange(len(found)), found], schema=LINES)
 
 
 def _open(path: str) -> pa.NativeFile:

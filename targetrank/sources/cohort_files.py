@@ -116,7 +116,7 @@ class _Reader(DataSourceReader):
         return [InputPartition(streams[first::tasks]) for first in range(tasks)]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        return chain.from_iterable(map(archives.lines, partition.value))
+        return archives.joined(chain.from_iterable(map(archives.lines, partition.value)))
 
     def _wants(self, column: str, name: str) -> bool:
         return all(_COMPARISONS[type(test)](name, test.value) == holds for test, holds in self._conditions[column])

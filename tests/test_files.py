@@ -14,7 +14,7 @@ from pyspark.sql.datasource import EqualTo
 
 from targetrank.errors import InvalidInput
 from targetrank.plans import cohorts, cohorts_sql, deliveries, features, features_sql, ingest, uploads, uploads_sql
-from targetrank.sources import cohort_files
+from targetrank.sources import archives, cohort_files
 from targetrank.sources.files import read_cohort_folder, read_curation
 from targetrank.store import Store
 from tests.support import as_records, assert_same_rows, executed_plans, exported, query, read_table, sheet
@@ -198,3 +198,17 @@ def test_a_curation_without_a_required_column_is_refused(spark, tmp_path):
     (tmp_path / "curation.csv").write_text("symbol,pmid\nA,1\n")
     with pytest.raises(InvalidInput, match="evidence_tier"):
         uploads.load_curated_targets(spark, str(tmp_path), files=str(tmp_path / "curation.csv"))
+
+
+def test_small_files_share_batches_and_keep_their_lines(tmp_path, monkeypatch):
+    (tmp_path / "A").mkdir()
+    for number in range(40):
+        (tmp_path / "A" / f"{number}.gz").write_bytes(gzip.compress(f"first\n{number}".encode()))
+    reader = cohort_files._Reader(str(tmp_path), 1, False)
+    (partition,) = reader.partitions()
+    (batch,) = reader.read(partition)
+    expected = {(f"{n}.gz", *line) for n in range(40) for line in enumerate([None, "first", str(n)])}
+    assert len(batch) == 120 and {(r["file_name"], r["line_no"], r["line"]) for r in batch.to_pylist()} == expected
+    monkeypatch.setattr(archives, "BATCH_BYTES", 500)
+    several = list(reader.read(partition))
+    assert 1 < len(several) < 40 and [row for part in several for row in part.to_pylist()] == batch.to_pylist()
