@@ -115,11 +115,13 @@ def _journalled(store: Store, name: str, rows: DataFrame) -> DataFrame:
     """
     journal = f"{store.output}/journals/{name}"
     # A digest is a safe folder name whatever the id; a large dataset is still written by many tasks.
-    filed = rows.withColumn("dataset", F.md5(F.coalesce("dataset_id", F.lit(""))).substr(1, _FOLDER_DIGITS))
-    by_file = filed.hint("rebalance", "dataset").sortWithinPartitions("dataset", *FILE)
+    folder = F.md5(F.coalesce("dataset_id", F.lit(""))).substr(1, _FOLDER_DIGITS).alias("dataset")
+    by_file = rows.withColumn("dataset", folder).hint("rebalance", "dataset").sortWithinPartitions("dataset", *FILE)
+    # A digest per dataset tells the folders. Without the count, Spark would merge both steps and digest every row.
+    in_use = rows.select("dataset_id").distinct().groupBy(folder).count()
     touched, _ = concurrently(
         store.spark,
-        lambda: tuple(f"dataset={row.dataset}" for row in filed.select("dataset").distinct().collect()),
+        lambda: tuple(f"dataset={row.dataset}" for row in in_use.collect()),
         lambda: by_file.write.mode("append").partitionBy("dataset").parquet(journal),
     )
     # Older journals name a folder by a whole digest.

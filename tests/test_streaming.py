@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -14,7 +15,7 @@ from targetrank.runtime import scratch_root
 from targetrank.store import Store
 from targetrank.streaming import cohorts, evidence
 from targetrank.streaming.feeds import read_feed
-from tests.support import assert_same_rows, file_lines, query, series_file
+from tests.support import assert_same_rows, executed_plans, file_lines, query, series_file
 
 STREAMS = {
     "differential_expression": (
@@ -141,3 +142,12 @@ def test_datasets_share_the_journals_folders_and_older_folders_still_count(spark
     assert len(list(journal.glob("dataset=*"))) == 16 + 1
     totals = store.read("sample_totals").select("dataset_id", "total_count")
     assert dict(totals.collect()) == {f"D{i}": 1 + i for i in range(300)}
+
+
+def test_a_journal_finds_its_folders_by_a_digest_per_dataset(spark, output):
+    rows = spark.range(50).selectExpr("nullif('D' || id % 5, 'D0') AS dataset_id", "'f' AS file_name", "id")
+    with executed_plans(spark) as plans:
+        journal = cohorts._journalled(Store(spark, None, output), "lines", rows)
+    assert sorted(row.id for row in journal.collect()) == list(range(50))
+    (listing,) = [plan for plan in plans if "HashAggregate" in plan]
+    assert re.search(r"Keys \[1\]: \[dataset_id#", listing)
