@@ -25,6 +25,7 @@ RAW_COUNTS = ("tsv", "csv", "htseq")
 
 SAMPLE = [*FILE, "column"]
 LANE_CELLS = 200_000
+SUMMED_COLUMNS = 16
 
 Layout = Matrices | htseq.SampleFiles
 
@@ -42,9 +43,20 @@ class Counts:
     samples: DataFrame
 
     def with_totals(self) -> Counts:
-        """Add each sample's ``total`` over all its genes, which is null if it delivered none."""
-        cells = self.rows.select(*FILE, F.posexplode("values").alias("column", "value"))
-        totals = cells.groupBy(SAMPLE).agg(F.expr("sum(value) AS total"))
+        """Add each sample's ``total`` over all its genes, which is null if it delivered none.
+
+        Finding a group costs far more than adding to it, so ``SUMMED_COLUMNS`` columns of a file share one.
+        """
+        starts = f"explode(sequence(0, greatest(size(values) - 1, 0), {SUMMED_COLUMNS})) AS start"
+        sums = [F.expr(f"sum(get(values, start + {place}))") for place in range(SUMMED_COLUMNS)]
+        totals = (
+            self.rows.selectExpr(*FILE, "values", starts)
+            .groupBy(*FILE, "start")
+            .agg(F.array(sums).alias("sums"))
+            .select(*FILE, "start", F.posexplode("sums").alias("place", "total"))
+            .where("total IS NOT NULL")
+            .selectExpr(*FILE, "start + place AS column", "total")
+        )
         return replace(self, samples=self.samples.join(totals, SAMPLE, "left"))
 
     def cells(self, *sample_columns: str) -> DataFrame:

@@ -55,3 +55,19 @@ def test_only_lines_of_bare_numbers_skip_the_parse_cell_by_cell(spark, source, m
     monkeypatch.setattr(matrices, "to_number", lambda *_: F.lit(-1.0))
     skipped = layout.cells().where("value != -1").select("dataset_id", "gene_id").distinct()
     assert rows_of(skipped) == [(name, gene) for name in sorted(headers) for gene in ("g0", "g1")]
+
+
+def test_totals_of_any_width_are_summed_without_a_row_per_cell(spark):
+    widths = {"one": 1, "full": 16, "wide": 35}
+    genes = [("D", name, [i + g / 2 for i in range(width)]) for name, width in widths.items() for g in range(3)]
+    genes += [("D", "ragged", values) for values in ([1.0, None, 2.0], [4.0], [], None)]
+    wanted = [(name, i, 3 * i + 1.5) for name, width in widths.items() for i in range(width)]
+    wanted += [("ragged", i, total) for i, total in enumerate([5.0, None, 2.0, None])] + [("empty", 0, None)]
+    file = "dataset_id string, file_name string"
+    table = counts.Counts(
+        constant_table(spark, genes, f"{file}, values array<double>"),
+        constant_table(spark, [("D", name, column) for name, column, _ in wanted], f"{file}, column int"),
+    )
+    totals = table.with_totals().samples.select("file_name", "column", "total")
+    assert sorted(map(tuple, totals.collect())) == sorted(wanted)
+    assert "explode(values" not in totals._jdf.queryExecution().analyzed().toString()
