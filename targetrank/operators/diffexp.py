@@ -21,7 +21,7 @@ from targetrank.operators.joins import lookup
 from targetrank.operators.protocols import PROTOCOLS, Protocols, by_format
 from targetrank.runtime import concurrently, scratch_table
 from targetrank.schemas import COHORT
-from targetrank.sources.counts import Counts, read_counts
+from targetrank.sources.counts import Counts, read_counts, read_outline
 from targetrank.sources.series import described_samples
 
 GROUPS = (labels.DISEASE, labels.HEALTHY)
@@ -55,10 +55,11 @@ class Cohorts:
 
 def read_cohorts(lines: DataFrame, protocols: Protocols = PROTOCOLS) -> Cohorts:
     """Parse and label all cohorts whose count format has a protocol."""
+    outline = read_outline(lines, list(protocols))
     counts, described = concurrently(
         lines.sparkSession,
-        lambda: read_counts(lines, list(protocols)).with_totals(),
-        lambda: scratch_table(labels.label_samples(described_samples(lines))),
+        lambda: read_counts(lines, list(protocols), outline).with_totals(),
+        lambda: scratch_table(labels.label_samples(described_samples(outline))),
     )
     samples = scratch_table(labels.align_samples(counts.samples, described, protocols))
     return Cohorts(replace(counts, samples=samples), described, protocols)

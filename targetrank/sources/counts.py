@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +16,8 @@ from pyspark.sql import functions as F
 from targetrank.operators.joins import lookup, stack, tiled_join
 from targetrank.runtime import concurrently, parallelism, scratch_table
 from targetrank.schemas import COHORT, FILE
-from targetrank.sources import htseq
-from targetrank.sources.matrices import Matrices
+from targetrank.sources import htseq, series
+from targetrank.sources.matrices import Matrices, header_lines
 
 FORMATS = ("tsv", "csv", "gct", "htseq")
 RAW_COUNTS = ("tsv", "csv", "htseq")
@@ -36,27 +35,17 @@ class Counts:
 
     ``rows`` has ``dataset_id``, ``file_name``, ``gene_id`` and ``values``. ``samples`` has one row
     for each ``column`` of a file that counts, with its ``count_format``, ``sample_pos`` and
-    ``sample_id``. Filtering ``samples`` filters the cells.
+    ``sample_id``. Filtering ``samples`` filters the cells. ``totals``, if given, has the ``total`` of
+    each column of ``rows``.
     """
 
     rows: DataFrame
     samples: DataFrame
+    totals: DataFrame | None = None
 
     def with_totals(self) -> Counts:
-        """Add each sample's ``total`` over all its genes, which is null if it delivered none.
-
-        Finding a group costs far more than adding to it, so ``SUMMED_COLUMNS`` columns of a file share one.
-        """
-        starts = f"explode(sequence(0, greatest(size(values) - 1, 0), {SUMMED_COLUMNS})) AS start"
-        sums = [F.expr(f"sum(get(values, start + {place}))") for place in range(SUMMED_COLUMNS)]
-        totals = (
-            self.rows.selectExpr(*FILE, "values", starts)
-            .groupBy(*FILE, "start")
-            .agg(F.array(sums).alias("sums"))
-            .select(*FILE, "start", F.posexplode("sums").alias("place", "total"))
-            .where("total IS NOT NULL")
-            .selectExpr(*FILE, "start + place AS column", "total")
-        )
+        """Add each sample's ``total`` over all its genes, which is null if it delivered none."""
+        totals = _column_totals(self.rows) if self.totals is None else self.totals
         return replace(self, samples=self.samples.join(totals, SAMPLE, "left"))
 
     def cells(self, *sample_columns: str) -> DataFrame:
@@ -137,31 +126,71 @@ class Counts:
         return Counts(self.rows, samples).cells(*sample_columns).union(zeros)
 
 
-def read_counts(lines: DataFrame, formats: Sequence[str] = FORMATS) -> Counts:
-    """Parse the count files of the given formats once, for several passes over their values."""
-    return Counts(*_read(lines, formats, lambda layout: layout.rows().select(*FILE, "gene_id", "values")))
+def read_counts(lines: DataFrame, formats: Sequence[str] = FORMATS, outline: DataFrame | None = None) -> Counts:
+    """Parse the count files of the given formats once, for several passes over their values.
+
+    An ``outline`` from :func:`read_outline` spares the pass over the lines that finds the matrices' headers.
+    """
+
+    def read(layout: Layout) -> list[DataFrame]:
+        if isinstance(layout, Matrices):
+            rows = scratch_table(layout.rows().select(*FILE, "gene_id", "values"))
+            return [rows, layout.samples(), _column_totals(rows)]
+        # With its invalid lines every file has a row among the totals, so these also list the samples.
+        rows = scratch_table(layout.rows(keep_invalid=True))
+        totals = scratch_table(rows.groupBy(FILE).agg(F.expr("0 AS column"), F.expr("sum(values[0]) AS total")))
+        return [rows.where("gene_id IS NOT NULL"), htseq.SampleFiles(totals).samples(), totals]
+
+    return Counts(*_read(lines, formats, read, outline))
+
+
+def read_outline(lines: DataFrame, formats: Sequence[str] = FORMATS) -> DataFrame:
+    """The lines that name and describe samples, found in one pass: matrix headers and series attributes.
+
+    Without a matrix format there is no pass to share, and the lines are returned as they are.
+    """
+    matrices = [name for name in formats if name != "htseq"]
+    return scratch_table(header_lines(lines, matrices, series.is_attribute())) if matrices else lines
 
 
 def read_samples(lines: DataFrame, formats: Sequence[str] = FORMATS) -> DataFrame:
     """The samples of the cohorts that have any gene, found without shuffling the gene lines."""
-    files, samples = _read(lines, formats, lambda layout: layout.files_with_genes())
+
+    def read(layout: Layout) -> list[DataFrame]:
+        return concurrently(lines.sparkSession, lambda: scratch_table(layout.files_with_genes()), layout.samples)
+
+    files, samples = _read(lines, formats, read)
     filled = lookup(samples, files, FILE, "left_semi").select(COHORT).distinct()
     return lookup(samples, filled, COHORT, "left_semi")
 
 
 def _read(
-    lines: DataFrame, formats: Sequence[str], content: Callable[[Layout], DataFrame]
-) -> tuple[DataFrame, DataFrame]:
-    """The stored ``content`` of both layouts, and their samples."""
-    spark, layouts = lines.sparkSession, []
+    lines: DataFrame,
+    formats: Sequence[str],
+    read: Callable[[Layout], list[DataFrame]],
+    outline: DataFrame | None = None,
+) -> list[DataFrame]:
+    """The tables that ``read`` makes of a layout, each stacked over both layouts."""
+    actions = []
     if matrices := [name for name in formats if name != "htseq"]:
-        layouts.append(partial(Matrices, lines, matrices))
+        actions.append(lambda: read(Matrices(lines, matrices, outline)))
     if "htseq" in formats:
-        layouts.append(partial(htseq.SampleFiles, lines))
+        actions.append(lambda: read(htseq.SampleFiles(lines)))
+    return [stack(tables) for tables in zip(*concurrently(lines.sparkSession, *actions))]
+
 
-    def read(open_layout: Callable[[], Layout]) -> list[DataFrame]:
-        layout = open_layout()
-        return concurrently(spark, lambda: scratch_table(content(layout)), layout.samples)
+def _column_totals(rows: DataFrame) -> DataFrame:
+    """The ``total`` of each ``column`` of a file that has any value.
 
-    contents, samples = zip(*concurrently(spark, *[partial(read, layout) for layout in layouts]))
-    return stack(contents), stack(samples)
+    Finding a group costs far more than adding to it, so ``SUMMED_COLUMNS`` columns of a file share one.
+    """
+    starts = f"explode(sequence(0, greatest(size(values) - 1, 0), {SUMMED_COLUMNS})) AS start"
+    sums = [F.expr(f"sum(get(values, start + {place}))") for place in range(SUMMED_COLUMNS)]
+    return (
+        rows.selectExpr(*FILE, "values", starts)
+        .groupBy(*FILE, "start")
+        .agg(F.array(sums).alias("sums"))
+        .select(*FILE, "start", F.posexplode("sums").alias("place", "total"))
+        .where("total IS NOT NULL")
+        .selectExpr(*FILE, "start + place AS column", "total")
+    )

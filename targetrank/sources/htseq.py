@@ -46,15 +46,17 @@ class SampleFiles:
 
     def counts(self, *apart: str) -> DataFrame:
         """Per file, superseded or not, value of the columns ``apart`` and gene: the last valid ``count``."""
-        return _last_valid(self._parsed(*apart), *apart)
+        return _last_valid(self._parsed(*apart), *apart).where("count IS NOT NULL")
 
-    def rows(self) -> DataFrame:
+    def rows(self, keep_invalid: bool = False) -> DataFrame:
         """:meth:`counts` with each count as the one item of ``values``.
 
         They are partitioned by dataset and gene, so whatever is later summed per gene shrinks before its shuffle.
+        With ``keep_invalid``, lines that give no gene a count leave rows with a null gene and value.
         """
         counts = _last_valid(self._parsed().repartition("dataset_id", "gene_id"))
-        return counts.selectExpr(*FILE, "gene_id", "array(double(count)) AS values")
+        rows = counts.selectExpr(*FILE, "if(count IS NULL, NULL, gene_id) AS gene_id", "array(double(count)) AS values")
+        return rows if keep_invalid else rows.where("gene_id IS NOT NULL")
 
     def _parsed(self, *kept: str) -> DataFrame:
         """Every line; ``count`` is null unless the line is a gene's count."""
@@ -73,4 +75,4 @@ class SampleFiles:
 
 def _last_valid(parsed: DataFrame, *apart: str) -> DataFrame:
     count = F.expr("max_by(count, if(count IS NULL, NULL, line_no)) AS count")
-    return parsed.groupBy(*FILE, *apart, "gene_id").agg(count).where("count IS NOT NULL")
+    return parsed.groupBy(*FILE, *apart, "gene_id").agg(count)

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from targetrank.functions.text import to_number, trim, unquote
@@ -25,18 +25,13 @@ _BARE = r"-?+[0-9]{1,99}+(?:\.[0-9]++)?+"
 class Matrices:
     """The matrices that count among ``cohort_lines``: per dataset and format, the greatest file name.
 
-    Their headers are read once, when the object is made.
+    Their headers are read once, when the object is made: from an ``outline`` that holds the
+    :func:`header_lines`, or else from all the lines.
     """
 
-    def __init__(self, lines: DataFrame, formats: Sequence[str] = ("tsv", "csv")):
-        has_suffix = {name: F.col("file_name").endswith(SUFFIXES[name]) for name in formats}
-        count_format = F.coalesce(*[F.when(matches, name) for name, matches in has_suffix.items()])
-        self._lines = (
-            lines.where(reduce(or_, has_suffix.values()))
-            .select(*FILE, count_format.alias("count_format"), "line_no", "line")
-            .withColumn("separator", F.expr(r"if(count_format = 'csv', ',', '\t')"))
-        )
-        self._headers = scratch_table(_headers(self._lines))
+    def __init__(self, lines: DataFrame, formats: Sequence[str] = ("tsv", "csv"), outline: DataFrame | None = None):
+        self._lines = _matrix_lines(lines, formats)
+        self._headers = scratch_table(_headers(self._lines if outline is None else _matrix_lines(outline, formats)))
 
     def samples(self) -> DataFrame:
         """The sample columns of every matrix."""
@@ -98,11 +93,33 @@ class Matrices:
         )
 
 
+def header_lines(lines: DataFrame, formats: Sequence[str], others: Column) -> DataFrame:
+    """Each matrix's header, or its first line if it has none, and all lines of other files that meet ``others``."""
+    is_matrix, line_no = F.col("count_format").isNotNull(), F.col("line_no")
+    # A line of another file is a group of its own, in which it ties with its repeats for the first rank.
+    header_first = Window.partitionBy(*FILE, F.when(~is_matrix, line_no)).orderBy(
+        F.when(is_matrix, _header_no()).asc_nulls_last(), line_no
+    )
+    return (
+        lines.where(_is_matrix(formats) | others)
+        .withColumn("count_format", _count_format(formats))
+        .withColumn("rank", F.rank().over(header_first))
+        .where("rank = 1")
+        .select(*FILE, "line_no", "line")
+    )
+
+
+def _matrix_lines(lines: DataFrame, formats: Sequence[str]) -> DataFrame:
+    return (
+        lines.where(_is_matrix(formats))
+        .select(*FILE, _count_format(formats).alias("count_format"), "line_no", "line")
+        .withColumn("separator", F.expr(r"if(count_format = 'csv', ',', '\t')"))
+    )
+
+
 def _headers(lines: DataFrame) -> DataFrame:
     """Per cohort: its file, the header's line number, and where which sample's cell is on a line."""
-    line = F.col("line")
-    could_be_header = F.when(_is_gct(), line.rlike(r"(?U)^\s*+[^#0-9]")).otherwise(line.rlike(r"(?U)\S"))
-    candidates = lines.withColumn("header_no", F.when(could_be_header, F.col("line_no")))
+    candidates = lines.withColumn("header_no", _header_no())
     # A latest file without a header still supersedes the earlier ones, and has no samples.
     header = first_per_key(candidates, COHORT, [F.desc("file_name"), F.asc_nulls_last("header_no")])
 
@@ -118,6 +135,21 @@ def _headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def _header_no() -> Column:
+    """The number of a line that could be a header, else null."""
+    line = F.col("line")
+    could_be_header = F.when(_is_gct(), line.rlike(r"(?U)^\s*+[^#0-9]")).otherwise(line.rlike(r"(?U)\S"))
+    return F.when(could_be_header, F.col("line_no"))
+
+
+def _is_matrix(formats: Sequence[str]) -> Column:
+    return reduce(or_, [F.col("file_name").endswith(SUFFIXES[name]) for name in formats])
+
+
+def _count_format(formats: Sequence[str]) -> Column:
+    return F.coalesce(*[F.when(_is_matrix([name]), name) for name in formats])
+
+
 def _is_gct() -> Column:
     return F.expr("count_format = 'gct'")
 

@@ -23,6 +23,12 @@ CHARACTERISTICS = "!Sample_characteristics_ch1"
 _SAMPLE = ["dataset_id", "sample_pos", "accession", "title"]
 
 
+def is_attribute() -> Column:
+    """Whether a line is one of those that :func:`samples_by_file` reads."""
+    key = F.substring_index(trim("line"), "\t", 1)
+    return F.col("file_name").endswith(SUFFIX) & key.isin(*ATTRIBUTES.values(), CHARACTERISTICS)
+
+
 def described_samples(lines: DataFrame) -> DataFrame:
     """The :func:`samples_by_file`, numbered within their dataset by file name and place."""
     return number_rows(samples_by_file(lines), ["dataset_id"], ["file_name", "place"]).selectExpr(
