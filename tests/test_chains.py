@@ -1,9 +1,13 @@
 """How the chain from cohort files to scores computes what it publishes."""
 
-from targetrank.plans import chains, scoring_sql
+import pytest
+
+from targetrank.plans import chains, scoring, scoring_sql
 from targetrank.store import Store
 from tests.support import assert_same_rows, executed_plans, query
 
+METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
+
 
 def test_scores_of_awkward_rows_are_computed_once_for_the_table_and_the_result(spark, awkward, output):
     with executed_plans(spark) as plans:
@@ -12,3 +16,14 @@ def test_scores_of_awkward_rows_are_computed_once_for_the_table_and_the_result(s
     assert_same_rows(scores, query(awkward, scoring_sql.SCORES_AFTER_LOAD))
     published = Store(spark, awkward, output).read_as_stored("prior_scores").where("n_pathways IS NOT NULL")
     assert published.count() == scores.count()
+
+
+def test_only_the_scoring_session_keeps_its_methods_short_enough_to_compile(spark, source, output, monkeypatch):
+    def stop(store, scored):
+        raise TimeoutError(f"{scored.count()} scores, limit {scored.sparkSession.conf.get(METHOD_LIMIT)}")
+
+    before = spark.conf.get(METHOD_LIMIT)
+    monkeypatch.setattr(scoring, "publish", stop)
+    with pytest.raises(TimeoutError, match="^0 scores, limit 8000$"):
+        chains.rescore_after_ingest(spark, source(), output)
+    assert spark.conf.get(METHOD_LIMIT) == before
