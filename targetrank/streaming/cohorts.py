Reuse a stream batch's file list and gene sums instead of recomputing them

Symptom: stream_cohort_ingest read every batch three times and computed its gene sums twice, the first time only to count their datasets.
Evidence: For 495,860 lines in three batches it read 6,467,691 rows in 220 stages with 124 exchanges, and shuffled 58 MB.
Fix: Each batch keeps its file list and its sums. The list names the folders of both journals, and the sums serve the layout choice, the write and the tests.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1940 -> 1673 s, shuffle 7.18 -> 5.95 GB, spill 0.00 -> 0.00 GB, read 5.45 -> 4.31 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 8411 -> 6671 s, shuffle 45.03 -> 37.86 GB, spill 4.13 -> 4.09 GB, read 34.14 -> 26.84 GB, longest task 41 -> 40 s, peak JVM execution memory of a task 1560 -> 1661 MB; with hot keys, at 1 GB of input CPU 2018 -> 1646 s, shuffle 7.18 -> 5.99 GB, spill 0.00 -> 0.00 GB, read 5.44 -> 4.32 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 772 -> 738 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -45,12 +45,10 @@ def follow_differential_expression(lines: DataFrame, store: Store, every: str |
 
     def update(batch: DataFrame, number: int) -> None:
         batch = batch.withColumn("batch_no", F.lit(number).cast("long"))
-        journal, extended = concurrently(
-            store.spark,
-            lambda: _journalled(store, f"{name}/lines", batch),
-            lambda: scratch_table(batch.selectExpr(*FILE, "batch_no AS revision").distinct()),
-        )
-        revisions = _journalled(store, f"{name}/files", _with_samples(extended, journal))
+        extended = scratch_table(batch.selectExpr(*FILE, "batch_no AS revision").distinct())
+        folders = _folders_of(extended)
+        journal = _journalled(store, f"{name}/lines", batch, folders)
+        revisions = _journalled(store, f"{name}/files", _with_samples(extended, journal), folders)
         datasets = extended.select("dataset_id").distinct()
         samples = scratch_table(_samples_after_and_before(only_listed(revisions, datasets, "dataset_id"), number))
         sums = _updated_moments(store, datasets, journal, samples, number)
@@ -67,7 +65,7 @@ def _with_samples(files: DataFrame, journal: DataFrame) -> DataFrame:
     metadata = files.where(F.col("file_name").endswith(series.SUFFIX))
     described = labels.label_samples(series.samples_by_file(_of_files(journal, metadata)))
     labelled = described.selectExpr(*FILE, "place", "accession", f"{_PROTOCOL.label_rule} AS label")
-    return scratch_table(stack([labelled.where("label IS NOT NULL").join(metadata, FILE), files]))
+    return stack([labelled.where("label IS NOT NULL").join(metadata, FILE), files])
 
 
 def _samples_after_and_before(revisions: DataFrame, number: int) -> DataFrame:
@@ -93,40 +91,48 @@ def _updated_moments(
 ) -> DataFrame:
     """The stored moments of the datasets after a batch. Its number is stored with them, so it counts once."""
     name = "gene_moments"
-
-    def stored() -> DataFrame:
-        return only_listed(store.read(name), datasets, "dataset_id")
-
-    before = [stored()] if store.has(name) else []
-    if not before or before[0].where(F.col("batch_no") == number).isEmpty():
-        balance = samples.groupBy(*FILE, "revision", "label").agg(F.expr("int(sum(sign)) AS sign"))
-        changed = _of_files(journal, scratch_table(balance.where("sign != 0"))).where("batch_no <= revision")
-        counts = scratch_table(htseq.SampleFiles(changed).counts("sign", "label"))
-        sums = moments.merged(stack([moments.gene_moments(counts, _PROTOCOL.min_level), *before]))
-        store.upsert(name, sums.withColumn("batch_no", F.lit(number).cast("long")))
-    return stored()
-
-
-def _journalled(store: Store, name: str, rows: DataFrame) -> DataFrame:
+    before = [only_listed(store.read(name), datasets, "dataset_id")] if store.has(name) else []
+    if before and not before[0].where(F.col("batch_no") == number).isEmpty():
+        return before[0]
+    balance = samples.groupBy(*FILE, "revision", "label").agg(F.expr("int(sum(sign)) AS sign"))
+    changed = _of_files(journal, scratch_table(balance.where("sign != 0"))).where("batch_no <= revision")
+    counts = scratch_table(htseq.SampleFiles(changed).counts("sign", "label"))
+    merged = moments.merged(stack([moments.gene_moments(counts, _PROTOCOL.min_level), *before]))
+    # An upsert reads its rows twice, to choose their layout and to write them.
+    sums = scratch_table(merged.withColumn("batch_no", F.lit(number).cast("long")))
+    store.upsert(name, sums)
+    return sums
+
+
+def _journalled(store: Store, name: str, rows: DataFrame, folders: tuple[str, ...] | None = None) -> DataFrame:
     """Add rows to a journal, and return all that it holds in the folders of their datasets.
 
     The readers ignore repeated rows, so a batch that is journalled twice does no harm. Datasets are hashed
-    into a fixed number of folders, so a batch writes no more files for having more of them.
+    into a fixed number of folders, so a batch writes no more files for having more of them. Giving the
+    rows' ``folders`` spares a pass over them.
     """
     journal = f"{store.output}/journals/{name}"
-    # A digest is a safe folder name whatever the id; a large dataset is still written by many tasks.
-    folder = F.md5(F.coalesce("dataset_id", F.lit(""))).substr(1, _FOLDER_DIGITS).alias("dataset")
-    by_file = rows.withColumn("dataset", folder).hint("rebalance", "dataset").sortWithinPartitions("dataset", *FILE)
-    # A digest per dataset tells the folders. Without the count, Spark would merge both steps and digest every row.
-    in_use = rows.select("dataset_id").distinct().groupBy(folder).count()
+    by_file = rows.withColumn("dataset", _folder()).hint("rebalance", "dataset").sortWithinPartitions("dataset", *FILE)
     touched, _ = concurrently(
         store.spark,
-        lambda: tuple(f"dataset={row.dataset}" for row in in_use.collect()),
+        lambda: _folders_of(rows) if folders is None else folders,
         lambda: by_file.write.mode("append").partitionBy("dataset").parquet(journal),
     )
     # Older journals name a folder by a whole digest.
-    folders = [name for name in filesystem.matching(store.spark, journal, "dataset=*") if name.startswith(touched)]
-    return store.spark.read.schema(rows.schema).parquet(*(f"{journal}/{name}" for name in folders))
+    found = [name for name in filesystem.matching(store.spark, journal, "dataset=*") if name.startswith(touched)]
+    return store.spark.read.schema(rows.schema).parquet(*(f"{journal}/{name}" for name in found))
+
+
+def _folder() -> Column:
+    """A digest is a safe folder name whatever the id; a large dataset is still written by many tasks."""
+    return F.md5(F.coalesce("dataset_id", F.lit(""))).substr(1, _FOLDER_DIGITS).alias("dataset")
+
+
+def _folders_of(rows: DataFrame) -> tuple[str, ...]:
+    """The folders that the datasets of these rows have in any journal."""
+    # A digest per dataset tells the folders. Without the count, Spark would merge both steps and digest every row.
+    in_use = rows.select("dataset_id").distinct().groupBy(_folder()).count()
+    return tuple(f"dataset={row.dataset}" for row in in_use.collect())
 
 
 def _of_files(journal: DataFrame, files: DataFrame) -> DataFrame:

@@ -151,3 +151,25 @@ def test_a_journal_finds_its_folders_by_a_digest_per_dataset(spark, output):
     assert sorted(row.id for row in journal.collect()) == list(range(50))
     (listing,) = [plan for plan in plans if "HashAggregate" in plan]
     assert re.search(r"Keys \[1\]: \[dataset_id#", listing)
+
+
+def test_a_batch_is_read_twice_and_summed_once_whatever_its_rows(spark, source, tmp_path, output):
+    # These files are made up for the test, and some of their lines are corrupted on purpose.
+    counts = [line for s in "ABC" for line in file_lines("X", f"{s}_1.counts.txt.gz", f"G\t{ord(s)}", "H\t9", None, "")]
+    metadata = series_file("X", geo_accession="ABC", characteristics_ch1=["nash", "nash", "control"])
+    lines = [*counts, *metadata, *file_lines(None, "A_1.counts.txt.gz", "G\t1")] * 2
+    store, feed = Store(spark, None, output), tmp_path / "feed"
+    feed.mkdir()
+
+    def deliver(name, rows):
+        pq.write_table(pq.read_table(f"{source(cohort_lines=rows)}/cohort_lines.parquet"), feed / name)
+        stream = cohorts.follow_differential_expression(read_feed(spark, "cohort_lines", str(feed)), store)
+        stream.awaitTermination()
+        return stream.lastProgress.numInputRows
+
+    with executed_plans(spark) as plans:
+        assert deliver("first.parquet", lines) == 2 * len(lines)
+    assert sum("log2(" in plan.lower() for plan in plans) == 1
+    deliver("irrelevant.parquet", file_lines("X", None, "G\t1"))
+    assert_same_rows(store.read("differential_expression"), query(source(cohort_lines=lines), ingest_sql.HTSEQ_TESTS))
+    assert store.read("differential_expression").count() == 2
